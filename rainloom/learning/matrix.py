@@ -1,0 +1,93 @@
+"""A labelled feature matrix. The features are one array per row, so plans stay small at any width."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rainloom.columns import RAIN_NEXT, SPLIT, TEST, TRAIN
+from rainloom.functions.sql import add_columns, aggregate, array, double, select
+from rainloom.operators.validation import numeric_columns, require_columns
+from rainloom.sources.files import require_path
+from rainloom.sources.tables import small_table
+from rainloom.workspace import materialize
+
+ROW_ID = "row_id"
+LABEL = RAIN_NEXT
+FEATURES = "features"
+SEED = 42
+
+
+@dataclass(frozen=True)
+class FeatureMatrix:
+    """`rows` holds a unique `row_id`, `split`, the 0/1 label, and `features`, whose entries `names` lists."""
+
+    rows: DataFrame
+    names: Sequence[str]
+
+    @classmethod
+    def from_columns(cls, df: DataFrame, names: Sequence[str] | None = None) -> "FeatureMatrix":
+        """Gather the columns `names`; by default every numeric column but the id and the label."""
+        names = numeric_columns(df, exclude=[ROW_ID, LABEL]) if names is None else list(names)
+        require_columns(df, [SPLIT, LABEL, *names])
+        others = [column for column in df.columns if column not in set(names)]
+        return cls(select(df, others, {FEATURES: array(f"double({name})" for name in names)}), names)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FeatureMatrix":
+        names = spark.read.parquet(require_path(spark, f"{folder}/names", "a saved matrix"))
+        rows = spark.read.parquet(f"{folder}/{TRAIN}", f"{folder}/{TEST}")
+        return cls(rows, [name for _, name in sorted(names.collect())])
+
+    def save(self, folder: str) -> "FeatureMatrix":
+        """Write the Parquet tables `train`, `test` and `names` into `folder`, and return what they hold."""
+        spark = self.rows.sparkSession
+        names = small_table(spark, enumerate(self.names), "position int, feature string").coalesce(1)
+        for name, table in ((TRAIN, self.train), (TEST, self.test), ("names", names)):
+            table.write.parquet(f"{folder}/{name}", mode="overwrite")
+        return self.load(spark, folder)
+
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where(f"{SPLIT} = '{TRAIN}'")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.rows.where(f"{SPLIT} = '{TEST}'")
+
+    def name_at(self, index: str) -> str:
+        """SQL for the name of the feature at a position."""
+        return f"{array(map(repr, self.names))}[{index}]"
+
+    def class_sizes(self) -> dict[str, tuple[int, int]]:
+        """The number of rows labelled 0 and 1 in each split."""
+        sizes = {
+            split: f"struct(count_if({SPLIT} = '{split}' AND {LABEL} = 0), count_if({SPLIT} = '{split}' AND {LABEL} = 1))"
+            for split in (TRAIN, TEST)
+        }
+        return {split: tuple(pair) for split, pair in aggregate(self.rows, [], sizes).first().asDict().items()}
+
+    def keep(self, names: Sequence[str]) -> "FeatureMatrix":
+        """Only the features `names`, in that order."""
+        if list(names) == list(self.names):
+            return self
+        position = {name: str(i) for i, name in enumerate(self.names)}
+        kept = f"transform(CAST({array(position[name] for name in names)} AS ARRAY<INT>), i -> {FEATURES}[i])"
+        return FeatureMatrix(add_columns(self._computed_once(), {FEATURES: kept}), list(names))
+
+    def _computed_once(self) -> DataFrame:
+        """A generator stops Spark from copying the array's own expression into a loop over its entries."""
+        return add_columns(self.rows, {FEATURES: f"explode(array({FEATURES}))"})
+
+    def map_values(self, formula: str, **fitted: Sequence[float | None]) -> "FeatureMatrix":
+        """Replace every value `x` by `formula`, in which `{name}` is the feature's entry of `fitted[name]`."""
+        filled = formula.format(**{name: f"{array(map(double, values))}[i]" for name, values in fitted.items()})
+        return FeatureMatrix(add_columns(self.rows, {FEATURES: f"transform({FEATURES}, (x, i) -> {filled})"}), self.names)
+
+    def materialized(self) -> "FeatureMatrix":
+        return FeatureMatrix(materialize(self.rows), self.names)
+
+    def to_columns(self) -> DataFrame:
+        """The rows with one column per feature."""
+        others = [column for column in self.rows.columns if column != FEATURES]
+        return select(self.rows, others, {name: f"{FEATURES}[{i}]" for i, name in enumerate(self.names)})
