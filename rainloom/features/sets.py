@@ -5,16 +5,33 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from rainloom.columns import CORE_MEASURES, RAIN_NEXT, SPLIT, TRAIN
+from rainloom.columns import CORE_MEASURES, RAIN_NEXT, SPLIT, STATION, TIME, TRAIN
 from rainloom.features import interactions, lags, rain, rolling, smoothing
-from rainloom.features.cross_correlation import cross_correlations, top_lags
-from rainloom.operators.gaps import drop_incomplete
+from rainloom.features.cross_correlation import TOP_LAGS, cross_correlations, top_lags
+from rainloom.functions.sql import array, double, select
+from rainloom.matrix import FEATURES, FeatureMatrix
 from rainloom.operators.labels import with_next_label
 from rainloom.operators.series import PREPARED, Features, Series, combine, derive
 from rainloom.operators.validation import require_complete, require_time
 
 WET_STREAK, DRY_STREAK = "wet_streak_v2", "dry_streak_v2"
 
+# In the tables, the large groups are one array each, and every other feature is a column of its own.
+_TABLE_KEY = (STATION, TIME, SPLIT, RAIN_NEXT)
+_ARRAY_GROUPS = (
+    "change_features",
+    "ewma",
+    "rolling_moments",
+    "rolling_spread_trend",
+    "lags_and_deltas",
+    "rolling_summary",
+    "weather_interactions",
+)
+_WHOLE_NUMBERS = {
+    **dict.fromkeys(["rain_now", "rain_prev_1h"], "int"),
+    **dict.fromkeys(["wet_streak_hours", "dry_streak_hours", WET_STREAK, DRY_STREAK], "bigint"),
+}
+
 
 def custom_groups(
     chosen: Mapping[str, Sequence[int]], series: Series = PREPARED, measures: Sequence[str] = CORE_MEASURES
@@ -70,25 +87,61 @@ def custom_features(
     chosen: Mapping[str, Sequence[int]],
     series: Series = PREPARED,
     measures: Sequence[str] = CORE_MEASURES,
-) -> DataFrame:
-    """Keys, time, `rain_next` and the custom features of every labelled hour that has all of them."""
-    features = combine(custom_groups(chosen, series, measures).values())
-    return drop_incomplete(_labelled_features(hours, labels, series, features), features.names)
+) -> FeatureMatrix:
+    """The custom features of every labelled hour that has all of them."""
+    return _labelled_matrix(hours, labels, series, custom_groups(chosen, series, measures)).drop_incomplete()
 
 
-def memory_features(hours: DataFrame, labels: DataFrame, series: Series = PREPARED) -> DataFrame:
-    """Keys, time, `rain_next` and the memory features of every labelled hour where all are finite.
+def memory_features(hours: DataFrame, labels: DataFrame, series: Series = PREPARED) -> FeatureMatrix:
+    """The memory features of every labelled hour where all are finite, for the core measures present."""
+    require_time(hours, series.time)
+    groups = memory_groups(series, _present_measures(hours))
+    return _labelled_matrix(hours, labels, series, groups).drop_incomplete(infinite_too=True)
+
 
-    Features of core measures that `hours` lacks are left out.
+def custom_table(hours: DataFrame, labels: DataFrame) -> DataFrame:
+    """The custom features by group, with lags chosen from the train hours.
+
+    `top_lag_<r>` holds each measure at its `r`th strongest lag, and null where that lag is 0.
     """
-    require_time(hours, series.time)
-    measures = [name for name in CORE_MEASURES if name in hours.columns]
-    features = combine(memory_groups(series, measures).values())
-    rows = _labelled_features(hours, labels, series, features)
-    return drop_incomplete(rows, features.names, infinite_too=True)
+    chosen = fit_lags(hours, labels)
+    matrix, columns = custom_features(hours, labels, chosen), {}
+
+    def top_lag(measure: str, rank: int) -> str:
+        rows = chosen[measure][rank] if measure in chosen else 0
+        return matrix.entry(lags.lag_name(measure, rows)) if rows else double(None)
+
+    for name, group in custom_groups(chosen).items():
+        if name == "top_lags":
+            columns |= {f"top_lag_{r + 1}": array(top_lag(c, r) for c in CORE_MEASURES) for r in range(TOP_LAGS)}
+        else:
+            columns |= _group_columns(matrix, name, group)
+    return select(matrix.rows, _TABLE_KEY, columns)
+
+
+def memory_table(hours: DataFrame, labels: DataFrame) -> DataFrame:
+    """The memory features by group."""
+    matrix, columns = memory_features(hours, labels), {}
+    for name, group in memory_groups(measures=_present_measures(hours)).items():
+        columns |= _group_columns(matrix, name, group)
+    return select(matrix.rows, _TABLE_KEY, columns)
+
+
+def _group_columns(matrix: FeatureMatrix, name: str, group: Features) -> dict[str, str]:
+    if name in _ARRAY_GROUPS:
+        return {name: matrix.entries(group.names)}
+    return {feature: f"{_WHOLE_NUMBERS.get(feature, 'double')}({matrix.entry(feature)})" for feature in group.names}
+
+
+def _present_measures(hours: DataFrame) -> list[str]:
+    return [name for name in CORE_MEASURES if name in hours.columns]
 
 
-def _labelled_features(hours: DataFrame, labels: DataFrame, series: Series, features: Features) -> DataFrame:
+def _labelled_matrix(
+    hours: DataFrame, labels: DataFrame, series: Series, groups: Mapping[str, Features]
+) -> FeatureMatrix:
+    features = combine(groups.values())
+    vector = replace(features, columns={FEATURES: array(f"double({sql})" for sql in features.columns.values())})
     # The label joins while the rows are narrow. Hours without one stay until they have served as history.
-    rows = derive(with_next_label(hours, labels, series, "left"), series, features)
-    return rows.where(f"{RAIN_NEXT} IS NOT NULL").selectExpr(*series.row_key, RAIN_NEXT, *features.names)
+    rows = derive(with_next_label(hours, labels, series, "left"), series, vector)
+    return FeatureMatrix(rows.where(f"{RAIN_NEXT} IS NOT NULL").select(*series.row_key, RAIN_NEXT, FEATURES), features.names)

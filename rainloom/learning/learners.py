@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rainloom.columns import TRAIN
 from rainloom.functions.sql import add_columns, aggregate, double, select
 from rainloom.functions.values import uniform
-from rainloom.learning.matrix import FEATURES, LABEL, ROW_ID, SEED, FeatureMatrix
+from rainloom.matrix import FEATURES, LABEL, ROW_ID, SEED, FeatureMatrix
 from rainloom.learning.selection import class_moments
 from rainloom.neighbours.join import nearest_neighbours
 from rainloom.workspace import materialize

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from rainloom.functions.sql import add_columns, aggregate, over
 from rainloom.functions.values import TOLERANCE, is_finite
-from rainloom.learning.matrix import FEATURES, LABEL, FeatureMatrix
+from rainloom.matrix import FEATURES, LABEL, FeatureMatrix
 from rainloom.operators.correlation import pairwise_correlations
 from rainloom.operators.scaling import exact_mean
 from rainloom.sources.tables import small_table

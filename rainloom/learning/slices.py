@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from rainloom.functions.arrow import join_bytes, split_bytes, to_matrix
 from rainloom.functions.sql import aggregate, array, double
-from rainloom.learning.matrix import FEATURES, LABEL, SEED
+from rainloom.matrix import FEATURES, LABEL, SEED
 
 ROWS_PER_SLICE = 2_000_000
 SLICE_KEY = ("position", "slice")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from rainloom.columns import SPLIT, TRAIN
 from rainloom.functions.sql import aggregate, select
 from rainloom.functions.values import is_finite
-from rainloom.learning.matrix import FEATURES, FeatureMatrix
+from rainloom.matrix import FEATURES, FeatureMatrix
 from rainloom.operators.ranks import quantile, running_totals, value_counts
 from rainloom.operators.scaling import exact_mean, scale
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainloom.columns import RAIN_NEXT, SPLIT, TEST, TRAIN
 from rainloom.functions.sql import add_columns, aggregate, array, double, select
+from rainloom.functions.values import is_finite
 from rainloom.operators.validation import numeric_columns, require_columns
 from rainloom.sources.files import require_path
 from rainloom.sources.tables import small_table
@@ -20,7 +21,10 @@ SEED = 42
 
 @dataclass(frozen=True)
 class FeatureMatrix:
-    """`rows` holds a unique `row_id`, `split`, the 0/1 label, and `features`, whose entries `names` lists."""
+    """`rows` holds `split`, the 0/1 label, and `features`, whose entries `names` lists.
+
+    Other columns are carried along. Rebalancing and learning need a unique `row_id` among them.
+    """
 
     rows: DataFrame
     names: Sequence[str]
@@ -59,6 +63,14 @@ class FeatureMatrix:
         """SQL for the name of the feature at a position."""
         return f"{array(map(repr, self.names))}[{index}]"
 
+    def entry(self, name: str) -> str:
+        """SQL for the value of one feature."""
+        return f"{FEATURES}[{self.names.index(name)}]"
+
+    def entries(self, names: Sequence[str]) -> str:
+        """SQL for the array of some features that lie next to each other."""
+        return f"slice({FEATURES}, {self.names.index(names[0]) + 1 if names else 1}, {len(names)})"
+
     def class_sizes(self) -> dict[str, tuple[int, int]]:
         """The number of rows labelled 0 and 1 in each split."""
         sizes = {
@@ -75,8 +87,16 @@ class FeatureMatrix:
         kept = f"transform(CAST({array(position[name] for name in names)} AS ARRAY<INT>), i -> {FEATURES}[i])"
         return FeatureMatrix(add_columns(self._computed_once(), {FEATURES: kept}), list(names))
 
+    def drop_incomplete(self, infinite_too: bool = False) -> "FeatureMatrix":
+        """Drop the rows with a null or NaN feature, and with `infinite_too` an infinite one."""
+        # The search gives null, not false, for an array that holds a null.
+        condition = f"array_contains({FEATURES}, double('nan')) <=> false"
+        if infinite_too:
+            condition += f" AND {is_finite(f'array_min({FEATURES})')} AND {is_finite(f'array_max({FEATURES})')}"
+        return FeatureMatrix(self._computed_once().where(condition), self.names)
+
     def _computed_once(self) -> DataFrame:
-        """A generator stops Spark from copying the array's own expression into a loop over its entries."""
+        """A generator stops Spark from copying the array's own expression into every place that reads it."""
         return add_columns(self.rows, {FEATURES: f"explode(array({FEATURES}))"})
 
     def map_values(self, formula: str, **fitted: Sequence[float | None]) -> "FeatureMatrix":

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rainloom.functions.arrow import split_bytes, split_lists, to_matrix
 from rainloom.functions.sql import add_columns, array, double
 from rainloom.functions.values import uniform
-from rainloom.learning.matrix import FEATURES, ROW_ID, SEED
+from rainloom.matrix import FEATURES, ROW_ID, SEED
 from rainloom.neighbours.cells import Cells, sample_size
 from rainloom.neighbours.scan import scan
 from rainloom.operators.ranks import rank_with_ties

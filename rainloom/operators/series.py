@@ -138,7 +138,8 @@ def derive(df: DataFrame, series: Series, features: Features) -> DataFrame:
     if features.carried:
         totals = aggregate(blocks, series.block_key, features.totals)
         carried = select(totals, series.block_key, _windows(features.carried, series.keys, BLOCK))
-        rows = rows.join(carried, series.block_key)
+        # The rows are partitioned and sorted by block already, so a merge join leaves them where they are.
+        rows = rows.join(carried.hint("merge"), series.block_key)
     if features.sliding:
         # The rows are in this order already, so Spark plans neither a shuffle nor a sort for it.
         rows = add_sliding_aggregates(in_block_order(rows), features.sliding, "_opens_block")

@@ -14,7 +14,7 @@ from rainloom.features import sets
 from rainloom.functions.sql import add_columns
 from rainloom.functions.times import hour_number
 from rainloom.learning import transforms
-from rainloom.learning.matrix import LABEL, ROW_ID, FeatureMatrix
+from rainloom.matrix import LABEL, ROW_ID, FeatureMatrix
 from rainloom.learning.mutual_information import mutual_information
 from rainloom.learning.selection import keep_selected, mark_best, select_mrmr
 from rainloom.learning.significance import significance_tests
@@ -42,8 +42,7 @@ def custom_matrix(
     hours: DataFrame, labels: DataFrame, series: Series = PREPARED, n_features: int = CUSTOM_FEATURES
 ) -> FeatureMatrix:
     """The custom features that are most relevant and least redundant, in order of choice."""
-    features = sets.custom_features(hours, labels, sets.fit_lags(hours, labels, series), series)
-    matrix = _stored(FeatureMatrix.from_columns(features), hours)
+    matrix = _stored(sets.custom_features(hours, labels, sets.fit_lags(hours, labels, series), series), hours)
     return matrix.keep([row.feature for row in sorted(select_mrmr(matrix, n_features).collect())])
 
 
@@ -51,7 +50,7 @@ def memory_matrix(
     hours: DataFrame, labels: DataFrame, series: Series = PREPARED, n_features: int = MEMORY_FEATURES
 ) -> FeatureMatrix:
     """The weather-memory features with the most mutual information, standardised."""
-    matrix = _stored(FeatureMatrix.from_columns(sets.memory_features(hours, labels, series)), hours)
+    matrix = _stored(sets.memory_features(hours, labels, series), hours)
     best = mark_best(mutual_information(matrix), "mutual_info", n_features)
     return transforms.standardize(keep_selected(matrix, best).materialized())
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rainloom.columns import TIME
-from rainloom.features.sets import DRY_STREAK, WET_STREAK, memory_features, memory_groups
+from rainloom.features.sets import DRY_STREAK, WET_STREAK, memory_groups, memory_table
 from rainloom.functions.sql import add_columns, aggregate
 from rainloom.functions.times import hours_between, plus_hours
 from rainloom.operators.groups import attach
@@ -21,7 +21,7 @@ def refresh_memory_features(hours: DataFrame, labels: DataFrame, folder: str) ->
     """
     matrix = StoredTable(hours.sparkSession, folder)
     if not matrix.exists():
-        return matrix.append(memory_features(hours, labels))
+        return matrix.append(memory_table(hours, labels))
 
     newest = {"_newest": f"max({TIME})"} | {f"_{name}": f"max_by({name}, {TIME})" for name in _STREAKS}
     marks = materialize(aggregate(matrix.read(), PREPARED.keys, newest))
@@ -31,7 +31,7 @@ def refresh_memory_features(hours: DataFrame, labels: DataFrame, folder: str) ->
         return marked.where(f"_newest IS NULL OR {TIME} > {plus_hours('_newest', -hours_before)}")
 
     lookback = combine(memory_groups().values()).lookback
-    recent = memory_features(after_mark(hours, lookback).select(*hours.columns), after_mark(labels, 0))
+    recent = memory_table(after_mark(hours, lookback).select(*hours.columns), after_mark(labels, 0))
     # A streak that reaches back to the newest stored hour continues the one stored there, however long.
     elapsed = hours_between("_newest", TIME)
     continued = {name: f"IF({name} > {elapsed}, _{name} + {elapsed}, {name})" for name in _STREAKS}

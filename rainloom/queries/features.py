@@ -5,10 +5,9 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainloom.columns import BRACKETED_MEASURES, CORE_MEASURES, MEASURES, RAIN_NEXT, SPLIT, STATION, TIME
+from rainloom.columns import BRACKETED_MEASURES, CORE_MEASURES, MEASURES, SPLIT, STATION, TIME
 from rainloom.features import interactions, lags, rain, rolling, sets, smoothing
-from rainloom.features.cross_correlation import TOP_LAGS
-from rainloom.functions.sql import array, double, select
+from rainloom.functions.sql import array, select
 from rainloom.functions.times import plus_hours
 from rainloom.operators.readings import to_readings
 from rainloom.operators.series import PREPARED, READINGS, Features, derive
@@ -125,40 +124,13 @@ def cross_correlation_lags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def features_custom(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled matrix of custom features, with lags chosen from the train hours.
-
-    `top_lag_<r>` holds each measure at its `r`th strongest lag, and null where that lag is 0.
-    """
-    hours, labels = read_prepared(spark, folder)
-    chosen = sets.fit_lags(hours, labels)
-    groups = sets.custom_groups(chosen)
-
-    def top_lag(measure: str, rank: int) -> str:
-        rows = chosen[measure][rank] if measure in chosen else 0
-        return lags.lag_name(measure, rows) if rows else double(None)
-
-    layout = {
-        **_as_columns(groups["measures"]),
-        "change_features": array(groups["change_features"].names),
-        **_as_columns(groups["cycles"]),
-        **{f"top_lag_{r + 1}": array(top_lag(name, r) for name in CORE_MEASURES) for r in range(TOP_LAGS)},
-        **{name: array(groups[name].names) for name in ("ewma", "rolling_moments", "rolling_spread_trend")},
-        **_as_columns(groups["streaks"]),
-    }
-    return select(sets.custom_features(hours, labels, chosen), [*_HOUR_KEY, RAIN_NEXT], layout)
-
-
-def _memory_layout(matrix: DataFrame) -> DataFrame:
-    layout: dict[str, str] = {}
-    for name, group in sets.memory_groups(measures=[c for c in CORE_MEASURES if c in matrix.columns]).items():
-        packed = name in ("lags_and_deltas", "rolling_summary", "weather_interactions")
-        layout |= {name: array(group.names)} if packed else _as_columns(group)
-    return select(matrix, [*_HOUR_KEY, RAIN_NEXT], layout)
+    """The labelled matrix of custom features, with lags chosen from the train hours."""
+    return sets.custom_table(*read_prepared(spark, folder))
 
 
 def features_memory(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled matrix of weather-memory features."""
-    return _memory_layout(sets.memory_features(*read_prepared(spark, folder)))
+    return sets.memory_table(*read_prepared(spark, folder))
 
 
 def refresh_memory_features(spark: SparkSession, folder: str, new_hours: int = 24) -> DataFrame:
@@ -168,4 +140,4 @@ def refresh_memory_features(spark: SparkSession, folder: str, new_hours: int = 2
     known_then = f"{TIME} <= TIMESTAMP_NTZ'{cut}'" if cut else "false"
     matrix = scratch_folder(spark, "memory-matrix")
     refresh.refresh_memory_features(hours.where(known_then), labels.where(known_then), matrix)
-    return _memory_layout(refresh.refresh_memory_features(hours, labels, matrix))
+    return refresh.refresh_memory_features(hours, labels, matrix)

@@ -8,7 +8,7 @@ from rainloom.columns import CORE_MEASURES, RAIN_NEXT, SPLIT, STATION, TIME, TRA
 from rainloom.functions.sql import add_columns, array, select
 from rainloom.functions.times import ONE_HOUR, month_number
 from rainloom.learning.learners import logistic_regression, positive_score, with_prediction, with_vector
-from rainloom.learning.matrix import FEATURES
+from rainloom.matrix import FEATURES
 from rainloom.operators import metrics
 from rainloom.operators.labels import with_next_label
 from rainloom.sources.files import require_path
