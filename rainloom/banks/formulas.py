@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -47,14 +48,10 @@ class Window:
         self.size = size
         self.x = value_columns(size)
         self._names: dict[str, str] = {}
-        self._layer_of: dict[str, int] = {}
         self._vectorized: dict[str, Callable[[np.ndarray], np.ndarray]] = {}
 
     def let(self, sql: str) -> str:
-        if sql not in self._names:
-            name = self._names[sql] = f"_h{len(self._names)}"
-            self._layer_of[name] = 1 + max(map(self._layer_of.get, re.findall(r"\b_h\d+", sql)), default=0)
-        return self._names[sql]
+        return self._names.setdefault(sql, f"_h{len(self._names)}")
 
     def let_all(self, formulas: Iterable[str]) -> list[str]:
         return [self.let(sql) for sql in formulas]
@@ -70,11 +67,19 @@ class Window:
 
     def with_helpers(self, windows: DataFrame) -> DataFrame:
         rows = windows.select("*", *(self._call(f).alias(name) for name, f in self._vectorized.items()))
-        for layer in sorted(set(self._layer_of.values())):
-            helpers = {name: sql for sql, name in self._names.items() if self._layer_of[name] == layer}
+        for helpers in self._layers():
             rows = rows.selectExpr("*", *named(helpers))
         return rows
 
+    def _layers(self) -> list[dict[str, str]]:
+        """The helpers in order of use, each as late as it can be, so that few are carried far."""
+        height, layers = Counter(), defaultdict(dict)
+        for sql, name in reversed(self._names.items()):
+            layers[height[name]][name] = sql
+            for needed in re.findall(r"\b_h\d+", sql):
+                height[needed] = max(height[needed], height[name] + 1)
+        return [layers[level] for level in sorted(layers, reverse=True)]
+
     def _call(self, function: Callable[[np.ndarray], np.ndarray]) -> Column:
         def apply(windows: pa.Array) -> pa.Array:
             chunks = np.array_split(to_matrix(windows), math.ceil(len(windows) / _WINDOWS_AT_ONCE))

@@ -36,7 +36,12 @@ def split_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 
 def join_bytes(pieces: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """The values of `split_bytes` pieces, end to end."""
-    return np.frombuffer(b"".join(pieces.to_numpy(zero_copy_only=False)), dtype)
+    if isinstance(pieces, pa.ChunkedArray):
+        return np.concatenate([np.empty(0, dtype), *(join_bytes(chunk, dtype) for chunk in pieces.chunks if chunk)])
+    pieces = pieces.cast(pa.large_binary())
+    _, offsets, data = pieces.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[pieces.offset, pieces.offset + len(pieces)]]
+    return np.frombuffer(data[start:end], dtype)
 
 
 def group_members(batch: pa.RecordBatch, keys: list[str]) -> list[np.ndarray]:

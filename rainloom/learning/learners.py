@@ -29,6 +29,10 @@ from rainloom.workspace import materialize
 # A fitted forest is broadcast for scoring. This depth bounds its size whatever the number of rows.
 FOREST_DEPTH = 12
 
+# With more features than this, boosted trees try a random subset at each split, as forests do, and the
+# logistic regression gets fewer of its far dearer iterations.
+WIDE = 100
+
 # Added to every variance in naive Bayes, so that a feature that is constant in a class stays usable.
 VARIANCE_FLOOR = 1e-9
 
@@ -42,7 +46,8 @@ _HELD_OUT_SHARE = 0.1
 _LEAST_GAIN = 1e-3
 
 # Fitting takes hundreds of passes, so partitions must be large enough to be worth a task each.
-_VALUES_PER_PARTITION = (500_000, 16_000_000)
+_LEAST_PARTITION_VALUES = 500_000
+_MOST_PARTITION_VALUES = 16_000_000
 
 
 class Examples:
@@ -56,9 +61,12 @@ class Examples:
         if not matrix.names:
             raise ValueError("Training needs at least one feature")
         self.n_train = sum(self.class_sizes)
-        values, (fewest, most) = self.n_train * len(matrix.names), _VALUES_PER_PARTITION
+        self.is_wide = len(matrix.names) > WIDE
         cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(cores, math.ceil(values / fewest)), math.ceil(values / most))
+        partitions = max(
+            min(cores, math.ceil(self.n_train * min(len(matrix.names), WIDE) / _LEAST_PARTITION_VALUES)),
+            math.ceil(self.n_train * len(matrix.names) / _MOST_PARTITION_VALUES),
+        )
         # A layout that depends only on the ids makes the seeded draws of the learners repeatable.
         train = matrix.train.select(ROW_ID, LABEL, FEATURES).repartition(partitions, ROW_ID)
         self.train = materialize(with_vector(train.sortWithinPartitions(ROW_ID)))
@@ -104,7 +112,14 @@ def _scores(model: Transformer, rows: DataFrame) -> DataFrame:
 
 def _forest(trees: int, **options) -> RandomForestClassifier:
     return RandomForestClassifier(
-        labelCol=LABEL, numTrees=trees, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=SEED, **options
+        labelCol=LABEL,
+        numTrees=trees,
+        maxDepth=FOREST_DEPTH,
+        featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
+        checkpointInterval=-1,
+        seed=SEED,
+        **options,
     )
 
 
@@ -115,12 +130,16 @@ def _balanced_forest(data: Examples) -> DataFrame:
 
 
 def _boosted_trees(**options) -> Callable[[Examples], Estimator]:
-    return lambda _: GBTClassifier(labelCol=LABEL, maxIter=100, seed=SEED, **options)
+    return lambda data: GBTClassifier(
+        labelCol=LABEL, maxIter=100, featureSubsetStrategy="sqrt" if data.is_wide else "all", seed=SEED, **options
+    )
 
 
-def logistic_regression(n_rows: int, tolerance: float = 1e-12) -> LogisticRegression:
+def logistic_regression(n_rows: int, is_wide: bool = False) -> LogisticRegression:
     """Minimises |w|^2 / 2 plus the summed logistic loss. MLlib averages the loss, hence the 1 / n."""
-    return LogisticRegression(labelCol=LABEL, regParam=1 / n_rows, standardization=False, maxIter=1000, tol=tolerance)
+    return LogisticRegression(
+        labelCol=LABEL, regParam=1 / n_rows, standardization=False, maxIter=200 if is_wide else 1000, tol=1e-10
+    )
 
 
 def _support_vectors(data: Examples) -> LinearSVC:
@@ -180,7 +199,7 @@ LEARNERS = {
     "balanced_forest": Learner("MLlib forest, unbagged and class-weighted", _balanced_forest),
     "mlp": Learner("MLlib sigmoid network with L-BFGS", _network),
     "knn": Learner("Exact five nearest neighbours", lambda data: neighbour_votes(data.matrix)),
-    "logistic": Learner.of("MLlib logistic regression", lambda data: logistic_regression(data.n_train)),
+    "logistic": Learner.of("MLlib logistic regression", lambda data: logistic_regression(data.n_train, data.is_wide)),
     "gbt_deep": Learner.of("MLlib boosted trees of depth 6", _boosted_trees(maxDepth=6, stepSize=0.3)),
     "gbt_light": Learner.of(
         "MLlib boosted trees of depth 5", _boosted_trees(maxDepth=5, stepSize=0.1, minInstancesPerNode=20)

@@ -6,7 +6,7 @@ sees a bounded number of distinct values however long the matrix is and however
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from rainloom.functions.arrow import join_bytes, split_bytes, to_matrix
-from rainloom.functions.sql import aggregate, array, double
+from rainloom.functions.sql import add_columns, aggregate, array, double, over
 from rainloom.matrix import FEATURES, LABEL, SEED
+from rainloom.operators.groups import attach
+from rainloom.operators.series import SO_FAR
 
 ROWS_PER_SLICE = 2_000_000
 SLICE_KEY = ("position", "slice")
@@ -42,7 +44,7 @@ class SlicedColumns:
 
 
 def slice_columns(rows: DataFrame, n_rows: int, width: int, rows_per_slice: int = ROWS_PER_SLICE) -> SlicedColumns:
-    """Slice the `width` finite features of `n_rows` labelled rows."""
+    """Slice the `width` features of `n_rows` labelled rows. No value may be null or NaN."""
     slices = min(math.ceil(n_rows / rows_per_slice), _MAX_CUTS // max(width, 1))
     cuts = rows.sparkSession.sparkContext.broadcast(_cut_points(rows, n_rows, width, slices))
 
@@ -52,7 +54,7 @@ def slice_columns(rows: DataFrame, n_rows: int, width: int, rows_per_slice: int
             for label in np.unique(labels):
                 yield _pieces(np.ascontiguousarray(values[labels == label].T), cuts.value, label)
 
-    schema = "position int, slice int, label int, size int, values binary, counts binary"
+    schema = "position int, slice int, label int, rows int, size int, values binary, counts binary"
     return SlicedColumns(rows.select(LABEL, FEATURES).mapInArrow(cut, schema), cuts)
 
 
@@ -79,6 +81,7 @@ def _pieces(columns: np.ndarray, cuts: np.ndarray, label: int) -> pa.RecordBatch
         "position": positions,
         "slice": slices,
         "label": np.full_like(slices, label),
+        "rows": np.diff(ends, prepend=0).ravel().astype(np.int32),
         "size": np.diff(bounds).astype(np.int32),
         "values": split_bytes(columns.take(starts), bounds),
         "counts": split_bytes(np.diff(starts, append=columns.size).astype(np.int32), bounds),
@@ -92,3 +95,22 @@ def merge_pieces(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     labels = np.repeat(pieces["label"].to_numpy(), pieces["size"].to_numpy())
     counts = np.bincount(labels * len(values) + places, join_bytes(pieces["counts"], np.int32), 2 * len(values))
     return values, counts.reshape(2, len(values))
+
+
+def values_at_ranks(columns: SlicedColumns, ranks: Sequence[Sequence[int]]) -> DataFrame:
+    """`position` and `value` at each of a few ranks per feature, counted from 0 in ascending order."""
+    wanted = f"{array(array(map(str, some)) for some in ranks)}[position]"
+    if columns.slices == 1:
+        pieces = add_columns(columns.pieces, {"ranks": wanted})
+    else:
+        sizes = aggregate(columns.pieces, SLICE_KEY, {"n": "sum(rows)"})
+        sizes = add_columns(sizes, {"below": f"sum(n) {over(['position'], f'slice {SO_FAR}')} - n"})
+        sizes = add_columns(sizes, {"ranks": f"filter(transform({wanted}, r -> r - below), r -> r >= 0 AND r < n)"})
+        pieces = attach(columns.pieces, sizes.where("size(ranks) > 0"), SLICE_KEY)
+
+    def pick(group: pa.Table) -> pa.Table:
+        values, counts = merge_pieces(group)
+        found = values[counts.sum(axis=0).cumsum().searchsorted(group["ranks"][0].as_py(), "right")]
+        return pa.table({"position": pa.repeat(group["position"][0], len(found)), "value": found})
+
+    return pieces.groupBy(*SLICE_KEY).applyInArrow(pick, "position int, value double")

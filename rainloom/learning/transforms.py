@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, Row
 from rainloom.columns import SPLIT, TRAIN
 from rainloom.functions.sql import aggregate, select
 from rainloom.functions.values import is_finite
+from rainloom.learning.slices import slice_columns, values_at_ranks
 from rainloom.matrix import FEATURES, FeatureMatrix
-from rainloom.operators.ranks import quantile, running_totals, value_counts
 from rainloom.operators.scaling import exact_mean, scale
 
 
 def feature_statistics(matrix: FeatureMatrix) -> DataFrame:
     """One row per feature, in one pass. Only `has_gaps` looks beyond the train rows."""
     values = matrix.rows.selectExpr(f"{SPLIT} = '{TRAIN}' AS in_train", f"posexplode({FEATURES}) AS (position, raw)")
-    values = select(values, ["position", "raw"], {"x": f"IF(in_train AND {is_finite('raw')}, raw, NULL)"})
+    values = select(values, ["position", "raw", "in_train"], {"x": f"IF(in_train AND {is_finite('raw')}, raw, NULL)"})
     figures = {
         "feature": matrix.name_at("position"),
+        "n_rows": "count_if(in_train)",
         "n_values": "count(x)",
         "minimum": "min(x)",
         "maximum": "max(x)",
@@ -35,11 +36,15 @@ def _fit(matrix: FeatureMatrix) -> list[Row]:
 
 def _medians(matrix: FeatureMatrix, statistics: Sequence[Row]) -> list[float]:
     """Exact train medians of the features that have gaps to fill, and 0 for the others or without a value."""
-    gapped = {row.feature: f"{FEATURES}[{row.position}]" for row in statistics if row.has_gaps and row.n_values}
+    gapped = [row for row in statistics if row.has_gaps and row.n_values]
     medians = {}
     if gapped:
-        ranked = running_totals(value_counts(matrix.train, [], gapped, "feature"), ["feature"], "value", ["n"])
-        medians = dict(aggregate(ranked, ["feature"], {"median": quantile(0.5)}).collect())
+        # As infinities, the gaps sort behind every finite value and leave the ranks of those alone.
+        narrow = matrix.keep([row.feature for row in gapped]).map_values(f"IF({is_finite('x')}, x, double('inf'))")
+        columns = slice_columns(narrow.train, gapped[0].n_rows, len(gapped))
+        middles = values_at_ranks(columns, [((row.n_values - 1) // 2, row.n_values // 2) for row in gapped])
+        found = aggregate(middles, ["position"], {"median": "avg(value)"}).collect()
+        medians = {gapped[position].feature: median for position, median in found}
     return [medians.get(row.feature, 0.0) for row in statistics]
 
 

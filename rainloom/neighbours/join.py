@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 NEIGHBOURS = 5
 
 # The candidate values that a task holds in memory: this many, and up to twice as many.
-TASK_VALUES = 8_000_000
+TASK_VALUES = 6_000_000
 
 # The multiplications that make a task worth starting, and those that it should not exceed.
 _TASK_WORK = (2e8, 5e11)
@@ -124,11 +124,12 @@ def _zones(queries: _Side, candidates: _Side, cells: Cells, task_values: int) ->
 def _search(queries: _Side, candidates: _Side, cells: Cells, task_values: int) -> DataFrame:
     """For each query, its `k` nearest candidates in every task that it visits."""
     first_cells, parts, lanes = _zones(queries, candidates, cells, task_values)
-    shared = queries.rows.sparkSession.sparkContext.broadcast(cells)
+    # Only the fields are broadcast, as executors may not be able to import the class.
+    shared = queries.rows.sparkSession.sparkContext.broadcast(vars(cells))
 
     def addressed(rows: DataFrame, is_query: bool) -> DataFrame:
         def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_address(batch, shared.value, first_cells, is_query) for batch in batches)
+            return (_address(batch, Cells(**shared.value), first_cells, is_query) for batch in batches)
 
         rows = rows.mapInArrow(address, "id bigint, vector binary, cell int, reach double, zones array<int>")
         return rows.selectExpr("id", "vector", "cell", "reach", f"{is_query} AS is_query", "explode(zones) AS zone")
@@ -141,7 +142,7 @@ def _search(queries: _Side, candidates: _Side, cells: Cells, task_values: int) -
     part, lane = f"IF(is_query, copy, pmod(hash(id), {n_parts}))", f"IF(is_query, pmod(hash(id), {n_lanes}), copy)"
     rows = add_columns(rows, {"task": f"{first} + {part} * {n_lanes} + {lane}"}).drop("zone", "copy")
     rows = rows.repartitionById(int(tasks.sum()), "task").sortWithinPartitions("is_query", "cell", "id")
-    return rows.mapInArrow(lambda batches: scan(batches, shared.value), _PAIRS)
+    return rows.mapInArrow(lambda batches: scan(batches, Cells(**shared.value)), _PAIRS)
 
 
 def _address(batch: pa.RecordBatch, cells: Cells, first_cells: np.ndarray, is_query: bool) -> pa.RecordBatch:

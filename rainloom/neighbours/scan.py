@@ -56,37 +56,29 @@ class _Tile:
 
 def scan(batches: Iterator[pa.RecordBatch], cells: Cells) -> Iterator[pa.RecordBatch]:
     """Each query's `k` nearest among the task's candidates. Rows come candidates first, by cell and id."""
-    candidates, tiles = [], None
+    tiles = []
     for batch in batches:
         first_query = len(batch) - batch["is_query"].true_count
         if first_query:
-            candidates.append(batch.slice(0, first_query))
-        if first_query == len(batch) or not (candidates or tiles):
-            continue
-        if tiles is None:
-            tiles = _tiles(pa.Table.from_batches(candidates), cells.k)
-            candidates.clear()
+            tiles += _tiles(batch.slice(0, first_query), cells.k)
         for start in range(first_query, len(batch), _QUERIES_AT_ONCE):
-            with np.errstate(over="ignore", invalid="ignore"):
-                yield from _answer(batch.slice(start, _QUERIES_AT_ONCE), tiles, cells)
+            yield from _answer(batch.slice(start, _QUERIES_AT_ONCE), tiles, cells)
 
 
-def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _vectors(rows: pa.RecordBatch) -> np.ndarray:
     values = join_bytes(rows["vector"])
     return values.reshape(len(rows), len(values) // len(rows))
 
 
-def _tiles(candidates: pa.Table, k: int) -> list[_Tile]:
+def _tiles(candidates: pa.RecordBatch, k: int) -> Iterator[_Tile]:
     # Of identical candidates, only the `k` with the smallest ids can ever be chosen.
-    kinds = pd.Series(candidates["vector"].combine_chunks().dictionary_encode().indices)
+    kinds = pd.Series(candidates["vector"].dictionary_encode().indices)
     candidates = candidates.filter((kinds.groupby(kinds).cumcount() < k).to_numpy())
     cells, ids, vectors = candidates["cell"].to_numpy(), candidates["id"].to_numpy(), _vectors(candidates)
-    tiles = []
     for cell, first, count in zip(*np.unique(cells, return_index=True, return_counts=True)):
         for start in range(first, first + count, _TILE_ROWS):
             rows = slice(start, min(start + _TILE_ROWS, first + count))
-            tiles.append(_Tile(cell, ids[rows], vectors[rows]))
-    return tiles
+            yield _Tile(cell, ids[rows], vectors[rows])
 
 
 def _answer(batch: pa.RecordBatch, tiles: list[_Tile], cells: Cells) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from rainloom.columns import SPLIT, STATION, TIME
 from rainloom.functions.sql import add_columns, aggregate, over, select
 from rainloom.functions.times import hour_number
 from rainloom.operators.sliding import SlidingAggregate, add_sliding_aggregates
+from rainloom.session import tune
 
 BLOCK = "_block"
 
@@ -121,6 +122,7 @@ def combine(parts: Iterable[Features]) -> Features:
 
 def derive(df: DataFrame, series: Series, features: Features) -> DataFrame:
     """Add the features to every row. One named like an existing column replaces it."""
+    tune(df.sparkSession)
     blocks = add_columns(df, {POSITION: f"coalesce({series.position or hour_number(series.time)}, 0)"})
     blocks = add_columns(blocks, {BLOCK: f"coalesce({POSITION} div {series.block_size}, 0)", OWN: "true"})
     frames = {name: frame for name, frame in features.frames.items() if name not in features.sliding}
