@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rainloom.features.lags import lagged, reading_lags
-from rainloom.functions.sql import add_columns, array, stack
+from rainloom.functions.sql import array, select
+from rainloom.functions.values import all_known
 from rainloom.operators.series import POSITION, WHOLE, Features, Series, derive
 
 WINDOW_SIZE = 12
@@ -17,8 +18,11 @@ def value_columns(size: int) -> list[str]:
     return [f"_x{i}" for i in range(size)]
 
 
-def _oldest_first(measure: str, size: int) -> list[tuple[str, int]]:
-    return [(measure, rows) for rows in range(size, 0, -1)]
+def _windows(measures: Sequence[str], size: int) -> Features:
+    """Replaces each measure by the array of its `size` previous values, oldest first."""
+    ages = range(size, 0, -1)
+    arrays = {name: array(lagged(name, rows) for rows in ages) for name in measures}
+    return reading_lags(arrays, ((name, rows) for name in measures for rows in ages))
 
 
 def sliding_windows(df: DataFrame, series: Series, measures: Sequence[str], size: int = WINDOW_SIZE) -> DataFrame:
@@ -28,22 +32,18 @@ def sliding_windows(df: DataFrame, series: Series, measures: Sequence[str], size
     """
     if series.position is None:
         raise ValueError("Windows are numbered by row position; use an hourly series, or number its rows first")
-    arrays = {name: array(lagged(*lag) for lag in _oldest_first(name, size)) for name in measures}
     numbering = Features(
         columns={"window_no": f"{POSITION} - _series_start - {size}"},
         totals={"_start": f"min({POSITION})"},
         carried={"_series_start": ("min(_start)", WHOLE)},
     )
-    windows = reading_lags(arrays, (lag for name in measures for lag in _oldest_first(name, size)))
-    return derive(df, series, windows + numbering).where("window_no >= 0")
+    return derive(df, series, _windows(measures, size) + numbering).where("window_no >= 0")
 
 
 def measure_windows(df: DataFrame, series: Series, measures: Sequence[str], size: int = WINDOW_SIZE) -> DataFrame:
     """One row per measure and row whose `size` predecessors all have a value, in `value_columns`."""
-    wanted = [lag for name in measures for lag in _oldest_first(name, size)]
-    wide = derive(df, series, reading_lags({lagged(*lag): lagged(*lag) for lag in wanted}, wanted))
-    values = value_columns(size)
-    rows = {name: {x: lagged(*lag) for x, lag in zip(values, _oldest_first(name, size))} for name in measures}
-    windows = stack(wide, [name for name in df.columns if name not in measures], MEASURE, rows)
+    carried = [name for name in df.columns if name not in measures]
+    windows = derive(df, series, _windows(measures, size)).unpivot(carried, list(measures), MEASURE, "_values")
     # Once Spark knows that the values are not null, it generates far less code for the formulas.
-    return add_columns(windows.dropna(subset=values), {x: f"coalesce({x}, 0D)" for x in values})
+    values = {x: f"coalesce(get(_values, {i}), 0D)" for i, x in enumerate(value_columns(size))}
+    return select(windows.where(all_known("_values")), [*carried, MEASURE], values)

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from rainloom.features.lags import lagged, reading_lags
 from rainloom.functions.sql import double
-from rainloom.functions.values import RATIO_GUARD
-from rainloom.operators.series import Features, combine
+from rainloom.functions.values import safe_ratio
+from rainloom.operators.series import Features, combine, ending_here
 from rainloom.operators.sliding import SlidingAggregate
 
 MOMENT_SIZES = (3, 6, 12)
@@ -18,29 +18,20 @@ _FEWEST_VALUES = {"mean": 1, "std": 2, "skew": 3, "kurt": 4}
 _NOISE_VARIANCE = 1e-14
 
 
-class Frame:
-    """Aggregates of one column over the `size` previous rows, remembering which of them a formula has used."""
+class _Frame:
+    """Aggregates of a column over the `size` previous rows, remembering which of them a formula has used."""
 
-    def __init__(self, column: str, size: int, with_current: bool = False):
-        self.column = column
-        self._nearest = 0 if with_current else 1
-        self._farthest = self._nearest + size - 1
+    def __init__(self, column: str, size: int, fewest: int = 0):
+        self.column, self._size, self._fewest = column, size, fewest
         self._used: dict[str, SlidingAggregate] = {}
 
     def __call__(self, function: str) -> str:
-        name = f"_{self.column}_{function}_{self._farthest}_to_{self._nearest}"
-        self._used[name] = SlidingAggregate(function, self.column, self._farthest, self._nearest)
+        name = f"_{self.column}_{function}_of_{self._fewest}_to_{self._size}"
+        self._used[name] = SlidingAggregate(function, self.column, self._size, self._fewest)
         return name
 
     def features(self, columns: dict[str, str]) -> Features:
-        """The formulas as features, with the aggregates computed in batches. This suits many frames."""
-        return Features(columns=columns, sliding=dict(self._used), lookback=self._farthest)
-
-    def window_features(self, columns: dict[str, str]) -> Features:
-        """The formulas as features, with the aggregates as window functions. This suits a few frames."""
-        bounds = f"ROWS BETWEEN {self._farthest} PRECEDING AND {self._nearest} PRECEDING"
-        frames = {name: (f"{spec.function}({self.column})", bounds) for name, spec in self._used.items()}
-        return Features(columns=columns, frames=frames, lookback=self._farthest)
+        return Features(columns=columns, sliding=dict(self._used), lookback=self._size)
 
 
 def rolling_moments(measures: Sequence[str], sizes: Sequence[int] = MOMENT_SIZES) -> Features:
@@ -58,7 +49,7 @@ def rolling_moments(measures: Sequence[str], sizes: Sequence[int] = MOMENT_SIZES
 
 
 def _moment(column: str, size: int, moment: str) -> Features:
-    frame = Frame(column, size)
+    frame = _Frame(column, size)
     if moment == "mean":
         value = frame("avg")
     elif moment == "std":
@@ -84,7 +75,7 @@ def rolling_summary(measures: Sequence[str], hours: Sequence[int] = SUMMARY_HOUR
     """
     parts = []
     for n in hours:
-        frames = [Frame(column, n) for column in measures]
+        frames = [_Frame(column, n, fewest=max(2, n // 2)) for column in measures]
         summaries = [_summary(frame, n) for frame in frames]
         for figure in summaries[0] if summaries else ():
             for frame, summary in zip(frames, summaries):
@@ -92,8 +83,8 @@ def rolling_summary(measures: Sequence[str], hours: Sequence[int] = SUMMARY_HOUR
     return combine(parts)
 
 
-def _summary(frame: Frame, n: int) -> dict[str, str]:
-    figures = {
+def _summary(frame: _Frame, n: int) -> dict[str, str]:
+    return {
         f"roll_{n}h_mean": frame("avg"),
         f"roll_{n}h_std": frame("stddev_samp"),
         f"roll_{n}h_min": frame("min"),
@@ -101,7 +92,6 @@ def _summary(frame: Frame, n: int) -> dict[str, str]:
         f"roll_{n}h_range": f"{frame('max')} - {frame('min')}",
         f"vs_roll_{n}h_mean": f"{frame.column} - {frame('avg')}",
     }
-    return {name: f"IF({frame('count')} >= {max(2, n // 2)}, {sql}, NULL)" for name, sql in figures.items()}
 
 
 def spread_and_trend(measures: Sequence[str], hours: int = 24, zscore_hours: int = 24) -> Features:
@@ -112,18 +102,16 @@ def spread_and_trend(measures: Sequence[str], hours: int = 24, zscore_hours: int
 
 
 def _spread(column: str, n: int) -> Features:
-    frame = Frame(column, n)
-    figures = {"range": f"{frame('max')} - {frame('min')}", "iqr": frame("iqr")}
-    full = f"{frame('count')} = {n}"
-    return frame.features({f"{column}_{name}_{n}h": f"IF({full}, {sql}, NULL)" for name, sql in figures.items()})
+    frame = _Frame(column, n, fewest=n)
+    return frame.features(
+        {f"{column}_range_{n}h": f"{frame('max')} - {frame('min')}", f"{column}_iqr_{n}h": frame("iqr")}
+    )
 
 
 def _zscore(column: str, n: int) -> Features:
-    frame = Frame(column, n)
-    std = frame("stddev_samp")
-    score = f"({lagged(column, 1)} - {frame('avg')}) / ({std} + {double(RATIO_GUARD)})"
-    value = f"CASE WHEN {frame('count')} < {n} THEN NULL WHEN {std} = 0 THEN 0D ELSE {score} END"
-    return frame.features({}) + reading_lags({f"{column}_zscore_{n}h": value}, [(column, 1)])
+    frame = _Frame(column, n, fewest=n)
+    score = safe_ratio(f"{lagged(column, 1)} - {frame('avg')}", frame("stddev_samp"))
+    return frame.features({}) + reading_lags({f"{column}_zscore_{n}h": score}, [(column, 1)])
 
 
 def _slope(column: str, n: int) -> Features:
@@ -133,10 +121,12 @@ def _slope(column: str, n: int) -> Features:
 
 def rolling_profile(measures: Sequence[str], size: int = 12) -> Features:
     """Mean and sample deviation of the `size` rows ending at the current one, if all of them are known."""
-    parts = []
-    for column in measures:
-        frame = Frame(column, size, with_current=True)
-        figures = {f"{column}_mean_{size}": frame("avg"), f"{column}_std_{size}": frame("stddev_samp")}
-        full = f"{frame('count')} = {size}"
-        parts.append(frame.window_features({name: f"IF({full}, {sql}, NULL)" for name, sql in figures.items()}))
-    return combine(parts)
+    return combine(
+        Features(
+            columns={f"{c}_{name}_{size}": f"IF(_{c}_count_{size} = {size}, _{c}_{function}_{size}, NULL)"},
+            frames={f"_{c}_{call}_{size}": (f"{call}({c})", ending_here(size)) for call in ("count", function)},
+            lookback=size - 1,
+        )
+        for c in measures
+        for name, function in (("mean", "avg"), ("std", "stddev_samp"))
+    )

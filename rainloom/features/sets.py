@@ -144,4 +144,5 @@ def _labelled_matrix(
     vector = replace(features, columns={FEATURES: array(f"double({sql})" for sql in features.columns.values())})
     # The label joins while the rows are narrow. Hours without one stay until they have served as history.
     rows = derive(with_next_label(hours, labels, series, "left"), series, vector)
-    return FeatureMatrix(rows.where(f"{RAIN_NEXT} IS NOT NULL").select(*series.row_key, RAIN_NEXT, FEATURES), features.names)
+    labelled = rows.where(f"{RAIN_NEXT} IS NOT NULL").select(*series.row_key, RAIN_NEXT, FEATURES)
+    return FeatureMatrix(labelled, features.names)

@@ -32,6 +32,11 @@ def any_null(columns: Iterable[str]) -> str:
     return f"({' OR '.join(f'{column} IS NULL' for column in columns)})"
 
 
+def all_known(values: str) -> str:
+    """Whether an array holds neither null nor NaN. The search gives null, not false, if it meets a null."""
+    return f"(array_contains({values}, double('nan')) <=> false)"
+
+
 def safe_ratio(numerator: str, denominator: str) -> str:
     """A ratio that is always finite. The denominator's sign is discarded."""
     return f"(({numerator}) / (abs({denominator}) + {double(RATIO_GUARD)}))"

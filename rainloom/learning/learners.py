@@ -16,13 +16,12 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from rainloom.columns import TRAIN
 from rainloom.functions.sql import add_columns, aggregate, double, select
 from rainloom.functions.values import uniform
-from rainloom.matrix import FEATURES, LABEL, ROW_ID, SEED, FeatureMatrix
 from rainloom.learning.selection import class_moments
+from rainloom.matrix import FEATURES, LABEL, ROW_ID, SEED, FeatureMatrix
 from rainloom.neighbours.join import nearest_neighbours
 from rainloom.workspace import materialize
 
@@ -187,9 +186,8 @@ def _naive_bayes(data: Examples) -> DataFrame:
     prior = math.log(data.class_sizes[1] / data.class_sizes[0]) + np.log(deviations[0] / deviations[1]).sum()
     # Capping the standardised distances keeps their squares finite for rows far from both classes.
     dry, wet = (f"least(abs(x - {{mean_{c}}}) / {{std_{c}}}, 1e150D)" for c in (0, 1))
-    evidence = data.matrix.map_values(
-        f"(pow({dry}, 2) - pow({wet}, 2)) / 2", mean_0=means[0], mean_1=means[1], std_0=deviations[0], std_1=deviations[1]
-    )
+    fitted = {"mean_0": means[0], "mean_1": means[1], "std_0": deviations[0], "std_1": deviations[1]}
+    evidence = data.matrix.map_values(f"(pow({dry}, 2) - pow({wet}, 2)) / 2", **fitted)
     log_odds = f"aggregate({FEATURES}, {double(prior)}, (sum, x) -> sum + x)"
     return select(evidence.test, [ROW_ID, LABEL], {"score": f"1 / (1 + exp(-{log_odds}))"})
 

@@ -53,7 +53,8 @@ def _derivatives(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarra
     margin = x @ weights
     softplus = np.logaddexp(0, margin)
     chance = np.exp(margin - softplus)
-    return np.concatenate([[(softplus - y * margin).sum()], (chance - y) @ x, (x.T * (chance * (1 - chance)) @ x).ravel()])
+    hessian = x.T * (chance * (1 - chance)) @ x
+    return np.concatenate([[(softplus - y * margin).sum()], (chance - y) @ x, hessian.ravel()])
 
 
 def _first_state(size: int) -> np.ndarray:

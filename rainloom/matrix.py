@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rainloom.columns import RAIN_NEXT, SPLIT, TEST, TRAIN
-from rainloom.functions.sql import add_columns, aggregate, array, double, select
-from rainloom.functions.values import is_finite
+from rainloom.functions.sql import add_columns, array, double, select
+from rainloom.functions.values import all_known, is_finite
 from rainloom.operators.validation import numeric_columns, require_columns
 from rainloom.sources.files import require_path
 from rainloom.sources.tables import small_table
@@ -73,11 +73,8 @@ class FeatureMatrix:
 
     def class_sizes(self) -> dict[str, tuple[int, int]]:
         """The number of rows labelled 0 and 1 in each split."""
-        sizes = {
-            split: f"struct(count_if({SPLIT} = '{split}' AND {LABEL} = 0), count_if({SPLIT} = '{split}' AND {LABEL} = 1))"
-            for split in (TRAIN, TEST)
-        }
-        return {split: tuple(pair) for split, pair in aggregate(self.rows, [], sizes).first().asDict().items()}
+        counts = {(split, label): n for split, label, n in self.rows.groupBy(SPLIT, LABEL).count().collect()}
+        return {split: (counts.get((split, 0), 0), counts.get((split, 1), 0)) for split in (TRAIN, TEST)}
 
     def keep(self, names: Sequence[str]) -> "FeatureMatrix":
         """Only the features `names`, in that order."""
@@ -89,8 +86,7 @@ class FeatureMatrix:
 
     def drop_incomplete(self, infinite_too: bool = False) -> "FeatureMatrix":
         """Drop the rows with a null or NaN feature, and with `infinite_too` an infinite one."""
-        # The search gives null, not false, for an array that holds a null.
-        condition = f"array_contains({FEATURES}, double('nan')) <=> false"
+        condition = all_known(FEATURES)
         if infinite_too:
             condition += f" AND {is_finite(f'array_min({FEATURES})')} AND {is_finite(f'array_max({FEATURES})')}"
         return FeatureMatrix(self._computed_once().where(condition), self.names)
@@ -102,7 +98,8 @@ class FeatureMatrix:
     def map_values(self, formula: str, **fitted: Sequence[float | None]) -> "FeatureMatrix":
         """Replace every value `x` by `formula`, in which `{name}` is the feature's entry of `fitted[name]`."""
         filled = formula.format(**{name: f"{array(map(double, values))}[i]" for name, values in fitted.items()})
-        return FeatureMatrix(add_columns(self.rows, {FEATURES: f"transform({FEATURES}, (x, i) -> {filled})"}), self.names)
+        mapped = add_columns(self.rows, {FEATURES: f"transform({FEATURES}, (x, i) -> {filled})"})
+        return FeatureMatrix(mapped, self.names)
 
     def materialized(self) -> "FeatureMatrix":
         return FeatureMatrix(materialize(self.rows), self.names)

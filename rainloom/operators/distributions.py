@@ -124,11 +124,8 @@ def class_density(
     populations = {"population": f"explode(array('all', IF({label} = 1, 'rain', 'dry')))"}
     grids = _density_grids(add_columns(df, populations), keys, columns, points)
     values = attach(add_columns(_counts(df, [*keys, label], columns), populations), grids, groups)
-
-    def point_at(offset: int) -> str:
-        return f"(value + {offset} * bandwidth - start) / step"
-
-    nearby = f"sequence(greatest(floor({point_at(-_KERNEL_REACH)}), 0), least(ceil({point_at(_KERNEL_REACH)}), {points - 1}))"
+    first, last = (f"(value {side} {_KERNEL_REACH} * bandwidth - start) / step" for side in "-+")
+    nearby = f"sequence(greatest(floor({first}), 0), least(ceil({last}), {points - 1}))"
     kernel = "exp(-0.5D * pow((start + step * point_no - value) / bandwidth, 2))"
     reached = add_columns(values, {"point_no": f"explode({nearby})"})
     sums = aggregate(reached, [*groups, "point_no"], {"kernels": f"sum(n * {kernel})"})

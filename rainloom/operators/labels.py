@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from rainloom.columns import RAIN, RAIN_NEXT
 from rainloom.functions.sql import add_columns, aggregate, double, first_match, over, select
-from rainloom.functions.times import ONE_HOUR, hours_between
-from rainloom.operators.gaps import interpolate, interpolated, known_neighbours, resample_hourly
+from rainloom.functions.times import ONE_HOUR, hour_number
+from rainloom.operators.gaps import forward_fill, interpolate, resample_hourly
 from rainloom.operators.series import NO_FRAME, PREPARED, Features, Series, derive
+from rainloom.workspace import materialize
 
 
 def is_wet(precipitation: str = "precipitation", threshold: float = 0.0) -> str:
@@ -47,16 +48,20 @@ def class_balance(df: DataFrame, keys: Sequence[str], label: str = RAIN_NEXT) ->
 def audit_filled_labels(readings: DataFrame, series: Series) -> DataFrame:
     """Count per series the wet hours that were measured, and those that each way of filling would invent."""
     grid = resample_hourly(readings.select(*series.row_key, "precipitation"), series)
-    hours = derive(grid, series, known_neighbours("precipitation", series))
-    in_gap = "precipitation IS NULL AND precipitation_x0 IS NOT NULL"
+    hour = hour_number(series.time)
+    measured_at = f"IF(precipitation IS NULL, NULL, {hour})"
+    copies = {"carried": "precipitation", "bridged": "precipitation", "measured_at": measured_at}
+    hours = materialize(interpolate(add_columns(grid, copies), series, ["bridged"]))
+    hours = forward_fill(hours, series, ["carried", "measured_at"])
+    in_gap = f"measured_at < {hour}"
     counts = {
         "grid_hours": "count(*)",
         "measured_hours": "count(precipitation)",
         "measured_wet": f"count_if({is_wet()})",
         "gap_hours": f"count_if({in_gap})",
-        "longest_gap": f"coalesce(max({hours_between('precipitation_t0', series.time)}), 0)",
-        "carried_wet": f"count_if({in_gap} AND {is_wet('precipitation_x0')})",
-        "interpolated_wet": f"count_if({in_gap} AND {is_wet(interpolated('precipitation', series))})",
+        "longest_gap": f"coalesce(max({hour} - measured_at), 0)",
+        "carried_wet": f"count_if({in_gap} AND {is_wet('carried')})",
+        "interpolated_wet": f"count_if({in_gap} AND {is_wet('bridged')})",
     }
     return aggregate(hours, series.keys, counts)
 

@@ -81,12 +81,13 @@ PREPARED = Series((STATION, SPLIT)).hourly()
 class Features:
     """Columns to add to every row of a series. Adding two of these shares the helpers they have in common.
 
-    columns: the results, as SQL over the row, `frames`, `sliding` and `carried`.
+    columns: the results, as SQL over the row and the helpers below.
     frames: window helpers over the block's rows, each a function call and a frame.
     sliding: helpers over sliding frames, for features that need many of them.
     lookback: how many earlier rows the helpers need to see.
     totals: aggregates that sum up a block's own rows.
     carried: window helpers over the `totals` of the series' blocks, in time order.
+    per_block: scalar helpers over `carried`, worked out once for a block.
     """
 
     columns: dict[str, str] = field(default_factory=dict)
@@ -95,6 +96,7 @@ class Features:
     lookback: int = 0
     totals: dict[str, str] = field(default_factory=dict)
     carried: dict[str, tuple[str, str]] = field(default_factory=dict)
+    per_block: dict[str, str] = field(default_factory=dict)
 
     def __add__(self, other: "Features") -> "Features":
         return combine([self, other])
@@ -117,15 +119,21 @@ def combine(parts: Iterable[Features]) -> Features:
         lookback=max((part.lookback for part in parts), default=0),
         totals=merged(part.totals for part in parts),
         carried=merged(part.carried for part in parts),
+        per_block=merged(part.per_block for part in parts),
     )
 
 
+def with_blocks(df: DataFrame, series: Series) -> DataFrame:
+    """Add each row's position and block."""
+    rows = add_columns(df, {POSITION: f"coalesce({series.position or hour_number(series.time)}, 0)"})
+    return add_columns(rows, {BLOCK: f"coalesce({POSITION} div {series.block_size}, 0)", OWN: "true"})
+
+
 def derive(df: DataFrame, series: Series, features: Features) -> DataFrame:
     """Add the features to every row. One named like an existing column replaces it."""
     tune(df.sparkSession)
-    blocks = add_columns(df, {POSITION: f"coalesce({series.position or hour_number(series.time)}, 0)"})
-    blocks = add_columns(blocks, {BLOCK: f"coalesce({POSITION} div {series.block_size}, 0)", OWN: "true"})
-    frames = {name: frame for name, frame in features.frames.items() if name not in features.sliding}
+    blocks = with_blocks(df, series)
+    frames = dict(features.frames)
     if features.sliding:
         frames["_opens_block"] = ("1 = row_number()", NO_FRAME)
 
@@ -141,7 +149,7 @@ def derive(df: DataFrame, series: Series, features: Features) -> DataFrame:
         totals = aggregate(blocks, series.block_key, features.totals)
         carried = select(totals, series.block_key, _windows(features.carried, series.keys, BLOCK))
         # The rows are partitioned and sorted by block already, so a merge join leaves them where they are.
-        rows = rows.join(carried.hint("merge"), series.block_key)
+        rows = rows.join(add_columns(carried, features.per_block).hint("merge"), series.block_key)
     if features.sliding:
         # The rows are in this order already, so Spark plans neither a shuffle nor a sort for it.
         rows = add_sliding_aggregates(in_block_order(rows), features.sliding, "_opens_block")

@@ -17,12 +17,15 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 
 class SlidingAggregate(NamedTuple):
-    """`function`, a property of `_Frames`, over the values from `farthest` to `nearest` rows back."""
+    """`function`, a property of `_Frames`, over the values of the `size` previous rows.
+
+    It is null for a frame with fewer than `fewest` values.
+    """
 
     function: str
     column: str
-    farthest: int
-    nearest: int
+    size: int
+    fewest: int = 0
 
 
 class _Frames:
@@ -34,6 +37,10 @@ class _Frames:
         self.count = float(len(values)) - self._missing.sum(axis=0, dtype=np.int32)
         self.min = np.fmin.reduce(values)
 
+    def figure(self, spec: SlidingAggregate) -> np.ndarray:
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.where(self.count >= spec.fewest, getattr(self, spec.function), np.nan)
+
     @cached_property
     def max(self) -> np.ndarray:
         return np.fmax.reduce(self._values)
@@ -87,11 +94,11 @@ class _Frames:
 
 def add_sliding_aggregates(rows: DataFrame, wanted: dict[str, SlidingAggregate], starts: str) -> DataFrame:
     """Add the named aggregates to rows in frame order. No frame reaches back past a row where `starts` holds."""
-    reach = max(1, *(spec.farthest for spec in wanted.values()))
+    reach = max(spec.size for spec in wanted.values())
     columns = {spec.column for spec in wanted.values()}
     by_frame = defaultdict(lambda: defaultdict(dict))
     for name, spec in wanted.items():
-        by_frame[spec.farthest, spec.nearest][spec.column][name] = spec.function
+        by_frame[spec.size][spec.column][name] = spec
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = {column: np.full(reach, np.nan) for column in columns}
@@ -102,12 +109,11 @@ def add_sliding_aggregates(rows: DataFrame, wanted: dict[str, SlidingAggregate],
                 lines[column] = np.concatenate([last[-reach:], np.full(slots[-1] + 1 - reach, np.nan)])
                 lines[column][slots] = batch[column].to_numpy(zero_copy_only=False)
             added = {}
-            for (farthest, nearest), by_column in by_frame.items():
-                sources = slots - np.arange(nearest, farthest + 1)[:, None]
-                for column, functions in by_column.items():
+            for size, by_column in by_frame.items():
+                sources = slots - np.arange(1, size + 1)[:, None]
+                for column, specs in by_column.items():
                     frames = _Frames(lines[column].take(sources))
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        added |= {name: getattr(frames, function) for name, function in functions.items()}
+                    added |= {name: frames.figure(spec) for name, spec in specs.items()}
             arrays = [*batch.columns, *(pa.array(added[name], from_pandas=True) for name in wanted)]
             yield pa.RecordBatch.from_arrays(arrays, [*batch.schema.names, *wanted])
 

@@ -6,7 +6,7 @@ from rainloom.columns import MEASURES, STATION, TIME
 from rainloom.functions.sql import add_columns, aggregate, select
 from rainloom.functions.times import month_number
 from rainloom.sources.deliveries import accepted_lines, read_deliveries, rejected_lines
-from rainloom.sources.store import StoredTable
+from rainloom.sources.store import UNPARTITIONED, UpsertTable
 from rainloom.workspace import materialize
 
 
@@ -28,8 +28,8 @@ class ReadingArchive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.readings = StoredTable(spark, f"{folder}/readings", month_number(TIME))
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", "pmod(hash(file_name), 8)")
+        self.readings = UpsertTable(spark, f"{folder}/readings", month_number(TIME), _latest_delivery)
+        self.quarantine = UpsertTable(spark, f"{folder}/quarantine", UNPARTITIONED, lambda rows: rows.distinct())
 
     def initialize(self, readings: DataFrame) -> None:
         """Start from these readings, unless the archive already exists."""
@@ -39,11 +39,11 @@ class ReadingArchive:
             self.readings.append(select(readings, [STATION, TIME, *MEASURES], origin))
 
     def merge(self, input_folder: str) -> None:
-        """Upsert the files in `input_folder`. Only the months they touch are rewritten."""
+        """Upsert the files in `input_folder`."""
         deliveries = materialize(read_deliveries(self._spark, input_folder))
-        self.quarantine.merge(rejected_lines(deliveries), DataFrame.distinct)
+        self.quarantine.upsert(rejected_lines(deliveries))
         lines = accepted_lines(deliveries).select(STATION, TIME, *MEASURES, "file_id", "line_index")
-        self.readings.merge(add_columns(lines, {"original": "false", "delivered": "true"}), _latest_delivery)
+        self.readings.upsert(add_columns(lines, {"original": "false", "delivered": "true"}))
 
     def read(self) -> DataFrame:
         """The stored readings, with the `outcome` of the merges: 'kept', 'updated' or 'inserted'."""

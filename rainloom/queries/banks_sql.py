@@ -10,7 +10,10 @@ windows AS (
     QUALIFY window_no >= 0
 )"""
 
-SLIDING_WINDOWS = f"WITH {_WINDOWS} SELECT windows.*, rain FROM windows JOIN rain_labels USING (station_code, ts, split)"
+SLIDING_WINDOWS = f"""
+WITH {_WINDOWS}
+SELECT windows.*, rain FROM windows JOIN rain_labels USING (station_code, ts, split)
+"""
 
 BANK_MOMENTS = f"""
 WITH {_WINDOWS},

@@ -34,7 +34,7 @@ def _moments(n: int) -> dict[str, str]:
         return f"list_avg([pow(x - {_past('avg({c})', n)}, {order}) FOR x IN {values}]) / pow({variance}, {order / 2})"
 
     def guarded(fewest: int, if_flat: int, value: str) -> str:
-        return f"CASE WHEN {count} < {fewest} THEN NULL WHEN {flat} THEN {if_flat} WHEN {variance} > 1e-14 THEN {value} END"
+        return f"if({count} < {fewest}, NULL, if({flat}, {if_flat}, if({variance} > 1e-14, {value}, NULL)))"
 
     moments = {
         f"roll_{n}_mean": _past("avg({c})", n),
@@ -78,10 +78,11 @@ _LAGS = {f"lag_{k}h": f"lag({{c}}, {k}) OVER w" for k in (1, 2, *_HOURS)}
 _LAGS |= {f"delta_{k}h": _change("{c}", k) for k in (1, 3, 6)}
 
 _RANGE = f"{_past('max({c})', 24)} - {_past('min({c})', 24)}"
+_IQR = f"{_past('quantile_cont({c}, 0.75)', 24)} - {_past('quantile_cont({c}, 0.25)', 24)}"
 _ZSCORE = f"(lag({{c}}) OVER w - {_past('avg({c})', 24)}) / ({_past('stddev_samp({c})', 24)} + 1e-6)"
 _SPREAD = {
     "{c}_range_24h": f"if(row_no > 24, {_RANGE}, NULL)",
-    "{c}_iqr_24h": f"if(row_no > 24, {_past('quantile_cont({c}, 0.75)', 24)} - {_past('quantile_cont({c}, 0.25)', 24)}, NULL)",
+    "{c}_iqr_24h": f"if(row_no > 24, {_IQR}, NULL)",
     "{c}_zscore_24h": f"if(row_no > 24, if({_RANGE} = 0, 0, {_ZSCORE}), NULL)",
     "{c}_slope_24h": "(lag({c}) OVER w - lag({c}, 25) OVER w) / 24",
 }

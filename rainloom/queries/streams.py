@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainloom.columns import SPLIT, TEST
 from rainloom.sources.splits import read_prepared
-from rainloom.sources.tables import read_table
 from rainloom.streaming.forecasts import Forecaster, ModelMonitor
 from rainloom.streaming.hours import LabelJoin, RainSpells
 from rainloom.streaming.readings import LatestFeatures, ReadingIngest, StationDays
@@ -12,14 +11,10 @@ from rainloom.streaming.runner import drain, replay
 from rainloom.workspace import scratch_folder
 
 
-def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return replay(read_table(spark, folder, table), scratch_folder(spark, "landing"))
-
-
 def _drained(spark: SparkSession, folder: str, job_type: type, *tables: str) -> DataFrame:
     job = job_type(spark, scratch_folder(spark, "stream"))
-    drain(job.writer(*(_stream(spark, folder, table) for table in tables)))
-    return job.table.read()
+    drain(job.writer(*(replay(spark, folder, table) for table in tables)))
+    return job.read()
 
 
 def stream_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,5 +51,5 @@ def stream_score_hours(spark: SparkSession, folder: str) -> DataFrame:
     """A next-hour rain forecast for every test hour, from a model trained and saved beforehand."""
     forecaster = Forecaster(spark, scratch_folder(spark, "stream"))
     forecaster.train(*read_prepared(spark, folder))
-    drain(forecaster.writer(_stream(spark, folder, "prepared_hours").where(f"{SPLIT} = '{TEST}'")))
-    return forecaster.forecasts()
+    drain(forecaster.writer(replay(spark, folder, "prepared_hours").where(f"{SPLIT} = '{TEST}'")))
+    return forecaster.read()

@@ -5,8 +5,9 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Tracing constraints through hundreds of aliases takes exponential time, and finds nothing of use here.
     "spark.sql.constraintPropagation.enabled": "false",
-    # The JVM never compiles a longer method, and wide feature projections would run interpreted.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Fusing wide projections gives methods too long for the JVM to optimise, which then run many times slower.
+    "spark.sql.codegen.hugeMethodLimit": "4000",
+    "spark.sql.codegen.maxFields": "50",
     # A narrow row becomes hundreds of features after its shuffle, so small shuffles still need every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A row can hold thousands of features, and the NumPy helpers make a few copies of each batch.

@@ -1,13 +1,15 @@
-"""A partitioned Parquet table that incremental jobs can update safely.
+"""Partitioned Parquet tables that incremental jobs can update safely.
 
-Overwriting a partition in place loses it if the job stops halfway. So an update writes the partitions it
-changes into a new folder, and then publishes a small list of the folders that make up the table. A job that
-stops before that has changed nothing. One job writes to a table at a time.
+Overwriting a partition in place loses it if the job stops halfway. So an update writes its rows into a new
+folder, and then publishes a small list of the folders that make up the table. A job that stops before that
+has changed nothing. One job writes to a table at a time.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,110 +17,140 @@ from pyspark.sql.types import StructType
 from rainloom.functions.sql import add_columns
 from rainloom.sources.files import Location
 
-_PARTITION = "partition"
+UNPARTITIONED = "0"
+
+# So many folders of one partition and generation are rewritten as one of the next generation.
+FOLDERS_PER_COMPACTION = 8
+
+
+class _Folder(NamedTuple):
+    name: str
+    partition: int
+    generation: int
+
+
+class _Version(NamedTuple):
+    number: int
+    batch: int
+    schema: dict | None
+    folders: list[_Folder]
+
+    @property
+    def file(self) -> str:
+        return f"versions/{self.number:012d}.json"
 
 
 class StoredTable:
     """The table in `folder`. `partition` is an integer expression with few values, such as a row's month.
 
-    Updates can carry the number of a stream's batch. One whose batch is already stored is skipped.
+    An update can carry the number of a stream's batch, and is skipped if that batch is already stored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition: str = "0"):
+    def __init__(self, spark: SparkSession, folder: str, partition: str = UNPARTITIONED):
         self._spark = spark
-        self._folder = Location(spark, folder)
+        self._root = Location(spark, folder)
         self._partition = partition
         self._written: set[str] = set()
         self._superseded: set[str] = set()
 
     def exists(self) -> bool:
-        return bool(self._versions())
-
-    def has_batch(self, batch: int | None) -> bool:
-        return batch is not None and batch <= self._state()["batch"]
+        return self._current().number > 0
 
-    def partitions(self) -> list[int]:
-        return sorted(map(int, self._state()["folders"]))
+    def partitions(self) -> set[int]:
+        return {folder.partition for folder in self._current().folders}
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
+    def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` belong in."""
-        return sorted(row[0] for row in rows.selectExpr(self._partition).distinct().collect())
+        return {row[0] for row in rows.selectExpr(self._partition).distinct().collect()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows: all of them, or only those of the given partitions."""
-        if not self.exists():
-            raise FileNotFoundError(f"Cannot find a stored table at {self._folder.uri}")
-        state = self._state()
-        wanted = state["folders"] if partitions is None else map(str, partitions)
-        folders = [folder for key in wanted for folder in state["folders"].get(key, [])]
-        return self._scan(folders, StructType.fromJson(state["schema"]))
+        return self._scan(self._folders(partitions))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows without touching the stored ones, and return them as they were stored."""
-        return self._scan(self._commit(rows, (), batch), rows.schema)
+        return self._scan(self._commit(rows, [], batch))
 
     def replace(self, rows: DataFrame, partitions: Collection[int], batch: int | None = None) -> None:
         """Put `rows` in the place of everything stored in `partitions`."""
-        self._commit(rows, partitions, batch)
-
-    def merge(
-        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], batch: int | None = None
-    ) -> list[int]:
-        """Upsert: rewrite the partitions that `rows` touch as `resolve` of their old and new rows together.
-
-        Returns those partitions.
-        """
-        touched = self.partitions_of(rows)
-        together = self.read(touched).unionByName(rows) if self.exists() else rows
-        self.replace(resolve(together), touched, batch)
-        return touched
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        root = self._folder.uri
-        return self._spark.read.schema(schema).parquet(*(f"{root}/{folder}" for folder in folders))
-
-    def _versions(self) -> list[str]:
-        return (self._folder / "versions").names()
-
-    def _state(self) -> dict:
-        versions = self._versions()
-        if not versions:
-            return {"version": 0, "batch": -1, "folders": {}}
-        return json.loads((self._folder / f"versions/{versions[-1]}").read_text())
-
-    def _commit(self, rows: DataFrame, replaced: Collection[int], batch: int | None) -> list[str]:
-        if self.has_batch(batch):
+        self._commit(rows, self._folders(partitions), batch)
+
+    def _current(self) -> _Version:
+        files = (self._root / "versions").names()
+        if not files:
+            return _Version(0, -1, None, [])
+        version = _Version(**json.loads((self._root / f"versions/{files[-1]}").read_text()))
+        return version._replace(folders=[_Folder(*folder) for folder in version.folders])
+
+    def _folders(self, partitions: Collection[int] | None) -> list[_Folder]:
+        return [f for f in self._current().folders if partitions is None or f.partition in partitions]
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        schema, root = self._current().schema, self._root.uri
+        if schema is None:
+            raise FileNotFoundError(f"Cannot find a stored table at {root}")
+        return self._spark.read.schema(StructType.fromJson(schema)).parquet(*(f"{root}/{f.name}" for f in folders))
+
+    def _commit(
+        self, rows: DataFrame, replaced: list[_Folder], batch: int | None, generation: int = 0
+    ) -> list[_Folder]:
+        old = self._current()
+        if batch is not None and batch <= old.batch:
             return []
-        state, data = self._state(), f"data/{uuid.uuid4().hex}"
-        placed = add_columns(rows, {_PARTITION: self._partition})
-        if self._partition != "0":
-            placed = placed.hint("rebalance", _PARTITION)
-        placed.write.parquet((self._folder / data).uri, partitionBy=_PARTITION, compression="zstd")
-
-        folders = state["folders"]
-        superseded = {folder for key in replaced for folder in folders.pop(str(key), [])}
-        added = [f"{data}/{name}" for name in (self._folder / data).names()]
-        for folder in added:
-            folders.setdefault(folder.rpartition("=")[2], []).append(folder)
-        version = state["version"] + 1
-        published = {
-            "version": version,
-            "batch": state["batch"] if batch is None else batch,
-            "schema": rows.schema.jsonValue(),
-            "folders": folders,
-        }
-        (self._folder / _version_file(version)).publish_text(json.dumps(published))
-        self._written |= {*added, _version_file(version)}
-        self._tidy({*superseded, _version_file(version - 1)})
+        data = f"data/{uuid.uuid4().hex}"
+        placed = add_columns(rows, {"partition": self._partition})
+        if self._partition != UNPARTITIONED:
+            placed = placed.hint("rebalance", "partition")
+        placed.write.parquet((self._root / data).uri, partitionBy="partition", compression="zstd")
+
+        names = (self._root / data).names()
+        added = [_Folder(f"{data}/{name}", int(name.partition("=")[2]), generation) for name in names]
+        folders = sorted({*old.folders, *added} - set(replaced))
+        new = _Version(old.number + 1, old.batch if batch is None else batch, rows.schema.jsonValue(), folders)
+        (self._root / new.file).publish_text(json.dumps(new._asdict()))
+        self._written |= {new.file, *(folder.name for folder in added)}
+        self._tidy({old.file, *(folder.name for folder in replaced)})
         return added
 
     def _tidy(self, superseded: set[str]) -> None:
-        """Delete what this object wrote itself, one update after it was superseded so that readers can finish."""
+        """Delete only what this object wrote itself, an update after it was superseded so that readers can end."""
         for name in self._superseded & self._written:
-            (self._folder / name).delete()
+            (self._root / name).delete()
         self._written -= self._superseded
         self._superseded = superseded
 
 
-def _version_file(version: int) -> str:
-    return f"versions/{version:012d}.json"
+class UpsertTable(StoredTable):
+    """A stored table in which `resolve` decides, in any order and grouping, which of competing rows stay.
+
+    Late rows touch many months at once, and rewriting all of those for every batch would cost far more than
+    the batch. So an upsert stores only its own rows. Competing rows are resolved when they are read, and for
+    good once a partition has gathered enough folders to be worth compacting.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, partition: str, resolve: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, folder, partition)
+        self._resolve = resolve
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        self._commit(self._resolve(rows), [], batch)
+        while due := self._due_for_compaction():
+            self._commit(self._resolve(self._scan(due)), due, None, due[0].generation + 1)
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        folders = self._folders(partitions)
+        per_partition = Counter(folder.partition for folder in folders)
+        settled = self._scan([folder for folder in folders if per_partition[folder.partition] == 1])
+        competing = self._scan([folder for folder in folders if per_partition[folder.partition] > 1])
+        return settled.unionByName(self._resolve(competing))
+
+    def lookup(self, groups: DataFrame) -> DataFrame:
+        """The current rows of some groups. A group's columns fix its partition, and rows compete within it."""
+        stored = self._scan(self._folders(self.partitions_of(groups)))
+        return self._resolve(stored.join(groups, groups.columns, "left_semi"))
+
+    def _due_for_compaction(self) -> list[_Folder]:
+        folders = self._current().folders
+        sizes = Counter((folder.partition, folder.generation) for folder in folders)
+        due = [folder for folder in folders if sizes[folder.partition, folder.generation] >= FOLDERS_PER_COMPACTION]
+        return [folder for folder in due if folder.generation == due[0].generation]

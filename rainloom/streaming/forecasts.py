@@ -47,7 +47,7 @@ class Forecaster:
             path=f"{self._folder}/forecasts", checkpointLocation=f"{self._folder}/checkpoint"
         )
 
-    def forecasts(self) -> DataFrame:
+    def read(self) -> DataFrame:
         return self._spark.read.schema(_FORECASTS).parquet(f"{self._folder}/forecasts")
 
 
@@ -55,7 +55,7 @@ class ModelMonitor(MaintainedView):
     """Each model's daily confusion counts and accuracy. A repeat counts once, however much later it comes."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, month_number("score_day"), month_number("score_day"))
+        super().__init__(spark, folder, [*metrics.MODEL_KEY, "score_day"], month_number("score_day"))
 
     def project(self, rows: DataFrame) -> DataFrame:
         columns = ["prediction_id", *metrics.MODEL_KEY, "actual", "predicted"]
@@ -65,4 +65,4 @@ class ModelMonitor(MaintainedView):
         return rows.distinct()
 
     def summarize(self, rows: DataFrame) -> DataFrame:
-        return metrics.confusion_metrics(rows, [*metrics.MODEL_KEY, "score_day"]).drop("mcc")
+        return metrics.confusion_metrics(rows, self.keys).drop("mcc")

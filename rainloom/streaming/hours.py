@@ -20,21 +20,24 @@ class RainSpells:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self.table = StoredTable(spark, f"{folder}/spells", month_number("end_ts"))
+        self._table = StoredTable(spark, f"{folder}/spells", month_number("end_ts"))
 
     def writer(self, hours: DataFrame) -> DataStreamWriter:
-        return for_each_batch(single_hour_spells(hours), self._folder, self.apply)
+        return for_each_batch(single_hour_spells(hours), self._folder, self._apply)
 
-    def apply(self, pieces: DataFrame, batch: int) -> None:
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _apply(self, pieces: DataFrame, batch: int) -> None:
         reach = month_number(f"min(start_ts) - {ONE_HOUR}"), f"string(max(end_ts) + {ONE_HOUR})"
         first_month, latest_start = pieces.selectExpr(*reach).first()
-        touched: list[int] = []
-        if self.table.exists() and first_month is not None:
+        touched: set[int] = set()
+        if self._table.exists() and first_month is not None:
             # Only a stored spell that ends after the new hours begin, and begins before they end, can change.
-            late_enough = self.table.read([month for month in self.table.partitions() if month >= first_month])
-            touched = self.table.partitions_of(late_enough.where(f"start_ts <= TIMESTAMP_NTZ'{latest_start}'"))
-            pieces = pieces.unionByName(self.table.read(touched))
-        self.table.replace(join_spells(pieces), touched, batch)
+            late_enough = self._table.read([month for month in self._table.partitions() if month >= first_month])
+            touched = self._table.partitions_of(late_enough.where(f"start_ts <= TIMESTAMP_NTZ'{latest_start}'"))
+            pieces = pieces.unionByName(self._table.read(touched))
+        self._table.replace(join_spells(pieces), touched, batch)
 
 
 class LabelJoin:
@@ -46,15 +49,18 @@ class LabelJoin:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self.table = StoredTable(spark, f"{folder}/labelled")
+        self._table = StoredTable(spark, f"{folder}/labelled")
         self.waiting = StoredTable(spark, f"{folder}/waiting", month_number(TIME))
 
     def writer(self, hours: DataFrame, labels: DataFrame) -> DataStreamWriter:
         measured = select(hours, _HOUR_KEY, {"measures": f"struct({', '.join(CORE_MEASURES)})"})
         halves = measured.unionByName(next_hour_targets(labels), allowMissingColumns=True)
-        return for_each_batch(halves, self._folder, self.apply)
+        return for_each_batch(halves, self._folder, self._apply)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
-    def apply(self, halves: DataFrame, batch: int) -> None:
+    def _apply(self, halves: DataFrame, batch: int) -> None:
         touched = self.waiting.partitions_of(halves)
         if self.waiting.exists():
             halves = halves.unionByName(self.waiting.read(touched))
@@ -62,5 +68,5 @@ class LabelJoin:
         either = {name: f"any_value({name}, true)" for name in ("measures", RAIN_NEXT)}
         # The matches are stored first: if the job stops in between, the same batch finds the same waiting rows.
         with cached(aggregate(halves, _HOUR_KEY, either)) as rows:
-            self.table.append(rows.where(whole).select(*_HOUR_KEY, "measures.*", RAIN_NEXT), batch)
+            self._table.append(rows.where(whole).select(*_HOUR_KEY, "measures.*", RAIN_NEXT), batch)
             self.waiting.replace(rows.where(f"NOT ({whole})"), touched, batch)

@@ -1,7 +1,7 @@
 """Streams of raw station messages.
 
 A correction can come months late and must still count, which rules out a watermark. State therefore lives
-in stored tables, where a batch rewrites only the partitions it touches, and not in executor memory.
+in stored tables, where a batch adds only its own rows, and not in executor memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from rainloom.functions.values import any_null
 from rainloom.operators.groups import latest_per_key
 from rainloom.operators.labels import is_wet
 from rainloom.operators.readings import REJECTION, mark_missing, usable_messages, with_time
-from rainloom.sources.store import StoredTable
+from rainloom.sources.store import StoredTable, UpsertTable
 from rainloom.streaming.runner import for_each_batch
 from rainloom.streaming.views import MaintainedView
 
@@ -31,26 +31,30 @@ class ReadingIngest:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self.table = StoredTable(spark, f"{folder}/readings", month_number(TIME))
+        self._readings = UpsertTable(spark, f"{folder}/readings", month_number(TIME), _newest)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
-        return for_each_batch(add_columns(with_time(observations), {"reason": REJECTION}), self._folder, self.apply)
+        messages = add_columns(with_time(observations), {"reason": REJECTION})
+        return for_each_batch(messages, self._folder, self._apply)
 
-    def apply(self, messages: DataFrame, batch: int) -> None:
+    def read(self) -> DataFrame:
+        return self._readings.read()
+
+    def _apply(self, messages: DataFrame, batch: int) -> None:
         self.quarantine.append(messages.where("reason IS NOT NULL").drop(TIME), batch)
         usable = messages.where("reason IS NULL").select(STATION, TIME, "obs_id", *MEASURES)
-        self.table.merge(mark_missing(usable), _newest, batch)
+        self._readings.upsert(mark_missing(usable), batch)
 
 
 class StationDays(MaintainedView):
     """Daily counts of each station's readings, incomplete readings and wet readings."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, month_number(TIME), month_number("obs_day"))
+        super().__init__(spark, folder, [STATION, "obs_day"], month_number("obs_day"))
 
     def project(self, rows: DataFrame) -> DataFrame:
-        flags = {"incomplete": any_null(CORE_MEASURES), "wet": is_wet()}
+        flags = {"obs_day": f"date({TIME})", "incomplete": any_null(CORE_MEASURES), "wet": is_wet()}
         return select(mark_missing(usable_messages(rows)), [STATION, TIME, "obs_id"], flags)
 
     def resolve(self, rows: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ class StationDays(MaintainedView):
             "first_ts": f"min({TIME})",
             "last_ts": f"max({TIME})",
         }
-        return aggregate(add_columns(rows, {"obs_day": f"date({TIME})"}), [STATION, "obs_day"], figures)
+        return aggregate(rows, self.keys, figures)
 
 
 class LatestFeatures(MaintainedView):
@@ -74,8 +78,7 @@ class LatestFeatures(MaintainedView):
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = STATION_BUCKETS):
-        bucket = f"pmod(hash({STATION}), {buckets})"
-        super().__init__(spark, folder, bucket, bucket)
+        super().__init__(spark, folder, [STATION], f"pmod(hash({STATION}), {buckets})")
 
     def project(self, rows: DataFrame) -> DataFrame:
         readings = mark_missing(usable_messages(rows))
@@ -97,4 +100,4 @@ class LatestFeatures(MaintainedView):
                 f"{name}_roll_{ROLLING_ROWS}_mean": f"avg({earlier})",
                 f"{name}_roll_{ROLLING_ROWS}_std": f"stddev_samp({earlier})",
             }
-        return aggregate(rows, [STATION], figures)
+        return aggregate(rows, self.keys, figures)

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rainloom.sources.files import Location
-from rainloom.workspace import cached
+from rainloom.sources.tables import read_table, table_path
+from rainloom.workspace import cached, scratch_folder
 
 REPLAY_BATCHES = 3
 
@@ -18,14 +19,16 @@ def landing_stream(spark: SparkSession, folder: str, schema: StructType | str, f
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(table: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Land a stored table's rows unchanged in a new `folder`, as a stream of about `batches` batches.
+def replay(spark: SparkSession, folder: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """The stored table `name` as a stream of about `batches` batches, to backfill a job from history.
 
-    This backfills a streaming job from history.
+    A table in too few files is first copied into more, with its rows unchanged.
     """
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-    files = len(Location(table.sparkSession, folder).names())
-    return landing_stream(table.sparkSession, folder, table.schema, max(1, math.ceil(files / batches)))
+    table, path = read_table(spark, folder, name), table_path(folder, name)
+    if len(Location(spark, path).names()) < batches:
+        path = scratch_folder(spark, "landing")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+    return landing_stream(spark, path, table.schema, math.ceil(len(Location(spark, path).names()) / batches))
 
 
 def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:

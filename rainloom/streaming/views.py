@@ -1,28 +1,34 @@
 """A stored summary that stays right when rows are repeated, corrected or late."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from rainloom.sources.store import StoredTable
+from rainloom.functions.sql import add_columns
+from rainloom.operators.groups import latest_per_key
+from rainloom.sources.store import UpsertTable
 from rainloom.streaming.runner import for_each_batch
 
 
 class MaintainedView(ABC):
-    """Upserts a narrow copy of each row into `state`, and summarises the touched partitions into `table`.
+    """Remembers a narrow copy of each row in `state`, and summarises afresh the groups that a batch touches.
 
-    The two partition expressions must put a row and its summary into the same partition.
+    A group is one value of `keys`, and `partition` is an expression over those.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, state_partition: str, table_partition: str):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], partition: str):
         self._folder = folder
-        self.state = StoredTable(spark, f"{folder}/state", state_partition)
-        self.table = StoredTable(spark, f"{folder}/table", table_partition)
+        self.keys = list(keys)
+        self.state = UpsertTable(spark, f"{folder}/state", partition, self.resolve)
+        newest = partial(latest_per_key, keys=keys, version="batch")
+        self._summaries = UpsertTable(spark, f"{folder}/summaries", partition, newest)
 
     @abstractmethod
     def project(self, rows: DataFrame) -> DataFrame:
-        """What has to be remembered of the arriving rows."""
+        """What has to be remembered of the arriving rows, including the keys."""
 
     @abstractmethod
     def resolve(self, rows: DataFrame) -> DataFrame:
@@ -30,11 +36,15 @@ class MaintainedView(ABC):
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:
-        """The summary of whole partitions of remembered rows."""
+        """One row for each group, from all its remembered rows."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return for_each_batch(self.project(stream), self._folder, self.apply)
+        return for_each_batch(self.project(stream), self._folder, self._apply)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        touched = self.state.merge(rows, self.resolve, batch)
-        self.table.replace(self.summarize(self.state.read(touched)), touched, batch)
+    def read(self) -> DataFrame:
+        return self._summaries.read().drop("batch")
+
+    def _apply(self, rows: DataFrame, batch: int) -> None:
+        self.state.upsert(rows, batch)
+        summaries = self.summarize(self.state.lookup(rows.select(*self.keys).distinct()))
+        self._summaries.upsert(add_columns(summaries, {"batch": f"{batch}L"}), batch)

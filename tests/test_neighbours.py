@@ -37,7 +37,8 @@ def _found(result, queries):
 @pytest.mark.parametrize("cloud", CLOUDS)
 def test_exact_join_over_many_tasks(spark, cloud):
     queries, candidates = CLOUDS[cloud][:200], CLOUDS[cloud][200:]
-    ids, distances = _found(nearest_neighbours(_table(spark, queries), _table(spark, candidates), task_values=500), queries)
+    result = nearest_neighbours(_table(spark, queries), _table(spark, candidates), task_values=500)
+    ids, distances = _found(result, queries)
     truth = _distances(queries, candidates)
     np.testing.assert_array_equal(ids, np.argsort(truth.round(10), kind="stable")[:, :5])
     assert_close(distances, np.sort(truth)[:, :5])
@@ -82,7 +83,8 @@ def test_synthetic_rows_lie_between_near_minority_neighbours(spark, tables, feat
     minority = train[labels == 1]
     base, neighbour = minority.loc[added.base_id].to_numpy(), minority.loc[added.neighbour_id].to_numpy()
     assert_close(np.stack(added.features), base + added.fraction.to_numpy()[:, None] * (neighbour - base))
-    ranks = (_distances(base, minority.to_numpy()) < np.linalg.norm(neighbour - base, axis=1)[:, None] - 1e-9).sum(axis=1)
+    apart = np.linalg.norm(neighbour - base, axis=1, keepdims=True)
+    ranks = (_distances(base, minority.to_numpy()) < apart - 1e-9).sum(axis=1)
     assert ranks.max() == 5 and np.bincount(ranks)[1:].min() > 0.15 * len(added)
     assert (added.base_id != added.neighbour_id).all() and added.base_id.nunique() > 0.95 * len(minority)
     assert_close(added.fraction.quantile([0, 0.25, 0.5, 0.75, 1]), [0, 0.25, 0.5, 0.75, 1], 0.04)

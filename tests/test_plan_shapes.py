@@ -20,7 +20,7 @@ def _row_shuffles(plan: str) -> int:
     return len(re.findall(r"Exchange hashpartitioning.*REPARTITION_BY_COL", plan))
 
 
-@pytest.mark.parametrize("groups", [sets.memory_groups(), sets.custom_groups({"pressure": [3]})], ids=["memory", "custom"])
+@pytest.mark.parametrize("groups", [sets.memory_groups(), sets.custom_groups({"pressure": [3]})])
 def test_a_whole_feature_set_shuffles_its_rows_once(spark, small_tables, groups):
     plan = _plan(derive(read_table(spark, small_tables, "prepared_hours"), PREPARED, combine(groups.values())))
     assert _row_shuffles(plan) == 1

@@ -83,7 +83,7 @@ def test_mrmr_follows_the_greedy_rule(spark, tables, feature_table):
 
 
 def test_mrmr_passes_over_features_without_a_finite_positive_f(spark):
-    values = [[0.1, 0.0, 1.0, 1.0, 1.0], [0.1, 0.0, 2.0, 2.0, 2.0], [0.1, 1.0, 1.0, 4.0, 4.0], [0.1, 1.0, 2.0, 6.0, 6.0]]
+    values = np.transpose([[0.1] * 4, [0, 0, 1, 1], [1, 2, 1, 2], [1, 2, 4, 6], [1, 2, 4, 6]])
     assert column_of(select_mrmr(matrix_of(spark, values, [0, 0, 1, 1]), 20), "feature", "rank_no") == ["d", "e"]
 
 
@@ -93,7 +93,8 @@ def test_significant_features_pass_the_step_up_rule(spark, tables, feature_table
     assert sorted(test.feature for test in tests) == list(feature_table.scaled.columns)
     for test in tests:
         name, u, p_value = _test_of(x[test.feature], y)
-        assert (test.test_name, test.u_statistic, test.p_value) == (name, u, pytest.approx(p_value, rel=1e-8, abs=1e-300))
+        assert (test.test_name, test.u_statistic) == (name, u)
+        assert test.p_value == pytest.approx(p_value, rel=1e-8, abs=1e-300)
     step = 0.05 / len(tests) / sum(1 / i for i in range(1, len(tests) + 1))
     passing = max(i for i, test in enumerate(tests, 1) if test.p_value <= i * step)
     assert [test.selected for test in tests] == [i < passing for i in range(len(tests))]
@@ -148,7 +149,8 @@ def test_fisher_matches_exact_arithmetic(cells):
 
 def test_fisher_for_billions_of_rows():
     n, excess = 4 * 10**9, 50_000
-    assert fisher_exact(n // 4 + excess, n // 2, n // 2, n) == pytest.approx(math.erfc(excess / math.sqrt(n / 8)), rel=1e-3)
+    nearly_normal = math.erfc(excess / math.sqrt(n / 8))
+    assert fisher_exact(n // 4 + excess, n // 2, n // 2, n) == pytest.approx(nearly_normal, rel=1e-3)
     assert fisher_exact(n // 3, n // 2, n // 2, n) == 0
 
 

@@ -10,14 +10,14 @@ import pytest
 
 from rainloom.columns import CORE_MEASURES, MEASURES, NUMERIC_COLUMNS
 from rainloom.operators import readings, validation
+from rainloom.operators.groups import latest_per_key
 from rainloom.operators.labels import with_label
 from rainloom.plans.ingest import ReadingArchive, ingest_files
 from rainloom.queries import cleaning
 from rainloom.queries.common_sql import READINGS
-from rainloom.sources import splits
+from rainloom.sources import splits, store
 from rainloom.sources.deliveries import ACCEPTED_COLUMNS, HEADERS
 from rainloom.sources.files import Location
-from rainloom.sources.store import StoredTable
 from tests.helpers import INF, NAN, at, message, table_of
 
 RAIN_HEADER = f'"{HEADERS["precipitation"]}"'
@@ -109,7 +109,8 @@ def test_merging_again_in_another_order_or_after_a_stop_changes_nothing(spark, t
 
     def merge(number: int) -> ReadingArchive:
         archive = ReadingArchive(spark, str(tmp_path / "archive"))
-        archive.initialize(readings.to_readings(table_of(spark, "observations", [message(1, "A", 0), message(2, "A", 999)])))
+        observations = table_of(spark, "observations", [message(1, "A", 0), message(2, "A", 999)])
+        archive.initialize(readings.to_readings(observations))
         archive.merge(str(tmp_path / str(number)))
         return archive
 
@@ -128,26 +129,34 @@ def test_merging_again_in_another_order_or_after_a_stop_changes_nothing(spark, t
     assert archive.quarantine.read().count() == 2
 
 
-def test_a_stored_table_rewrites_only_what_changes_and_tidies_only_its_own_files(spark, tmp_path):
-    StoredTable(spark, str(tmp_path), "int(id % 2)").append(spark.range(4), batch=0)
+def test_upserts_are_compacted_and_only_a_runs_own_files_are_tidied(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_COMPACTION", 2)
+
+    def opened() -> store.UpsertTable:
+        return store.UpsertTable(spark, str(tmp_path), "int(id % 2)", lambda rows: latest_per_key(rows, ["id"], "v"))
+
+    opened().upsert(spark.range(4).selectExpr("id", "0 AS v"), batch=0)
     from_earlier_run = set(tmp_path.rglob("*.parquet"))
-    table = StoredTable(spark, str(tmp_path), "int(id % 2)")
-    for batch in (1, 1, 2, 3, 4):
-        assert table.merge(spark.range(10 * batch, 10 * batch + 1), lambda rows: rows, batch) == [0]
-    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 10, 20, 30, 40]
+    table = opened()
+    for batch, key, version in [(1, 0, 5), (1, 0, 99), (2, 0, 3), (3, 4, 1), (4, 2, 1)]:
+        table.upsert(spark.range(key, key + 1).selectExpr("id", f"{version} AS v"), batch)
+    assert sorted(table.read().collect()) == [(0, 5), (1, 0), (2, 1), (3, 0), (4, 1)]
     assert table.read([7]).isEmpty()
     files = set(tmp_path.rglob("*.parquet"))
-    assert files >= from_earlier_run and [path.parent.name for path in files - from_earlier_run] == ["partition=0"] * 2
+    assert files >= from_earlier_run
+    assert [path.parent.name for path in files - from_earlier_run] == ["partition=0"] * 2
 
 
 def test_prepared_splits_survive_the_round_trip(spark, tmp_path):
     codes = [" padded ", "", 'a,"b"', "back\\slash\\", "two\nlines", "car\r\nriage", "#1", "null", "007", "Môgi☂", '""']
-    values = dict(zip(CORE_MEASURES, [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -2e23, 1 / 3, 0.0, 1e-5, -9999.0, 7.0]))
+    awkward = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -2e23, 1 / 3, 0.0, 1e-5, -9999.0, 7.0]
+    values = dict(zip(CORE_MEASURES, awkward))
     hours = [
         {"station_code": code, "ts": at(2 + i / 7), "split": "train" if i % 2 else "test", "rain": i % 2} | values
         for i, code in enumerate(codes)
     ]
-    splits.write_splits(table_of(spark, "prepared_hours", hours), table_of(spark, "rain_labels", hours[1:]), str(tmp_path))
+    labels = table_of(spark, "rain_labels", hours[1:])
+    splits.write_splits(table_of(spark, "prepared_hours", hours), labels, str(tmp_path))
     loaded = with_label(*splits.read_prepared(spark, str(tmp_path)), how="left").sort("ts").collect()
     assert [row.asDict() for row in loaded] == [hours[0] | {"rain": None}, *hours[1:]]
     assert next((tmp_path / "test_labels").glob("*.csv")).read_text().startswith("ts,station_code,rain\n")

@@ -128,7 +128,8 @@ def test_reports_handle_reruns_gaps_and_odd_names(spark, tmp_path):
         (5, "a b", "mlp", 0.5, None),
     ]
     names = ("result_id", "feature_set", "model_name", "mean_f1", "extraction_seconds")
-    write_result_files(table_of(spark, "run_results", [dict(zip(names, x), run_id=1) for x in lines]), str(tmp_path / "r"))
+    logged = table_of(spark, "run_results", [dict(zip(names, values), run_id=1) for values in lines])
+    write_result_files(logged, str(tmp_path / "r"))
     assert len(list((tmp_path / "r").glob("output=*"))) == 2
     results = read_result_files(spark, str(tmp_path / "r"))
     assert sorted(reports.comparison_table(results).select(*names[1:], "present").collect()) == [
@@ -139,4 +140,5 @@ def test_reports_handle_reruns_gaps_and_odd_names(spark, tmp_path):
         ("a/b", "mlp", 0.5, 4.0, True),
         ("a/b", "svm", 0.0, 4.0, False),
     ]
-    assert sorted(row[1:4] for row in reports.best_results(results).collect()) == [("f1", "a b", "mlp"), ("f1", "a/b", "mlp")]
+    winners = sorted(row[1:4] for row in reports.best_results(results).collect())
+    assert winners == [("f1", "a b", "mlp"), ("f1", "a/b", "mlp")]

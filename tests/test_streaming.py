@@ -54,16 +54,17 @@ def _hour(hours: float, precipitation: float = 1.0, **fields) -> dict:
 
 def test_a_correction_wins_whenever_it_arrives(deliver):
     deliver(ReadingIngest, observations=[message(9, "A", 0, pressure=None), message(2, "A", 5000)])
-    late = [message(1, "A", 0), message(3, "A", 5000, pressure=7.0), message(4, None, 0), message(5, "A", 0, obs_time="")]
+    late = [message(1, "A", 0), message(3, "A", 5000, pressure=7.0)]
+    late += [message(4, None, 0), message(5, "A", 0, obs_time="")]
     job = deliver(ReadingIngest, stop_before="readings", observations=late)
-    assert job.table.read().sort("ts").select("obs_id", "pressure").collect() == [(9, None), (3, 7.0)]
-    assert sorted(job.quarantine.read().select("obs_id", "reason").collect()) == [(4, "no_station"), (5, "invalid_time")]
+    assert job.read().sort("ts").select("obs_id", "pressure").collect() == [(9, None), (3, 7.0)]
+    assert dict(job.quarantine.read().select("obs_id", "reason").collect()) == {4: "no_station", 5: "invalid_time"}
 
 
 def test_a_correction_takes_back_what_the_day_had_counted(deliver):
     deliver(StationDays, observations=[message(1, "A", 2), message(2, "A", 23), message(3, "A", 5000)])
     late = [message(2, "A", 23), message(4, "A", 2, precipitation=-9999.0)]
-    days = deliver(StationDays, stop_before="table", observations=late).table.read()
+    days = deliver(StationDays, stop_before="summaries", observations=late).read()
     assert [row[1:] for row in sorted(days.collect())] == [
         (at(0).date(), 2, 1, 1, at(2), at(23)),
         (at(5000).date(), 1, 0, 1, at(5000), at(5000)),
@@ -74,7 +75,7 @@ def test_late_readings_enter_the_newest_features(deliver):
     deliver(LatestFeatures, observations=[message(h, "A", h, pressure=float(h)) for h in range(20) if h != 18])
     late = [message(30, "A", 18, pressure=6.0), message(31, "A", 1, pressure=1e6), message(32, "B", 0)]
     job = deliver(LatestFeatures, stop_before="state", observations=late)
-    features = job.table.read().sort("station_code").select("ts", "pressure", "pressure_diff", "pressure_roll_12_mean")
+    features = job.read().sort("station_code").select("ts", "pressure", "pressure_diff", "pressure_roll_12_mean")
     assert features.collect() == [(at(19), 19.0, 13.0, 11.5), (at(0), 1.0, None, None)]
     assert job.state.read().count() == 14
 
@@ -83,9 +84,9 @@ def test_a_late_hour_joins_two_spells_across_the_new_year(deliver):
     deliver(RainSpells, prepared_hours=[_hour(NEW_YEAR + 3, 0.0)])
     deliver(RainSpells, prepared_hours=[_hour(NEW_YEAR + h) for h in (-3000, -9, -3, -2, 0, 1, 2, 4, 3000)])
     spells = deliver(RainSpells, stop_before="spells", prepared_hours=[_hour(NEW_YEAR - 1, 4.0, split="test")])
-    assert [row[1:] for row in sorted(spells.table.read().collect())] == [
-        (at(NEW_YEAR + start), at(NEW_YEAR + end), end - start + 1, total, peak)
-        for start, end, total, peak in [(-3000, -3000, 1, 1), (-9, -9, 1, 1), (-3, 2, 9, 4), (4, 4, 1, 1), (3000, 3000, 1, 1)]
+    expected = [(-3000, -3000, 1, 1), (-9, -9, 1, 1), (-3, 2, 9, 4), (4, 4, 1, 1), (3000, 3000, 1, 1)]
+    assert [row[1:] for row in sorted(spells.read().collect())] == [
+        (at(NEW_YEAR + start), at(NEW_YEAR + end), end - start + 1, total, peak) for start, end, total, peak in expected
     ]
 
 
@@ -93,7 +94,7 @@ def test_either_side_of_the_label_join_may_come_first(deliver):
     deliver(LabelJoin, prepared_hours=[_hour(1), _hour(9)], rain_labels=[_hour(NEW_YEAR, rain=1)])
     labels = [_hour(2, rain=0), _hour(10, rain=1, split="test")]
     job = deliver(LabelJoin, stop_before="waiting", prepared_hours=[_hour(NEW_YEAR - 1)], rain_labels=labels)
-    assert sorted(job.table.read().select("ts", "rain_next").collect()) == [(at(1), 0), (at(NEW_YEAR - 1), 1)]
+    assert sorted(job.read().select("ts", "rain_next").collect()) == [(at(1), 0), (at(NEW_YEAR - 1), 1)]
     assert job.waiting.read().count() == 2
 
 
@@ -103,15 +104,16 @@ def test_a_repeated_prediction_counts_once(deliver):
         return model | {"prediction_id": prediction_id, "ts": at(23), "actual": actual, "predicted": 1}
 
     deliver(ModelMonitor, predictions=[logged(1, 1), logged(2, None)])
-    monitor = deliver(ModelMonitor, stop_before="table", predictions=[logged(1, 1), logged(3, 0), logged(4, 0)])
-    assert [row[3:] for row in monitor.table.read().collect()] == [(at(0).date(), 1, 2, 0, 0, 1 / 3, 0.5)]
+    monitor = deliver(ModelMonitor, stop_before="summaries", predictions=[logged(1, 1), logged(3, 0), logged(4, 0)])
+    assert [row[3:] for row in monitor.read().collect()] == [(at(0).date(), 1, 2, 0, 0, 1 / 3, 0.5)]
 
 
 def test_a_restarted_forecaster_loads_its_model_and_scores_only_new_hours(spark, tmp_path, deliver):
     history = [_hour(h, h % 2, rain=1 - h % 2) for h in range(30)]
-    Forecaster(spark, str(tmp_path / "job")).train(*(table_of(spark, t, history) for t in ("prepared_hours", "rain_labels")))
+    hours, labels = (table_of(spark, table, history) for table in ("prepared_hours", "rain_labels"))
+    Forecaster(spark, str(tmp_path / "job")).train(hours, labels)
     deliver(Forecaster, prepared_hours=[_hour(100, 1.0)])
-    forecasts = deliver(Forecaster, prepared_hours=[_hour(1, 0.0)]).forecasts()
+    forecasts = deliver(Forecaster, prepared_hours=[_hour(1, 0.0)]).read()
     assert sorted(forecasts.select("forecast_ts", "predicted").collect()) == [(at(2), 0), (at(101), 1)]
 
 

@@ -24,8 +24,8 @@ from tests.helpers import assert_same_rows, at, column_of, message, table_of
 @pytest.fixture
 def quick_models(monkeypatch):
     """Studies with two quick learners. The slow ones are covered by the custom experiment and the model tests."""
-    monkeypatch.setattr(experiments, "STANDARD_MODELS", ("mlp", "gaussian_nb"))
-    monkeypatch.setattr(studies, "BASELINE_MODELS", ("mlp", "gaussian_nb"))
+    monkeypatch.setattr(experiments, "STANDARD_MODELS", ("knn", "gaussian_nb"))
+    monkeypatch.setattr(studies, "BASELINE_MODELS", ("knn", "gaussian_nb"))
 
 
 def _csv(folder: Path) -> pd.DataFrame:
@@ -49,13 +49,13 @@ def _assert_consistent(rows, sizes, rebalanced: bool):
 
 def test_the_custom_experiment_with_all_seven_classifiers(spark, tables, duck):
     rows = queries.experiment_custom(spark, tables).collect()
-    assert sorted((row.model_name, row.n_features) for row in rows) == sorted((m, 20) for m in experiments.STANDARD_MODELS)
+    assert [(row.model_name, row.n_features) for row in rows] == [(name, 20) for name in experiments.STANDARD_MODELS]
     _assert_consistent(rows, _class_sizes(duck, 26), rebalanced=False)
     assert max(row.roc_auc for row in rows) >= 0.8
     assert all(row[name] == round(row[name], 4) for row in rows for name in METRICS)
 
 
-def test_a_stopped_comparison_resumes_without_redoing_finished_sets(spark, tables, duck, tmp_path, monkeypatch, quick_models):
+def test_a_stopped_comparison_keeps_its_finished_sets(spark, tables, duck, tmp_path, monkeypatch, quick_models):
     run, started = experiments.Experiment.run, []
 
     def run_or_stop(experiment, *args):
@@ -119,7 +119,8 @@ def test_a_refreshed_matrix_equals_one_built_at_once(spark, tmp_path):
     def hour(station, h):
         wet = station == "wet" or h == 203
         values = {name: (h * (i + 3)) % 17 / 4 for i, name in enumerate(CORE_MEASURES)}
-        return values | {"station_code": station, "ts": at(h), "split": "train", "precipitation": float(wet), "rain": int(wet)}
+        values |= {"precipitation": float(wet), "rain": int(wet)}
+        return {"station_code": station, "ts": at(h), "split": "train"} | values
 
     spans = {"wet": range(210), "dry": range(210), "ended": range(100), "new": range(158, 210)}
     rows = [hour(station, h) for station, span in spans.items() for h in span]
@@ -133,7 +134,8 @@ def test_a_refreshed_matrix_equals_one_built_at_once(spark, tmp_path):
 
 def test_preprocessing_can_fill_from_the_past_and_overlook_a_dead_sensor(spark):
     amounts = {0: 0.0, 2: 2.0, 3: 0.0, 4: 0.0}
-    observations = table_of(spark, "observations", [message(h, "A", h, precipitation=mm, height=None) for h, mm in amounts.items()])
+    messages = [message(h, "A", h, precipitation=mm, height=None) for h, mm in amounts.items()]
+    observations = table_of(spark, "observations", messages)
     settings = Preprocessing(keep_fraction=1.0, fill="forward")
     assert preprocess(observations, settings).isEmpty()
     assert column_of(preprocess(observations, replace(settings, required_columns=())), "rain") == [0, 0, 1, 0]
