@@ -18,7 +18,7 @@ LAG_HOURS = (1, 2, 3, 6, 12, 24, 48)
 DELTA_HOURS = (1, 3, 6)
 
 # Longer lags are looked up by a join, as copying that much history would multiply the rows.
-LONGEST_COPIED_LAG = 512
+LONGEST_COPIED_LAG = 256
 
 # Each configured lag becomes a column of the plan, so their number has to stay modest.
 MAX_LAG_SETTINGS = 5000

@@ -83,16 +83,17 @@ def histogram(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
         "first_edge": "IF(low = high, low - 0.5, low)",
         "last_edge": "IF(low = high, high + 0.5, high)",
     }
-    placed = attach(ranked.select(*groups, "value", "n"), select(spreads, groups, layout), groups)
+    layouts = materialize(select(spreads, groups, layout))
+    placed = attach(ranked.select(*groups, "value", "n"), layouts, groups)
     placed = add_columns(placed, {"bin_no": bin_number("value", "first_edge", "last_edge", "bins")})
-    filled = aggregate(placed, [*groups, *layout, "bin_no"], {"n_values": "sum(n)"})
-    bins = filled.where("bin_no = 0").selectExpr(*groups, *layout, "explode(sequence(0, bins - 1)) AS bin_no")
+    filled = aggregate(placed, [*groups, "bin_no"], {"n_values": "sum(n)"})
+    bins = add_columns(layouts, {"bin_no": "explode(sequence(0, bins - 1))"})
 
     def edge(number: str) -> str:
         return f"IF({number} = bins, last_edge, first_edge + (last_edge - first_edge) * ({number}) / bins)"
 
     figures = {"lower_edge": edge("bin_no"), "upper_edge": edge("bin_no + 1"), "n_values": "coalesce(n_values, 0)"}
-    return select(bins.join(filled.drop(*layout), [*groups, "bin_no"], "left"), [*groups, "bin_no"], figures)
+    return select(bins.join(filled, [*groups, "bin_no"], "left"), [*groups, "bin_no"], figures)
 
 
 def box_stats(df: DataFrame, keys: Sequence[str], columns: Sequence[str], label: str = RAIN_NEXT) -> DataFrame:

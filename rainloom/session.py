@@ -12,6 +12,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A row can hold thousands of features, and the NumPy helpers make a few copies of each batch.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # Spark estimates an array of any length at one value, so only sizes measured at run time may be broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # One station, file or neighbour can hold a large share of a join's rows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
