@@ -7,6 +7,8 @@ from rainloom.functions.sql import double
 HOUR_SECONDS = 3600
 ONE_HOUR = "INTERVAL 1 HOUR"
 
+_FIRST_DAY, _LAST_DAY = "TIMESTAMP_NTZ'0001-01-01'", "TIMESTAMP_NTZ'9999-12-31'"
+
 # The accepted forms of a date (yyyy-MM-dd) and a time of day (HH:mm or HH:mm:ss).
 DATE_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?\z"
@@ -23,7 +25,7 @@ def parse_timestamp(date: str, time: str) -> str:
 
 def second_number(time: str) -> str:
     """Whole seconds since the start of the calendar, so never negative."""
-    return f"CAST({time} - TIMESTAMP_NTZ'0001-01-01 00:00:00' AS BIGINT)"
+    return f"CAST({time} - {_FIRST_DAY} AS BIGINT)"
 
 
 def hour_number(time: str) -> str:
@@ -39,6 +41,11 @@ def plus_hours(time: str, hours: str | int) -> str:
     return f"({time} + {ONE_HOUR} * ({hours}))"
 
 
+def reversed_time(time: str) -> str:
+    """The time mirrored within the calendar, so that later rows come first and distances stay."""
+    return f"({_LAST_DAY} - ({time} - {_FIRST_DAY}))"
+
+
 def month_number(time: str) -> str:
     """The month as an integer such as 202412."""
     return f"(year({time}) * 100 + month({time}))"
