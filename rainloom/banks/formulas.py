@@ -136,18 +136,15 @@ class Window:
     def is_all_zero(self) -> str:
         return self.let(f"{is_zero(self.minimum)} AND {is_zero(self.maximum)}")
 
-    @cached_property
-    def _mean_height(self) -> str:
-        """Measuring from the minimum keeps small deviations precise, and those of identical values at 0."""
-        return self.average([f"({x} - {self.minimum})" for x in self.x])
-
     @cached_property
     def mean(self) -> str:
-        return self.let(f"{self.minimum} + {self._mean_height}")
+        return self.let(f"IF({self.range} = 0, {self.minimum}, {self.average(self.x)})")
 
     @cached_property
     def deviations(self) -> list[str]:
-        return self.let_all(f"{x} - {self.minimum} - {self._mean_height}" for x in self.x)
+        """Measuring from the minimum first keeps small deviations precise, and those of identical values at 0."""
+        heights = [f"({x} - {self.minimum})" for x in self.x]
+        return self.let_all(f"{height} - {self.average(heights)}" for height in heights)
 
     def central_moment(self, order: int) -> str:
         return self.average([" * ".join([d] * order) for d in self.deviations])

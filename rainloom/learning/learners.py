@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Estimator, Transformer
@@ -18,6 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 
 from rainloom.columns import TRAIN
+from rainloom.concurrency import run_together
 from rainloom.functions.sql import add_columns, aggregate, double, select
 from rainloom.functions.values import uniform
 from rainloom.learning.selection import class_moments
@@ -47,6 +49,8 @@ _LEAST_GAIN = 1e-3
 # Fitting takes hundreds of passes, so partitions must be large enough to be worth a task each.
 _LEAST_PARTITION_VALUES = 500_000
 _MOST_PARTITION_VALUES = 16_000_000
+_FOREST_PARTITION_ROWS = 100_000
+_SMALLEST_GROVE = 25
 
 
 class Examples:
@@ -109,23 +113,35 @@ def _scores(model: Transformer, rows: DataFrame) -> DataFrame:
     return scored.select(ROW_ID, LABEL, positive_score(scored).alias("score"))
 
 
-def _forest(trees: int, **options) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        labelCol=LABEL,
-        numTrees=trees,
-        maxDepth=FOREST_DEPTH,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        checkpointInterval=-1,
-        seed=SEED,
-        **options,
-    )
+def _forest(data: Examples, train: DataFrame, trees: int, **options) -> DataFrame:
+    """Every partition sends statistics for every node. So cores that the rows cannot fill share out the trees."""
+    spark = train.sparkSession
+    partitions = math.ceil(data.n_train / _FOREST_PARTITION_ROWS)
+    groves = 1 if data.is_wide else min(spark.sparkContext.defaultParallelism // partitions, trees // _SMALLEST_GROVE)
+    sizes = [len(part) for part in np.array_split(range(trees), max(groves, 1))]
+
+    def grow(grove: int) -> DataFrame:
+        forest = RandomForestClassifier(
+            labelCol=LABEL,
+            numTrees=sizes[grove],
+            maxDepth=FOREST_DEPTH,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            checkpointInterval=-1,
+            seed=SEED + grove * partitions,
+            **options,
+        )
+        model = forest.fit(train.coalesce(partitions) if groves > 1 else train)
+        return add_columns(materialize(_scores(model, data.test)), {"trees": str(sizes[grove])})
+
+    votes = reduce(DataFrame.unionByName, run_together(spark, range(len(sizes)), grow).values())
+    return aggregate(votes, [ROW_ID, LABEL], {"score": f"sum(score * trees) / {trees}"})
 
 
 def _balanced_forest(data: Examples) -> DataFrame:
     dry, wet = (double(data.n_train / (2 * size)) for size in data.class_sizes)
     weighted = add_columns(data.train, {"weight": f"IF({LABEL} = 1, {wet}, {dry})"})
-    return _scores(_forest(300, bootstrap=False, weightCol="weight").fit(weighted), data.test)
+    return _forest(data, weighted, 300, bootstrap=False, weightCol="weight")
 
 
 def _boosted_trees(**options) -> Callable[[Examples], Estimator]:
@@ -193,7 +209,7 @@ def _naive_bayes(data: Examples) -> DataFrame:
 
 
 LEARNERS = {
-    "random_forest": Learner.of("MLlib random forest", lambda _: _forest(100)),
+    "random_forest": Learner("MLlib random forest", lambda data: _forest(data, data.train, 100)),
     "balanced_forest": Learner("MLlib forest, unbagged and class-weighted", _balanced_forest),
     "mlp": Learner("MLlib sigmoid network with L-BFGS", _network),
     "knn": Learner("Exact five nearest neighbours", lambda data: neighbour_votes(data.matrix)),

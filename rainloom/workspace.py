@@ -1,6 +1,7 @@
 """Intermediate results, kept on shared storage so that they survive the loss of an executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,16 +12,20 @@ from rainloom.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CHOOSING = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under `spark.checkpoint.dir`.
 
     A local session without that setting gets a temporary folder, which goes when the session ends.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
-    return context.getCheckpointDir()
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    with _CHOOSING:
+        current = context.getCheckpointDir()
+        if current is None or (named and not current.startswith(Location(spark, named).uri)):
+            context.setCheckpointDir(named or _local_folder(spark))
+        return context.getCheckpointDir()
 
 
 def _local_folder(spark: SparkSession) -> str:

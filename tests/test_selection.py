@@ -15,6 +15,7 @@ from rainloom.learning import transforms
 from rainloom.learning.mutual_information import mutual_information
 from rainloom.learning.selection import select_mrmr
 from rainloom.learning.significance import significance_tests
+from rainloom.learning.slices import slice_columns, values_at_ranks
 from rainloom.queries import matrices
 from tests.helpers import INF, NAN, assert_close, column_of
 from tests.learning_data import matrix_of
@@ -68,6 +69,13 @@ def test_transforms_are_fitted_on_finite_train_values_only(spark):
     assert column_of(matrix.drop_incomplete(infinite_too=True).rows, "row_id", "row_id") == [4]
 
 
+def test_order_statistics_are_exact_across_many_slices(spark, mixed):
+    x, y = mixed
+    columns = slice_columns(matrix_of(spark, x, y).rows, *x.shape, rows_per_slice=25)
+    found = sorted(values_at_ranks(columns, [(0, 199, 200, 399)] * x.shape[1]).collect())
+    assert [row.value for row in found] == np.sort(x.T)[:, [0, 199, 200, 399]].ravel().tolist()
+
+
 def test_mrmr_follows_the_greedy_rule(spark, tables, feature_table):
     x, y = feature_table.scaled[feature_table.in_train], feature_table.labels[feature_table.in_train]
     explained = x.corrwith(y) ** 2

@@ -12,12 +12,14 @@ from rainloom.features import sets
 from rainloom.learning.evaluation import METRICS
 from rainloom.matrix import FeatureMatrix
 from rainloom.plans import experiments, studies
+from rainloom.plans.explore import explore
 from rainloom.plans.preprocess import Preprocessing, preprocess
 from rainloom.plans.refresh import refresh_memory_features
 from rainloom.queries import experiments as queries
 from rainloom.sources.deliveries import HEADERS
 from rainloom.sources.splits import read_prepared
 from rainloom.sources.store import StoredTable
+from rainloom.sources.tables import read_table
 from tests.helpers import assert_same_rows, at, column_of, message, table_of
 
 
@@ -115,6 +117,22 @@ def test_a_saved_matrix_comes_back_with_its_names(spark, small_tables, tmp_path)
     assert_same_rows(loaded.toArrow(), table.select("row_id", "split", "rain_next", "f09", "f02").toArrow())
 
 
+def test_the_exploration_writes_every_stations_own_charts(spark, small_tables, tmp_path):
+    overview = explore(read_table(spark, small_tables, "observations"), str(tmp_path)).toArrow().to_pandas()
+    hours = overview.groupby("station_code").n_hours.first().to_dict()
+    written = {folder.name: pd.read_parquet(folder) for folder in tmp_path.iterdir()}
+    assert len(written) == 10 and all(len(table) for table in written.values())
+
+    def per_station(name: str, count: str) -> pd.Series:
+        return written[name].groupby("station_code")[count].sum()
+
+    assert per_station("class_counts", "n_hours").to_dict() == hours
+    assert (per_station("histograms", "n_values") / 9).to_dict() == hours
+    assert (per_station("box_stats", "n_values") / 9).to_dict() == hours
+    assert (per_station("correlations", "n_pairs") / 190).to_dict() == hours
+    assert len(written["collinear_pairs"]) == (written["correlations"].r.abs() > 0.9).sum()
+
+
 def test_a_refreshed_matrix_equals_one_built_at_once(spark, tmp_path):
     def hour(station, h):
         wet = station == "wet" or h == 203
