@@ -1,7 +1,16 @@
 """Moving between Arrow list columns and NumPy matrices inside tasks."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+
+def schema_with(df: DataFrame, kept: Sequence[str], added: str) -> StructType:
+    """The output schema of a batch function that keeps some columns of `df` and adds others."""
+    return StructType([*(df.schema[name] for name in kept), *StructType.fromDDL(added)])
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -11,9 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from rainloom.functions.arrow import group_members, to_lists, to_matrix
+from rainloom.functions.arrow import group_members, schema_with, to_lists, to_matrix
 from rainloom.functions.sql import add_columns, aggregate, array, double, select, total
 from rainloom.operators.groups import attach
 from rainloom.workspace import materialize
@@ -75,10 +74,6 @@ def _next_state(state: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
     return np.concatenate([[objective], weights + step, step])
 
 
-def _keys_and_array(rows: DataFrame, keys: list[str], name: str) -> StructType:
-    return StructType([*(rows.schema[key] for key in keys), StructField(name, ArrayType(DoubleType()))])
-
-
 def _fit_in_tasks(rows: DataFrame, keys: list[str]) -> DataFrame:
     def fit(series: pa.Table) -> pa.Table:
         x, y = to_matrix(series["x"]), series["y"].to_numpy()
@@ -90,7 +85,7 @@ def _fit_in_tasks(rows: DataFrame, keys: list[str]) -> DataFrame:
                 return series.select(keys).slice(0, 1).append_column("weights", to_lists(weights[None]))
         raise RuntimeError(f"The model of {series.select(keys).slice(0, 1).to_pylist()} did not converge")
 
-    return rows.groupBy(*keys).applyInArrow(fit, _keys_and_array(rows, keys, "weights"))
+    return rows.groupBy(*keys).applyInArrow(fit, schema_with(rows, keys, "weights array<double>"))
 
 
 def _fit_across_tasks(rows: DataFrame, series: DataFrame, size: int) -> DataFrame:
@@ -113,7 +108,7 @@ def _fit_across_tasks(rows: DataFrame, series: DataFrame, size: int) -> DataFram
     states, finished = add_columns(series, {"state": array(map(double, _first_state(size)))}), []
     for _ in range(_MAX_STEPS):
         shares = attach(rows, select(states, keys, weights), keys)
-        shares = shares.mapInArrow(differentiate, _keys_and_array(rows, keys, "share"))
+        shares = shares.mapInArrow(differentiate, schema_with(rows, keys, "share array<double>"))
         states = states.join(aggregate(shares, keys, sums), keys)
         states = materialize(states.select(*keys, advance("state", "sums").alias("state")))
         finished.append(select(states.where(settled), keys, weights))

@@ -4,11 +4,15 @@ Every operator works per group of `keys`, and pools all rows when there are none
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rainloom.columns import RAIN_NEXT
+from rainloom.functions.arrow import group_members, schema_with, to_lists
 from rainloom.functions.sql import add_columns, aggregate, array, double, select, stack
 from rainloom.functions.values import bin_number, exceeds, finite_or_null, reaches
 from rainloom.operators.groups import attach
@@ -23,8 +27,10 @@ WHISKER_REACH = 1.5
 
 DENSITY_POINTS = 200
 
-# Beyond this many bandwidths a Gaussian kernel is under 1e-17 of its peak, too little for a double to add.
-_KERNEL_REACH = 9
+_VALUES_PER_TASK = 500_000
+
+# At this squared distance in bandwidths a kernel is about 1e-300. Going lower would underflow, which is slow.
+_FAINTEST_KERNEL = 1380
 
 
 def _counts(df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str = MEASURE) -> DataFrame:
@@ -125,17 +131,28 @@ def class_density(
     populations = {"population": f"explode(array('all', IF({label} = 1, 'rain', 'dry')))"}
     grids = _density_grids(add_columns(df, populations), keys, columns, points)
     values = attach(add_columns(_counts(df, [*keys, label], columns), populations), grids, groups)
-    first, last = (f"(value {side} {_KERNEL_REACH} * bandwidth - start) / step" for side in "-+")
-    nearby = f"sequence(greatest(floor({first}), 0), least(ceil({last}), {points - 1}))"
-    kernel = "exp(-0.5D * pow((start + step * point_no - value) / bandwidth, 2))"
-    reached = add_columns(values, {"point_no": f"explode({nearby})"})
-    sums = aggregate(reached, [*groups, "point_no"], {"kernels": f"sum(n * {kernel})"})
-    grid_points = add_columns(grids, {"point_no": f"explode(sequence(0, {points - 1}))"})
+    # A population's distinct values are shared out over as many tasks as its size calls for.
+    share = F.expr(f"pmod(hash(value), 1 + size div {_VALUES_PER_TASK})")
+    values = values.repartition(*groups, share).sortWithinPartitions(*groups)
+    grid = [*groups, "size", "bandwidth", "start", "step"]
+
+    def add_kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            value, n, bandwidth, start, step = (batch[c].to_numpy() for c in ("value", "n", *grid[-3:]))
+            members = group_members(batch, groups)
+            curves = np.empty((len(members), points))
+            for curve, rows in zip(curves, members):
+                offsets = (start[rows[0]] + step[rows[0]] * np.arange(points) - value[rows, None]) / bandwidth[rows[0]]
+                curve[:] = n[rows] @ np.exp(-0.5 * np.minimum(offsets * offsets, _FAINTEST_KERNEL))
+            yield batch.select(grid).take([rows[0] for rows in members]).append_column("curve", to_lists(curves))
+
+    curves = values.mapInArrow(add_kernels, schema_with(values, grid, "curve array<double>"))
+    curves = aggregate(curves, grid, {"curve": array(f"sum(get(curve, {i}))" for i in range(points))})
     figures = {
         "grid_value": "start + step * point_no",
-        "density": f"coalesce(kernels, 0D) / (size * bandwidth * {double(math.sqrt(2 * math.pi))})",
+        "density": f"kernels / (size * bandwidth * {double(math.sqrt(2 * math.pi))})",
     }
-    return select(grid_points.join(sums, [*groups, "point_no"], "left"), [*groups, "point_no"], figures)
+    return select(curves.selectExpr(*grid, "posexplode(curve) AS (point_no, kernels)"), [*groups, "point_no"], figures)
 
 
 def _density_grids(df: DataFrame, keys: Sequence[str], columns: Sequence[str], points: int) -> DataFrame:
@@ -154,4 +171,4 @@ def _density_grids(df: DataFrame, keys: Sequence[str], columns: Sequence[str], p
 
     groups = [*keys, "population"]
     summaries = aggregate(df, groups, {column: summary(finite_or_null(column)) for column in columns})
-    return materialize(stack(summaries, groups, MEASURE, {c: grid(c) for c in columns}).where("bandwidth > 0"))
+    return stack(summaries, groups, MEASURE, {column: grid(column) for column in columns}).where("bandwidth > 0")
