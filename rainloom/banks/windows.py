@@ -28,14 +28,13 @@ def _windows(measures: Sequence[str], size: int) -> Features:
 def sliding_windows(df: DataFrame, series: Series, measures: Sequence[str], size: int = WINDOW_SIZE) -> DataFrame:
     """The rows that have `size` predecessors, each measure replaced by the array of their values.
 
-    `window_no` counts a series' windows from 0. The series must have row positions.
+    `window_no` counts a series' windows from 0.
     """
-    if series.position is None:
-        raise ValueError("Windows are numbered by row position; use an hourly series, or number its rows first")
     numbering = Features(
         columns={"window_no": f"{POSITION} - _series_start - {size}"},
         totals={"_start": f"min({POSITION})"},
         carried={"_series_start": ("min(_start)", WHOLE)},
+        by_position=True,
     )
     return derive(df, series, _windows(measures, size) + numbering).where("window_no >= 0")
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainloom.functions.sql import add_columns, select
-from rainloom.operators.ordering import N_ROWS, ROW_NO, number_rows
-from rainloom.operators.series import NO_FRAME, Features, Series, combine, derive
+from rainloom.operators.series import N_ROWS, NO_FRAME, ROW_NO, Features, Series, combine, derive, number_rows
+from rainloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +107,7 @@ def add_lags(df: DataFrame, series: Series, lags: Mapping[str, Sequence[int]]) -
     if not far:
         return derive(df, series, chosen_lags(near))
 
-    numbered = number_rows(df, series)
+    numbered = materialize(number_rows(df, series))
     rows = derive(numbered, replace(series, position=ROW_NO), chosen_lags(near))
     for k in far:
         values = {lag_name(measure, k): measure for measure, steps in lags.items() if k in steps}

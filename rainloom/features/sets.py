@@ -11,7 +11,7 @@ from rainloom.features.cross_correlation import TOP_LAGS, cross_correlations, to
 from rainloom.functions.sql import array, double, select
 from rainloom.matrix import FEATURES, FeatureMatrix
 from rainloom.operators.labels import with_next_label
-from rainloom.operators.series import PREPARED, Features, Series, combine, derive
+from rainloom.operators.series import PREPARED, Features, combine, derive
 from rainloom.operators.validation import require_complete, require_time
 
 WET_STREAK, DRY_STREAK = "wet_streak_v2", "dry_streak_v2"
@@ -33,23 +33,21 @@ _WHOLE_NUMBERS = {
 }
 
 
-def custom_groups(
-    chosen: Mapping[str, Sequence[int]], series: Series = PREPARED, measures: Sequence[str] = CORE_MEASURES
-) -> dict[str, Features]:
+def custom_groups(chosen: Mapping[str, Sequence[int]], measures: Sequence[str] = CORE_MEASURES) -> dict[str, Features]:
     """The custom set by group, in column order: 235 features for the core measures and three lags each."""
     return {
         "measures": Features({name: name for name in measures}),
         "change_features": lags.differences(measures) + lags.difference_products(measures),
-        "cycles": interactions.daily_and_yearly_cycles(series.time),
+        "cycles": interactions.daily_and_yearly_cycles(TIME),
         "top_lags": lags.chosen_lags({name: chosen.get(name, ()) for name in measures}),
-        "ewma": smoothing.weighted_means(measures, series),
+        "ewma": smoothing.weighted_means(measures, PREPARED),
         "rolling_moments": rolling.rolling_moments(measures),
         "rolling_spread_trend": rolling.spread_and_trend(measures),
-        "streaks": rain.wet_dry_streaks(series) if rain.PRECIPITATION in measures else Features(),
+        "streaks": rain.wet_dry_streaks() if rain.PRECIPITATION in measures else Features(),
     }
 
 
-def memory_groups(series: Series = PREPARED, measures: Sequence[str] = CORE_MEASURES) -> dict[str, Features]:
+def memory_groups(measures: Sequence[str] = CORE_MEASURES) -> dict[str, Features]:
     """The weather-memory set by group, in column order: 408 features for the core measures."""
     has_rain = rain.PRECIPITATION in measures
     return {
@@ -57,46 +55,35 @@ def memory_groups(series: Series = PREPARED, measures: Sequence[str] = CORE_MEAS
         "lags_and_deltas": lags.fixed_lags(measures) + lags.deltas(measures),
         "rolling_summary": rolling.rolling_summary(measures),
         "rain_memory": rain.rain_memory() if has_rain else Features(),
-        "streaks": rain.streaks(series, WET_STREAK, DRY_STREAK) if has_rain else Features(),
+        "streaks": rain.streaks(WET_STREAK, DRY_STREAK) if has_rain else Features(),
         "weather_interactions": interactions.weather_interactions(measures),
-        "cycles": interactions.cyclical_time(series.time),
+        "cycles": interactions.cyclical_time(TIME),
     }
 
 
-def train_cross_correlations(
-    hours: DataFrame, labels: DataFrame, series: Series = PREPARED, measures: Sequence[str] = CORE_MEASURES
-) -> DataFrame:
+def train_cross_correlations(hours: DataFrame, labels: DataFrame, measures: Sequence[str] = CORE_MEASURES) -> DataFrame:
     """`cross_correlations` of the measures with next-hour rain, over the train hours that have a label."""
-    train = with_next_label(hours.where(f"{SPLIT} = '{TRAIN}'"), labels, series)
-    # Hours without a label are gone, so the rows may no longer be an hour apart.
-    return cross_correlations(train, replace(series, position=None), measures)
+    return cross_correlations(with_next_label(hours.where(f"{SPLIT} = '{TRAIN}'"), labels), PREPARED, measures)
 
 
-def fit_lags(
-    hours: DataFrame, labels: DataFrame, series: Series = PREPARED, measures: Sequence[str] = CORE_MEASURES
-) -> dict[str, list[int]]:
+def fit_lags(hours: DataFrame, labels: DataFrame, measures: Sequence[str] = CORE_MEASURES) -> dict[str, list[int]]:
     """Check that the hours suit the custom set, and choose its lags from the train hours."""
-    require_time(hours, series.time)
+    require_time(hours)
     require_complete(hours, measures)
-    return top_lags(train_cross_correlations(hours, labels, series, measures))
+    return top_lags(train_cross_correlations(hours, labels, measures))
 
 
 def custom_features(
-    hours: DataFrame,
-    labels: DataFrame,
-    chosen: Mapping[str, Sequence[int]],
-    series: Series = PREPARED,
-    measures: Sequence[str] = CORE_MEASURES,
+    hours: DataFrame, labels: DataFrame, chosen: Mapping[str, Sequence[int]], measures: Sequence[str] = CORE_MEASURES
 ) -> FeatureMatrix:
     """The custom features of every labelled hour that has all of them."""
-    return _labelled_matrix(hours, labels, series, custom_groups(chosen, series, measures)).drop_incomplete()
+    return _labelled_matrix(hours, labels, custom_groups(chosen, measures)).drop_incomplete()
 
 
-def memory_features(hours: DataFrame, labels: DataFrame, series: Series = PREPARED) -> FeatureMatrix:
+def memory_features(hours: DataFrame, labels: DataFrame) -> FeatureMatrix:
     """The memory features of every labelled hour where all are finite, for the core measures present."""
-    require_time(hours, series.time)
-    groups = memory_groups(series, _present_measures(hours))
-    return _labelled_matrix(hours, labels, series, groups).drop_incomplete(infinite_too=True)
+    require_time(hours)
+    return _labelled_matrix(hours, labels, memory_groups(_present_measures(hours))).drop_incomplete(infinite_too=True)
 
 
 def custom_table(hours: DataFrame, labels: DataFrame) -> DataFrame:
@@ -122,7 +109,7 @@ def custom_table(hours: DataFrame, labels: DataFrame) -> DataFrame:
 def memory_table(hours: DataFrame, labels: DataFrame) -> DataFrame:
     """The memory features by group."""
     matrix, columns = memory_features(hours, labels), {}
-    for name, group in memory_groups(measures=_present_measures(hours)).items():
+    for name, group in memory_groups(_present_measures(hours)).items():
         columns |= _group_columns(matrix, name, group)
     return select(matrix.rows, _TABLE_KEY, columns)
 
@@ -137,12 +124,10 @@ def _present_measures(hours: DataFrame) -> list[str]:
     return [name for name in CORE_MEASURES if name in hours.columns]
 
 
-def _labelled_matrix(
-    hours: DataFrame, labels: DataFrame, series: Series, groups: Mapping[str, Features]
-) -> FeatureMatrix:
+def _labelled_matrix(hours: DataFrame, labels: DataFrame, groups: Mapping[str, Features]) -> FeatureMatrix:
     features = combine(groups.values())
     vector = replace(features, columns={FEATURES: array(f"double({sql})" for sql in features.columns.values())})
     # The label joins while the rows are narrow. Hours without one stay until they have served as history.
-    rows = derive(with_next_label(hours, labels, series, "left"), series, vector)
-    labelled = rows.where(f"{RAIN_NEXT} IS NOT NULL").select(*series.row_key, RAIN_NEXT, FEATURES)
+    rows = derive(with_next_label(hours, labels, how="left"), PREPARED.as_spaced_in(hours), vector)
+    labelled = rows.where(f"{RAIN_NEXT} IS NOT NULL").select(*_TABLE_KEY, FEATURES)
     return FeatureMatrix(labelled, features.names)

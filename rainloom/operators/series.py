@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 
 from rainloom.columns import SPLIT, STATION, TIME
 from rainloom.functions.sql import add_columns, aggregate, over, select
-from rainloom.functions.times import hour_number
+from rainloom.functions.times import HOUR_SECONDS, hour_number, second_number
 from rainloom.operators.sliding import SlidingAggregate, add_sliding_aggregates
 from rainloom.session import tune
+from rainloom.workspace import materialize
 
 BLOCK = "_block"
 
@@ -63,6 +64,14 @@ class Series:
         """The same series, known to have exactly one row for every hour."""
         return replace(self, position=hour_number(self.time))
 
+    def as_spaced_in(self, df: DataFrame) -> "Series":
+        """`hourly` if one quick pass shows that to be true of `df`, which saves shuffles; else the series as it is."""
+        second, hour = second_number(self.time), hour_number(self.time)
+        times = select(df, self.keys, {"hour": hour, "phase": f"{second} % {HOUR_SECONDS}"})
+        regular = "min(phase) = max(phase) AND count(*) = max(hour) - min(hour) + 1"
+        irregular = aggregate(times, self.keys, {"regular": regular}).where("NOT regular")
+        return self if irregular.count() else self.hourly()
+
     @property
     def row_key(self) -> list[str]:
         return [*self.keys, self.time]
@@ -74,7 +83,7 @@ class Series:
 
 # A station's readings as they were sent, and one split of its prepared hours.
 READINGS = Series((STATION,))
-PREPARED = Series((STATION, SPLIT)).hourly()
+PREPARED = Series((STATION, SPLIT))
 
 
 @dataclass(frozen=True)
@@ -88,6 +97,7 @@ class Features:
     totals: aggregates that sum up a block's own rows.
     carried: window helpers over the `totals` of the series' blocks, in time order.
     per_block: scalar helpers over `carried`, worked out once for a block.
+    by_position: whether the SQL reads `POSITION`, so that a series without one has to be numbered first.
     """
 
     columns: dict[str, str] = field(default_factory=dict)
@@ -97,6 +107,7 @@ class Features:
     totals: dict[str, str] = field(default_factory=dict)
     carried: dict[str, tuple[str, str]] = field(default_factory=dict)
     per_block: dict[str, str] = field(default_factory=dict)
+    by_position: bool = False
 
     def __add__(self, other: "Features") -> "Features":
         return combine([self, other])
@@ -120,9 +131,26 @@ def combine(parts: Iterable[Features]) -> Features:
         totals=merged(part.totals for part in parts),
         carried=merged(part.carried for part in parts),
         per_block=merged(part.per_block for part in parts),
+        by_position=any(part.by_position for part in parts),
     )
 
 
+ROW_NO = "row_no"
+N_ROWS = "n_rows"
+
+_NUMBERING = Features(
+    columns={ROW_NO: "coalesce(_rows_before, 0) + _row_in_block", N_ROWS: "_rows_in_series"},
+    frames={"_row_in_block": ("row_number()", NO_FRAME)},
+    totals={"_rows": "count(*)"},
+    carried={"_rows_before": ("sum(_rows)", EARLIER), "_rows_in_series": ("sum(_rows)", WHOLE)},
+)
+
+
+def number_rows(df: DataFrame, series: Series) -> DataFrame:
+    """Add `row_no`, counted from 1 in time order, and `n_rows`, the length of the series."""
+    return derive(df, series, _NUMBERING)
+
+
 def with_blocks(df: DataFrame, series: Series) -> DataFrame:
     """Add each row's position and block."""
     rows = add_columns(df, {POSITION: f"coalesce({series.position or hour_number(series.time)}, 0)"})
@@ -132,6 +160,10 @@ def with_blocks(df: DataFrame, series: Series) -> DataFrame:
 def derive(df: DataFrame, series: Series, features: Features) -> DataFrame:
     """Add the features to every row. One named like an existing column replaces it."""
     tune(df.sparkSession)
+    if features.by_position and series.position is None:
+        numbered = materialize(number_rows(df, series).drop(N_ROWS))
+        return derive(numbered, replace(series, position=ROW_NO), features).drop(ROW_NO)
+
     blocks = with_blocks(df, series)
     frames = dict(features.frames)
     if features.sliding:

@@ -21,7 +21,7 @@ from rainloom.matrix import LABEL, ROW_ID, FeatureMatrix
 from rainloom.operators.groups import attach
 from rainloom.operators.labels import with_label
 from rainloom.operators.ranks import dense_numbers
-from rainloom.operators.series import PREPARED, Series
+from rainloom.operators.series import PREPARED
 from rainloom.operators.validation import require_columns, require_time
 
 CUSTOM_FEATURES = 20
@@ -38,44 +38,35 @@ def _stored(matrix: FeatureMatrix, hours: DataFrame) -> FeatureMatrix:
     return FeatureMatrix(rows, matrix.names).materialized()
 
 
-def custom_matrix(
-    hours: DataFrame, labels: DataFrame, series: Series = PREPARED, n_features: int = CUSTOM_FEATURES
-) -> FeatureMatrix:
+def custom_matrix(hours: DataFrame, labels: DataFrame, n_features: int = CUSTOM_FEATURES) -> FeatureMatrix:
     """The custom features that are most relevant and least redundant, in order of choice."""
-    matrix = _stored(sets.custom_features(hours, labels, sets.fit_lags(hours, labels, series), series), hours)
+    matrix = _stored(sets.custom_features(hours, labels, sets.fit_lags(hours, labels)), hours)
     return matrix.keep([row.feature for row in sorted(select_mrmr(matrix, n_features).collect())])
 
 
-def memory_matrix(
-    hours: DataFrame, labels: DataFrame, series: Series = PREPARED, n_features: int = MEMORY_FEATURES
-) -> FeatureMatrix:
+def memory_matrix(hours: DataFrame, labels: DataFrame, n_features: int = MEMORY_FEATURES) -> FeatureMatrix:
     """The weather-memory features with the most mutual information, standardised."""
-    matrix = _stored(sets.memory_features(hours, labels, series), hours)
+    matrix = _stored(sets.memory_features(hours, labels), hours)
     best = mark_best(mutual_information(matrix), "mutual_info", n_features)
     return transforms.standardize(keep_selected(matrix, best).materialized())
 
 
-def _bank_matrix(
-    hours: DataFrame, labels: DataFrame, series: Series, families: Sequence[Family], size: int
-) -> FeatureMatrix:
-    require_time(hours, series.time)
+def _bank_matrix(hours: DataFrame, labels: DataFrame, families: Sequence[Family], size: int) -> FeatureMatrix:
+    require_time(hours)
     require_columns(hours, CORE_MEASURES)
+    series = PREPARED.as_spaced_in(hours)
     # A window belongs to the hour after it, so that hour's own rain is the window's next-hour label.
     labelled = with_label(hours.select(*series.row_key, *CORE_MEASURES), labels, series, "left")
     vectors, names = bank_vectors(labelled.withColumnRenamed(RAIN, LABEL), series, CORE_MEASURES, families, size)
     return _stored(FeatureMatrix(vectors.where(f"{LABEL} IS NOT NULL"), names), hours)
 
 
-def full_bank_matrix(
-    hours: DataFrame, labels: DataFrame, series: Series = PREPARED, window_size: int = WINDOW_SIZE
-) -> FeatureMatrix:
+def full_bank_matrix(hours: DataFrame, labels: DataFrame, window_size: int = WINDOW_SIZE) -> FeatureMatrix:
     """The full bank's features that are significantly related to next-hour rain, with gaps filled."""
-    matrix = transforms.impute_extremes(_bank_matrix(hours, labels, series, FULL_BANK, window_size))
+    matrix = transforms.impute_extremes(_bank_matrix(hours, labels, FULL_BANK, window_size))
     return keep_selected(matrix, significance_tests(matrix))
 
 
-def compact_bank_matrix(
-    hours: DataFrame, labels: DataFrame, series: Series = PREPARED, window_size: int = WINDOW_SIZE
-) -> FeatureMatrix:
+def compact_bank_matrix(hours: DataFrame, labels: DataFrame, window_size: int = WINDOW_SIZE) -> FeatureMatrix:
     """All of the compact bank's features that have a train value, with gaps filled."""
-    return transforms.impute_median(_bank_matrix(hours, labels, series, COMPACT_BANK, window_size), "dropped")
+    return transforms.impute_median(_bank_matrix(hours, labels, COMPACT_BANK, window_size), "dropped")

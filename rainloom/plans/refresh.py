@@ -30,6 +30,11 @@ def refresh_memory_features(hours: DataFrame, labels: DataFrame, folder: str) ->
         marked = attach(rows, marks, PREPARED.keys, "left")
         return marked.where(f"_newest IS NULL OR {TIME} > {plus_hours('_newest', -hours_before)}")
 
+    if PREPARED.as_spaced_in(hours).position is None:
+        # With hours missing, time does not tell how far back the features reach.
+        rows = memory_table(hours, after_mark(labels, 0))
+        return matrix.append(after_mark(rows, 0).selectExpr(*rows.columns))
+
     lookback = combine(memory_groups().values()).lookback
     recent = memory_table(after_mark(hours, lookback).select(*hours.columns), after_mark(labels, 0))
     # A streak that reaches back to the newest stored hour continues the one stored there, however long.

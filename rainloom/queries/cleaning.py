@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainloom.columns import CORE_MEASURES, MEASURES, REPORTED_COLUMNS, SPLIT, STATION
 from rainloom.operators import gaps, labels, ordering, validation
 from rainloom.operators.readings import to_readings
-from rainloom.operators.series import READINGS
+from rainloom.operators.series import N_ROWS, READINGS
 from rainloom.plans.ingest import ReadingArchive, ingest_files
 from rainloom.plans.preprocess import recent_readings, run_preprocessing
 from rainloom.sources.deliveries import read_deliveries, rejected_lines, store_files
@@ -93,7 +93,7 @@ def chronological_split(spark: SparkSession, folder: str, test_size: float = 0.2
     split.write.parquet(table, partitionBy=SPLIT)
     stored = spark.read.schema(split.schema).parquet(table)
     extents = ordering.extent(stored, [STATION, SPLIT], extra={"wet_readings": f"count_if({labels.is_wet()})"})
-    return extents.withColumnRenamed(ordering.N_ROWS, "n_readings")
+    return extents.withColumnRenamed(N_ROWS, "n_readings")
 
 
 def head_tail(spark: SparkSession, folder: str, head: int = 200, tail: int = 10) -> DataFrame:

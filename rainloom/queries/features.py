@@ -42,7 +42,7 @@ def _of_readings(spark: SparkSession, folder: str, features: Features, layout=_a
 
 def _of_hours(spark: SparkSession, folder: str, features: Features, layout=_as_columns) -> DataFrame:
     hours = read_table(spark, folder, "prepared_hours")
-    return select(derive(hours, PREPARED, features), _HOUR_KEY, layout(features))
+    return select(derive(hours, PREPARED.as_spaced_in(hours), features), _HOUR_KEY, layout(features))
 
 
 def change_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +83,7 @@ def pairwise_products(
 
 def cyclical_time(spark: SparkSession, folder: str) -> DataFrame:
     """Hour of day, month and day of year as points on a circle."""
-    return _of_hours(spark, folder, interactions.cyclical_time(TIME))
+    return select(read_table(spark, folder, "prepared_hours"), _HOUR_KEY, interactions.cyclical_time(TIME).columns)
 
 
 def lags_and_deltas(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def rolling_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def wet_dry_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """How long it has been wet or dry, and what share of recent hours was wet."""
-    return _of_hours(spark, folder, rain.wet_dry_streaks(PREPARED))
+    return _of_hours(spark, folder, rain.wet_dry_streaks())
 
 
 def precip_memory(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def weather_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Dew-point spread, humidity products, pressure tendency and gustiness, for the measures present."""
     hours = read_table(spark, folder, "prepared_hours", declared=False)
     features = interactions.weather_interactions(hours.columns)
-    return derive(hours, PREPARED, features).select(*_HOUR_KEY, *features.names)
+    return derive(hours, PREPARED.as_spaced_in(hours), features).select(*_HOUR_KEY, *features.names)
 
 
 def cross_correlation_lags(spark: SparkSession, folder: str) -> DataFrame:

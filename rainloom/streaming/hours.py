@@ -10,7 +10,6 @@ from rainloom.operators.labels import next_hour_targets
 from rainloom.operators.spells import join_spells, single_hour_spells
 from rainloom.sources.store import StoredTable
 from rainloom.streaming.runner import for_each_batch
-from rainloom.workspace import cached
 
 _HOUR_KEY = [STATION, TIME, SPLIT]
 
@@ -66,7 +65,7 @@ class LabelJoin:
             halves = halves.unionByName(self.waiting.read(touched))
         whole = f"measures IS NOT NULL AND {RAIN_NEXT} IS NOT NULL"
         either = {name: f"any_value({name}, true)" for name in ("measures", RAIN_NEXT)}
+        rows = aggregate(halves, _HOUR_KEY, either)
         # The matches are stored first: if the job stops in between, the same batch finds the same waiting rows.
-        with cached(aggregate(halves, _HOUR_KEY, either)) as rows:
-            self._table.append(rows.where(whole).select(*_HOUR_KEY, "measures.*", RAIN_NEXT), batch)
-            self.waiting.replace(rows.where(f"NOT ({whole})"), touched, batch)
+        self._table.append(rows.where(whole).select(*_HOUR_KEY, "measures.*", RAIN_NEXT), batch)
+        self.waiting.replace(rows.where(f"NOT ({whole})"), touched, batch)

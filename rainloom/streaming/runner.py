@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rainloom.sources.files import Location
 from rainloom.sources.tables import read_table, table_path
-from rainloom.workspace import cached, scratch_folder
+from rainloom.workspace import scratch_folder
 
 REPLAY_BATCHES = 3
 
@@ -39,8 +39,10 @@ def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, i
     """
 
     def apply_cached(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            apply(batch, number)
+        try:
+            apply(batch.persist(), number)
+        finally:
+            batch.unpersist()
 
     return stream.writeStream.foreachBatch(apply_cached).option("checkpointLocation", f"{folder}/checkpoint")
 

@@ -3,8 +3,6 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,12 +44,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage, for results that several later steps read."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` on the executors for the length of a block. A lost part is computed again from its lineage."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()

@@ -22,7 +22,8 @@ def _row_shuffles(plan: str) -> int:
 
 @pytest.mark.parametrize("groups", [sets.memory_groups(), sets.custom_groups({"pressure": [3]})])
 def test_a_whole_feature_set_shuffles_its_rows_once(spark, small_tables, groups):
-    plan = _plan(derive(read_table(spark, small_tables, "prepared_hours"), PREPARED, combine(groups.values())))
+    hours = read_table(spark, small_tables, "prepared_hours")
+    plan = _plan(derive(hours, PREPARED.as_spaced_in(hours), combine(groups.values())))
     assert _row_shuffles(plan) == 1
     assert re.search(r"Exchange hashpartitioning\(station_code#\d+, split#\d+, _block#\d+L, \d+\), REPARTITION", plan)
 

@@ -107,10 +107,19 @@ def test_a_gap_next_to_rain_is_labelled_rain(spark):
     assert column_of(with_rain(filled), "rain") == [0, 1, 1]
 
 
-def test_streaks_have_no_limit(spark):
+@pytest.mark.parametrize(
+    ("hours", "is_hourly"), [([0.5, 1.5, 2.5], True), ([0, 1, 3], False), ([0, 0.5, 2], False), ([7], True)]
+)
+def test_hourly_spacing_is_recognised(spark, hours, is_hourly):
+    spaced = READINGS.as_spaced_in(series_of(spark, [1.0] * len(hours), hours))
+    assert spaced == (READINGS.hourly() if is_hourly else READINGS)
+
+
+@pytest.mark.parametrize("spacing", [1, 2.5])
+def test_streaks_count_rows_without_limit(spark, spacing):
     amounts = [0.0, 1.0, 2.0, 0.0, 0.0] + [3.0] * 40 + [0.0] * 60
-    hourly = TINY_BLOCKS.hourly()
-    result = _in_order(derive(series_of(spark, amounts, column="precipitation"), hourly, rain.wet_dry_streaks(hourly)))
+    rows = series_of(spark, amounts, [spacing * i for i in range(105)], "precipitation")
+    result = _in_order(derive(rows, TINY_BLOCKS.as_spaced_in(rows), rain.wet_dry_streaks()))
     assert result.wet_streak_hours.tolist() == [0, 0, 1, 2, 0, 0, *range(1, 41)] + [0] * 59
     assert result.dry_streak_hours.tolist() == [1, 2, 0, 0, 1, 2] + [0] * 40 + [*range(1, 60)]
     assert_close(result.wet_ratio_24h, (pd.Series(amounts).shift() > 0).rolling(24).mean())
