@@ -3,37 +3,23 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from rainloom.columns import TRAIN
-from rainloom.concurrency import run_together
-from rainloom.functions.sql import add_columns, aggregate, double, select
+from rainloom.functions.sql import aggregate, double, select
 from rainloom.functions.values import uniform
+from rainloom.learning.examples import Examples, scores_of, with_prediction
 from rainloom.learning.selection import class_moments
+from rainloom.learning.trees import boosted_trees, forest
 from rainloom.matrix import FEATURES, LABEL, ROW_ID, SEED, FeatureMatrix
 from rainloom.neighbours.join import nearest_neighbours
 from rainloom.workspace import materialize
 
-# A fitted forest is broadcast for scoring. This depth bounds its size whatever the number of rows.
-FOREST_DEPTH = 12
-
-# With more features than this, boosted trees try a random subset at each split, as forests do, and the
-# logistic regression gets fewer of its far dearer iterations.
-WIDE = 100
-
 # Added to every variance in naive Bayes, so that a feature that is constant in a class stays usable.
 VARIANCE_FLOOR = 1e-9
 
@@ -42,39 +28,9 @@ NETWORK_PASSES = 500
 
 # The network is judged on held-out train rows after every so many passes, and stops when it fails to improve.
 _PASSES_PER_CHECK = 10
-_CHECKS_WITHOUT_GAIN = 2
 _HELD_OUT_SHARE = 0.1
 _LEAST_GAIN = 1e-3
 
-# Fitting takes hundreds of passes, so partitions must be large enough to be worth a task each.
-_LEAST_PARTITION_VALUES = 500_000
-_MOST_PARTITION_VALUES = 16_000_000
-_FOREST_PARTITION_ROWS = 100_000
-_SMALLEST_GROVE = 25
-
-
-class Examples:
-    """A finite matrix with both train classes, laid out for MLlib."""
-
-    def __init__(self, matrix: FeatureMatrix):
-        self.matrix = matrix
-        self.class_sizes = matrix.class_sizes()[TRAIN]
-        if not all(self.class_sizes):
-            raise ValueError(f"Training needs rows of both classes; there are {self.class_sizes}")
-        if not matrix.names:
-            raise ValueError("Training needs at least one feature")
-        self.n_train = sum(self.class_sizes)
-        self.is_wide = len(matrix.names) > WIDE
-        cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            min(cores, math.ceil(self.n_train * min(len(matrix.names), WIDE) / _LEAST_PARTITION_VALUES)),
-            math.ceil(self.n_train * len(matrix.names) / _MOST_PARTITION_VALUES),
-        )
-        # A layout that depends only on the ids makes the seeded draws of the learners repeatable.
-        train = matrix.train.select(ROW_ID, LABEL, FEATURES).repartition(partitions, ROW_ID)
-        self.train = materialize(with_vector(train.sortWithinPartitions(ROW_ID)))
-        self.test = with_vector(matrix.test.select(ROW_ID, LABEL, FEATURES))
-
 
 @dataclass(frozen=True)
 class Learner:
@@ -87,71 +43,17 @@ class Learner:
     @classmethod
     def of(cls, method: str, estimator: Callable[[Examples], Estimator], threshold: float = 0.5) -> "Learner":
         """Wrap any MLlib classifier that reads the columns `features` and `rain_next`."""
-        return cls(method, lambda data: _scores(estimator(data).fit(data.train), data.test), threshold)
+        return cls(method, lambda data: scores_of(estimator(data).fit(data.train), data.test), threshold)
 
     def predict(self, examples: Examples) -> DataFrame:
         return with_prediction(self.score(examples), self.threshold)
 
 
-def with_prediction(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Put the 0/1 column `predicted` before `score`."""
-    others = [column for column in scored.columns if column != "score"]
-    return select(scored, others, {"predicted": f"int(score > {double(threshold)})", "score": "score"})
-
-
-def with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(FEATURES, array_to_vector(FEATURES))
-
-
-def positive_score(scored: DataFrame) -> Column:
-    """From an MLlib model's output, the probability of class 1, or else its decision value."""
-    return vector_to_array("probability" if "probability" in scored.columns else "rawPrediction")[1]
-
-
-def _scores(model: Transformer, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows)
-    return scored.select(ROW_ID, LABEL, positive_score(scored).alias("score"))
-
-
-def _forest(data: Examples, train: DataFrame, trees: int, **options) -> DataFrame:
-    """Every partition sends statistics for every node. So cores that the rows cannot fill share out the trees."""
-    spark = train.sparkSession
-    partitions = math.ceil(data.n_train / _FOREST_PARTITION_ROWS)
-    groves = 1 if data.is_wide else min(spark.sparkContext.defaultParallelism // partitions, trees // _SMALLEST_GROVE)
-    sizes = [len(part) for part in np.array_split(range(trees), max(groves, 1))]
-
-    def grow(grove: int) -> DataFrame:
-        forest = RandomForestClassifier(
-            labelCol=LABEL,
-            numTrees=sizes[grove],
-            maxDepth=FOREST_DEPTH,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-            seed=SEED + grove * partitions,
-            **options,
-        )
-        model = forest.fit(train.coalesce(partitions) if groves > 1 else train)
-        return add_columns(materialize(_scores(model, data.test)), {"trees": str(sizes[grove])})
-
-    votes = reduce(DataFrame.unionByName, run_together(spark, range(len(sizes)), grow).values())
-    return aggregate(votes, [ROW_ID, LABEL], {"score": f"sum(score * trees) / {trees}"})
-
-
-def _balanced_forest(data: Examples) -> DataFrame:
-    dry, wet = (double(data.n_train / (2 * size)) for size in data.class_sizes)
-    weighted = add_columns(data.train, {"weight": f"IF({LABEL} = 1, {wet}, {dry})"})
-    return _forest(data, weighted, 300, bootstrap=False, weightCol="weight")
-
-
-def _boosted_trees(**options) -> Callable[[Examples], Estimator]:
-    return lambda data: GBTClassifier(
-        labelCol=LABEL, maxIter=100, featureSubsetStrategy="sqrt" if data.is_wide else "all", seed=SEED, **options
-    )
-
-
 def logistic_regression(n_rows: int, is_wide: bool = False) -> LogisticRegression:
-    """Minimises |w|^2 / 2 plus the summed logistic loss. MLlib averages the loss, hence the 1 / n."""
+    """Minimises |w|^2 / 2 plus the summed logistic loss. MLlib averages the loss, hence the 1 / n.
+
+    A wide matrix gets fewer of its far dearer iterations.
+    """
     return LogisticRegression(
         labelCol=LABEL, regParam=1 / n_rows, standardization=False, maxIter=200 if is_wide else 1000, tol=1e-10
     )
@@ -175,16 +77,15 @@ def _network(data: Examples) -> DataFrame:
         seed=SEED,
     )
     surprise = f"coalesce(avg(-ln(greatest(IF({LABEL} = 1, score, 1 - score), 1e-15D))), 0D)"
-    checks: list[tuple[float, Transformer]] = []
+    best, least_loss = None, math.inf
     for _ in range(NETWORK_PASSES // _PASSES_PER_CHECK):
         model = network.fit(train.where(f"NOT {held_out}"))
-        network.setInitialWeights(model.weights)
-        checks.append((_scores(model, train.where(held_out)).selectExpr(surprise).first()[0], model))
-        losses = [loss for loss, _ in checks]
-        earlier, recent = losses[:-_CHECKS_WITHOUT_GAIN], losses[-_CHECKS_WITHOUT_GAIN:]
-        if earlier and min(recent) > min(earlier) - _LEAST_GAIN:
+        loss = scores_of(model, train.where(held_out)).selectExpr(surprise).first()[0]
+        if loss > least_loss - _LEAST_GAIN:
             break
-    return _scores(min(checks, key=lambda check: check[0])[1], scaler.transform(data.test))
+        best, least_loss = model, loss
+        network.setInitialWeights(model.weights)
+    return scores_of(best, scaler.transform(data.test))
 
 
 def neighbour_votes(matrix: FeatureMatrix) -> DataFrame:
@@ -209,15 +110,13 @@ def _naive_bayes(data: Examples) -> DataFrame:
 
 
 LEARNERS = {
-    "random_forest": Learner("MLlib random forest", lambda data: _forest(data, data.train, 100)),
-    "balanced_forest": Learner("MLlib forest, unbagged and class-weighted", _balanced_forest),
+    "random_forest": Learner("MLlib random forest", partial(forest, trees=100)),
+    "balanced_forest": Learner("MLlib forest, unbagged and class-weighted", partial(forest, trees=300, balanced=True)),
     "mlp": Learner("MLlib sigmoid network with L-BFGS", _network),
     "knn": Learner("Exact five nearest neighbours", lambda data: neighbour_votes(data.matrix)),
     "logistic": Learner.of("MLlib logistic regression", lambda data: logistic_regression(data.n_train, data.is_wide)),
-    "gbt_deep": Learner.of("MLlib boosted trees of depth 6", _boosted_trees(maxDepth=6, stepSize=0.3)),
-    "gbt_light": Learner.of(
-        "MLlib boosted trees of depth 5", _boosted_trees(maxDepth=5, stepSize=0.1, minInstancesPerNode=20)
-    ),
+    "gbt_deep": Learner("MLlib boosted trees, depth 6", partial(boosted_trees, depth=6, rate=0.3)),
+    "gbt_light": Learner("MLlib boosted trees, depth 5", partial(boosted_trees, depth=5, rate=0.1, smallest_leaf=20)),
     "svm": Learner.of("MLlib linear support-vector classifier", _support_vectors, threshold=0.0),
     "gaussian_nb": Learner("Gaussian naive Bayes", _naive_bayes),
 }

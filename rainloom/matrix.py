@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainloom.columns import RAIN_NEXT, SPLIT, TEST, TRAIN
+from rainloom.functions.arrow import to_matrix
 from rainloom.functions.sql import add_columns, array, double, select
-from rainloom.functions.values import all_known, is_finite
+from rainloom.functions.values import all_known, is_finite, uniform
 from rainloom.operators.validation import numeric_columns, require_columns
 from rainloom.sources.files import require_path
 from rainloom.sources.tables import small_table
@@ -18,6 +21,9 @@ LABEL = RAIN_NEXT
 FEATURES = "features"
 SEED = 42
 
+# A sample is collected and may be broadcast, so it never holds more values than this.
+MAX_SAMPLED_VALUES = 8_000_000
+
 
 @dataclass(frozen=True)
 class FeatureMatrix:
@@ -108,3 +114,10 @@ class FeatureMatrix:
         """The rows with one column per feature."""
         others = [column for column in self.rows.columns if column != FEATURES]
         return select(self.rows, others, {name: f"{FEATURES}[{i}]" for i, name in enumerate(self.names)})
+
+
+def sample_features(rows: DataFrame, n_rows: int, width: int, wanted: int) -> np.ndarray:
+    """The features of up to `wanted` of `n_rows` rows, in a random order that depends only on their ids."""
+    wanted, draw = min(wanted, MAX_SAMPLED_VALUES // max(width, 1)), uniform(ROW_ID, SEED)
+    drawn = rows.where(f"{draw} < {double(2 * wanted / max(n_rows, 1))}").orderBy(F.expr(draw)).limit(wanted)
+    return to_matrix(drawn.select(FEATURES).toArrow()[FEATURES])

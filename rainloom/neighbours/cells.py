@@ -10,9 +10,6 @@ from rainloom.functions.values import TOLERANCE
 MAX_CELLS = 4096
 SAMPLED_PER_CELL = 32
 
-# The sample that the cells are drawn from is broadcast, and holds at most this many values.
-MAX_SAMPLED_VALUES = 8_000_000
-
 _REFINEMENTS = 4
 _ROWS_AT_ONCE = 1024
 
@@ -20,10 +17,9 @@ _ROWS_AT_ONCE = 1024
 _PRODUCT_ERROR = 1e-10
 
 
-def sample_size(n_rows: int, width: int) -> int:
+def sample_size(n_rows: int) -> int:
     """How many of `n_rows` candidates to draw for `Cells.fit`."""
-    cells = min(math.ceil(math.sqrt(n_rows) / 2), MAX_CELLS)
-    return min(cells * SAMPLED_PER_CELL, MAX_SAMPLED_VALUES // max(width, 1))
+    return min(math.ceil(math.sqrt(n_rows) / 2), MAX_CELLS) * SAMPLED_PER_CELL
 
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:

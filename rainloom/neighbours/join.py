@@ -13,12 +13,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rainloom.functions.arrow import split_bytes, split_lists, to_matrix
-from rainloom.functions.sql import add_columns, array, double
-from rainloom.functions.values import uniform
-from rainloom.matrix import FEATURES, ROW_ID, SEED
+from rainloom.functions.sql import add_columns, array
+from rainloom.matrix import FEATURES, ROW_ID, sample_features
 from rainloom.neighbours.cells import Cells, sample_size
 from rainloom.neighbours.scan import scan
 from rainloom.operators.ranks import rank_with_ties
@@ -49,10 +47,7 @@ class _Side:
     def of(cls, rows: DataFrame, wanted: int | None = None) -> "_Side":
         rows = rows.select(ROW_ID, FEATURES)
         count, width = rows.selectExpr("count(*)", f"coalesce(max(size({FEATURES})), 0)").first()
-        wanted = wanted or sample_size(count, width)
-        draw = uniform(ROW_ID, SEED)
-        drawn = rows.where(f"{draw} < {double(2 * wanted / max(count, 1))}").orderBy(F.expr(draw)).limit(wanted)
-        return cls(rows, count, to_matrix(drawn.toArrow()[FEATURES]))
+        return cls(rows, count, sample_features(rows, count, width, wanted or sample_size(count)))
 
 
 def nearest_neighbours(

@@ -6,7 +6,8 @@ from rainloom.columns import CORE_MEASURES, SPLIT, STATION, TEST, TIME, TRAIN
 from rainloom.functions.names import name_collisions
 from rainloom.functions.sql import add_columns, select
 from rainloom.learning import per_series, selection, transforms
-from rainloom.learning.learners import LEARNERS, Examples, neighbour_votes, with_prediction
+from rainloom.learning.examples import Examples, with_prediction
+from rainloom.learning.learners import LEARNERS, neighbour_votes
 from rainloom.learning.mutual_information import mutual_information
 from rainloom.learning.significance import significance_tests
 from rainloom.learning.smote import synthetic_rows

@@ -1,13 +1,15 @@
 """Streams around a fitted model: issuing its forecasts, and watching how logged predictions fare."""
 
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rainloom.columns import CORE_MEASURES, RAIN_NEXT, SPLIT, STATION, TIME, TRAIN
-from rainloom.functions.sql import add_columns, array, select
+from rainloom.functions.sql import select
 from rainloom.functions.times import ONE_HOUR, month_number
-from rainloom.learning.learners import logistic_regression, positive_score, with_prediction, with_vector
+from rainloom.learning.examples import positive_score, with_prediction
+from rainloom.learning.learners import logistic_regression
 from rainloom.matrix import FEATURES
 from rainloom.operators import metrics
 from rainloom.operators.labels import with_next_label
@@ -19,7 +21,7 @@ _FORECASTS = f"{STATION} string, {TIME} timestamp_ntz, forecast_ts timestamp_ntz
 
 
 def _with_features(hours: DataFrame) -> DataFrame:
-    return with_vector(add_columns(hours, {FEATURES: array(CORE_MEASURES)}))
+    return VectorAssembler(inputCols=list(CORE_MEASURES), outputCol=FEATURES).transform(hours)
 
 
 class Forecaster:

@@ -6,7 +6,10 @@ import pytest
 from rainloom.columns import CORE_MEASURES
 from rainloom.concurrency import run_together
 from rainloom.learning import per_series
-from rainloom.learning.learners import LEARNERS, Examples
+from rainloom.learning.examples import WIDE, Examples
+from rainloom.learning.learners import LEARNERS
+from rainloom.learning.trees import forest
+from rainloom.matrix import FeatureMatrix
 from rainloom.queries import matrices
 from rainloom.queries.common_sql import LABELLED
 from rainloom.sources.tables import small_table
@@ -38,6 +41,15 @@ def test_logistic_regression_reaches_the_optimum(predictions, feature_table):
     assert_close(predictions["logistic"].score, logistic_scores(x[in_train], y[in_train], x[~in_train]), 2e-5)
 
 
+def test_trees_learn_from_the_bins_of_a_wide_matrix(spark):
+    rng = np.random.default_rng(9)
+    labels = rng.integers(0, 2, 500)
+    values = np.exp(5 * (rng.normal(size=(500, WIDE + 1)) + np.outer(labels, np.arange(WIDE + 1) < 10)))
+    rows = matrix_of(spark, values, labels, ["train"] * 400 + ["test"] * 100).rows
+    scored = forest(Examples(FeatureMatrix(rows, [f"f{i}" for i in range(WIDE + 1)])), trees=30).toArrow()
+    assert roc_auc(scored["rain_next"], scored["score"]) >= 0.9
+
+
 def test_naive_bayes_scores_rows_far_from_both_classes(spark):
     values = [[0.0, 1.0], [0.0, 2.0], [1.0, 5.0], [1.0, 7.0], [1e200, -1e200], [1.0, 6.0]]
     matrix = matrix_of(spark, values, [0, 0, 1, 1, 0, 1], ["train"] * 4 + ["test"] * 2)
