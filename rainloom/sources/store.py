@@ -12,10 +12,10 @@ from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from rainloom.functions.sql import add_columns
 from rainloom.sources.files import Location
+from rainloom.sources.tables import small_table
 
 UNPARTITIONED = "0"
 
@@ -32,7 +32,7 @@ class _Folder(NamedTuple):
 class _Version(NamedTuple):
     number: int
     batch: int
-    schema: dict | None
+    schema: str | None
     folders: list[_Folder]
 
     @property
@@ -89,7 +89,9 @@ class StoredTable:
         schema, root = self._current().schema, self._root.uri
         if schema is None:
             raise FileNotFoundError(f"Cannot find a stored table at {root}")
-        return self._spark.read.schema(StructType.fromJson(schema)).parquet(*(f"{root}/{f.name}" for f in folders))
+        if not folders:
+            return small_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*(f"{root}/{folder.name}" for folder in folders))
 
     def _commit(
         self, rows: DataFrame, replaced: list[_Folder], batch: int | None, generation: int = 0
@@ -106,7 +108,8 @@ class StoredTable:
         names = (self._root / data).names()
         added = [_Folder(f"{data}/{name}", int(name.partition("=")[2]), generation) for name in names]
         folders = sorted({*old.folders, *added} - set(replaced))
-        new = _Version(old.number + 1, old.batch if batch is None else batch, rows.schema.jsonValue(), folders)
+        schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        new = _Version(old.number + 1, old.batch if batch is None else batch, schema, folders)
         (self._root / new.file).publish_text(json.dumps(new._asdict()))
         self._written |= {new.file, *(folder.name for folder in added)}
         self._tidy({old.file, *(folder.name for folder in replaced)})

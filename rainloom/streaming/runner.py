@@ -22,10 +22,10 @@ def landing_stream(spark: SparkSession, folder: str, schema: StructType | str, f
 def replay(spark: SparkSession, folder: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """The stored table `name` as a stream of about `batches` batches, to backfill a job from history.
 
-    A table in too few files is first copied into more, with its rows unchanged.
+    A table that is one file, or too few, is first copied into a folder of more, with its rows unchanged.
     """
     table, path = read_table(spark, folder, name), table_path(folder, name)
-    if len(Location(spark, path).names()) < batches:
+    if len(Location(spark, path).names()) < max(batches, 2):
         path = scratch_folder(spark, "landing")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
     return landing_stream(spark, path, table.schema, math.ceil(len(Location(spark, path).names()) / batches))

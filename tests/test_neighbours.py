@@ -98,3 +98,8 @@ def test_rebalancing_ignores_test_rows_and_partitioning(spark):
     assert len(first) == 24 and {row.rain_next for row in first} == {0}
     assert sorted(smote.synthetic_rows(type(alone)(alone.rows.repartition(5), alone.names)).collect()) == first
     assert smote.synthetic_rows(matrix_of(spark, values[2:30], labels[2:30])).isEmpty()
+
+
+def test_a_matrix_left_without_features_is_still_balanced(spark):
+    featureless = matrix_of(spark, [[1.0]] * 30, [0] * 22 + [1] * 8).keep([])
+    assert smote.balance(featureless).class_sizes()["train"] == (22, 22)
