@@ -13,7 +13,7 @@ from rainloom.functions.sql import add_columns, array, double, select
 from rainloom.functions.values import all_known, is_finite, uniform
 from rainloom.operators.validation import numeric_columns, require_columns
 from rainloom.sources.files import require_path
-from rainloom.sources.tables import small_table
+from rainloom.sources.tables import small_table, write_parquet
 from rainloom.workspace import materialize
 
 ROW_ID = "row_id"
@@ -54,7 +54,7 @@ class FeatureMatrix:
         spark = self.rows.sparkSession
         names = small_table(spark, enumerate(self.names), "position int, feature string").coalesce(1)
         for name, table in ((TRAIN, self.train), (TEST, self.test), ("names", names)):
-            table.write.parquet(f"{folder}/{name}", mode="overwrite")
+            write_parquet(table, f"{folder}/{name}")
         return self.load(spark, folder)
 
     @property

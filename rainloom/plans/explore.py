@@ -11,6 +11,7 @@ from rainloom.operators.ordering import drop_newest_row
 from rainloom.operators.series import READINGS, Series, derive
 from rainloom.operators.validation import null_counts
 from rainloom.plans.preprocess import Preprocessing, complete_hours, recent_readings
+from rainloom.sources.tables import write_parquet
 from rainloom.workspace import materialize
 
 PROFILE_ROWS = 12
@@ -35,8 +36,7 @@ def explore(observations: DataFrame, output_folder: str, settings: Preprocessing
     hours = materialize(with_next_label(complete, with_rain(complete), READINGS))
 
     def save(name: str, table: DataFrame) -> DataFrame:
-        table.write.parquet(f"{output_folder}/{name}", mode="overwrite")
-        return spark.read.schema(table.schema).parquet(f"{output_folder}/{name}")
+        return write_parquet(table, f"{output_folder}/{name}")
 
     def overview() -> DataFrame:
         missing = null_counts(kept, per_station, columns).withColumnRenamed("missing", "missing_readings")

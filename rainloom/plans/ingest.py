@@ -7,16 +7,15 @@ from rainloom.functions.sql import add_columns, aggregate, select
 from rainloom.functions.times import month_number
 from rainloom.sources.deliveries import accepted_lines, read_deliveries, rejected_lines
 from rainloom.sources.store import UNPARTITIONED, UpsertTable
+from rainloom.sources.tables import write_parquet
 from rainloom.workspace import materialize
 
 
 def ingest_files(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Write the tables `accepted` and `quarantine` into `output_folder`, and return the first."""
     deliveries = materialize(read_deliveries(spark, input_folder))
-    accepted = accepted_lines(deliveries)
-    accepted.write.parquet(f"{output_folder}/accepted", mode="overwrite")
-    rejected_lines(deliveries).write.parquet(f"{output_folder}/quarantine", mode="overwrite")
-    return spark.read.schema(accepted.schema).parquet(f"{output_folder}/accepted")
+    write_parquet(rejected_lines(deliveries), f"{output_folder}/quarantine")
+    return write_parquet(accepted_lines(deliveries), f"{output_folder}/accepted")
 
 
 class ReadingArchive:

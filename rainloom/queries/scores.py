@@ -42,7 +42,7 @@ def best_results(spark: SparkSession, folder: str) -> DataFrame:
 def report_results(spark: SparkSession, folder: str) -> DataFrame:
     """Combine the feature sets' result files into each run's comparison table, and save that as CSV."""
     output = scratch_folder(spark, "report")
-    write_result_files(read_table(spark, folder, "run_results"), f"{output}/results")
-    table = materialize(reports.comparison_table(read_result_files(spark, f"{output}/results")))
+    write_result_files(read_table(spark, folder, "run_results"), output)
+    table = materialize(reports.comparison_table(read_result_files(spark, output)))
     write_csv(table, f"{output}/comparison")
     return table

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from rainloom.functions.sql import add_columns
-from rainloom.sources.files import require_path
+from rainloom.sources.files import require_path, require_replaceable
 
 _DIALECT = {
     "header": "true",
@@ -21,7 +21,7 @@ def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None
     """Write a folder of CSV files in place of an earlier output of the same name."""
     as_text = {name: f"string({name})" for name, kind in df.dtypes if kind == "timestamp_ntz"}
     writer = add_columns(df, as_text).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.save(path, format="csv", mode="overwrite", partitionBy=partition_by)
+    writer.save(require_replaceable(df.sparkSession, path), format="csv", mode="overwrite", partitionBy=partition_by)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, what: str) -> DataFrame:

@@ -27,9 +27,6 @@ class Location:
         """Whether a Spark job has finished writing this folder."""
         return (self / "_SUCCESS").exists()
 
-    def modified(self) -> int:
-        return self._system.getFileStatus(self._path).getModificationTime()
-
     def names(self) -> list[str]:
         """The visible entries of this folder in sorted order; none if it does not exist."""
         if not self.exists():
@@ -70,3 +67,17 @@ def require_path(spark: SparkSession, path: str, what: str) -> str:
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"Cannot find {what} at {path}")
     return str(path)
+
+
+def require_replaceable(spark: SparkSession, path: str) -> str:
+    """Return `path` if it is free or holds only an earlier output, so that a rerun cannot wipe anything else."""
+    foreign = [name for name in Location(spark, path).names() if not (name.startswith("part-") or "=" in name)]
+    if foreign:
+        raise FileExistsError(f"Will not replace {path}, as {foreign[0]} in it is not from an earlier run")
+    return str(path)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> int | None:
+    """A number that changes when a file under `paths` is added, removed or rewritten. No content is read."""
+    files = spark.read.load(sorted(set(paths)), format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, modificationTime, length))").first()[0]

@@ -8,12 +8,12 @@ from rainloom.sources.csv import read_csv, write_csv
 from rainloom.sources.tables import SCHEMAS
 
 
-def write_result_files(results: DataFrame, path: str) -> None:
-    """Write each feature set's lines into its own folder under `path`."""
+def write_result_files(results: DataFrame, folder: str) -> None:
+    """Write each feature set's lines as an output of its own, under `result_lines` in `folder`."""
     # Any text can name a feature set; the checksum keeps apart names that clean to the same folder name.
-    folder = f"left(regexp_replace(feature_set, '{UNSAFE_RUN}', '_'), 64) || '-' || hex(crc32(feature_set))"
-    write_csv(add_columns(results, {"output": folder}), path, partition_by="output")
+    output = f"left(regexp_replace(feature_set, '{UNSAFE_RUN}', '_'), 64) || '-' || hex(crc32(feature_set))"
+    write_csv(add_columns(results, {"output": output}), f"{folder}/result_lines", partition_by="output")
 
 
-def read_result_files(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, SCHEMAS["run_results"], "the result files")
+def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_csv(spark, f"{folder}/result_lines", SCHEMAS["run_results"], "the result files")

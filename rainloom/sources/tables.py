@@ -1,4 +1,4 @@
-"""The input tables and their declared schemas."""
+"""Parquet tables, and the declared schemas of the input tables."""
 
 from collections.abc import Iterable, Sequence
 
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rainloom.columns import COORDINATES, CORE_MEASURES, MEASURES
 from rainloom.session import tune
-from rainloom.sources.files import require_path
+from rainloom.sources.files import require_path, require_replaceable
 
 RESULT_FIGURES = (
     "accuracy",
@@ -67,6 +67,12 @@ def read_table(spark: SparkSession, folder: str, name: str, declared: bool = Tru
     return read_parquet(spark, table_path(folder, name), name, declared)
 
 
+def write_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write a table in place of an earlier output of the same name, and return it as it was written."""
+    df.write.parquet(require_replaceable(df.sparkSession, path), mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows held in the plan itself, so that reading them starts no Python workers."""
     fields = StructType.fromDDL(schema)

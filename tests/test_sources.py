@@ -16,8 +16,10 @@ from rainloom.plans.ingest import ReadingArchive, ingest_files
 from rainloom.queries import cleaning
 from rainloom.queries.common_sql import READINGS
 from rainloom.sources import splits, store
+from rainloom.sources.csv import write_csv
 from rainloom.sources.deliveries import ACCEPTED_COLUMNS, HEADERS
 from rainloom.sources.files import Location
+from rainloom.sources.tables import write_parquet
 from tests.helpers import INF, NAN, at, message, table_of
 
 RAIN_HEADER = f'"{HEADERS["precipitation"]}"'
@@ -36,7 +38,7 @@ def delivered(tables) -> tuple[list[dict], int]:
     """The accepted lines of the delivered files as Python's own reader finds them, and how many others there are."""
     accepted, rejected = [], 0
     for file_id, text in pd.read_parquet(f"{tables}/raw_files.parquet")[["file_id", "csv_text"]].dropna().values:
-        header, *lines = [*filter(None, csv.reader(re.split("\r?\n", text.removeprefix("﻿"))))] or [[]]
+        header, *lines = [*filter(None, csv.reader(re.split("\r?\n", text.removeprefix("\ufeff"))))] or [[]]
         for line in lines:
             fields = {column: dict(zip(header, line)).get(name) or None for column, name in HEADERS.items()}
             stamp = f"{fields['obs_date']} {fields['obs_time']}"
@@ -83,7 +85,7 @@ def test_odd_lines_in_a_file_that_is_read_in_many_splits(spark, tmp_path):
         *(f"B,00:00,2024-01-01,,{value},7" for value in ("-9999.0", "NaN", "1e999", "-.5e1")),
     ]
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "12_north.csv").write_bytes("\r\n".join(["﻿" + header, *lines]).encode())
+    (tmp_path / "in" / "12_north.csv").write_bytes("\r\n".join(["\ufeff" + header, *lines]).encode())
     spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
     try:
         accepted = ingest_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
@@ -162,6 +164,14 @@ def test_prepared_splits_survive_the_round_trip(spark, tmp_path):
     assert next((tmp_path / "test_labels").glob("*.csv")).read_text().startswith("ts,station_code,rain\n")
 
 
+def test_an_output_never_replaces_files_that_are_not_an_earlier_output(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for write in (write_csv, write_parquet):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="train features"):
         splits.read_splits(spark, str(tmp_path))

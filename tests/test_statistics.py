@@ -129,9 +129,9 @@ def test_reports_handle_reruns_gaps_and_odd_names(spark, tmp_path):
     ]
     names = ("result_id", "feature_set", "model_name", "mean_f1", "extraction_seconds")
     logged = table_of(spark, "run_results", [dict(zip(names, values), run_id=1) for values in lines])
-    write_result_files(logged, str(tmp_path / "r"))
-    assert len(list((tmp_path / "r").glob("output=*"))) == 2
-    results = read_result_files(spark, str(tmp_path / "r"))
+    write_result_files(logged, str(tmp_path))
+    assert len(list(tmp_path.glob("result_lines/output=*"))) == 2
+    results = read_result_files(spark, str(tmp_path))
     assert sorted(reports.comparison_table(results).select(*names[1:], "present").collect()) == [
         ("a b", "knn", 0.0, None, False),
         ("a b", "mlp", 0.5, None, True),

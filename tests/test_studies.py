@@ -94,6 +94,23 @@ def test_series_too_short_for_a_test_window_still_give_their_rows(spark, small_t
     assert all(row.test_rows == 0 and row.train_rows > 0 and row.tp is row.roc_auc is None for row in rows)
 
 
+def test_a_study_starts_again_from_the_stage_whose_settings_changed(spark, small_tables, tmp_path, monkeypatch):
+    stages = []
+
+    def record(experiment, hours, labels, folder):
+        stages.append(experiment.name)
+        experiments.save_results(table_of(spark, experiments.RESULT_SCHEMA, [{"feature_set": experiment.name}]), folder)
+
+    def run(**settings) -> list[Path]:
+        studies.raw_to_results(spark, f"{small_tables}/observations.parquet", str(tmp_path), Preprocessing(**settings))
+        return sorted(tmp_path.glob("prepared/*/*.csv"))
+
+    monkeypatch.setattr(experiments.Experiment, "run", record)
+    prepared = run()
+    assert run() == prepared and len(stages) == 3
+    assert run(test_size=0.3) != prepared and len(stages) == 6
+
+
 def test_experiments_reject_unusable_input(spark, small_tables, tmp_path):
     with pytest.raises(ValueError, match="mode"):
         studies.compare_feature_sets(spark, None, str(tmp_path / "nowhere"), str(tmp_path))
