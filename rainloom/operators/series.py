@@ -20,7 +20,6 @@ from rainloom.columns import SPLIT, STATION, TIME
 from rainloom.functions.sql import add_columns, aggregate, over, select
 from rainloom.functions.times import HOUR_SECONDS, hour_number, second_number
 from rainloom.operators.sliding import SlidingAggregate, add_sliding_aggregates
-from rainloom.session import tune
 from rainloom.workspace import materialize
 
 BLOCK = "_block"
@@ -159,7 +158,6 @@ def with_blocks(df: DataFrame, series: Series) -> DataFrame:
 
 def derive(df: DataFrame, series: Series, features: Features) -> DataFrame:
     """Add the features to every row. One named like an existing column replaces it."""
-    tune(df.sparkSession)
     if features.by_position and series.position is None:
         numbered = materialize(number_rows(df, series).drop(N_ROWS))
         return derive(numbered, replace(series, position=ROW_NO), features).drop(ROW_NO)

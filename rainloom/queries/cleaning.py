@@ -8,6 +8,7 @@ from rainloom.operators.readings import to_readings
 from rainloom.operators.series import N_ROWS, READINGS
 from rainloom.plans.ingest import ReadingArchive, ingest_files
 from rainloom.plans.preprocess import recent_readings, run_preprocessing
+from rainloom.session import tuned
 from rainloom.sources.deliveries import read_deliveries, rejected_lines, store_files
 from rainloom.sources.splits import read_prepared, read_splits, write_splits
 from rainloom.sources.tables import read_table, table_path
@@ -24,16 +25,19 @@ def _delivered_files(spark: SparkSession, folder: str) -> str:
     return inbox
 
 
+@tuned
 def ingest_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted lines of all delivered CSV files as one typed table."""
     return ingest_files(spark, _delivered_files(spark, folder), scratch_folder(spark, "ingested"))
 
 
+@tuned
 def rejected_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered lines that cannot be used, with file and reason, to send back to the stations."""
     return rejected_lines(read_deliveries(spark, _delivered_files(spark, folder))).drop("file_name")
 
 
+@tuned
 def merge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The stored readings after the delivered files have been merged in."""
     archive = ReadingArchive(spark, scratch_folder(spark, "archive"))
@@ -42,6 +46,7 @@ def merge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return archive.read()
 
 
+@tuned
 def load_station_history(
     spark: SparkSession, folder: str, station: str = "Z00001", keep_fraction: float = 0.2
 ) -> DataFrame:
@@ -49,11 +54,13 @@ def load_station_history(
     return recent_readings(read_table(spark, folder, "observations"), REPORTED_COLUMNS, [station], keep_fraction)
 
 
+@tuned
 def preprocess_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Every station's gap-free, labelled and scaled train and test hours."""
     return run_preprocessing(spark, table_path(folder, "observations"), scratch_folder(spark, "prepared"))
 
 
+@tuned
 def load_prepared_splits(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared hours with their own label, as they come back from the four CSV outputs."""
     outputs = scratch_folder(spark, "splits")
@@ -61,31 +68,37 @@ def load_prepared_splits(spark: SparkSession, folder: str) -> DataFrame:
     return labels.with_label(*read_splits(spark, outputs), how="left")
 
 
+@tuned
 def validate_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's extent, and every defect that would break hourly features."""
     return validation.station_defects(read_table(spark, folder, "observations", declared=False))
 
 
+@tuned
 def missing_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values per station and column, telling empty fields from the missing-value code."""
     return validation.missing_counts(read_table(spark, folder, "observations"))
 
 
+@tuned
 def resample_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Every station's readings on its hourly grid, with absent hours left empty."""
     return gaps.resample_hourly(_readings(spark, folder), READINGS)
 
 
+@tuned
 def interpolate_time(spark: SparkSession, folder: str) -> DataFrame:
     """The readings with missing values filled linearly in time."""
     return gaps.interpolate(_readings(spark, folder), READINGS, MEASURES)
 
 
+@tuned
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
     """The readings with missing values filled from the past only."""
     return gaps.forward_fill(_readings(spark, folder), READINGS, MEASURES)
 
 
+@tuned
 def chronological_split(spark: SparkSession, folder: str, test_size: float = 0.2) -> DataFrame:
     """Store each station's readings as train and test by time, and report the extent of what was stored."""
     table = scratch_folder(spark, "split-readings")
@@ -96,21 +109,25 @@ def chronological_split(spark: SparkSession, folder: str, test_size: float = 0.2
     return extents.withColumnRenamed(N_ROWS, "n_readings")
 
 
+@tuned
 def head_tail(spark: SparkSession, folder: str, head: int = 200, tail: int = 10) -> DataFrame:
     """The oldest and newest readings of every station."""
     return ordering.head_and_tail(_readings(spark, folder, CORE_MEASURES), READINGS, head, tail)
 
 
+@tuned
 def next_hour_label(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared hours with the target to predict: whether it rains in the following hour."""
     return labels.with_next_label(*read_prepared(spark, folder))
 
 
+@tuned
 def filled_label_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many wet hours each way of filling gaps invents at each station."""
     return labels.audit_filled_labels(_readings(spark, folder, ["precipitation"]), READINGS)
 
 
+@tuned
 def rain_chance_by_spell(spark: SparkSession, folder: str) -> DataFrame:
     """How the chance of rain next hour depends on the length of the wet or dry spell, at each station."""
     return labels.rain_chance_by_spell(_readings(spark, folder, ["precipitation"]), READINGS)

@@ -13,6 +13,7 @@ from rainloom.operators.readings import to_readings
 from rainloom.operators.series import PREPARED, READINGS, Features, derive
 from rainloom.plans import refresh
 from rainloom.plans.explore import envelope_profile
+from rainloom.session import tuned
 from rainloom.sources.splits import read_prepared
 from rainloom.sources.tables import read_table
 from rainloom.workspace import scratch_folder
@@ -45,33 +46,39 @@ def _of_hours(spark: SparkSession, folder: str, features: Features, layout=_as_c
     return select(derive(hours, PREPARED.as_spaced_in(hours), features), _HOUR_KEY, layout(features))
 
 
+@tuned
 def change_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each measure's change since the previous reading, and the products of those changes in pairs."""
     return _of_readings(spark, folder, lags.differences(CORE_MEASURES) + lags.difference_products(CORE_MEASURES))
 
 
+@tuned
 def configured_lags(spark: SparkSession, folder: str) -> DataFrame:
     """The lagged values that the settings table asks for. Entries that make no sense are logged and skipped."""
     wanted = lags.read_lag_settings(read_table(spark, folder, "lag_settings"), CORE_MEASURES)
     return lags.lag_table(_readings(spark, folder, list(wanted)), READINGS, wanted)
 
 
+@tuned
 def ewma(spark: SparkSession, folder: str) -> DataFrame:
     """Exponentially weighted means over the whole past of each station."""
     return smoothing.add_weighted_means(_readings(spark, folder), READINGS, CORE_MEASURES).drop(*CORE_MEASURES)
 
 
+@tuned
 def rolling_moments(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, deviation, skewness and kurtosis of the previous 3, 6 and 12 readings."""
     return _of_readings(spark, folder, rolling.rolling_moments(CORE_MEASURES), _as_arrays)
 
 
+@tuned
 def rolling_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling statistics beside the reported minimum and maximum, to judge whether they can replace them."""
     columns = [name for name in MEASURES if name.startswith(BRACKETED_MEASURES)]
     return envelope_profile(_readings(spark, folder, columns), READINGS)
 
 
+@tuned
 def pairwise_products(
     spark: SparkSession, folder: str, pairs: Iterable[tuple[str, str]] = tuple(combinations(CORE_MEASURES, 2))
 ) -> DataFrame:
@@ -81,36 +88,43 @@ def pairwise_products(
     return select(readings, _READING_KEY, interactions.pairwise_products(pairs, readings.columns).columns)
 
 
+@tuned
 def cyclical_time(spark: SparkSession, folder: str) -> DataFrame:
     """Hour of day, month and day of year as points on a circle."""
     return select(read_table(spark, folder, "prepared_hours"), _HOUR_KEY, interactions.cyclical_time(TIME).columns)
 
 
+@tuned
 def lags_and_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """The values of up to two days before, and the changes over one, three and six hours."""
     return _of_hours(spark, folder, lags.fixed_lags(CORE_MEASURES) + lags.deltas(CORE_MEASURES), _as_arrays)
 
 
+@tuned
 def rolling_spread_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Range, interquartile range, z-score and slope over the previous 24 hours."""
     return _of_hours(spark, folder, rolling.spread_and_trend(CORE_MEASURES))
 
 
+@tuned
 def rolling_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summaries of the previous 3 to 48 hours, and the current value against them."""
     return _of_hours(spark, folder, rolling.rolling_summary(CORE_MEASURES), _as_arrays)
 
 
+@tuned
 def wet_dry_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """How long it has been wet or dry, and what share of recent hours was wet."""
     return _of_hours(spark, folder, rain.wet_dry_streaks())
 
 
+@tuned
 def precip_memory(spark: SparkSession, folder: str) -> DataFrame:
     """Amount, peak and frequency of rain over the previous 3 to 48 hours."""
     return _of_hours(spark, folder, rain.rain_memory())
 
 
+@tuned
 def weather_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Dew-point spread, humidity products, pressure tendency and gustiness, for the measures present."""
     hours = read_table(spark, folder, "prepared_hours", declared=False)
@@ -118,21 +132,25 @@ def weather_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return derive(hours, PREPARED.as_spaced_in(hours), features).select(*_HOUR_KEY, *features.names)
 
 
+@tuned
 def cross_correlation_lags(spark: SparkSession, folder: str) -> DataFrame:
     """Each measure's correlation with next-hour rain at offsets of 0 to 24 hours, and its three strongest."""
     return sets.train_cross_correlations(*read_prepared(spark, folder))
 
 
+@tuned
 def features_custom(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled matrix of custom features, with lags chosen from the train hours."""
     return sets.custom_table(*read_prepared(spark, folder))
 
 
+@tuned
 def features_memory(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled matrix of weather-memory features."""
     return sets.memory_table(*read_prepared(spark, folder))
 
 
+@tuned
 def refresh_memory_features(spark: SparkSession, folder: str, new_hours: int = 24) -> DataFrame:
     """Store the memory matrix as it stood `new_hours` ago, bring it up to date, and return what was added."""
     hours, labels = read_prepared(spark, folder)

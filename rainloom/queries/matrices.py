@@ -16,6 +16,7 @@ from rainloom.neighbours.join import approximate_neighbours, nearest_neighbours
 from rainloom.operators import correlation
 from rainloom.operators.labels import with_next_label
 from rainloom.plans.feature_sets import CUSTOM_FEATURES, MEMORY_FEATURES
+from rainloom.session import tuned
 from rainloom.sources.splits import read_prepared
 from rainloom.sources.tables import read_table
 from rainloom.workspace import materialize, scratch_folder
@@ -33,11 +34,13 @@ def _scaled(spark: SparkSession, folder: str) -> FeatureMatrix:
     return transforms.standardize(_filled(spark, folder), keep_constant=False).materialized()
 
 
+@tuned
 def sanitize_names(spark: SparkSession, folder: str) -> DataFrame:
     """The extractor's feature names as safe column names, marking those that would collide."""
     return name_collisions(read_table(spark, folder, "feature_catalog"), "raw_name")
 
 
+@tuned
 def collinear_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of features so strongly correlated in the train rows that one of the two could go."""
     matrix = _matrix(spark, folder)
@@ -45,21 +48,25 @@ def collinear_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return correlation.collinear_pairs(correlation.name_pairs(pairs, [], matrix.names), [])
 
 
+@tuned
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature at zero mean and unit deviation, by statistics of the train rows."""
     return transforms.standardize(_matrix(spark, folder)).rows
 
 
+@tuned
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values filled with the exact train median."""
     return transforms.impute_median(_matrix(spark, folder)).rows
 
 
+@tuned
 def impute_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """A finite matrix: infinities become the train extremes, and missing values the train median."""
     return transforms.impute_extremes(_matrix(spark, folder)).rows
 
 
+@tuned
 def drop_constant(spark: SparkSession, folder: str) -> DataFrame:
     """Store the matrix without the features that never vary in the train rows, and report on each feature."""
     rows = read_table(spark, folder, "feature_rows")
@@ -70,21 +77,25 @@ def drop_constant(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+@tuned
 def select_mrmr(spark: SparkSession, folder: str, count: int = CUSTOM_FEATURES) -> DataFrame:
     """Features chosen one by one for relevance to rain and against redundancy with those already chosen."""
     return selection.select_mrmr(_filled(spark, folder), count)
 
 
+@tuned
 def select_mutual_info(spark: SparkSession, folder: str, count: int = MEMORY_FEATURES) -> DataFrame:
     """Every varying feature's mutual information with rain, the best marked as selected."""
     return selection.mark_best(mutual_information(_filled(spark, folder)), "mutual_info", count)
 
 
+@tuned
 def select_significant(spark: SparkSession, folder: str) -> DataFrame:
     """Every varying feature's test for a relation with rain, selected at a false discovery rate of 5%."""
     return significance_tests(_filled(spark, folder))
 
 
+@tuned
 def smote(spark: SparkSession, folder: str) -> DataFrame:
     """The train rows, and the synthetic minority rows that balance them, with how each was made."""
     matrix = _filled(spark, folder)
@@ -94,12 +105,14 @@ def smote(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("synthetic", *added.columns)
 
 
+@tuned
 def knn_join(spark: SparkSession, folder: str) -> DataFrame:
     """The exact five nearest train rows of every test row."""
     matrix = _scaled(spark, folder)
     return nearest_neighbours(matrix.test, matrix.train)
 
 
+@tuned
 def knn_join_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Five near train rows for every test row, about nine in ten of them among the true five."""
     matrix = _scaled(spark, folder)
@@ -110,51 +123,61 @@ def _predict(spark: SparkSession, folder: str, model: str) -> DataFrame:
     return LEARNERS[model].predict(Examples(_scaled(spark, folder)))
 
 
+@tuned
 def model_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """The test rows scored by 100 bagged trees."""
     return _predict(spark, folder, "random_forest")
 
 
+@tuned
 def model_balanced_forest(spark: SparkSession, folder: str) -> DataFrame:
     """The test rows scored by 300 unbagged trees that weigh the rare rainy class up."""
     return _predict(spark, folder, "balanced_forest")
 
 
+@tuned
 def model_mlp(spark: SparkSession, folder: str) -> DataFrame:
     """The test rows scored by a network with one hidden layer."""
     return _predict(spark, folder, "mlp")
 
 
+@tuned
 def model_knn(spark: SparkSession, folder: str) -> DataFrame:
     """The test rows classified by the majority of their five nearest train rows."""
     return with_prediction(neighbour_votes(_scaled(spark, folder)))
 
 
+@tuned
 def model_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """The test rows scored by a penalised logistic regression, fitted to convergence."""
     return _predict(spark, folder, "logistic")
 
 
+@tuned
 def model_gbt_deep(spark: SparkSession, folder: str) -> DataFrame:
     """The test rows scored by deep, fast-learning boosted trees."""
     return _predict(spark, folder, "gbt_deep")
 
 
+@tuned
 def model_gbt_light(spark: SparkSession, folder: str) -> DataFrame:
     """The test rows scored by small, slow-learning boosted trees."""
     return _predict(spark, folder, "gbt_light")
 
 
+@tuned
 def model_svm(spark: SparkSession, folder: str) -> DataFrame:
     """The test rows with the decision value of a support-vector classifier."""
     return _predict(spark, folder, "svm")
 
 
+@tuned
 def model_gaussian_nb(spark: SparkSession, folder: str) -> DataFrame:
     """The test rows with their probability of rain under Gaussian naive Bayes."""
     return _predict(spark, folder, "gaussian_nb")
 
 
+@tuned
 def model_per_station(spark: SparkSession, folder: str) -> DataFrame:
     """Every station's test hours, scored by a logistic regression on its own train hours."""
     hours = with_next_label(*read_prepared(spark, folder))

@@ -6,6 +6,7 @@ from rainloom.columns import CORE_MEASURES, NUMERIC_COLUMNS, SPLIT, STATION
 from rainloom.operators import correlation, distributions, labels
 from rainloom.operators.readings import to_readings
 from rainloom.plans.explore import explore
+from rainloom.session import tuned
 from rainloom.sources.splits import read_prepared
 from rainloom.sources.tables import read_table
 from rainloom.workspace import scratch_folder
@@ -15,47 +16,56 @@ def _labelled_hours(spark: SparkSession, folder: str) -> DataFrame:
     return labels.with_next_label(*read_prepared(spark, folder))
 
 
+@tuned
 def explore_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Run the exploration study, and return its overview of every station's numeric columns."""
     return explore(read_table(spark, folder, "observations"), scratch_folder(spark, "exploration"))
 
 
+@tuned
 def describe_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every numeric column as it was delivered, so that the missing-value code shows."""
     return distributions.describe(read_table(spark, folder, "observations"), NUMERIC_COLUMNS)
 
 
+@tuned
 def describe_stations_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's cleaned measures, with approximate quartiles."""
     readings = to_readings(read_table(spark, folder, "observations"), CORE_MEASURES)
     return distributions.describe_approx(readings, [STATION], CORE_MEASURES)
 
 
+@tuned
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """How rare next-hour rain is at each station, in train and in test."""
     return labels.class_balance(_labelled_hours(spark, folder), [STATION, SPLIT])
 
 
+@tuned
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Each core measure in equal bins whose number is chosen from the data."""
     return distributions.histogram(read_table(spark, folder, "prepared_hours"), [], CORE_MEASURES)
 
 
+@tuned
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of each core measure before rainy and before dry hours."""
     return distributions.box_stats(_labelled_hours(spark, folder), [], CORE_MEASURES)
 
 
+@tuned
 def class_density(spark: SparkSession, folder: str) -> DataFrame:
     """The smooth distribution of each core measure, overall and before rainy and dry hours."""
     return distributions.class_density(_labelled_hours(spark, folder), [], CORE_MEASURES)
 
 
+@tuned
 def target_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Each core measure's correlation with next-hour rain in each split, to see whether it holds up in test."""
     return correlation.label_correlations(_labelled_hours(spark, folder), [SPLIT], CORE_MEASURES)
 
 
+@tuned
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of every pair of numeric columns over all readings, to find redundant sensors."""
     readings = to_readings(read_table(spark, folder, "observations"), NUMERIC_COLUMNS)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainloom.operators import metrics, reports
 from rainloom.operators.metrics import MODEL_KEY
+from rainloom.session import tuned
 from rainloom.sources.csv import write_csv
 from rainloom.sources.results import read_result_files, write_result_files
 from rainloom.sources.tables import read_table
@@ -14,31 +15,37 @@ def _outcomes(spark: SparkSession, folder: str, column: str) -> DataFrame:
     return metrics.known_outcomes(read_table(spark, folder, "predictions"), [*MODEL_KEY, column])
 
 
+@tuned
 def confusion_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged model's confusion counts, accuracy, balanced accuracy and Matthews correlation."""
     return metrics.confusion_metrics(_outcomes(spark, folder, "predicted"), MODEL_KEY)
 
 
+@tuned
 def precision_recall_f1(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged model's precision, recall and F1 under each way of averaging over the classes."""
     return metrics.precision_recall_f1(_outcomes(spark, folder, "predicted"), MODEL_KEY)
 
 
+@tuned
 def ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The exact ROC AUC and average precision of every logged model."""
     return metrics.ranking_metrics(_outcomes(spark, folder, "score"), MODEL_KEY)
 
 
+@tuned
 def ranking_metrics_approx(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC and average precision, estimated without sorting the scores."""
     return metrics.ranking_metrics_approx(_outcomes(spark, folder, "score"), MODEL_KEY)
 
 
+@tuned
 def best_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's best model per feature set by F1, and its best overall by balanced accuracy."""
     return reports.best_results(read_table(spark, folder, "run_results"))
 
 
+@tuned
 def report_results(spark: SparkSession, folder: str) -> DataFrame:
     """Combine the feature sets' result files into each run's comparison table, and save that as CSV."""
     output = scratch_folder(spark, "report")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainloom.columns import SPLIT, TEST
+from rainloom.session import tuned
 from rainloom.sources.splits import read_prepared
 from rainloom.streaming.forecasts import Forecaster, ModelMonitor
 from rainloom.streaming.hours import LabelJoin, RainSpells
@@ -17,36 +18,43 @@ def _drained(spark: SparkSession, folder: str, job_type: type, *tables: str) ->
     return job.read()
 
 
+@tuned
 def stream_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The clean readings, kept current through repeats and late corrections."""
     return _drained(spark, folder, ReadingIngest, "observations")
 
 
+@tuned
 def stream_station_days(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts of each station's readings, incomplete readings and wet readings."""
     return _drained(spark, folder, StationDays, "observations")
 
 
+@tuned
 def stream_latest_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's newest values, changes and rolling statistics, ready for forecasting."""
     return _drained(spark, folder, LatestFeatures, "observations")
 
 
+@tuned
 def stream_rain_spells(spark: SparkSession, folder: str) -> DataFrame:
     """The unbroken spells of rain at each station."""
     return _drained(spark, folder, RainSpells, "prepared_hours")
 
 
+@tuned
 def stream_label_join(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled training rows, from a stream of hours and the separate stream of rain outcomes."""
     return _drained(spark, folder, LabelJoin, "prepared_hours", "rain_labels")
 
 
+@tuned
 def stream_model_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged model's daily confusion counts and accuracy."""
     return _drained(spark, folder, ModelMonitor, "predictions")
 
 
+@tuned
 def stream_score_hours(spark: SparkSession, folder: str) -> DataFrame:
     """A next-hour rain forecast for every test hour, from a model trained and saved beforehand."""
     forecaster = Forecaster(spark, scratch_folder(spark, "stream"))

@@ -1,6 +1,12 @@
-"""Spark sessions and the settings that this library's plans work best with."""
+"""Spark sessions and the settings that the wide feature plans work best with.
 
-from pyspark.sql import SparkSession
+Readers and operators never change a session. Call `tune` on your own, or start one with `build_session`.
+"""
+
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 
 RUNTIME_DEFAULTS = {
     # Tracing constraints through hundreds of aliases takes exponential time, and finds nothing of use here.
@@ -28,6 +34,16 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def tuned(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a whole job that calls `tune` on the session it is given before it starts."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        return query(tune(spark), *args, **kwargs)
+
+    return run
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a tuned session. Without a `master`, the one given to spark-submit applies."""
     builder = (

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainloom.columns import CORE_MEASURES, RAIN, SPLIT, STATION, TEST, TIME, TRAIN
-from rainloom.session import tune
 from rainloom.sources.csv import read_csv, write_csv
 from rainloom.sources.files import Location
 from rainloom.sources.tables import doubles, read_table, table_path
@@ -29,7 +28,7 @@ def _write(rows: DataFrame, folder: str, kind: str) -> None:
 def _read(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     schema = f"{TIME} timestamp_ntz, {STATION} string, {_LAYOUTS[kind]}"
     train, test = (
-        read_csv(tune(spark), f"{folder}/{split}_{kind}", schema, f"the {split} {kind} file").selectExpr(
+        read_csv(spark, f"{folder}/{split}_{kind}", schema, f"the {split} {kind} file").selectExpr(
             STATION, TIME, f"'{split}' AS {SPLIT}", *_value_columns(kind)
         )
         for split in (TRAIN, TEST)

@@ -8,7 +8,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rainloom.columns import COORDINATES, CORE_MEASURES, MEASURES
-from rainloom.session import tune
 from rainloom.sources.files import require_path, require_replaceable
 
 RESULT_FIGURES = (
@@ -56,7 +55,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, name: str, declared: bool = True) -> DataFrame:
     """Read the table `name` from `path`, with its declared schema if it has one and `declared` holds."""
-    reader = tune(spark).read
+    reader = spark.read
     if declared and name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(require_path(spark, path, f"the {name} table"))
