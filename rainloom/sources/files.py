@@ -55,6 +55,12 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"Another writer has created {self.uri}")
 
+    def rename(self, name: str) -> None:
+        """Give this file another name within its folder."""
+        target = self._spark._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), name)
+        if not self._system.rename(self._path, target):
+            raise OSError(f"Cannot rename {self.uri} to {name}")
+
     def delete(self) -> None:
         self._system.delete(self._path, True)
 
