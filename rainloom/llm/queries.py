@@ -3,12 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainloom.llm import bpe, fuzzy_lines, mixing, multi_index, page_difference, quality, sentence_spans, simhash, warc
+from rainloom.llm import (
+    bpe,
+    fuzzy_lines,
+    mixing,
+    multi_index,
+    page_difference,
+    quality,
+    sentence_spans,
+    simhash,
+    toxicity,
+    warc,
+)
 from rainloom.sources.tables import read_table
 from rainloom.workspace import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 QUERY_EVERY = 100
+HOLD_OUT_EVERY = 5
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +46,16 @@ def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").select("doc_id", "quality")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic. A fifth is held out of fitting, so the scores can be judged there."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_EVERY == 0
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(docs, model).withColumnRenamed("toxicity", "score")
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     coded = bpe.round_trip(read_table(spark, folder, "documents").select("doc_id", "text"), bpe.Tokenizer.from_rank_file())
