@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainloom.llm.html_lines import Line, page_lines
-from rainloom.llm.rows import batched_udf, keyed, unpack
+from rainloom.llm.rows import batched_udf, keyed, look_up, unpack
 from rainloom.operators.groups import attach
 from rainloom.workspace import materialize
 
@@ -32,12 +32,12 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     """Every row with `text`, its article as lines in page order, and `n_template_lines`, how many were subtracted.
 
     A page is compared with the nearer of its two neighbours in its host's path order (the longer common prefix; on a
-    tie the earlier), or with the other if that one is a copy. Paragraphs and headings inside an <article> or <main>
+    tie the earlier), or with the other if that is a near copy. Paragraphs and headings inside an <article> or <main>
     are never subtracted, as two articles may well share a sentence. If such an element holds most of what is left,
     the lines outside it go too.
 
     Null or empty html gives an empty text, and long pages are read whole. A page without a host, or alone on it,
-    is cleaned by its markup only. Rows with the same URL and html are one page and get the same text. The added
+    is cleaned by its markup only. Repeated rows, and a host's pages with equal lines, get the same text. The added
     columns replace input columns of the same names, and an empty table gives no rows.
     """
     url, html = F.col("row")[url_column], F.col("row")[html_column]
@@ -48,9 +48,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
         F.regexp_extract(url, URL_PARTS, 2).alias("path"),
         batched_udf(lambda: _outline, OUTLINE)(html).alias("lines"),
     )
-    paired = _with_neighbours(materialize(outlines.where("host != ''").dropDuplicates(["doc"])).where("size(lines) > 0"))
-    difference = batched_udf(lambda: _template_lines, "array<int>")(*map(F.col, ["path", "lines", *NEIGHBOUR_SIDES]))
-    templates = materialize(paired.select("doc", difference.alias("template"))).where("size(template) > 0")
+    templates = _templates(materialize(outlines.where("host != ''")).where("size(lines) > 0"))
     text = batched_udf(lambda: _main_text, "string")(html, F.col("template"))
     n_lines = F.coalesce(F.array_size("template"), F.lit(0))
     return unpack(attach(rows, templates, ["doc"], "left"), text=text, n_template_lines=n_lines)
@@ -98,18 +96,28 @@ def _hash(line: Line) -> int:
     return int.from_bytes(xxhash.xxh3_64_digest(line.text.encode(errors="replace")), signed=True)
 
 
+def _templates(outlines: DataFrame) -> DataFrame:
+    """The positions of the `template` lines of each `doc` that has any. A host's copies are compared as one page."""
+    outlines = outlines.withColumn("version", F.xxhash64("host", "lines"))
+    versions = outlines.groupBy("version", "host", "lines").agg(F.min("path").alias("path"), F.count("*").alias("n_rows"))
+    difference = batched_udf(lambda: _template_lines, "array<int>")(*map(F.col, ["path", "lines", *NEIGHBOUR_SIDES]))
+    compared = materialize(_with_neighbours(versions).select("version", "n_rows", difference.alias("template")))
+    found = look_up(outlines.select("doc", "version"), compared.where("size(template) > 0"), ["version"])
+    return found.select("doc", "template").distinct()
+
+
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
     """Add the page `before` and `after` each one in its host's path order. A large host spans many ranges."""
-    ranged = outlines.repartitionByRange("host", "path", "doc").withColumn("range", F.spark_partition_id())
+    ranged = outlines.repartitionByRange("host", "path", "version").withColumn("range", F.spark_partition_id())
     # The ranges come from a sample, so they are fixed on storage before anything relies on them.
     ranged = materialize(ranged)
-    page = F.struct("path", "doc", "lines")
+    page = F.struct("path", "version", "lines")
     ends = ranged.groupBy("host", "range").agg(F.max(page).alias("before"), F.min(page).alias("after"))
     across = Window.partitionBy("host").orderBy("range")
     borrowed = F.array_compact(F.array(*(shift(side).over(across) for side, shift in NEIGHBOUR_SIDES.items())))
     guests = ends.select("host", "range", borrowed.alias("pages")).select("host", "range", F.inline("pages"))
     together = ranged.withColumn("own", F.lit(True)).unionByName(guests, allowMissingColumns=True)
-    within = Window.partitionBy("host", "range").orderBy("path", "doc")
+    within = Window.partitionBy("host", "range").orderBy("path", "version")
     return together.withColumns({side: shift(page).over(within) for side, shift in NEIGHBOUR_SIDES.items()}).where("own")
 
 
