@@ -41,6 +41,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage, for results that several later steps read."""
+    """Compute `df` once and cut its lineage, for results that several later steps read.
+
+    The shuffle files behind it are released at once, instead of whenever garbage is next collected.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # A plan of its own, so that no shuffle is released which the caller's `df` may still want to read.
+    computed = df.select("*")
+    stored = computed.checkpoint()
+    computed._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored

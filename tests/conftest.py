@@ -31,13 +31,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01")))
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def tables(data_folder) -> str:
+    return str(data_folder / os.environ.get("TEST_TABLES", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def small_tables(data_folder) -> str:
+    return str(data_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_tables(data_folder) -> str:
+    return str(data_folder / "sf0.1")
 
 
 @pytest.fixture(scope="session")
