@@ -1,52 +1,96 @@
 """Connected components of a graph of links, with DataFrame operations only."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainloom.llm.rows import look_up
+from rainloom.llm.text import let
 from rainloom.workspace import materialize
 
-LINKS_PER_TASK = 1_000_000
+# So many links are few enough to finish in the arrays of one row, which saves a long tail of nearly empty passes.
+FINISHING_LINKS = 200_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For each `node` at an end of a link (`a`, `b`), a `component`: one node that stands for all it is connected to.
+def connected_components(links: DataFrame, finishing_links: int = FINISHING_LINKS) -> DataFrame:
+    """For each `node` at an end of a link (`a`, `b`), its `component`: the smallest node that it is connected to.
 
-    In each pass every node joins the first of its neighbours in a freshly hashed order, and the links are
-    contracted to those between the merged nodes. That takes a logarithmic number of passes even for a long chain,
-    each over fewer links than the last. Links from a node to itself are ignored.
+    In each pass every node joins the first of its neighbours in a freshly hashed order, and the links are contracted
+    to those between the merged nodes. That shrinks even a long chain geometrically, and is repeated until at most
+    `finishing_links` are left. Nodes may be of any sortable type. Links from a node to itself are ignored.
     """
-    links = _distinct(links, tasks=None)
-    merges = []
-    while left := links.count():
-        tasks = max(links.sparkSession.sparkContext.defaultParallelism, left // LINKS_PER_TASK)
-        links = links.coalesce(tasks)
-        merged = materialize(_first_neighbours(links, seed=len(merges)).coalesce(tasks))
-        merges.append((merged, tasks))
+    links, merges = _distinct(links), []
+    while (left := links.count()) > finishing_links:
+        merges.append(materialize(_first_neighbours(links, seed=len(merges))))
         for end in ("a", "b"):
-            renamed = links.join(merged.withColumnRenamed("node", end), end)
-            links = renamed.drop(end).withColumnRenamed("component", end).coalesce(tasks)
-        links = _distinct(links, tasks)
+            renamed = look_up(links, merges[-1].withColumnRenamed("node", end), [end])
+            links = renamed.drop(end).withColumnRenamed("component", end)
+        links = _distinct(links)
+    components = materialize(_finish(links, left)) if left else links.toDF("node", "component").limit(0)
     if not merges:
-        return links.toDF("node", "component")
-    components, _ = merges.pop()
-    for merged, tasks in reversed(merges):
-        components = relabel(merged, components).coalesce(tasks)
-    return materialize(components)
+        return components
+    for merged in reversed(merges):
+        components = materialize(relabel(merged.drop("n_rows"), components))
+    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("n_rows"))
+    return look_up(components, materialize(smallest), ["component"]).select("node", F.col("smallest").alias("component"))
 
 
 def relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each row's `component` by that node's own entry in `components`, where it has one."""
-    joined = rows.join(components.select(F.col("node").alias("old"), F.col("component").alias("new")),
-                       F.col("component") == F.col("old"), "left")
-    return joined.withColumn("component", F.coalesce("new", "component")).drop("old", "new")
+    joined = rows.join(components.toDF("component", "merged"), "component", "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).select(rows.columns)
 
 
-def _distinct(links: DataFrame, tasks: int | None) -> DataFrame:
-    ordered = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return materialize(ordered.coalesce(tasks) if tasks else ordered)
+def _distinct(links: DataFrame) -> DataFrame:
+    ordered = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.distinct())
 
 
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(end, F.lit(seed)).alias("order"), F.col(end).alias("node")) for end in ("a", "b")]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"), F.count("*").alias("n_rows"))
+
+
+def _finish(links: DataFrame, count: int) -> DataFrame:
+    """Number the nodes in order, then hook roots under smaller ones until no link joins two trees."""
+    ends = links.coalesce(1).withColumn("link", F.monotonically_increasing_id())
+    ends = ends.select("link", F.explode(F.array("a", "b")).alias("node"))
+    numbered = ends.withColumn("number", F.dense_rank().over(Window.orderBy("node")) - 1)
+    graph = numbered.agg(
+        F.sort_array(F.collect_set("node")).alias("nodes"),
+        F.sort_array(F.collect_list(F.struct("link", "number")))["number"].alias("ends"),
+    )
+    nodes, depth = F.col("nodes"), (2 * count).bit_length()
+    pairs = F.transform(_numbers(F.size("ends") / 2), lambda i: _pair(F.col("ends")[2 * i + 1], F.col("ends")[2 * i]))
+    start = F.struct(_numbers(F.size(nodes)).alias("roots"), pairs.alias("pairs"))
+    # Any two hookings at least halve the number of trees that still have a link.
+    solved = F.aggregate(
+        _numbers(F.lit(2 * depth)), start, lambda state, _: F.when(F.size(state["pairs"]) > 0, _hook(state, depth)).otherwise(state)
+    )
+    labelled = F.transform(solved["roots"], lambda root, i: F.struct(nodes[i].alias("node"), nodes[root].alias("component")))
+    return graph.select(F.inline(labelled))
+
+
+def _hook(state: Column, depth: int) -> Column:
+    """Give each root the smallest root it is paired with as its parent, and jump pointers until all reach a root."""
+
+    def smallest_offers(offers: Column) -> Column:
+        return F.filter(offers, lambda offer, i: ~offer["high"].eqNullSafe(F.get(offers, i - 1)["high"]))["low"]
+
+    def with_open_pairs(roots: Column) -> Column:
+        moved = F.transform(state["pairs"], lambda pair: _pair(roots[pair["high"]], roots[pair["low"]]))
+        return F.struct(roots.alias("roots"), F.filter(moved, lambda pair: pair["high"] != pair["low"]).alias("pairs"))
+
+    offers = F.sort_array(F.concat(state["pairs"], F.transform(state["roots"], lambda root, i: _pair(i, root))))
+    jumped = F.aggregate(
+        _numbers(F.lit(depth)), let(offers, smallest_offers), lambda parents, _: F.transform(parents, lambda up: parents[up])
+    )
+    return let(jumped, with_open_pairs)
+
+
+def _pair(one: Column, other: Column) -> Column:
+    return F.struct(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+
+
+def _numbers(count: Column) -> Column:
+    return F.sequence(F.lit(0), count.cast("int") - 1)

@@ -4,6 +4,8 @@ Two distinct lines are linked if their SimHash fingerprints differ in at most `m
 is high enough. Cut into more blocks than `max_bits`, two such fingerprints must agree in the remaining blocks, so a
 join on those blocks misses no link. Only the connected groups matter, so a family of variants is first chained
 together through its sorted neighbours, and after that only lines of different groups are compared.
+
+A distinct line goes by `first`, the place of its first occurrence.
 """
 
 import math
@@ -13,13 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainloom.llm.components import connected_components, relabel
-from rainloom.llm.rows import document_key, keyed, look_up, unpack
+from rainloom.llm.edit_similarity import similar
+from rainloom.llm.rows import HOT_KEYS, document_key, keyed, look_up, unpack
 from rainloom.llm.text import let
-from rainloom.operators.groups import attach
 from rainloom.workspace import materialize
 
-# A line is normalised to its lower-case runs of letters and digits, joined by single spaces.
-TOKEN = r"[\p{L}\p{N}\p{M}]+"
+# A line is normalised to its lower-case tokens, which anything but a letter, digit or combining mark separates.
+SEPARATOR = r"\P{javaLetterOrDigit}(?<!\p{M})"
 
 # A bucket with more lines than this is cut into tiles, so that no task holds all of it.
 TILE_LINES = 2000
@@ -56,10 +58,10 @@ def remove_fuzzy_lines(
     )
     masks = pigeonhole_masks(max_bits, lines.count())
     suspects = materialize(_with_text(_suspects(lines, masks, max_bits), texts))
-    groups = _group_similar(suspects, masks, max_bits, min_similarity)
 
-    repeats = look_up(occurrences.drop("fingerprint"), materialize(_keepers(lines, groups)), ["line"])
-    removed = repeats.where("not place <=> keeper").groupBy("place.doc").agg(F.collect_set("place.number").alias("removed"))
+    repeated = look_up(occurrences.drop("fingerprint"), lines.where("n_rows > 1"), ["line"])
+    places = repeated.where("place != first").select("place").union(_variants(suspects, max_bits, min_similarity))
+    removed = places.groupBy("place.doc").agg(F.collect_set("place.number").alias("removed"))
     return _without_lines(rows.join(materialize(removed), "doc", "left"), text_column, count_column)
 
 
@@ -75,62 +77,47 @@ def pigeonhole_masks(max_bits: int, n_lines: int) -> list[int]:
 
     n_blocks = min(range(max_bits + 1, 65), key=cost)
     blocks = [(1 << 64 * (block + 1) // n_blocks) - (1 << 64 * block // n_blocks) for block in range(n_blocks)]
-    return [int.from_bytes(sum(agreeing).to_bytes(8), signed=True) for agreeing in combinations(blocks, n_blocks - max_bits)]
+    masks = map(sum, combinations(blocks, n_blocks - max_bits))
+    return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
 
 
-def similar(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether the edit similarity reaches `min_similarity`.
+def _tokens(line: Column) -> Column:
+    return F.array_remove(F.split(F.lower(line), SEPARATOR), "")
 
-    The distance costs the square of the length, so it is taken only of what lies between the common start and end,
-    and only if the length of that leaves the answer open.
-    """
-    allowed = F.floor((1 - min_similarity) * F.greatest(F.length(one), F.length(other)) + 1e-9).cast("int")
 
-    def close_enough(cores: Column) -> Column:
-        short = F.greatest(F.length(cores[0]), F.length(cores[1])) <= allowed
-        return short | (F.call_function("levenshtein", cores[0], cores[1], allowed) >= 0)
+def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
+    """Each line's `place`, the hash of its tokens as `line`, and the SimHash of its distinct tokens."""
 
-    return let(let(let(F.array(one, other), _reversed_rests), _reversed_rests), close_enough)
+    def describe(hashes: Column) -> Column:
+        figures = F.struct(F.xxhash64(hashes).alias("line"), let(F.array_distinct(hashes), _simhash).alias("fingerprint"))
+        return F.when(F.size(hashes) > 0, F.array(figures))
 
+    split = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+    hashes = F.transform(_tokens(F.col("raw")), lambda token: F.xxhash64(token))
+    return split.select(F.struct("doc", "number").alias("place"), F.inline(let(hashes, describe)))
 
-def _reversed_rests(pair: Column) -> Column:
-    """Both strings without their common start, which is found by bisection, and then reversed."""
-    shorter = F.least(F.length(pair[0]), F.length(pair[1]))
 
-    def extend(length: Column, power: Column) -> Column:
-        longer = length + F.call_function("shiftleft", F.lit(1), power)
-        same = (longer <= shorter) & F.startswith(pair[0], F.left(pair[1], longer))
-        return F.when(same, longer).otherwise(length)
+def _simhash(hashes: Column) -> Column:
+    """The bits set in more than half of the hashes, counted in the narrowest lanes that the counts fit."""
+    count = F.size(hashes)
+    return F.when(count < 1 << 7, _majority(hashes, 8)).when(count < 1 << 15, _majority(hashes, 16)).otherwise(_majority(hashes, 32))
 
-    powers = F.sequence(F.floor(F.log2(shorter + 1)).cast("int"), F.lit(0))
-    common = F.aggregate(powers, F.lit(0), extend)
-    return let(common, lambda length: F.transform(pair, lambda text: F.reverse(F.substr(text, length + 1))))
 
+def _majority(hashes: Column, lane_bits: int) -> Column:
+    """One sum counts a bit from every lane of a long at once, so `lane_bits` sums count them all.
 
-def _tokens(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(TOKEN), 0)
+    Each lane starts so far below its second highest bit that only a majority reaches that bit.
+    """
+    ones, flag = F.lit(sum(1 << bit for bit in range(0, 64, lane_bits))), lane_bits - 2
+    start = ones * ((1 << flag) - 1 - F.shiftright(F.size(hashes), 1))
 
+    def add_bits(found: Column, offset: Column) -> Column:
+        sums = F.aggregate(
+            hashes, start, lambda total, value: total + F.call_function("shiftright", value, offset).bitwiseAND(ones)
+        )
+        return found.bitwiseOR(F.call_function("shiftleft", F.shiftright(sums, flag).bitwiseAND(ones), offset))
 
-def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
-    """Each line's `place`, the hash of its normalised text as `line`, and the SimHash of its distinct tokens."""
-    split = texts.select("doc.*", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    identity = ["unnamed", "id", "digest", "number"]
-    tokenised = split.select(*identity, _tokens(F.col("raw")).alias("tokens"))
-    hashed = tokenised.select(*identity, F.xxhash64(F.array_join("tokens", " ")).alias("line"), "tokens")
-    exploded = hashed.select(*identity, "line", F.explode_outer(F.array_distinct("tokens")).alias("token"))
-    features = exploded.where("token is not null").select(*identity, "line", F.xxhash64("token").alias("hash"))
-    # Each sum counts two bits at once: bit i in its lower half, and bit i + 32 in its upper half.
-    sums = [F.expr(f"sum(shiftrightunsigned(hash, {bit}) & {1 << 32 | 1}) AS ones_{bit}") for bit in range(32)]
-    counted = features.groupBy(*identity, "line").agg(F.count("*").alias("n"), *sums)
-    ones = [f"(ones_{bit} & {(1 << 32) - 1})" for bit in range(32)] + [f"shiftright(ones_{bit}, 32)" for bit in range(32)]
-    bits = " | ".join(f"shiftleft(bigint({count} > shiftright(n, 1)), {bit})" for bit, count in enumerate(ones))
-    place = F.struct(F.struct(*identity[:3]).alias("doc"), "number")
-    return counted.select(place.alias("place"), "line", F.expr(bits).alias("fingerprint"))
-
-
-def _in_buckets(lines: DataFrame, masks: list[int]) -> DataFrame:
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in masks]
-    return lines.withColumn("bucket", F.explode(F.array(*buckets)))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(lane_bits - 1)), F.lit(0).cast("long"), add_bits)
 
 
 def _near(one: str, other: str, max_bits: int) -> Column:
@@ -138,81 +125,72 @@ def _near(one: str, other: str, max_bits: int) -> Column:
 
 
 def _suspects(lines: DataFrame, masks: list[int], max_bits: int) -> DataFrame:
-    """The few lines that may have a link: those with a near fingerprint, and without looking all of a crowded bucket."""
-    bucketed = _in_buckets(lines.select("line", "fingerprint"), masks)
-    crowded = bucketed.groupBy("bucket").count().where(F.col("count") > TILE_LINES)
-    marked = attach(bucketed, crowded, ["bucket"], "left")
-    calm = marked.where("count is null").drop("count")
-    others = calm.select(*(F.col(name).alias(f"other_{name}") for name in calm.columns))
-    meet = (F.col("bucket") == F.col("other_bucket")) & (F.col("line") != F.col("other_line"))
-    paired = calm.join(others, meet & _near("fingerprint", "other_fingerprint", max_bits), "semi")
-    return lines.join(paired.select("line").union(marked.where("count is not null").select("line")), "line", "semi")
+    """The few lines that may have a link, each with the `buckets` where it may, and their numbers of tiles.
+
+    Those are the buckets where it meets a near fingerprint, and without looking all crowded ones.
+    """
+    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in masks]
+    bucketed = lines.select("line", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+    sizes = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_LINES).alias("tiles"))
+    crowded = sizes.where("tiles > 1").orderBy(F.desc("tiles"), "bucket").limit(HOT_KEYS)
+    # A line of a crowded bucket gets a room to itself, where it meets only its own copy.
+    room = F.when(F.col("tiles").isNull(), F.col("bucket")).otherwise(F.col("line"))
+    placed = bucketed.join(F.broadcast(crowded), "bucket", "left").withColumn("room", room).repartition("room")
+    others = placed.toDF(*(f"other_{name}" for name in placed.columns))
+    partners = F.expr("room = other_room AND bucket <=> other_bucket AND (line != other_line OR tiles = other_tiles)")
+    met = placed.join(others, _near("fingerprint", "other_fingerprint", max_bits) & partners, "semi")
+    buckets = F.collect_list(F.struct("bucket", F.coalesce("tiles", F.lit(1)).alias("tiles")))
+    return lines.join(met.groupBy("line").agg(buckets.alias("buckets")), "line").select("first", "fingerprint", "buckets")
 
 
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the normalised `text` of lines from the documents where they first occur."""
-    wanted = lines.groupBy("first.doc").agg(F.collect_list(F.struct("line", "fingerprint", "first")).alias("wanted"))
 
     def fetch(parts: Column) -> Column:
-        text_of = lambda line: F.array_join(_tokens(parts[line["first"]["number"]]), " ")
-        return F.transform("wanted", lambda line: line.withField("text", text_of(line)))
+        return F.transform(
+            "wanted", lambda line: line.withField("text", F.array_join(_tokens(parts[line["first"]["number"]]), " "))
+        )
 
-    found = texts.join(wanted, "doc").dropDuplicates(["doc"])
+    wanted = lines.groupBy("first.doc").agg(F.collect_list(F.struct(*lines.columns)).alias("wanted"))
+    found = texts.join(wanted.hint("shuffle_hash"), "doc").dropDuplicates(["doc"])
     return found.select(F.inline(let(F.split("text", "\n"), fetch)))
 
 
-def _group_similar(suspects: DataFrame, masks: list[int], max_bits: int, min_similarity: float) -> DataFrame:
-    """The `component` of each suspect line, with its `first` occurrence."""
+def _variants(suspects: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
+    """The lines that are connected to an earlier one."""
+    linked = _near("one.fingerprint", "other.fingerprint", max_bits)
+    linked &= similar(F.col("one.text"), F.col("other.text"), min_similarity)
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        for end in ("a", "b"):
-            pairs = pairs.join(suspects.select(F.col("line").alias(f"line_{end}"), F.col("text").alias(f"text_{end}")), f"line_{end}")
-        return pairs.where(similar(F.col("text_a"), F.col("text_b"), min_similarity)).select("a", "b")
+    def connect(pairs: DataFrame) -> DataFrame:
+        return connected_components(pairs.where(linked).select("one.component", "other.component").toDF("a", "b"))
 
-    groups = suspects.select("line", "fingerprint", "first", F.col("line").alias("component"))
-    for candidates in (_sorted_neighbours, _across_groups):
-        pairs = candidates(_tiled(_in_buckets(groups.drop("first"), masks)), max_bits)
-        ends = {"a": F.least("one", "other"), "b": F.greatest("one", "other")}
-        named = [end[field].alias(prefix + name) for name, end in ends.items() for field, prefix in (("component", ""), ("line", "line_"))]
-        groups = materialize(relabel(groups, connected_components(verified(pairs.select(*named).distinct()))))
-    return groups
+    alone = suspects.withColumn("component", F.col("first"))
+    chains = connect(_sorted_neighbours(_in_tiles(alone)))
+    rest = connect(_across_groups(_in_tiles(materialize(relabel(alone, chains)))))
+    return chains.union(rest).where("node != component").select("node")
 
 
-def _tiled(bucketed: DataFrame) -> DataFrame:
-    """The lines of buckets that hold several groups, each in one `tile`, with the bucket's `largest` group."""
-    sizes = bucketed.groupBy("bucket", "component").count()
-    buckets = sizes.groupBy("bucket").agg(
-        F.sum("count").alias("n_rows"), F.max(F.struct("count", "component")).alias("largest")
-    )
-    mixed = buckets.where("largest.count < n_rows").select(
-        "bucket", "n_rows", F.col("largest.component").alias("largest"), F.ceil(F.col("n_rows") / TILE_LINES).alias("tiles")
-    )
-    placed = look_up(bucketed, materialize(mixed), ["bucket"])
-    tile = F.pmod(F.xxhash64("bucket", "line"), F.col("tiles"))
-    return placed.select("bucket", "largest", "tiles", tile.alias("tile"), F.struct("fingerprint", "line", "component").alias("one"))
+def _in_tiles(lines: DataFrame) -> DataFrame:
+    placed = lines.select("first", F.struct("fingerprint", "component", "text").alias("one"), F.inline("buckets"))
+    return placed.withColumn("tile", F.pmod(F.xxhash64("bucket", "first"), F.col("tiles"))).drop("first")
 
 
-def _sorted_neighbours(tiled: DataFrame, max_bits: int) -> DataFrame:
-    """At most one pair per line and bucket, which is enough to connect most of a dense family."""
-    previous = F.lag("one").over(Window.partitionBy("bucket", "tile").orderBy("one"))
-    return tiled.withColumn("other", previous).where(_near("one.fingerprint", "other.fingerprint", max_bits))
+def _sorted_neighbours(tiled: DataFrame) -> DataFrame:
+    """One pair per line and bucket, which is enough to connect most of a dense family."""
+    order = Window.partitionBy("bucket", "tile").orderBy("one.fingerprint", "one.text")
+    return tiled.withColumn("other", F.lag("one").over(order))
 
 
-def _across_groups(tiled: DataFrame, max_bits: int) -> DataFrame:
-    """Every near pair that is not yet connected. Lines of a bucket's largest group never meet each other."""
-    visitors = tiled.where("one.component != largest").select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("one").alias("other")
+def _across_groups(tiled: DataFrame) -> DataFrame:
+    """The pairs of a bucket that are not connected yet. The lines of its largest group are never paired up."""
+    sizes = tiled.groupBy("bucket", "one.component").count()
+    largest = sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"), F.sum("count").alias("n_rows")
     )
-    unconnected = F.expr("one.component = largest or one.component < other.component")
-    return tiled.join(visitors, ["bucket", "tile"]).where(unconnected & _near("one.fingerprint", "other.fingerprint", max_bits))
-
-
-def _keepers(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each line that loses occurrences, with the place that it keeps; null if a similar line comes earlier."""
-    leaders = groups.groupBy("component").agg(F.min_by("line", "first").alias("line"))
-    followers = groups.join(leaders, "line", "anti").select("line", F.lit(True).alias("follows"))
-    losing = lines.join(followers, "line", "left").where("follows or n_rows > 1")
-    return losing.select("line", "n_rows", F.when(F.col("follows").isNull(), F.col("first")).alias("keeper"))
+    visitors = look_up(tiled, largest, ["bucket"]).where("one.component != largest")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    visitors = visitors.select("bucket", "largest", every_tile.alias("tile"), F.col("one").alias("other"))
+    return tiled.join(visitors, ["bucket", "tile"]).where("one.component = largest OR one.component < other.component")
 
 
 def _without_lines(rows: DataFrame, text_column: str, count_column: str | None) -> DataFrame:
