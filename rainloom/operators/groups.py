@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from rainloom.functions.sql import add_columns, aggregate, total
 from rainloom.workspace import materialize
@@ -33,7 +33,7 @@ def attach(
     one is joined with a salt, which spreads the rows of a hot group over many tasks.
     """
     table = materialize(table)
-    row_bytes = total(map(_bytes_of, table.schema))
+    row_bytes = total(_bytes_of(field.name, field.dataType) for field in table.schema)
     if table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
     salted = add_columns(rows, {"_salt": f"int(pmod(xxhash64(*), {SALTS}))"})
@@ -41,9 +41,12 @@ def attach(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _bytes_of(column: StructField) -> str:
-    if isinstance(column.dataType, StringType):
-        return f"8 + coalesce(octet_length({column.name}), 0)"
-    if isinstance(column.dataType, ArrayType):
-        return f"8 + 8 * coalesce(array_size({column.name}), 0)"
+def _bytes_of(value: str, kind: DataType, depth: int = 0) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        item = _bytes_of(f"item{depth}", kind.elementType, depth + 1)
+        return f"8 + coalesce(aggregate({value}, 0L, (sum{depth}, item{depth}) -> sum{depth} + {item}), 0)"
+    if isinstance(kind, StructType):
+        return f"16 + {total(_bytes_of(f'{value}.{field.name}', field.dataType, depth) for field in kind)}"
     return "8"
