@@ -40,11 +40,8 @@ def near_duplicates(
     and an empty table gives no rows.
     """
     prints = _fingerprints(docs, shingle_words, id_column, text_column)
-    members = _components(prints, max_bits, shard_size)
-    groups = materialize(members.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("n_rows")))
-    firsts = look_up(members.select("fingerprint", "component", F.col("n_rows").alias("copies")), groups, ["component"])
-    labelled = look_up(prints, materialize(firsts.withColumnRenamed("copies", "n_rows")), ["fingerprint"])
-    return labelled.select(F.col("doc.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id"))
+    labelled = look_up(prints, materialize(_components(prints, max_bits, shard_size)), ["fingerprint"])
+    return labelled.select(F.col("doc.id").alias(id_column), "fingerprint", F.col("component.id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -60,7 +57,7 @@ def drop_near_duplicates(
     Null ids come last and equal ids are ordered by a hash of the text. Of rows that share id and text, one stays.
     """
     members = _components(_fingerprints(docs, shingle_words, id_column, text_column), max_bits, shard_size)
-    firsts = members.groupBy("component").agg(F.min("first").alias("doc"))
+    firsts = members.where("node = component").select(F.col("node").alias("doc"))
     return unpack(keyed(docs, document_key(id_column, text_column)).join(firsts, "doc", "semi").dropDuplicates(["doc"]))
 
 
@@ -82,7 +79,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int, id_column: str, text_colu
 
 
 def _components(prints: DataFrame, max_bits: int, shard_size: int | None) -> DataFrame:
-    """Each distinct fingerprint with its `first` document, `n_rows` and `component`. Copies are searched once."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc").alias("first"), F.count("*").alias("n_rows")))
+    """Each distinct fingerprint with `n_rows`, its own first document as `node`, and its group's as `component`."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc").alias("node"), F.count("*").alias("n_rows")))
     components = connected_components(spanning_links(distinct, max_bits, shard_size))
-    return materialize(relabel(distinct.withColumn("component", F.col("fingerprint")), components))
+    return relabel(distinct.withColumn("component", F.col("node")), components)

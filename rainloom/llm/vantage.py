@@ -6,6 +6,7 @@ and the inner one d <= bound + radius. By the triangle inequality the distances
 The top of the tree deals fingerprints to overlapping shards, and each shard's task grows the rest.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LEAF_SIZE = 256
 MIN_SHARD_SIZE = 2048
@@ -29,10 +31,13 @@ Tree = int | tuple
 
 
 def near_pairs(fingerprints: DataFrame, radius: int, shard_size: int | None = None) -> DataFrame:
-    """Every pair `a` < `b` of the distinct values in the column `fingerprint` that differ in at most `radius` bits."""
+    """Of rows with a `node` and a distinct `fingerprint`, every pair that differs in at most `radius` bits.
+
+    A pair is two nodes, `a` being the one with the smaller fingerprint.
+    """
 
     def pairs(points: np.ndarray) -> np.ndarray:
-        return points[np.hstack([np.empty((2, 0), int), *_pairs_within(points, radius)])]
+        return np.hstack([np.empty((2, 0), int), *_pairs_within(points, radius)])
 
     return _search_shards(fingerprints, radius, shard_size, pairs).distinct()
 
@@ -45,7 +50,7 @@ def spanning_links(fingerprints: DataFrame, radius: int, shard_size: int | None
         for ends in _pairs_within(points, radius):
             _unite(parents, ends)
         linked = np.flatnonzero(parents != np.arange(len(points)))
-        return points[np.stack([_roots(parents, linked), linked])]
+        return np.stack([_roots(parents, linked), linked])
 
     return _search_shards(fingerprints, radius, shard_size, forest)
 
@@ -57,15 +62,15 @@ def _search_shards(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, points in _descend(tree, batch["fingerprint"].to_numpy(), radius):
-                yield pa.record_batch({"shard": np.full(len(points), shard), "fingerprint": points})
+            yield from _descend(tree, batch, radius)
 
     def search_shard(shard: pa.Table) -> pa.Table:
-        first, second = search(np.sort(shard["fingerprint"].to_numpy()))
-        return pa.table({"a": first, "b": second})
+        shard = shard.sort_by("fingerprint")
+        return pa.table([shard["node"].take(ends) for ends in search(shard["fingerprint"].to_numpy())], ["a", "b"])
 
-    dealt = fingerprints.select("fingerprint").mapInArrow(deal, "shard long, fingerprint long")
-    return dealt.groupBy("shard").applyInArrow(search_shard, "a long, b long")
+    rows, node = fingerprints.select("node", "fingerprint"), fingerprints.schema["node"].dataType
+    dealt = rows.mapInArrow(deal, StructType([*rows.schema]).add("shard", "long"))
+    return dealt.groupBy("shard").applyInArrow(search_shard, StructType().add("a", node).add("b", node))
 
 
 def _fit_top(fingerprints: DataFrame, radius: int, shard_size: int | None) -> Tree:
@@ -78,7 +83,7 @@ def _fit_top(fingerprints: DataFrame, radius: int, shard_size: int | None) -> Tr
         return 0
     one_in = math.ceil(shard_size / SAMPLE_PER_SHARD)
     sample = fingerprints.select("fingerprint").where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0)
-    random, shards = np.random.default_rng(0), iter(range(1 << 62))
+    random, shards = np.random.default_rng(0), itertools.count()
 
     def grow(points: np.ndarray) -> Tree:
         split = _choose_split(points, radius, random) if len(points) * one_in > shard_size else None
@@ -89,14 +94,15 @@ def _fit_top(fingerprints: DataFrame, radius: int, shard_size: int | None) -> Tr
     return grow(np.sort(sample.toArrow()["fingerprint"].to_numpy()))
 
 
-def _descend(tree: Tree, points: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray]]:
+def _descend(tree: Tree, rows: pa.RecordBatch, radius: int) -> Iterator[pa.RecordBatch]:
+    """The rows once for every `shard` that they belong to."""
     if isinstance(tree, int):
-        yield tree, points
+        yield rows.append_column("shard", pa.array(np.full(len(rows), tree)))
         return
     vantage, bound, *branches = tree
-    for branch, side in zip(branches, _sides(points, vantage, bound, radius)):
+    for branch, side in zip(branches, _sides(rows["fingerprint"].to_numpy(), vantage, bound, radius)):
         if side.any():
-            yield from _descend(branch, points[side], radius)
+            yield from _descend(branch, rows.filter(side), radius)
 
 
 def _distances(points: np.ndarray, others: np.ndarray | int) -> np.ndarray:
