@@ -5,17 +5,3 @@ import pytest
 @pytest.fixture(scope="session")
 def document_table(tables) -> pd.DataFrame:
     return pd.read_parquet(f"{tables}/documents.parquet")
-
-
-@pytest.fixture
-def stored_plans(spark, monkeypatch) -> list[str]:
-    """The physical plans of all intermediate results that the test causes to be stored."""
-    frame, plans = type(spark.range(0)), []
-    checkpoint = frame.checkpoint
-
-    def record(df, *args):
-        plans.append(df._jdf.queryExecution().executedPlan().toString())
-        return checkpoint(df, *args)
-
-    monkeypatch.setattr(frame, "checkpoint", record)
-    return plans
