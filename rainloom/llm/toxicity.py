@@ -59,7 +59,11 @@ class ToxicityModel:
 
     def scorer(self) -> Callable[[str], float]:
         spelling, savings = _Spelling(), _comparer(self.ordinary, self.toxic)
-        return lambda text: float(_logistic(np.dot(_figures(savings(spelling.of(text)), self.min_saving), self.weights)))
+
+        def score(text: str) -> float:
+            return float(_logistic(np.dot(_figures(savings(spelling.of(text)), self.min_saving), self.weights)))
+
+        return score
 
 
 def fit_toxicity(
@@ -85,10 +89,11 @@ def fit_toxicity(
     if not (sizes[0] and sizes[1]):
         return ToxicityModel(b"", b"", 1, (prior, 0.0, 0.0, 0.0))
 
-    drawn = verdicts.withColumn("draw", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")))
-    rows = texts.join(F.broadcast(drawn.where(F.col("draw") <= rows_per_class)), "id")
-    rows = rows.groupBy("label", "draw").agg(F.min("text").alias("text"))
-    chars_before = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("draw")) - F.length("text")
+    shuffled = F.xxhash64("id"), F.col("id")
+    drawn = [verdicts.where(F.col("label") == label).orderBy(*shuffled).limit(rows_per_class) for label in (0, 1)]
+    rows = texts.join(F.broadcast(DataFrame.union(*drawn)), "id")
+    rows = rows.groupBy("label", "id").agg(F.min("text").alias("text"))
+    chars_before = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy(*shuffled)) - F.length("text")
     sample = rows.withColumn("before", chars_before).where(F.col("before") < chars_per_class)
     return _fit([(row.text, row.label) for row in sorted(sample.collect())], prior)
 
@@ -155,7 +160,8 @@ def _fit(sample: Sequence[tuple[str, int]], prior: float) -> ToxicityModel:
         for kind, texts in enumerate(classes):
             savings += map(compare, texts[fold::FOLDS])
             toxic += [kind] * len(texts[fold::FOLDS])
-    fits = {least: _regress(np.array([_figures(own, least) for own in savings]), np.array(toxic)) for least in SAVINGS_TRIED}
+    figures = {least: np.array([_figures(own, least) for own in savings]) for least in SAVINGS_TRIED}
+    fits = {least: _regress(figures[least], np.array(toxic)) for least in SAVINGS_TRIED}
     min_saving = min(fits, key=lambda least: fits[least][0])
     intercept, *slopes = fits[min_saving][1].tolist()
     intercept += prior - math.log(len(classes[1]) / len(classes[0]))
@@ -208,10 +214,11 @@ def _evidence(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 def _train(samples: list[bytes]) -> bytes:
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=8 * CODE_BYTES, d=CODE_BYTES, level=LEVEL).as_bytes()
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=8 * CODE_BYTES, d=CODE_BYTES, level=LEVEL)
     except zstandard.ZstdError:
         # The trainer refuses a handful of samples. They are then a dictionary as they stand.
         return b"".join(samples)[:DICTIONARY_BYTES]
+    return trained.as_bytes()
 
 
 def _regress(figures: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
