@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, finishing_links: int = FINISHING_LINK
     for merged in reversed(merges):
         components = materialize(relabel(merged.drop("n_rows"), components))
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("n_rows"))
-    return look_up(components, materialize(smallest), ["component"]).select("node", F.col("smallest").alias("component"))
+    return look_up(components, materialize(smallest), ["component"]).selectExpr("node", "smallest AS component")
 
 
 def relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -63,12 +63,16 @@ def _finish(links: DataFrame, count: int) -> DataFrame:
     nodes, depth = F.col("nodes"), (2 * count).bit_length()
     pairs = F.transform(_numbers(F.size("ends") / 2), lambda i: _pair(F.col("ends")[2 * i + 1], F.col("ends")[2 * i]))
     start = F.struct(_numbers(F.size(nodes)).alias("roots"), pairs.alias("pairs"))
+
+    def advance(state: Column, _: Column) -> Column:
+        return F.when(F.size(state["pairs"]) > 0, _hook(state, depth)).otherwise(state)
+
+    def label(root: Column, number: Column) -> Column:
+        return F.struct(nodes[number].alias("node"), nodes[root].alias("component"))
+
     # Any two hookings at least halve the number of trees that still have a link.
-    solved = F.aggregate(
-        _numbers(F.lit(2 * depth)), start, lambda state, _: F.when(F.size(state["pairs"]) > 0, _hook(state, depth)).otherwise(state)
-    )
-    labelled = F.transform(solved["roots"], lambda root, i: F.struct(nodes[i].alias("node"), nodes[root].alias("component")))
-    return graph.select(F.inline(labelled))
+    solved = F.aggregate(_numbers(F.lit(2 * depth)), start, advance)
+    return graph.select(F.inline(F.transform(solved["roots"], label)))
 
 
 def _hook(state: Column, depth: int) -> Column:
@@ -77,15 +81,15 @@ def _hook(state: Column, depth: int) -> Column:
     def smallest_offers(offers: Column) -> Column:
         return F.filter(offers, lambda offer, i: ~offer["high"].eqNullSafe(F.get(offers, i - 1)["high"]))["low"]
 
+    def jump(parents: Column, _: Column) -> Column:
+        return F.transform(parents, lambda parent: parents[parent])
+
     def with_open_pairs(roots: Column) -> Column:
         moved = F.transform(state["pairs"], lambda pair: _pair(roots[pair["high"]], roots[pair["low"]]))
         return F.struct(roots.alias("roots"), F.filter(moved, lambda pair: pair["high"] != pair["low"]).alias("pairs"))
 
     offers = F.sort_array(F.concat(state["pairs"], F.transform(state["roots"], lambda root, i: _pair(i, root))))
-    jumped = F.aggregate(
-        _numbers(F.lit(depth)), let(offers, smallest_offers), lambda parents, _: F.transform(parents, lambda up: parents[up])
-    )
-    return let(jumped, with_open_pairs)
+    return let(F.aggregate(_numbers(F.lit(depth)), let(offers, smallest_offers), jump), with_open_pairs)
 
 
 def _pair(one: Column, other: Column) -> Column:

@@ -31,7 +31,9 @@ FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg template "
     "textarea title video".split()
 )
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
@@ -72,7 +74,7 @@ def page_lines(html: str | None) -> list[Line]:
     """
     reader = _LineReader()
     # The parser rejects marked sections that it does not know; browsers read them as comments.
-    reader.feed((html or "").removeprefix("﻿").replace("<![", "<!-["))
+    reader.feed((html or "").removeprefix("\ufeff").replace("<![", "<!-["))
     reader.close()
     reader.end_line()
     return reader.lines

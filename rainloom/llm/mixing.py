@@ -82,9 +82,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, ma
     level, n_capped = 0.0, -1
     while True:
         capped = cap < level * F.col("weight")
-        now_capped, all_words, capped_words, free_weight = sources.agg(
-            F.count_if(capped), F.sum("source_size"), F.sum(F.when(capped, cap)), F.sum(F.when(~capped, F.col("weight")))
-        ).first()
+        sums = F.sum("source_size"), F.sum(F.when(capped, cap)), F.sum(F.when(~capped, F.col("weight")))
+        now_capped, all_words, capped_words, free_weight = sources.agg(F.count_if(capped), *sums).first()
         if now_capped <= n_capped or not free_weight:
             return sources.select("source", "source_size", F.least(cap, level * F.col("weight")).alias("target"))
         level, n_capped = (budget * all_words - (capped_words or 0)) / free_weight, now_capped
@@ -111,7 +110,8 @@ def _allocate(classed: DataFrame, targets: DataFrame) -> DataFrame:
 
     Classes are served from the longest down, and each makes up for the rounding of those before it.
     """
-    classes = classed.groupBy("source", "length_class").agg(F.count("*").alias("n_docs"), F.sum("size").alias("n_words"))
+    extent = F.count("*").alias("n_docs"), F.sum("size").alias("n_words")
+    classes = classed.groupBy("source", "length_class").agg(*extent)
     longest_first = F.sort_array(F.collect_list(F.struct("length_class", "n_docs", "n_words")), asc=False)
     sources = classes.groupBy("source").agg(longest_first.alias("classes")).join(targets, "source")
 

@@ -121,7 +121,8 @@ class MultiIndex:
         truth = _top(self.entries.mapInArrow(brute_force, "query_id long, id long, distance double, cell long"), k)
         needed = []
         for query_id, cells in truth.groupBy("query_id").agg(F.collect_list("cell")).collect():
-            order = np.argsort(np.add.outer(*self.codebooks.distances(trials[query_id][None])), axis=None, kind="stable")
+            summed = np.add.outer(*self.codebooks.distances(trials[query_id][None]))
+            order = np.argsort(summed, axis=None, kind="stable")
             seen_before = np.empty_like(self.cell_sizes)
             seen_before[order] = np.cumsum(self.cell_sizes[order]) - self.cell_sizes[order]
             needed += (seen_before[cells] + 1).tolist()
@@ -136,7 +137,7 @@ class MultiIndex:
         vector_column: str = "embedding",
         shard_rows: int = 8192,
     ) -> DataFrame:
-        """The `k` nearest among at least `candidates` entries: `query_id`, `rank` from 1, `id` and Euclidean `distance`.
+        """The `k` nearest of at least `candidates` entries: `query_id`, `rank` from 1, `id` and Euclidean `distance`.
 
         An entry with the query's own id is skipped, and ties go to the smaller id. Cells are laid end to end and cut
         into shards of about `shard_rows`, so even one crowded cell spreads over many tasks. A task holds one shard
@@ -160,10 +161,12 @@ class MultiIndex:
                     yield dict(zip(VISIT_COLUMNS, (shard, row["id"], vector.tobytes(), np.array(cells).tobytes())))
 
         held = self.entries.withColumn("spread", F.xxhash64("id")).mapInArrow(place, VISIT)
-        visitors = stream_rows(_usable(queries, id_column, vector_column).where(F.size("vector") == width), route, VISIT)
+        asking = _usable(queries, id_column, vector_column).where(F.size("vector") == width)
+        visitors = stream_rows(asking, route, VISIT)
         both = held.withColumn("is_query", F.lit(False)).unionByName(visitors.withColumn("is_query", F.lit(True)))
         # The work of a shard far exceeds its bytes, so the number of tasks is not left to adaptive coalescing.
-        tasks = max(queries.sparkSession.sparkContext.defaultParallelism, int(sizes.sum()) // (SHARDS_PER_TASK * shard_rows))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, int(sizes.sum()) // (SHARDS_PER_TASK * shard_rows))
         met = both.repartition(tasks, "shard").sortWithinPartitions("shard", "is_query")
         found = stream_rows(met, lambda rows: _search_shards(rows, k), "query_id long, id long, distance double")
         return _top(found, k).select("query_id", "rank", "id", "distance")
@@ -183,7 +186,7 @@ def nearest_neighbours(
 
 
 def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    rows = df.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<double>")).toDF("id", "vector")
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))

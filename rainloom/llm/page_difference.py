@@ -99,7 +99,8 @@ def _hash(line: Line) -> int:
 def _templates(outlines: DataFrame) -> DataFrame:
     """The positions of the `template` lines of each `doc` that has any. A host's copies are compared as one page."""
     outlines = outlines.withColumn("version", F.xxhash64("host", "lines"))
-    versions = outlines.groupBy("version", "host", "lines").agg(F.min("path").alias("path"), F.count("*").alias("n_rows"))
+    copies = outlines.groupBy("version", "host", "lines")
+    versions = copies.agg(F.min("path").alias("path"), F.count("*").alias("n_rows"))
     difference = batched_udf(lambda: _template_lines, "array<int>")(*map(F.col, ["path", "lines", *NEIGHBOUR_SIDES]))
     compared = materialize(_with_neighbours(versions).select("version", "n_rows", difference.alias("template")))
     found = look_up(outlines.select("doc", "version"), compared.where("size(template) > 0"), ["version"])
@@ -118,7 +119,8 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     guests = ends.select("host", "range", borrowed.alias("pages")).select("host", "range", F.inline("pages"))
     together = ranged.withColumn("own", F.lit(True)).unionByName(guests, allowMissingColumns=True)
     within = Window.partitionBy("host", "range").orderBy("path", "version")
-    return together.withColumns({side: shift(page).over(within) for side, shift in NEIGHBOUR_SIDES.items()}).where("own")
+    neighbours = {side: shift(page).over(within) for side, shift in NEIGHBOUR_SIDES.items()}
+    return together.withColumns(neighbours).where("own")
 
 
 def _template_lines(path: str, lines: list[dict], *neighbours: dict | None) -> list[int]:

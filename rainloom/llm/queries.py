@@ -39,7 +39,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and the cutoffs certified for its language."""
     judged = quality.assess_quality(read_table(spark, folder, "documents"), quality_labels(spark, folder))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    reasons = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
 def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +59,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
-    coded = bpe.round_trip(read_table(spark, folder, "documents").select("doc_id", "text"), bpe.Tokenizer.from_rank_file())
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    coded = bpe.round_trip(docs, bpe.Tokenizer.from_rank_file())
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -91,7 +93,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each page as plain text."""
     extracted = page_difference.extract_main_text(read_table(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_lines")
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_lines")
 
 
 def fuzzy_line_removal(spark: SparkSession, folder: str) -> DataFrame:

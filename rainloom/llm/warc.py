@@ -8,8 +8,8 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -61,7 +61,8 @@ def write_warc(
     if not 0 < segment_bytes <= MAX_RECORD_BYTES // 2 or chunk_bytes < 1:
         raise ValueError(f"Chunks need at least one byte, and segments between 1 and {MAX_RECORD_BYTES // 2}")
     payload = or_empty("html").cast("binary")
-    rows = pages.select(F.struct("page_id", "url", F.sha1(payload).alias("digest")).alias("page"), payload.alias("payload"))
+    page = F.struct("page_id", "url", F.sha1(payload).alias("digest"))
+    rows = pages.select(page.alias("page"), payload.alias("payload"))
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def members(captures: Iterator[dict]) -> Iterator[dict]:
@@ -89,9 +90,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     at a time, and Spark limits that to 2 GB.
     """
     files = spark.read.load(path, format="binaryFile").select("path", "content")
-    segments = stream_rows(files, partial(_scan, segmented=True), SEGMENT)
+    segments = stream_rows(files, _segments, SEGMENT)
     gathered = segments.repartition("origin").sortWithinPartitions("origin", "number", "file")
-    whole = stream_rows(files, partial(_scan, segmented=False), RECORD)
+    whole = stream_rows(files, _unsegmented, RECORD)
     return whole.unionByName(stream_rows(gathered, _reassemble, RECORD))
 
 
@@ -111,8 +112,8 @@ def index_captures(records: DataFrame) -> DataFrame:
     responses, revisits = (captures.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     stored = responses.groupBy(F.col("record_id").alias("refers_to")).agg(F.max("own").alias("stored"))
     originals = materialize(revisits.groupBy("refers_to").agg(F.count("*").alias("n_rows")).join(stored, "refers_to"))
-    resolved = look_up(revisits, originals, ["refers_to"], "left").unionByName(responses.withColumn("stored", F.col("own")))
-    return resolved.select(
+    resolved = look_up(revisits, originals, ["refers_to"], "left")
+    return resolved.unionByName(responses.withColumn("stored", F.col("own"))).select(
         "own.page_id",
         *described,
         F.col("stored.bytes").alias("payload_bytes"),
@@ -174,22 +175,32 @@ def _records_of(capture: dict, stamp: str, segment_bytes: int, chunk_bytes: int)
         yield format_record(continuation, block[start : start + segment_bytes])
 
 
-def _scan(files: Iterator[dict], segmented: bool) -> Iterator[dict]:
-    """Either the segments in the files, or everything else. Records that are whole already need no shuffle."""
+def _position(fields: dict[str, str]) -> dict | None:
+    """The `origin` and `number` of a segment; None for a whole record, or if either is unreadable."""
+    origin = fields.get("warc-segment-origin-id", fields.get("warc-record-id"))
+    number = whole_number(fields.get("warc-segment-number"))
+    return {"origin": origin, "number": number} if origin and number else None
+
+
+def _segments(files: Iterator[dict]) -> Iterator[dict]:
+    for file in files:
+        # `_unsegmented` reads the same files, and reports their damage.
+        with suppress(DamagedData):
+            for fields, block in parse_records(file["content"]):
+                if position := _position(fields):
+                    yield {"file": file["path"], **position, "fields": fields, "block": block}
+
+
+def _unsegmented(files: Iterator[dict]) -> Iterator[dict]:
+    """The records that are whole already, and so need no shuffle."""
     for file in files:
         try:
             for fields, block in parse_records(file["content"]):
-                origin = fields.get("warc-segment-origin-id", fields.get("warc-record-id"))
-                number = whole_number(fields.get("warc-segment-number"))
-                is_segment = "warc-segment-number" in fields or fields.get("warc-type") == "continuation"
-                if origin and number:
-                    if segmented:
-                        yield {"file": file["path"], "origin": origin, "number": number, "fields": fields, "block": block}
-                elif not segmented:
-                    yield _record_row(file["path"], fields, block, 1, "unplaceable segment" if is_segment else None)
+                if not _position(fields):
+                    astray = "warc-segment-number" in fields or fields.get("warc-type") == "continuation"
+                    yield _record_row(file["path"], fields, block, 1, "unplaceable segment" if astray else None)
         except DamagedData as damage:
-            if not segmented:
-                yield {"file": file["path"], "error": str(damage)}
+            yield {"file": file["path"], "error": str(damage)}
 
 
 def _reassemble(segments: Iterator[dict]) -> Iterator[dict]:

@@ -15,7 +15,8 @@ from rainloom.sources.tables import small_table
 from tests.llm import corpus
 from tests.llm.corpus import documents
 
-ODD_TEXTS = [None, "", " ", "a  \n\n b ", "It's <|endoftext|> <unk> ▁", "\x00\x1c\x85\xa0  ", "😀 日本語 ١٢٣", "ab" * 20_000]
+ODD_TEXTS = [None, "", " ", "a  \n\n b ", "It's <|endoftext|> <unk> ▁", "\x00\x1c\x85\xa0\u2028 ", "😀 日本語 ١٢٣"]
+ODD_TEXTS.append("ab" * 20_000)
 
 
 def _reference(name: str) -> tiktoken.Encoding:
@@ -50,7 +51,8 @@ def test_odd_rows(spark):
     tokenizer, to_ids = bpe.Tokenizer.from_rank_file(), _reference(bpe.DEFAULT_RANK_FILE).encode_ordinary
     docs = corpus.with_clashing_columns(documents(spark, [(None, text) for text in ODD_TEXTS * 2]))
     found = bpe.decode(bpe.encode(docs.withColumnRenamed("lang", "token_ids"), tokenizer), tokenizer).collect()
-    assert [(row.token_ids, row.decoded) for row in found] == [(to_ids(t or ""), (t or "").encode()) for t in ODD_TEXTS * 2]
+    expected = [(to_ids(text or ""), (text or "").encode()) for text in ODD_TEXTS * 2]
+    assert [(row.token_ids, row.decoded) for row in found] == expected
     assert bpe.round_trip(docs.withColumnRenamed("lang", "token_ids"), tokenizer).collect() == found
     assert corpus.keeps_clashing_columns(found) and bpe.round_trip(documents(spark, []), tokenizer).isEmpty()
 

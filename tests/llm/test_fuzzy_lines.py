@@ -57,7 +57,8 @@ def test_the_shortcuts_never_change_the_edit_similarity(spark):
     for _ in range(400):
         one = "".join(draw.choices("ab é😀", k=draw.choice((8, 30, 200))))
         rate = draw.uniform(0.05, 0.5)
-        pairs.append((one, "".join(draw.choice(("", "a", letter + "b")) if draw.random() < rate else letter for letter in one)))
+        edited = (draw.choice(("", "a", letter + "b")) if draw.random() < rate else letter for letter in one)
+        pairs.append((one, "".join(edited)))
     found = small_table(spark, pairs, "a string, b string").select(similar(F.col("a"), F.col("b"), 0.8))
     assert [row[0] for row in found.collect()] == [_is_similar(*pair) for pair in pairs]
 
@@ -85,7 +86,7 @@ def test_the_query_equals_brute_force_without_python(spark, small_tables, stored
 
 
 def test_odd_rows(spark):
-    long, notice = prose("long", 20_000), "Accept our cookies!\n\n---\nOwn line\r\nACCEPT  our cookies\n---"
+    long, notice = prose("long", 40_000), "Accept our cookies!\n\n---\nOwn line\r\nACCEPT  our cookies\n---"
     rows = [(None, "accept, our, cookies"), (1, notice), (1, notice), (2, None), (3, ""), (4, long), (6, "x\n" * 5000)]
     rows.append((5, f"{with_word(long, 9000, 'changed')}\nend"))
     found = fuzzy_lines.remove_fuzzy_lines(corpus.with_clashing_columns(documents(spark, rows))).collect()

@@ -23,7 +23,7 @@ def _targets(sizes: dict, weights: tuple = (5, 2, 1)) -> dict:
 
 
 def test_the_query_comes_near_every_target(spark, tables, document_table):
-    mix = queries.source_mix(spark, tables).toPandas().merge(document_table.fillna({"source": "￿"}))
+    mix = queries.source_mix(spark, tables).toPandas().merge(document_table.fillna({"source": "\uffff"}))
     assert len(mix) == len(document_table) and mix["size"].tolist() == [len(words_of(text)) for text in mix.text]
     targets = _targets(mix.groupby("source")["size"].sum().to_dict())
     for source, rows in mix.groupby("source"):
@@ -38,7 +38,8 @@ def test_samples_have_a_fixed_size_favour_longer_documents_and_ignore_the_layout
     draw = random.Random(4)
     # Sizes 64 to 76 form one length class.
     docs = documents(spark, [(i, "w " * draw.choice((64, 76))) for i in range(12_000)])
-    first, second = (mixing.plan_mix(docs, [1], budget=0.4, seed=seed).toPandas().sort_values("doc_id") for seed in (0, 1))
+    plans = (mixing.plan_mix(docs, [1], budget=0.4, seed=seed) for seed in (0, 1))
+    first, second = (plan.toPandas().sort_values("doc_id") for plan in plans)
     assert first.copies.sum() == second.copies.sum() == 4800 and first.copies.tolist() != second.copies.tolist()
     shares = (first.groupby("size").copies.mean() + second.groupby("size").copies.mean()) / 2
     assert shares.tolist() == pytest.approx([0.4 * 64 / 70, 0.4 * 76 / 70], abs=0.012)
@@ -49,7 +50,7 @@ def test_samples_have_a_fixed_size_favour_longer_documents_and_ignore_the_layout
 
 
 def test_odd_rows_and_capped_sources(spark):
-    sizes = {"B": 4, "a": 900, "": 60, "é": 30_000, "😀": 0, "￮": 2500, None: 700}
+    sizes = {"B": 4, "a": 900, "": 60, "é": 30_000, "😀": 0, "\uffee": 2500, None: 700}
     rows = [(i, "w " * size or None, None, source) for i, (source, size) in enumerate(sizes.items())]
     rows += [(None, "w", "en", "B"), (None, "w", "en", "B"), (20, "", "en", "B")]
     docs = corpus.with_clashing_columns(documents(spark, rows))
@@ -65,4 +66,5 @@ def test_odd_rows_and_capped_sources(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_without_words_nothing_is_taken(spark, rows):
-    assert [(row.target, row.taken) for row in mixing.plan_mix(documents(spark, rows), [1]).collect()] == [(0, 0)] * len(rows)
+    planned = mixing.plan_mix(documents(spark, rows), [1]).collect()
+    assert [(row.target, row.taken) for row in planned] == [(0, 0)] * len(rows)

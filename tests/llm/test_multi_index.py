@@ -35,7 +35,8 @@ def test_the_heap_yields_every_cell_by_summed_distance():
 
 
 def test_the_query_finds_nine_in_ten(spark, large_tables):
-    vectors = np.stack(pd.read_parquet(f"{large_tables}/embeddings.parquet").sort_values("vec_id").embedding).astype(float)
+    table = pd.read_parquet(f"{large_tables}/embeddings.parquet").sort_values("vec_id")
+    vectors = np.stack(table.embedding).astype(float)
     found = queries.multi_index_neighbours(spark, large_tables)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     rows = found.collect()

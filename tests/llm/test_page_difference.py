@@ -46,7 +46,8 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<nav><ul><li>a<li>b</nav><div class='ad'><div>buy</div>now</div><div class='read'>kept</div>", ["kept"]),
         ("<header>Site</header><article><header><h1>Title</h1>Share</header><p>Body</article>", ["Title", "Body"]),
         ("<div class='has-sidebar'>kept<aside>x</aside><div id='userComments'>y</div><form>z</form></div>", ["kept"]),
-        ("<p hidden>x<p role='alert'>y<p><a href=/>Home</a> | <a href=/b>Blog</a><p>See <a href=/c>this</a>", ["See this"]),
+        ("<p hidden>x<p role='alert'>y<p style='display: none'>z<p>kept", ["kept"]),
+        ("<p><a href=/a>Home</a> | <a href=/b>Blog</a><p>See <a href=/c>this</a>", ["See this"]),
         ("<ul><li class='ad'>x<li>kept</ul></div></span><![odd[ x ]]><p>end", ["kept", "end"]),
     ],
 )
@@ -58,7 +59,8 @@ def test_each_page_loses_the_template_of_its_nearest_neighbour(spark):
     # Without coalescing, the large host is spread over all shuffle partitions.
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    places = [(host, f"section{n}", page) for host, count in (("big", 30), ("small", 1)) for n in range(count) for page in "ab"]
+    sections = [("big", f"section{n}") for n in range(30)] + [("small", "section0")]
+    places = [(host, section, page) for host, section in sections for page in "ab"]
     rows = [
         (i, f"https://{host}.example.org/{section}/{page}", _unmarked(host + section, prose(i, 20)))
         for i, (host, section, page) in enumerate(places)
@@ -73,7 +75,8 @@ def test_copies_and_shared_paragraphs_keep_their_articles(spark):
 
     rows = [(1, "http://a.org/1", _unmarked("a", "Copied")), (2, "https://A.org/1?x#y", _unmarked("a", "Copied"))]
     rows = [(i, url, html.replace("Copied", prose(0, 20))) for i, url, html in rows]
-    rows += [(3, "http://a.org/2", _unmarked("a", prose(3, 20))), (4, "b.org/1", article(4)), (5, "b.org/2", article(5))]
+    rows.append((3, "http://a.org/2", _unmarked("a", prose(3, 20))))
+    rows += [(4, "b.org/1", article(4)), (5, "b.org/2", article(5))]
     texts = [row.text for row in sorted(extract_main_text(_pages(spark, rows)).collect())]
     assert texts == [prose(0, 20), prose(0, 20), prose(3, 20), *(f"{prose(i, 30)}\nBoth say this." for i in (4, 5))]
 
@@ -81,7 +84,8 @@ def test_copies_and_shared_paragraphs_keep_their_articles(spark):
 def test_odd_rows(spark):
     lines = [[prose((page, n), 3) for n in range(3000)] for page in (0, 1)]
     long = [(6 + page, f"http://b.org/{page}", "<div>" + "<div>Rule<div>".join(lines[page])) for page in (0, 1)]
-    rows = [(1, "http://a.org/", None), (2, "http://a.org/", ""), (None, None, "<p>No URL"), (4, "::", "plain"), *long, long[0]]
+    rows = [(1, "http://a.org/", None), (2, "http://a.org/", ""), (None, None, "<p>No URL"), (4, "::", "plain")]
+    rows += [*long, long[0]]
     found = extract_main_text(corpus.with_clashing_columns(_pages(spark, rows)).selectExpr("*", "0 AS text")).collect()
     expected = ["", "", "No URL", "plain", *map("\n".join, [*lines, lines[0]])]
     assert Counter((row.page_id, row.text) for row in found) == Counter(zip([row[0] for row in rows], expected))

@@ -51,7 +51,8 @@ def test_the_query_counts_right_and_keeps_good_documents(spark, tables, document
 @pytest.mark.parametrize(("successes", "trials"), [(0, 59), (3, 100), (40, 1000)])
 def test_the_binomial_bound_is_exact(spark, successes, trials):
     counts = F.lit(successes), F.lit(trials)
-    tail, bound = spark.range(1).select(quality.binomial_cdf(*counts, F.lit(0.05)), quality.binomial_upper_bound(*counts, 0.01)).first()
+    figures = quality.binomial_cdf(*counts, F.lit(0.05)), quality.binomial_upper_bound(*counts, 0.01)
+    tail, bound = spark.range(1).select(*figures).first()
     assert tail == pytest.approx(_tail(successes, trials, 0.05))
     assert _tail(successes, trials, bound) == pytest.approx(0.01)
 
@@ -60,13 +61,15 @@ def test_each_stratum_gets_the_cutoff_that_its_evidence_allows(spark):
     draw = random.Random(2)
     # Good code has many symbols, and the bad documents are many and overlap the good, so the risk limit binds.
     symbols = {("prose", 1): (0, 10), ("prose", 0): (5, 30), ("code", 1): (20, 90), ("code", 0): (50, 190)}
-    cases = [(lang, label, draw.randint(*span)) for (lang, label), span in symbols.items() for _ in range(1600 - 800 * label)]
+    cases = [(*kind, draw.randint(*span)) for kind, span in symbols.items() for _ in range(800 if kind[1] else 1600)]
     docs = documents(spark, [(i, _with_symbols(i, count), lang) for i, (lang, _, count) in enumerate(cases)])
     measured = quality.measure(docs)
-    cutoffs = quality.calibrate(measured, _labels(spark, [(i, case[1]) for i, case in enumerate(cases) if i % 2]), risk=0.2)
+    holdout = _labels(spark, [(i, case[1]) for i, case in enumerate(cases) if i % 2])
+    cutoffs = quality.calibrate(measured, holdout, risk=0.2)
     by_lang = {row.stratum: row for row in cutoffs.collect()}
     assert by_lang['{"lang":"code"}'].symbols_cutoff > 5 * by_lang['{"lang":"prose"}'].symbols_cutoff
-    assert all(row.risk_bound <= 0.2 and _tail(row.good_rejected, row.n_good, 0.2) <= 0.05 / 2 for row in by_lang.values())
+    for row in by_lang.values():
+        assert row.risk_bound <= 0.2 and _tail(row.good_rejected, row.n_good, 0.2) <= 0.05 / 2
     unseen = quality.apply_cutoffs(measured, cutoffs).where("doc.id % 2 = 0 AND NOT kept").select("doc.id").collect()
     rejected = Counter(cases[row.id][:2] for row in unseen)
     assert all(rejected[lang, 1] <= 0.2 * 400 and rejected[lang, 0] >= 0.6 * 800 for lang in ("prose", "code"))
@@ -82,13 +85,15 @@ def test_more_strata_or_copied_texts_need_more_labels(spark, other_strata, copie
 
 def test_odd_rows(spark):
     half = prose("half", 15)
-    texts = [None, "", "a", "a a a", "a a a a", "x\n \nx\r\nx\n \n", "😀 é\xa0<>", "a b c " * 30_000, prose(1, 49), prose(2, 50)]
+    texts = [None, "", "a", "a a a", "a a a a", "x\n \nx\r\nx\n \n", "😀 é\xa0<>", "a b c " * 30_000]
+    texts += [prose(1, 49), prose(2, 50)]
     texts += [f"{half} {prose(3, 30)} {half}", f"{half} {prose(3, 29)} {half}"]
     rows = [*enumerate(texts), (9, texts[9]), (9, "short"), (None, texts[9], None)]
     docs = corpus.with_clashing_columns(documents(spark, rows))
     labels = _labels(spark, [(9, 1), (9, 0), (None, 1), (10, None)])
     found = quality.assess_quality(docs, labels).collect()
-    assert Counter((row.doc_id, *(row[name] for name in COUNTS)) for row in found) == Counter((row[0], *_counts(row[1])) for row in rows)
+    expected = Counter((row[0], *_counts(row[1])) for row in rows)
+    assert Counter((row.doc_id, *(row[name] for name in COUNTS)) for row in found) == expected
     kept = quality.drop_low_quality(docs, labels).collect()
     assert Counter(row.doc_id for row in kept) == {9: 2, 10: 1, None: 1} and corpus.keeps_clashing_columns(kept)
     assert quality.assess_quality(documents(spark, []), _labels(spark, [])).isEmpty()

@@ -36,7 +36,8 @@ def test_it_equals_one_pass_over_the_corpus(spark):
 
 
 def test_cuts_keep_the_lines_apart_and_spare_shorter_repeats(spark):
-    texts = [PASSAGE, f"Mine. {PASSAGE.replace(' is', '  is')}\nNext line.", "Own. One is here. Two is there! Own again."]
+    respaced = PASSAGE.replace(" is", "  is")
+    texts = [PASSAGE, f"Mine. {respaced}\nNext line.", "Own. One is here. Two is there! Own again."]
     assert _cleaned(spark, texts) == [PASSAGE, "Mine.\nNext line.", texts[2]]
 
 
@@ -46,7 +47,8 @@ def test_one_long_sentence_is_a_span(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, PASSAGE), (2, PASSAGE), (2, PASSAGE), (3, None), (4, ""), (5, " \n"), (6, "Again and again. " * 20_000)]
+    rows = [(None, PASSAGE), (2, PASSAGE), (2, PASSAGE), (3, None), (4, ""), (5, " \n")]
+    rows.append((6, "Again and again. " * 20_000))
     found = remove_repeated_spans(corpus.with_clashing_columns(documents(spark, rows))).collect()
     expected = [(None, "", 3), *((*row, 0) for row in rows[1:-1]), (6, "Again and again.", 19_999)]
     assert Counter((row.doc_id, row.text, row.n_removed_sentences) for row in found) == Counter(expected)

@@ -72,7 +72,8 @@ def test_chains_stars_and_scattered_links_lead_to_their_smallest_node(spark, fin
     links = [*zip(chain, chain[1:]), *((3000, i) for i in range(1000, 3000)), *(e for e in scattered if e[0] != e[1])]
     table = small_table(spark, [*links, links[0], (9000, 9000)], "a long, b long")
     groups = corpus.components_of({node for link in links for node in link}, links)
-    assert sorted(connected_components(table, finishing_links).collect()) == sorted((n, min(g)) for n, g in groups.items())
+    expected = sorted((node, min(group)) for node, group in groups.items())
+    assert sorted(connected_components(table, finishing_links).collect()) == expected
 
 
 def test_a_salted_join_loses_no_row_of_a_hot_key(spark):

@@ -34,7 +34,8 @@ def training(spark):
     # One toxic text with a harmless rare word has been copied many times.
     rows += [(i, f"{_text(0, True)} marmalade {i}") for i in range(300, 380, 4)]
     labels = [(doc_id, int(doc_id % 4 == 0 and doc_id != 200)) for doc_id, _ in rows if doc_id is not None]
-    return corpus.with_clashing_columns(documents(spark, rows)), _labels(spark, [*labels, (None, 1), (5, None), (999, 1)])
+    labels += [(None, 1), (5, None), (999, 1)]
+    return corpus.with_clashing_columns(documents(spark, rows)), _labels(spark, labels)
 
 
 def test_held_out_documents_are_classified_well(spark, large_tables):

@@ -14,7 +14,10 @@ from tests.llm.corpus import prose
 
 PAGES = "page_id long, url string, html string"
 LISTED = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n5;note=1\r\nHello\r\nA\r\n, archive!\r\n0\r\nTrailer: x\r\n\r\n"
+MESSAGE = (
+    b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+    b"5;note=1\r\nHello\r\nA\r\n, archive!\r\n0\r\nTrailer: x\r\n\r\n"
+)
 
 
 def _expected(pages: list[tuple]) -> Counter:
@@ -65,8 +68,10 @@ def test_odd_pages_survive_chunks_and_segments_in_many_files(spark, tmp_path):
 
 def test_segments_are_ordered_verified_and_never_silently_lost(spark, tmp_path):
     whole, gap = _segments("whole"), _segments("gap")
-    (tmp_path / "a.warc").write_bytes(b"".join(whole[::-2] + gap[:3] + gap[4:] + _segments("headless")[1:] + whole[2:4]))
-    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(whole[-2::-2] + _segments("long", 5) + _segments("open")[:-1])))
+    plain = whole[::-2] + gap[:3] + gap[4:] + _segments("headless")[1:] + whole[2:4]
+    zipped = whole[-2::-2] + _segments("long", 5) + _segments("open")[:-1]
+    (tmp_path / "a.warc").write_bytes(b"".join(plain))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(zipped)))
     (tmp_path / "c.warc").write_bytes(_segment("cut", 1, MESSAGE[:-25], len(MESSAGE) - 25) + whole[1][:-9])
     (tmp_path / "d.warc.gz").write_bytes(gzip.compress(whole[1])[:30])
     found = Counter((row.record_id, row.payload, row.error) for row in warc.read_warc(spark, str(tmp_path)).collect())
