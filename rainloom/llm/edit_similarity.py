@@ -1,4 +1,4 @@
-"""Whether two strings are within a given share of edits of each other, as a column expression."""
+"""Whether two lines are within a given share of edits of each other, as a column expression."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,26 +9,41 @@ from rainloom.llm.text import let
 def similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether 1 - Levenshtein distance / the greater length reaches `min_similarity`.
 
-    The distance costs the square of the length, so it is computed only if two cheap upper bounds leave the answer
-    open, and then only for what lies between the common start and the common end.
+    The distance costs the square of the length. So the common start and end are cut off, and it is computed only if
+    two cheap upper bounds leave the answer open. Neither line may hold a line break.
     """
     allowed = F.floor((1 - min_similarity) * F.greatest(F.length(one), F.length(other)) + 1e-9).cast("int")
 
     def close_enough(cores: Column) -> Column:
         short = F.greatest(F.length(cores[0]), F.length(cores[1])) <= allowed
-        return short | (F.call_function("levenshtein", cores[0], cores[1], allowed) >= 0)
+        within = F.call_function("levenshtein", cores[0], cores[1], allowed) >= 0
+        return short | (_piece_by_piece(cores[0], cores[1]) <= allowed) | within
 
-    cores = let(let(F.array(one, other), _reversed_rests), _reversed_rests)
-    return (_word_for_word(one, other) <= allowed) | let(cores, close_enough)
+    return let(let(let(F.array(one, other), _reversed_rests), _reversed_rests), close_enough)
 
 
-def _word_for_word(one: Column, other: Column) -> Column:
-    """The edits it takes to rewrite every word that differs from the one at its position."""
+def _piece_by_piece(one: Column, other: Column) -> Column:
+    """An upper bound: the distances of the short pieces that cutting after every shared run of three words leaves."""
+
+    def runs(words: Column) -> Column:
+        return F.transform(words, lambda word, i: F.xxhash64(F.get(words, i - 2), F.get(words, i - 1), word))
+
+    def pieces(own: Column, theirs: Column) -> Column:
+        def cut(unshared: Column) -> Column:
+            ends = F.transform(own["runs"], lambda run: F.when(F.array_contains(unshared, run), " ").otherwise(" \n"))
+            return F.split(F.array_join(F.zip_with(own["words"], ends, lambda a, b: F.concat(a, b)), ""), "\n")
+
+        return let(F.array_except(own["runs"], theirs["runs"]), cut)
 
     def edits(a: Column, b: Column) -> Column:
-        return F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1)
+        return F.when(a == b, 0).otherwise(F.coalesce(F.levenshtein(a, b), F.length(a), F.length(b)))
+
+    def total(both: Column) -> Column:
+        each = F.zip_with(pieces(both[0], both[1]), pieces(both[1], both[0]), edits)
+        return F.aggregate(each, F.lit(0), lambda so_far, count: so_far + count)
 
-    return F.aggregate(F.zip_with(F.split(one, " "), F.split(other, " "), edits), F.lit(0), lambda total, n: total + n)
+    split = F.array(F.split(one, " "), F.split(other, " "))
+    return let(F.transform(split, lambda words: F.struct(words.alias("words"), runs(words).alias("runs"))), total)
 
 
 def _reversed_rests(pair: Column) -> Column:

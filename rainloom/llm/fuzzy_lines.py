@@ -18,11 +18,14 @@ from rainloom.llm.components import connected_components, relabel
 from rainloom.llm.edit_similarity import similar
 from rainloom.llm.rows import HOT_KEYS, document_key, keyed, look_up, unpack
 from rainloom.llm.text import let
+from rainloom.operators.groups import attach
 from rainloom.workspace import materialize
 
 # A line is normalised to its lower-case tokens, which anything but a letter, digit or combining mark separates.
 SEPARATOR = r"\P{javaLetterOrDigit}(?<!\p{M})"
 
+LANE_BITS = 16
+
 # A bucket with more lines than this is cut into tiles, so that no task holds all of it.
 TILE_LINES = 2000
 
@@ -86,38 +89,40 @@ def _tokens(line: Column) -> Column:
 
 
 def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
-    """Each line's `place`, the hash of its tokens as `line`, and the SimHash of its distinct tokens."""
-
-    def describe(hashes: Column) -> Column:
-        figures = F.struct(F.xxhash64(hashes).alias("line"), let(F.array_distinct(hashes), _simhash).alias("fingerprint"))
-        return F.when(F.size(hashes) > 0, F.array(figures))
-
-    split = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    hashes = F.transform(_tokens(F.col("raw")), lambda token: F.xxhash64(token))
-    return split.select(F.struct("doc", "number").alias("place"), F.inline(let(hashes, describe)))
-
-
-def _simhash(hashes: Column) -> Column:
-    """The bits set in more than half of the hashes, counted in the narrowest lanes that the counts fit."""
-    count = F.size(hashes)
-    return F.when(count < 1 << 7, _majority(hashes, 8)).when(count < 1 << 15, _majority(hashes, 16)).otherwise(_majority(hashes, 32))
+    """Each line's `place`, the hash of its tokens as `line`, and the SimHash of its distinct tokens.
 
+    A sum counts four bits of the tokens' hashes at once, in the four lanes of a long.
+    """
+    place = ["unnamed", "id", "digest", "number"]
+    split = texts.select("doc.*", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+    tokenised = split.select(*place, _tokens(F.col("raw")).alias("tokens"))
+    hashed = tokenised.select(*place, F.xxhash64("tokens").alias("line"), F.array_distinct("tokens").alias("tokens"))
+    fits = F.size("tokens") < 1 << LANE_BITS - 1
+    hashed = hashed.withColumn("bit_by_bit", F.when(~fits, _simhash_bit_by_bit(F.col("tokens"))))
+    exploded = hashed.withColumn("token", F.explode(F.when(fits, F.col("tokens")).otherwise(F.array(F.lit("")))))
+
+    lanes = sum(1 << bit for bit in range(0, 64, LANE_BITS))
+    # A lane that starts so far below its second highest bit reaches that bit only with a majority.
+    flag = LANE_BITS - 2
+    start = f"{lanes} * ({(1 << flag) - 1} - count(*) div 2)"
+    sums = (f"{start} + sum(shiftright(hash, {offset}) & {lanes})" for offset in range(LANE_BITS))
+    majority = " | ".join(f"shiftleft(shiftright({total}, {flag}) & {lanes}, {i})" for i, total in enumerate(sums))
+    grouped = exploded.withColumn("hash", F.xxhash64("token")).groupBy(*place, "line", "bit_by_bit")
+    return grouped.agg(F.expr(majority).alias("majority")).select(
+        F.struct(F.struct(*place[:3]).alias("doc"), "number").alias("place"),
+        "line",
+        F.coalesce("bit_by_bit", "majority").alias("fingerprint"),
+    )
 
-def _majority(hashes: Column, lane_bits: int) -> Column:
-    """One sum counts a bit from every lane of a long at once, so `lane_bits` sums count them all.
 
-    Each lane starts so far below its second highest bit that only a majority reaches that bit.
-    """
-    ones, flag = F.lit(sum(1 << bit for bit in range(0, 64, lane_bits))), lane_bits - 2
-    start = ones * ((1 << flag) - 1 - F.shiftright(F.size(hashes), 1))
+def _simhash_bit_by_bit(tokens: Column) -> Column:
+    """The same fingerprint, for the rare line with more distinct tokens than a lane can count."""
 
-    def add_bits(found: Column, offset: Column) -> Column:
-        sums = F.aggregate(
-            hashes, start, lambda total, value: total + F.call_function("shiftright", value, offset).bitwiseAND(ones)
-        )
-        return found.bitwiseOR(F.call_function("shiftleft", F.shiftright(sums, flag).bitwiseAND(ones), offset))
+    def add_bit(found: Column, bit: Column) -> Column:
+        ones = F.size(F.filter(tokens, lambda token: F.bit_get(F.xxhash64(token), bit) == 1))
+        return F.shiftleft(found, 1).bitwiseOR((ones > F.size(tokens) / 2).cast("long"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(lane_bits - 1)), F.lit(0).cast("long"), add_bits)
+    return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), add_bit)
 
 
 def _near(one: str, other: str, max_bits: int) -> Column:
@@ -137,10 +142,11 @@ def _suspects(lines: DataFrame, masks: list[int], max_bits: int) -> DataFrame:
     room = F.when(F.col("tiles").isNull(), F.col("bucket")).otherwise(F.col("line"))
     placed = bucketed.join(F.broadcast(crowded), "bucket", "left").withColumn("room", room).repartition("room")
     others = placed.toDF(*(f"other_{name}" for name in placed.columns))
-    partners = F.expr("room = other_room AND bucket <=> other_bucket AND (line != other_line OR tiles = other_tiles)")
+    partners = F.expr("room = other_room AND (line != other_line OR tiles = other_tiles)")
     met = placed.join(others, _near("fingerprint", "other_fingerprint", max_bits) & partners, "semi")
     buckets = F.collect_list(F.struct("bucket", F.coalesce("tiles", F.lit(1)).alias("tiles")))
-    return lines.join(met.groupBy("line").agg(buckets.alias("buckets")), "line").select("first", "fingerprint", "buckets")
+    found = attach(lines, met.groupBy("line").agg(buckets.alias("buckets")), ["line"])
+    return found.select("first", "fingerprint", "buckets")
 
 
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -152,17 +158,18 @@ def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
         )
 
     wanted = lines.groupBy("first.doc").agg(F.collect_list(F.struct(*lines.columns)).alias("wanted"))
-    found = texts.join(wanted.hint("shuffle_hash"), "doc").dropDuplicates(["doc"])
-    return found.select(F.inline(let(F.split("text", "\n"), fetch)))
+    return attach(texts, wanted, ["doc"]).select(F.inline(let(F.split("text", "\n"), fetch))).distinct()
 
 
 def _variants(suspects: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
     """The lines that are connected to an earlier one."""
-    linked = _near("one.fingerprint", "other.fingerprint", max_bits)
-    linked &= similar(F.col("one.text"), F.col("other.text"), min_similarity)
+    link = F.struct(F.col("one.component").alias("a"), F.col("other.component").alias("b"))
+    # A generator, because Spark would push a filter down and verify a pair once for every bucket that it shares.
+    verified = F.inline(F.when(similar(F.col("one.text"), F.col("other.text"), min_similarity), F.array(link)))
 
     def connect(pairs: DataFrame) -> DataFrame:
-        return connected_components(pairs.where(linked).select("one.component", "other.component").toDF("a", "b"))
+        near = pairs.where(_near("one.fingerprint", "other.fingerprint", max_bits)).select("one", "other")
+        return connected_components(near.distinct().select(verified))
 
     alone = suspects.withColumn("component", F.col("first"))
     chains = connect(_sorted_neighbours(_in_tiles(alone)))
