@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainloom.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANING_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 _CHOOSING = threading.Lock()
 
@@ -43,11 +44,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage, for results that several later steps read.
 
-    The shuffle files behind it are released at once, instead of whenever garbage is next collected.
+    The shuffle files behind it are released at once, and the stored files once no DataFrame refers to them.
     """
     shared_folder(df.sparkSession)
     # A plan of its own, so that no shuffle is released which the caller's `df` may still want to read.
     computed = df.select("*")
     stored = computed.checkpoint()
     computed._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    _release_when_unused(stored)
     return stored
+
+
+def _release_when_unused(stored: DataFrame) -> None:
+    """Do for this one checkpoint what CLEANING_SETTING does for all, in a session that was started without it."""
+    context = stored.sparkSession.sparkContext._jsc.sc()
+    if context.cleaner().isDefined() and not context.conf().getBoolean(CLEANING_SETTING, False):
+        rows = stored._jdf.queryExecution().logical().rdd()
+        context.cleaner().get().registerRDDCheckpointDataForCleanup(rows, rows.id())
