@@ -1,14 +1,14 @@
 """Computing feature families for every window of every series."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
 from rainloom.banks import complexity, distribution, dynamics, frequency, trend
 from rainloom.banks.formulas import Listed, Outputs, Window
-from rainloom.banks.windows import MEASURE, WINDOW_SIZE, measure_windows
+from rainloom.banks.windows import MEASURE, WINDOW_BLOCK, WINDOW_SIZE, measure_windows
 from rainloom.functions.names import safe_names
-from rainloom.functions.sql import aggregate, array, select
+from rainloom.functions.sql import aggregate, array, first_match, select
 from rainloom.operators.series import Series
 
 Family = Callable[[Window], Outputs]
@@ -47,13 +47,8 @@ def bank_table(
     return select(window.with_helpers(measure_windows(df, series, measures, size)), [*carried, MEASURE], columns)
 
 
-def bank_vectors(
-    df: DataFrame, series: Series, measures: Sequence[str], families: Sequence[Family], size: int = WINDOW_SIZE
-) -> tuple[DataFrame, list[str]]:
-    """One row per complete window with all features in the array `features`, and the names of its entries.
-
-    Thousands of columns would overwhelm planning, so the formulas run once per measure and are then gathered.
-    """
+def _entries(families: Sequence[Family], size: int) -> tuple[Window, dict[str, str]]:
+    """The formula of every single figure, with lists taken apart."""
     window, outputs = _formulas(families, size)
     entries: dict[str, str] = {}
     for name, value in outputs.items():
@@ -61,13 +56,57 @@ def bank_vectors(
             entries |= {f"{name}_{i}": f"IF({value.defined}, {sql}, NULL)" for i, sql in enumerate(value.entries)}
         else:
             entries[name] = value
+    return window, {name: f"double({sql})" for name, sql in entries.items()}
+
+
+def _feature_names(measure: str, entries: Collection[str]) -> list[str]:
+    return safe_names(f"{measure}__{name}" for name in entries)
+
+
+def measure_vectors(
+    df: DataFrame, series: Series, measures: Sequence[str], families: Sequence[Family], size: int = WINDOW_SIZE
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    """One row per measure of each complete window with the array `features`, and its entries' names by measure."""
+    window, entries = _entries(families, size)
+    carried = [name for name in df.columns if name not in measures]
+    windows = window.with_helpers(measure_windows(df, series, measures, size, complete_only=True))
+    vectors = select(windows, [*carried, MEASURE], {"features": array(entries.values())})
+    return vectors, {measure: _feature_names(measure, entries) for measure in measures}
+
+
+def bank_vectors(
+    df: DataFrame,
+    series: Series,
+    measures: Sequence[str],
+    families: Sequence[Family],
+    size: int = WINDOW_SIZE,
+    wanted: Collection[str] | None = None,
+) -> tuple[DataFrame, list[str]]:
+    """One row per complete window with the array `features`, and its entries' names: all, or only the `wanted`.
+
+    Thousands of columns would overwhelm planning, so the formulas run once per measure and are then gathered.
+    """
+    window, entries = _entries(families, size)
+    names = {measure: dict(zip(entries, _feature_names(measure, entries))) for measure in measures}
+    users = {entry: [m for m in measures if wanted is None or names[m][entry] in wanted] for entry in entries}
+    used = [entry for entry in entries if users[entry]]
+
+    def formula(entry: str) -> str:
+        for_some = f"IF({MEASURE} IN ({', '.join(map(repr, users[entry]))}), {entries[entry]}, NULL)"
+        return entries[entry] if len(users[entry]) == len(measures) else for_some
+
+    def places(measure: str) -> str:
+        return f"CAST({array(str(i) for i, entry in enumerate(used) if measure in users[entry])} AS ARRAY<INT>)"
 
     carried = [name for name in df.columns if name not in measures]
+    windows = window.with_helpers(measure_windows(df, series, measures, size, complete_only=True))
+    figures = {"_figures": f"explode(array(CAST({array(map(formula, used))} AS ARRAY<DOUBLE>)))"}
+    own_places = first_match((f"{MEASURE} = {measure!r}", places(measure)) for measure in measures)
     part = {
         "_place": f"array_position({array(map(repr, measures))}, {MEASURE})",
-        "_part": array(f"double({sql})" for sql in entries.values()),
+        "_part": "_figures" if wanted is None else f"transform({own_places}, i -> _figures[i])",
     }
-    parts = select(window.with_helpers(measure_windows(df, series, measures, size)), carried, part)
-    gathered = aggregate(parts, carried, {"_parts": "sort_array(collect_list(struct(_place, _part)))"})
-    vectors = select(gathered.where(f"size(_parts) = {len(measures)}"), carried, {"features": "flatten(_parts._part)"})
-    return vectors, safe_names(f"{measure}__{name}" for measure in measures for name in entries)
+    parts = select(select(windows, [*carried, WINDOW_BLOCK, MEASURE], figures), [*carried, WINDOW_BLOCK], part)
+    gathered = aggregate(parts, [*carried, WINDOW_BLOCK], {"_parts": "sort_array(collect_list(struct(_place, _part)))"})
+    vectors = select(gathered, carried, {"features": "flatten(_parts._part)"})
+    return vectors, safe_names(names[m][entry] for m in measures for entry in used if m in users[entry])

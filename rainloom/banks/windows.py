@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rainloom.features.lags import lagged, reading_lags
-from rainloom.functions.sql import array, select
+from rainloom.functions.sql import array, select, stack
 from rainloom.functions.values import all_known
-from rainloom.operators.series import POSITION, WHOLE, Features, Series, derive
+from rainloom.operators.series import BLOCK, POSITION, WHOLE, Features, Series, derive
 
 WINDOW_SIZE = 12
 MEASURE = "measure_name"
+WINDOW_BLOCK = "_window_block"
 
 
 def value_columns(size: int) -> list[str]:
@@ -39,10 +40,19 @@ def sliding_windows(df: DataFrame, series: Series, measures: Sequence[str], size
     return derive(df, series, _windows(measures, size) + numbering).where("window_no >= 0")
 
 
-def measure_windows(df: DataFrame, series: Series, measures: Sequence[str], size: int = WINDOW_SIZE) -> DataFrame:
-    """One row per measure and row whose `size` predecessors all have a value, in `value_columns`."""
-    carried = [name for name in df.columns if name not in measures]
-    windows = derive(df, series, _windows(measures, size)).unpivot(carried, list(measures), MEASURE, "_values")
+def measure_windows(
+    df: DataFrame, series: Series, measures: Sequence[str], size: int = WINDOW_SIZE, complete_only: bool = False
+) -> DataFrame:
+    """One row per measure and row whose `size` predecessors all have a value, in `value_columns`.
+
+    With `complete_only` they must have a value of every measure. The rows stay partitioned by series and
+    `WINDOW_BLOCK`, so grouping them by those and more needs no shuffle.
+    """
+    carried = [*(name for name in df.columns if name not in measures), WINDOW_BLOCK]
+    windows = derive(df, series, _windows(measures, size) + Features({WINDOW_BLOCK: BLOCK}))
+    if complete_only:
+        windows = windows.where(" AND ".join(map(all_known, measures)))
+    windows = stack(windows, carried, MEASURE, {name: {"_values": name} for name in measures})
     # Once Spark knows that the values are not null, it generates far less code for the formulas.
     values = {x: f"coalesce(get(_values, {i}), 0D)" for i, x in enumerate(value_columns(size))}
     return select(windows.where(all_known("_values")), [*carried, MEASURE], values)

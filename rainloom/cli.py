@@ -3,9 +3,11 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from rainloom.columns import CORE_MEASURES, NUMERIC_COLUMNS
 from rainloom.operators.readings import to_readings
 from rainloom.plans import studies
 from rainloom.plans.explore import explore
@@ -20,7 +22,9 @@ _RESULT_ROWS_SHOWN = 50
 
 
 def _settings(args: argparse.Namespace) -> Preprocessing:
-    return Preprocessing(args.stations, args.keep, args.test_size, args.fill)
+    # A network that is studied on other measures need not have all the usual sensors.
+    required = NUMERIC_COLUMNS if args.measures == CORE_MEASURES else ()
+    return Preprocessing(args.stations, args.keep, args.test_size, args.fill, required, args.measures)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -48,13 +52,14 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the experiments of a mode on prepared data, resuming after a stop."""
-    results = studies.compare_feature_sets(spark, args.mode, args.input, args.output, args.bank, args.memory_features)
+    options = args.bank, args.memory_features, args.measures, not args.untimed, args.recall
+    results = studies.compare_feature_sets(spark, args.mode, args.input, args.output, *options)
     results.show(_RESULT_ROWS_SHOWN, truncate=False)
 
 
 def _baseline(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the baseline study on a labelled train file and a labelled test file."""
-    studies.labelled_files_study(spark, args.input, args.output).show(_RESULT_ROWS_SHOWN, truncate=False)
+    studies.labelled_files_study(spark, args.input, args.output, args.measures).show(_RESULT_ROWS_SHOWN, truncate=False)
 
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,12 +70,12 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create or extend a stored matrix of weather-memory features."""
-    refresh_memory_features(*read_prepared(spark, args.input), args.output)
+    refresh_memory_features(*read_prepared(spark, args.input), args.output, args.since)
 
 
 def _bank(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the matrix of the full bank's significant features."""
-    full_bank_matrix(*read_prepared(spark, args.input)).save(args.output)
+    full_bank_matrix(*read_prepared(spark, args.input, args.measures), measures=args.measures).save(args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -82,7 +87,9 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
         options.add_argument("input", help=reads)
         options.add_argument("output", help="the folder to write into")
-        options.set_defaults(job=job)
+        if job in (_preprocess, _compare, _baseline, _study, _bank):
+            options.add_argument("--measures", nargs="+", help="the measures to study (default: the nine core ones)")
+        options.set_defaults(job=job, measures=CORE_MEASURES)
         return options
 
     command(_ingest, "a CSV file or a folder of them")
@@ -102,8 +109,11 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--mode", choices=list(studies.MODES), required=True)
     compare.add_argument("--bank", choices=list(studies.BANKS), default="both", help="for the mode 'baseline'")
     compare.add_argument("--memory-features", type=int, default=MEMORY_FEATURES)
+    compare.add_argument("--untimed", action="store_true", help="fit all models side by side, without their seconds")
+    compare.add_argument("--recall", type=float, help="search neighbours approximately, finding this share of them")
     command(_baseline, "the folder that holds train_labelled and test_labelled")
-    command(_refresh, "the folder of prepared data")
+    refresh = command(_refresh, "the folder of prepared data")
+    refresh.add_argument("--since", type=datetime.fromisoformat, help="no new hour or label is older than this")
     command(_bank, "the folder of prepared data")
     return parser
 

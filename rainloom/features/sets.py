@@ -11,7 +11,7 @@ from rainloom.features.cross_correlation import TOP_LAGS, cross_correlations, to
 from rainloom.functions.sql import array, double, select
 from rainloom.matrix import FEATURES, FeatureMatrix
 from rainloom.operators.labels import with_next_label
-from rainloom.operators.series import PREPARED, Features, combine, derive
+from rainloom.operators.series import PREPARED, Features, Series, combine, derive
 from rainloom.operators.validation import require_complete, require_time
 
 WET_STREAK, DRY_STREAK = "wet_streak_v2", "dry_streak_v2"
@@ -74,25 +74,36 @@ def fit_lags(hours: DataFrame, labels: DataFrame, measures: Sequence[str] = CORE
 
 
 def custom_features(
-    hours: DataFrame, labels: DataFrame, chosen: Mapping[str, Sequence[int]], measures: Sequence[str] = CORE_MEASURES
+    hours: DataFrame,
+    labels: DataFrame,
+    chosen: Mapping[str, Sequence[int]],
+    measures: Sequence[str] = CORE_MEASURES,
+    series: Series = PREPARED,
 ) -> FeatureMatrix:
     """The custom features of every labelled hour that has all of them."""
-    return _labelled_matrix(hours, labels, custom_groups(chosen, measures)).drop_incomplete()
+    return _labelled_matrix(hours, labels, custom_groups(chosen, measures), series).drop_incomplete()
 
 
-def memory_features(hours: DataFrame, labels: DataFrame) -> FeatureMatrix:
-    """The memory features of every labelled hour where all are finite, for the core measures present."""
+def memory_features(
+    hours: DataFrame,
+    labels: DataFrame,
+    measures: Sequence[str] = CORE_MEASURES,
+    series: Series = PREPARED,
+    unlabelled_too: bool = False,
+) -> FeatureMatrix:
+    """The memory features of every labelled hour where all are finite, for those of the `measures` present."""
     require_time(hours)
-    return _labelled_matrix(hours, labels, memory_groups(_present_measures(hours))).drop_incomplete(infinite_too=True)
+    groups = memory_groups(_present_measures(hours, measures))
+    return _labelled_matrix(hours, labels, groups, series, unlabelled_too).drop_incomplete(infinite_too=True)
 
 
-def custom_table(hours: DataFrame, labels: DataFrame) -> DataFrame:
+def custom_table(hours: DataFrame, labels: DataFrame, series: Series = PREPARED) -> DataFrame:
     """The custom features by group, with lags chosen from the train hours.
 
     `top_lag_<r>` holds each measure at its `r`th strongest lag, and null where that lag is 0.
     """
     chosen = fit_lags(hours, labels)
-    matrix, columns = custom_features(hours, labels, chosen), {}
+    matrix, columns = custom_features(hours, labels, chosen, series=series), {}
 
     def top_lag(measure: str, rank: int) -> str:
         rows = chosen[measure][rank] if measure in chosen else 0
@@ -106,10 +117,12 @@ def custom_table(hours: DataFrame, labels: DataFrame) -> DataFrame:
     return select(matrix.rows, _TABLE_KEY, columns)
 
 
-def memory_table(hours: DataFrame, labels: DataFrame) -> DataFrame:
+def memory_table(
+    hours: DataFrame, labels: DataFrame, series: Series = PREPARED, unlabelled_too: bool = False
+) -> DataFrame:
     """The memory features by group."""
-    matrix, columns = memory_features(hours, labels), {}
-    for name, group in memory_groups(_present_measures(hours)).items():
+    matrix, columns = memory_features(hours, labels, CORE_MEASURES, series, unlabelled_too), {}
+    for name, group in memory_groups(_present_measures(hours, CORE_MEASURES)).items():
         columns |= _group_columns(matrix, name, group)
     return select(matrix.rows, _TABLE_KEY, columns)
 
@@ -120,14 +133,16 @@ def _group_columns(matrix: FeatureMatrix, name: str, group: Features) -> dict[st
     return {feature: f"{_WHOLE_NUMBERS.get(feature, 'double')}({matrix.entry(feature)})" for feature in group.names}
 
 
-def _present_measures(hours: DataFrame) -> list[str]:
-    return [name for name in CORE_MEASURES if name in hours.columns]
+def _present_measures(hours: DataFrame, measures: Sequence[str]) -> list[str]:
+    return [name for name in measures if name in hours.columns]
 
 
-def _labelled_matrix(hours: DataFrame, labels: DataFrame, groups: Mapping[str, Features]) -> FeatureMatrix:
+def _labelled_matrix(
+    hours: DataFrame, labels: DataFrame, groups: Mapping[str, Features], series: Series, unlabelled_too: bool = False
+) -> FeatureMatrix:
     features = combine(groups.values())
     vector = replace(features, columns={FEATURES: array(f"double({sql})" for sql in features.columns.values())})
     # The label joins while the rows are narrow. Hours without one stay until they have served as history.
-    rows = derive(with_next_label(hours, labels, how="left"), PREPARED.as_spaced_in(hours), vector)
-    labelled = rows.where(f"{RAIN_NEXT} IS NOT NULL").select(*_TABLE_KEY, FEATURES)
-    return FeatureMatrix(labelled, features.names)
+    rows = derive(with_next_label(hours, labels, how="left"), series.as_spaced_in(hours), vector, totals_from=hours)
+    labelled = rows if unlabelled_too else rows.where(f"{RAIN_NEXT} IS NOT NULL")
+    return FeatureMatrix(labelled.select(*_TABLE_KEY, FEATURES), features.names)

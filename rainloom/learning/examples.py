@@ -1,35 +1,28 @@
-"""A feature matrix laid out for MLlib, and reading the scores of MLlib's models."""
+"""A feature matrix laid out for the many passes of a fit, and reading the scores of MLlib's models."""
 
 import math
-import threading
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from rainloom.columns import TRAIN
-from rainloom.functions.arrow import to_lists, to_matrix
 from rainloom.functions.sql import double, select
-from rainloom.matrix import FEATURES, LABEL, ROW_ID, FeatureMatrix, sample_features
+from rainloom.matrix import FEATURES, LABEL, ROW_ID, FeatureMatrix
 from rainloom.workspace import materialize
 
-# With more features than this, a matrix is wide, and some learners take cheaper settings.
-WIDE = 100
-
-# MLlib's trees split between this many quantile bins of each feature.
-TREE_BINS = 32
-_SAMPLED_FOR_BINS = 3000
-
-# Fitting takes hundreds of passes, so partitions must be large enough to be worth a task each.
+# Fitting takes hundreds of passes, so partitions must be large enough to be worth a task each. They stay this small
+# only until there are a few of them.
 _LEAST_PARTITION_VALUES = 500_000
 _MOST_PARTITION_VALUES = 16_000_000
+_FEW_PARTITIONS = 8
 
 
 class Examples:
-    """A finite matrix with both train classes. `train` and `test` hold id, label and a feature vector."""
+    """A finite matrix with both train classes.
+
+    `arrays` holds id, label and features of the train rows. `train` and `test` hold the features as MLlib vectors.
+    """
 
     def __init__(self, matrix: FeatureMatrix):
         self.matrix = matrix
@@ -39,43 +32,16 @@ class Examples:
         if not matrix.names:
             raise ValueError("Training needs at least one feature")
         self.n_train, self.width = sum(self.class_sizes), len(matrix.names)
-        self.is_wide = self.width > WIDE
-        self.train, self.test = self._laid_out(F.col(FEATURES))
-        self._binned: tuple[DataFrame, DataFrame] | None = None
-        self._binning = threading.Lock()
-
-    def for_trees(self) -> tuple[DataFrame, DataFrame]:
-        """Train and test rows for tree learners.
-
-        On a wide matrix, finding the bins is much of a fit's cost, so it is done here once for all of them.
-        """
-        if not self.is_wide:
-            return self.train, self.test
-        with self._binning:
-            self._binned = self._binned or self._laid_out(self._bin_numbers())
-            return self._binned
-
-    def _laid_out(self, features: Column) -> tuple[DataFrame, DataFrame]:
-        cores = self.matrix.rows.sparkSession.sparkContext.defaultParallelism
+        values = self.n_train * self.width
         partitions = max(
-            min(cores, math.ceil(self.n_train * min(self.width, WIDE) / _LEAST_PARTITION_VALUES)),
-            math.ceil(self.n_train * self.width / _MOST_PARTITION_VALUES),
+            min(_FEW_PARTITIONS, math.ceil(values / _LEAST_PARTITION_VALUES)),
+            math.ceil(values / _MOST_PARTITION_VALUES),
         )
-        # A layout that depends only on the ids makes the seeded draws of the learners repeatable.
-        train = self.matrix.train.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID)
-        columns = ROW_ID, LABEL, array_to_vector(features).alias(FEATURES)
-        return materialize(train.select(*columns)), self.matrix.test.select(*columns)
-
-    def _bin_numbers(self) -> Column:
-        sample = sample_features(self.matrix.train, self.n_train, self.width, _SAMPLED_FOR_BINS)
-        edges = np.quantile(sample, np.arange(1, TREE_BINS) / TREE_BINS, axis=0)
-
-        @F.arrow_udf("array<double>")
-        def bin_numbers(features: pa.Array) -> pa.Array:
-            values = to_matrix(features)
-            return to_lists(sum((values > edge).view(np.uint8) for edge in edges).astype(float))
-
-        return bin_numbers(FEATURES)
+        # The layout depends on the rows alone, not on the cluster, so seeded learners give the same model anywhere.
+        rows = matrix.train.select(ROW_ID, LABEL, FEATURES)
+        self.arrays = materialize(rows.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID))
+        vectors = ROW_ID, LABEL, array_to_vector(FEATURES).alias(FEATURES)
+        self.train, self.test = self.arrays.select(*vectors), matrix.test.select(*vectors)
 
 
 def positive_score(scored: DataFrame) -> Column:

@@ -7,17 +7,18 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml import Estimator
-from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 
 from rainloom.functions.sql import aggregate, double, select
 from rainloom.functions.values import uniform
 from rainloom.learning.examples import Examples, scores_of, with_prediction
+from rainloom.learning.linear import fit_logistic, fit_support_vectors
 from rainloom.learning.selection import class_moments
 from rainloom.learning.trees import boosted_trees, forest
 from rainloom.matrix import FEATURES, LABEL, ROW_ID, SEED, FeatureMatrix
-from rainloom.neighbours.join import nearest_neighbours
+from rainloom.neighbours.approximate import neighbours_at
 from rainloom.workspace import materialize
 
 # Added to every variance in naive Bayes, so that a feature that is constant in a class stays usable.
@@ -49,19 +50,14 @@ class Learner:
         return with_prediction(self.score(examples), self.threshold)
 
 
-def logistic_regression(n_rows: int, is_wide: bool = False) -> LogisticRegression:
-    """Minimises |w|^2 / 2 plus the summed logistic loss. MLlib averages the loss, hence the 1 / n.
-
-    A wide matrix gets fewer of its far dearer iterations.
-    """
-    return LogisticRegression(
-        labelCol=LABEL, regParam=1 / n_rows, standardization=False, maxIter=200 if is_wide else 1000, tol=1e-10
-    )
+def _logistic(data: Examples) -> DataFrame:
+    model = fit_logistic(data.arrays, data.width)
+    return select(data.matrix.test, [ROW_ID, LABEL], {"score": model.probability()})
 
 
-def _support_vectors(data: Examples) -> LinearSVC:
-    """A soft margin with C = 1."""
-    return LinearSVC(labelCol=LABEL, regParam=1 / data.n_train, standardization=False, maxIter=200, tol=1e-4)
+def _support_vectors(data: Examples) -> DataFrame:
+    model = fit_support_vectors(data.arrays, data.width)
+    return select(data.matrix.test, [ROW_ID, LABEL], {"score": model.margin()})
 
 
 def _network(data: Examples) -> DataFrame:
@@ -88,11 +84,11 @@ def _network(data: Examples) -> DataFrame:
     return scores_of(best, scaler.transform(data.test))
 
 
-def neighbour_votes(matrix: FeatureMatrix) -> DataFrame:
-    """Score each test row by the share of rain among its five nearest train rows."""
+def neighbour_votes(matrix: FeatureMatrix, recall: float | None = None) -> DataFrame:
+    """Score each test row by the share of rain among its five nearest train rows, exact or at a `recall`."""
     train, test = matrix.train, matrix.test
     labels = select(train, (), {"neighbour_id": ROW_ID, "vote": LABEL})
-    votes = nearest_neighbours(test, train).join(labels, "neighbour_id")
+    votes = neighbours_at(recall)(test, train).join(labels, "neighbour_id")
     return test.select(ROW_ID, LABEL).join(aggregate(votes, [ROW_ID], {"score": "avg(vote)"}), ROW_ID)
 
 
@@ -109,14 +105,19 @@ def _naive_bayes(data: Examples) -> DataFrame:
     return select(evidence.test, [ROW_ID, LABEL], {"score": f"1 / (1 + exp(-{log_odds}))"})
 
 
+def neighbour_learner(recall: float | None = None) -> Learner:
+    method = "Exact five nearest neighbours" if recall is None else f"Five near neighbours at recall {recall}"
+    return Learner(method, lambda data: neighbour_votes(data.matrix, recall))
+
+
 LEARNERS = {
     "random_forest": Learner("MLlib random forest", partial(forest, trees=100)),
     "balanced_forest": Learner("MLlib forest, unbagged and class-weighted", partial(forest, trees=300, balanced=True)),
     "mlp": Learner("MLlib sigmoid network with L-BFGS", _network),
-    "knn": Learner("Exact five nearest neighbours", lambda data: neighbour_votes(data.matrix)),
-    "logistic": Learner.of("MLlib logistic regression", lambda data: logistic_regression(data.n_train, data.is_wide)),
+    "knn": neighbour_learner(),
+    "logistic": Learner("Logistic regression by Newton steps", _logistic),
     "gbt_deep": Learner("MLlib boosted trees, depth 6", partial(boosted_trees, depth=6, rate=0.3)),
     "gbt_light": Learner("MLlib boosted trees, depth 5", partial(boosted_trees, depth=5, rate=0.1, smallest_leaf=20)),
-    "svm": Learner.of("MLlib linear support-vector classifier", _support_vectors, threshold=0.0),
+    "svm": Learner("Linear support-vector classifier by Newton steps", _support_vectors, threshold=0.0),
     "gaussian_nb": Learner("Gaussian naive Bayes", _naive_bayes),
 }

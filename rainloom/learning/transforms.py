@@ -1,6 +1,7 @@
 """Transforms that are fitted on the finite train values of each feature and applied to all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
@@ -12,6 +13,12 @@ from rainloom.matrix import FEATURES, FeatureMatrix
 from rainloom.operators.scaling import exact_mean, scale
 
 
+class Fill(NamedTuple):
+    low: float
+    high: float
+    median: float
+
+
 def feature_statistics(matrix: FeatureMatrix) -> DataFrame:
     """One row per feature, in one pass. Only `has_gaps` looks beyond the train rows."""
     values = matrix.rows.selectExpr(f"{SPLIT} = '{TRAIN}' AS in_train", f"posexplode({FEATURES}) AS (position, raw)")
@@ -34,9 +41,9 @@ def _fit(matrix: FeatureMatrix) -> list[Row]:
     return sorted(feature_statistics(matrix).collect())
 
 
-def _medians(matrix: FeatureMatrix, statistics: Sequence[Row]) -> list[float]:
-    """Exact train medians of the features that have gaps to fill, and 0 for the others or without a value."""
-    gapped = [row for row in statistics if row.has_gaps and row.n_values]
+def _medians(matrix: FeatureMatrix, statistics: Sequence[Row], every: bool = False) -> list[float]:
+    """Exact train medians of `every` feature or only those with gaps to fill; 0 for the others or without a value."""
+    gapped = [row for row in statistics if (every or row.has_gaps) and row.n_values]
     medians = {}
     if gapped:
         # As infinities, the gaps sort behind every finite value and leave the ranks of those alone.
@@ -64,15 +71,23 @@ def impute_median(matrix: FeatureMatrix, unfitted: str = "null") -> FeatureMatri
     return filled.keep([row.feature for row in statistics if row.n_values]) if unfitted == "dropped" else filled
 
 
-def impute_extremes(matrix: FeatureMatrix) -> FeatureMatrix:
-    """Replace the infinities by the train extremes, and null or NaN by the median; 0 without a train value."""
+def fit_extremes(matrix: FeatureMatrix, for_other_rows: bool = False) -> dict[str, Fill]:
+    """Each feature's train extremes and median; 0 without a train value.
+
+    A median is found only if the matrix has a gap for it, unless the fills are meant `for_other_rows` too.
+    """
     statistics = _fit(matrix)
+    medians = _medians(matrix, statistics, for_other_rows)
+    return {row.feature: Fill(row.minimum or 0.0, row.maximum or 0.0, mid) for row, mid in zip(statistics, medians)}
+
+
+def impute_extremes(matrix: FeatureMatrix, fills: Mapping[str, Fill] | None = None) -> FeatureMatrix:
+    """Replace the infinities by the train extremes, and null or NaN by the median; or by `fills` fitted earlier."""
+    fills = fit_extremes(matrix) if fills is None else fills
     return matrix.map_values(
         f"CASE WHEN {is_finite('x')} THEN x WHEN x < 0 THEN {{low}} WHEN NOT isnan(x) AND x > 0 THEN {{high}} "
         "ELSE {median} END",
-        low=[row.minimum or 0.0 for row in statistics],
-        high=[row.maximum or 0.0 for row in statistics],
-        median=_medians(matrix, statistics),
+        **{field: [getattr(fills[name], field) for name in matrix.names] for field in Fill._fields},
     )
 
 

@@ -1,70 +1,42 @@
 """Forests and boosted trees, grown by MLlib on all train rows."""
 
-import math
-from functools import reduce
-
-import numpy as np
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 
-from rainloom.concurrency import run_together
-from rainloom.functions.sql import add_columns, aggregate, double
-from rainloom.learning.examples import TREE_BINS, Examples, scores_of
-from rainloom.matrix import LABEL, ROW_ID, SEED
-from rainloom.workspace import materialize
+from rainloom.functions.sql import add_columns, double
+from rainloom.learning.examples import Examples, scores_of
+from rainloom.matrix import LABEL, SEED
 
-# A fitted forest is broadcast for scoring. This depth bounds its size whatever the number of rows.
-FOREST_DEPTH = 12
+# The deepest that MLlib can grow. A forest's nodes then grow with the rows, and must fit in the memory of one JVM.
+FOREST_DEPTH = 30
 BOOSTED_TREES = 100
 
-_ROWS_PER_CORE = 100_000
-_SMALLEST_GROVE = 25
-
-
-def forest(data: Examples, trees: int, balanced: bool = False) -> DataFrame:
-    """Score the test rows by bagged trees, or if `balanced` by unbagged trees that weigh both classes equally.
 
-    Every partition sends statistics for every node, so few rows are best kept in few partitions. The cores
-    which that leaves free then share out the trees, and each grows a grove of them.
-    """
-    (train, test), spark = data.for_trees(), data.train.sparkSession
+def forest(data: Examples, trees: int, balanced: bool = False, depth: int = FOREST_DEPTH) -> DataFrame:
+    """Score the test rows by bagged trees, or if `balanced` by unbagged trees that weigh both classes equally."""
     dry, wet = (double(data.n_train / (2 * size) if balanced else 1) for size in data.class_sizes)
-    train = add_columns(train, {"weight": f"IF({LABEL} = 1, {wet}, {dry})"})
-    partitions = math.ceil(data.n_train / _ROWS_PER_CORE)
-    groves = 1 if data.is_wide else min(spark.sparkContext.defaultParallelism // partitions, trees // _SMALLEST_GROVE)
-    sizes = [len(part) for part in np.array_split(range(trees), max(groves, 1))]
-
-    def grow(grove: int) -> DataFrame:
-        learner = RandomForestClassifier(
-            labelCol=LABEL,
-            weightCol="weight",
-            numTrees=sizes[grove],
-            bootstrap=not balanced,
-            featureSubsetStrategy="sqrt",
-            maxDepth=FOREST_DEPTH,
-            maxBins=TREE_BINS,
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-            seed=SEED + grove * partitions,
-        )
-        model = learner.fit(train.coalesce(partitions) if groves > 1 else train)
-        return add_columns(materialize(scores_of(model, test)), {"trees": str(sizes[grove])})
-
-    votes = reduce(DataFrame.unionByName, run_together(spark, range(len(sizes)), grow).values())
-    return aggregate(votes, [ROW_ID, LABEL], {"score": f"sum(score * trees) / {trees}"})
+    learner = RandomForestClassifier(
+        labelCol=LABEL,
+        weightCol="weight",
+        numTrees=trees,
+        bootstrap=not balanced,
+        featureSubsetStrategy="sqrt",
+        maxDepth=depth,
+        cacheNodeIds=True,
+        checkpointInterval=-1,
+        seed=SEED,
+    )
+    return scores_of(learner.fit(add_columns(data.train, {"weight": f"IF({LABEL} = 1, {wet}, {dry})"})), data.test)
 
 
 def boosted_trees(data: Examples, depth: int, rate: float, smallest_leaf: int = 1) -> DataFrame:
-    """Score the test rows by boosting. On a wide matrix each split tries a random subset, as in a forest."""
-    train, test = data.for_trees()
+    """Score the test rows by boosting, trying every feature at every split."""
     learner = GBTClassifier(
         labelCol=LABEL,
         maxIter=BOOSTED_TREES,
         maxDepth=depth,
         stepSize=rate,
         minInstancesPerNode=smallest_leaf,
-        featureSubsetStrategy="sqrt" if data.is_wide else "all",
-        maxBins=TREE_BINS,
         seed=SEED,
     )
-    return scores_of(learner.fit(train), test)
+    return scores_of(learner.fit(data.train), data.test)

@@ -7,7 +7,6 @@ import numpy as np
 
 from rainloom.functions.values import TOLERANCE
 
-MAX_CELLS = 4096
 SAMPLED_PER_CELL = 32
 
 _REFINEMENTS = 4
@@ -19,7 +18,7 @@ _PRODUCT_ERROR = 1e-10
 
 def sample_size(n_rows: int) -> int:
     """How many of `n_rows` candidates to draw for `Cells.fit`."""
-    return min(math.ceil(math.sqrt(n_rows) / 2), MAX_CELLS) * SAMPLED_PER_CELL
+    return math.ceil(math.sqrt(n_rows) / 2) * SAMPLED_PER_CELL
 
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
@@ -44,14 +43,14 @@ class Cells:
     """A cell holds the points nearest to its pivot. Pivots and anchors are measured from `origin`.
 
     anchors: for each cell, the sampled candidates in it.
-    probes: how many of its nearest cells a query visits; None for all that could hold a neighbour.
+    home_only: whether a query visits just its own cell, instead of all that could hold a neighbour.
     """
 
     origin: np.ndarray
     pivots: np.ndarray
     anchors: list[np.ndarray]
     k: int
-    probes: int | None = None
+    home_only: bool = False
 
     @classmethod
     def fit(cls, sample: np.ndarray, k: int) -> "Cells":
@@ -91,17 +90,16 @@ class Cells:
         used, home_of = np.unique(homes, return_inverse=True)
         gaps = np.sqrt(_squared_distances(self.pivots[used], self.pivots)[1])[home_of]
         floors = np.maximum(at_least - from_home, 0) / np.maximum(2 * gaps, TOLERANCE)
-        if self.probes is not None and self.probes < len(self.pivots):
-            floors[at_least > np.partition(at_most, self.probes - 1)[:, self.probes - 1, None]] = np.nan
+        if self.home_only:
+            floors[np.arange(len(self.pivots)) != homes[:, None]] = np.nan
         return floors
 
-    def visits(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The queries' homes and reach, and for each query and cell whether the one must visit the other."""
+    def visits(self, queries: np.ndarray, radii: np.ndarray | float = np.nan) -> tuple[np.ndarray, ...]:
+        """The queries' homes and reach, and for each query and cell whether the one must visit the other.
+
+        `radii` are distances within which `k` candidates have been found already, or NaN.
+        """
         homes = self.homes(queries)
-        reach = self.reach(queries, homes)
+        reach = np.fmin(self.reach(queries, homes), radii + TOLERANCE)
         chunks = (slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(queries), _ROWS_AT_ONCE))
         return homes, reach, np.vstack([self.floors(queries[c], homes[c]) <= reach[c, None] for c in chunks])
-
-    def closeness_ranks(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cell, the number of probes from which on the query visits the cell."""
-        return _squared_distances(queries - self.origin, self.pivots)[1].argsort().argsort() + 1

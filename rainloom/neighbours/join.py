@@ -1,4 +1,4 @@
-"""Nearest-neighbour joins between two tables of `row_id` and finite `features`.
+"""The exact nearest-neighbour join between two tables of `row_id` and finite `features`.
 
 Every candidate belongs to one cell, and cells are packed into zones. A query is sent only to the zones with
 a cell that could hold one of its neighbours. A zone too large for one task is split into parts, and a zone
@@ -6,7 +6,6 @@ with many visitors into lanes, so that neither many copies of a row nor a popula
 Spark then picks the nearest of what the tasks found.
 """
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -15,15 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rainloom.functions.arrow import split_bytes, split_lists, to_matrix
-from rainloom.functions.sql import add_columns, array
+from rainloom.functions.sql import add_columns, aggregate, array
 from rainloom.matrix import FEATURES, ROW_ID, sample_features
 from rainloom.neighbours.cells import Cells, sample_size
 from rainloom.neighbours.scan import scan
 from rainloom.operators.ranks import rank_with_ties
 from rainloom.sources.tables import small_table
 
-log = logging.getLogger(__name__)
-
 NEIGHBOURS = 5
 
 # The candidate values that a task holds in memory: this many, and up to twice as many.
@@ -32,7 +29,7 @@ TASK_VALUES = 6_000_000
 # The multiplications that make a task worth starting, and those that it should not exceed.
 _TASK_WORK = (2e8, 5e11)
 _SAMPLED_QUERIES = 400
-_PAIRS = "row_id bigint, neighbour_id bigint, distance double, cell int"
+_PAIRS = "row_id bigint, neighbour_id bigint, distance double"
 
 
 @dataclass(frozen=True)
@@ -60,48 +57,26 @@ def nearest_neighbours(
     if candidates is None:
         side = _Side.of(queries)
         asking = replace(side, sample=side.sample[:_SAMPLED_QUERIES])
-        return _ranked(_pairs(asking, side, k + 1, task_values).where(f"neighbour_id != {ROW_ID}"), k)
-    return _ranked(_pairs(_Side.of(queries, _SAMPLED_QUERIES), _Side.of(candidates), k, task_values), k)
-
-
-def approximate_neighbours(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int = NEIGHBOURS,
-    recall: float = 0.9,
-    task_values: int = TASK_VALUES,
-) -> DataFrame:
-    """Like `nearest_neighbours`, but each query looks only into its few nearest cells.
-
-    How few is learnt from an exact search for a sample of the queries, so that about the share `recall` of
-    the true neighbours is found. Every query still gets `k` neighbours, with their true distances.
-    """
-    asking, offered = _Side.of(queries, _SAMPLED_QUERIES), _Side.of(candidates)
-    return _ranked(_pairs(asking, offered, k, task_values, recall), k)
+        return ranked(_pairs(asking, side, k + 1, task_values).where(f"neighbour_id != {ROW_ID}"), k)
+    return ranked(_pairs(_Side.of(queries, _SAMPLED_QUERIES), _Side.of(candidates), k, task_values), k)
 
 
-def _ranked(pairs: DataFrame, k: int) -> DataFrame:
-    ranked = rank_with_ties(pairs, [ROW_ID], "distance", "neighbour_id")
-    return ranked.where(f"rank_no <= {k}").select(ROW_ID, "rank_no", "neighbour_id", "distance")
+def ranked(pairs: DataFrame, k: int) -> DataFrame:
+    """Each query's `k` nearest among its pairs, with their `rank_no`."""
+    ranks = rank_with_ties(pairs, [ROW_ID], "distance", "neighbour_id")
+    return ranks.where(f"rank_no <= {k}").select(ROW_ID, "rank_no", "neighbour_id", "distance")
 
 
-def _pairs(queries: _Side, candidates: _Side, k: int, task_values: int, recall: float = 1.0) -> DataFrame:
+def _pairs(queries: _Side, candidates: _Side, k: int, task_values: int) -> DataFrame:
     if not (queries.count and candidates.count):
         return small_table(queries.rows.sparkSession, [], _PAIRS)
-    cells = Cells.fit(candidates.sample, k)
-    if recall < 1:
-        cells = replace(cells, probes=_probes_for(recall, queries, candidates, cells, task_values))
-        log.info("Each query looks into %d of %d cells", cells.probes, len(cells.pivots))
-    return _search(queries, candidates, cells, task_values)
-
-
-def _probes_for(recall: float, queries: _Side, candidates: _Side, cells: Cells, task_values: int) -> int:
-    sample = queries.sample
-    rows = small_table(queries.rows.sparkSession, enumerate(sample), f"{ROW_ID} bigint, {FEATURES} array<double>")
-    found = _search(_Side(rows, len(sample), sample), candidates, cells, task_values)
-    truth = rank_with_ties(found, [ROW_ID], "distance", "neighbour_id").where(f"rank_no <= {cells.k}").toArrow()
-    needed = cells.closeness_ranks(sample)[truth[ROW_ID].to_numpy(), truth["cell"].to_numpy()]
-    return int(np.quantile(needed, recall, method="higher"))
+    cells, rows = Cells.fit(candidates.sample, k), add_columns(queries.rows, {"radius": "double(NULL)"})
+    if candidates.count * cells.pivots.shape[1] > task_values:
+        # With several zones to choose from, it pays to search each query's own cell first and route by what it finds.
+        at_home = _search(replace(queries, rows=rows), candidates, replace(cells, home_only=True), task_values)
+        radius = f"IF(count(*) = {k}, max(distance), NULL)"
+        rows = queries.rows.join(aggregate(ranked(at_home, k), [ROW_ID], {"radius": radius}), ROW_ID, "left")
+    return _search(replace(queries, rows=rows), candidates, cells, task_values)
 
 
 def _zones(queries: _Side, candidates: _Side, cells: Cells, task_values: int) -> tuple[np.ndarray, ...]:
@@ -145,7 +120,7 @@ def _address(batch: pa.RecordBatch, cells: Cells, first_cells: np.ndarray, is_qu
     vectors = to_matrix(batch[FEATURES])
     each_row = np.arange(len(batch) + 1)
     if is_query:
-        homes, reach, visits = cells.visits(vectors)
+        homes, reach, visits = cells.visits(vectors, batch["radius"].to_numpy(zero_copy_only=False))
         rows, zones = np.nonzero(np.logical_or.reduceat(visits, first_cells, axis=1))
         bounds = rows.searchsorted(each_row)
     else:

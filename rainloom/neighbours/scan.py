@@ -94,13 +94,13 @@ def _answer(batch: pa.RecordBatch, tiles: list[_Tile], cells: Cells) -> Iterator
             if len(visitors):
                 rows, ids, distances = tile.search(queries[visitors], reach[visitors], k)
                 _keep_smallest(best, visitors[rows], distances)
-                found.append((visitors[rows], ids, distances, np.full(len(ids), tile.cell, np.int32)))
+                found.append((visitors[rows], ids, distances))
     if found:
-        rows, ids, distances, places = map(np.concatenate, zip(*found))
+        rows, ids, distances = map(np.concatenate, zip(*found))
         close = np.flatnonzero(distances <= best[rows, -1] + TOLERANCE)
         chosen = close[_first_k(rows[close], ids[close], distances[close], k)]
-        columns = [batch["id"].take(rows[chosen]), ids[chosen], distances[chosen], places[chosen]]
-        yield pa.record_batch(columns, names=["row_id", "neighbour_id", "distance", "cell"])
+        columns = [batch["id"].take(rows[chosen]), ids[chosen], distances[chosen]]
+        yield pa.record_batch(columns, names=["row_id", "neighbour_id", "distance"])
 
 
 def _keep_smallest(best: np.ndarray, rows: np.ndarray, distances: np.ndarray) -> None:

@@ -49,10 +49,14 @@ def to_readings(observations: DataFrame, columns: Sequence[str] = MEASURES) -> D
     return mark_missing(newest_messages(usable_messages(observations), columns))
 
 
-def count_left_out(observations: DataFrame) -> DataFrame:
-    """One row that counts the messages, and those among them that give no reading, by reason."""
-    times = aggregate(with_time(observations), [TIME, STATION], {"n": "count(*)"})
-    times = select(times, ["n"], {"reason": REJECTION})
+def message_counts(observations: DataFrame) -> DataFrame:
+    """The number `n` of messages for each station and time, either of which may be null."""
+    return aggregate(with_time(observations), [TIME, STATION], {"n": "count(*)"})
+
+
+def count_left_out(messages: DataFrame) -> DataFrame:
+    """From `message_counts`, one row that counts the messages, and those that give no reading, by reason."""
+    times = select(messages, ["n"], {"reason": REJECTION})
     counts = {
         "messages": "n",
         "no_station": "IF(reason = 'no_station', n, 0)",

@@ -64,7 +64,12 @@ class Series:
         return replace(self, position=hour_number(self.time))
 
     def as_spaced_in(self, df: DataFrame) -> "Series":
-        """`hourly` if one quick pass shows that to be true of `df`, which saves shuffles; else the series as it is."""
+        """`hourly` if one quick pass shows that to be true of `df`, which saves shuffles; else the series as it is.
+
+        A series whose `position` the caller has stated already is taken on trust, without a pass.
+        """
+        if self.position:
+            return self
         second, hour = second_number(self.time), hour_number(self.time)
         times = select(df, self.keys, {"hour": hour, "phase": f"{second} % {HOUR_SECONDS}"})
         regular = "min(phase) = max(phase) AND count(*) = max(hour) - min(hour) + 1"
@@ -84,6 +89,9 @@ class Series:
 READINGS = Series((STATION,))
 PREPARED = Series((STATION, SPLIT))
 
+# Prepared hours that are known to have no gaps, like those that preprocessing writes.
+GAP_FREE = PREPARED.hourly()
+
 
 @dataclass(frozen=True)
 class Features:
@@ -156,8 +164,11 @@ def with_blocks(df: DataFrame, series: Series) -> DataFrame:
     return add_columns(rows, {BLOCK: f"coalesce({POSITION} div {series.block_size}, 0)", OWN: "true"})
 
 
-def derive(df: DataFrame, series: Series, features: Features) -> DataFrame:
-    """Add the features to every row. One named like an existing column replaces it."""
+def derive(df: DataFrame, series: Series, features: Features, totals_from: DataFrame | None = None) -> DataFrame:
+    """Add the features to every row. One named like an existing column replaces it.
+
+    `totals_from` may name the same rows before columns were joined on that the block totals do not need.
+    """
     if features.by_position and series.position is None:
         numbered = materialize(number_rows(df, series).drop(N_ROWS))
         return derive(numbered, replace(series, position=ROW_NO), features).drop(ROW_NO)
@@ -176,7 +187,8 @@ def derive(df: DataFrame, series: Series, features: Features) -> DataFrame:
         rows = in_block_order(_with_history(blocks, series, features.lookback))
         rows = add_columns(rows, _windows(frames, series.block_key, series.time))
     if features.carried:
-        totals = aggregate(blocks, series.block_key, features.totals)
+        summed = blocks if totals_from is None else with_blocks(totals_from, series)
+        totals = aggregate(summed, series.block_key, features.totals)
         carried = select(totals, series.block_key, _windows(features.carried, series.keys, BLOCK))
         # The rows are partitioned and sorted by block already, so a merge join leaves them where they are.
         rows = rows.join(add_columns(carried, features.per_block).hint("merge"), series.block_key)

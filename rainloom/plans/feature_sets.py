@@ -3,26 +3,30 @@
 Everything is fitted on the train rows alone and applied to both splits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from rainloom.banks.extract import COMPACT_BANK, FULL_BANK, Family, bank_vectors
-from rainloom.banks.windows import WINDOW_SIZE
-from rainloom.columns import CORE_MEASURES, RAIN, STATION, TIME
+from rainloom.banks.extract import COMPACT_BANK, FULL_BANK, bank_vectors, measure_vectors
+from rainloom.banks.windows import MEASURE, WINDOW_SIZE
+from rainloom.columns import CORE_MEASURES, RAIN, SPLIT, STATION, TIME, TRAIN
+from rainloom.concurrency import run_together
 from rainloom.features import sets
 from rainloom.functions.sql import add_columns
 from rainloom.functions.times import hour_number
 from rainloom.learning import transforms
 from rainloom.learning.mutual_information import mutual_information
 from rainloom.learning.selection import keep_selected, mark_best, select_mrmr
-from rainloom.learning.significance import significance_tests
-from rainloom.matrix import LABEL, ROW_ID, FeatureMatrix
+from rainloom.learning.significance import FALSE_DISCOVERY_RATE, control_false_discoveries, relation_tests
+from rainloom.matrix import FEATURES, LABEL, ROW_ID, FeatureMatrix
 from rainloom.operators.groups import attach
 from rainloom.operators.labels import with_label
 from rainloom.operators.ranks import dense_numbers
-from rainloom.operators.series import PREPARED
+from rainloom.operators.series import PREPARED, Series
 from rainloom.operators.validation import require_columns, require_time
+from rainloom.sources.files import Location
+from rainloom.workspace import materialize, scratch_folder
 
 CUSTOM_FEATURES = 20
 MEMORY_FEATURES = 60
@@ -30,43 +34,83 @@ MEMORY_FEATURES = 60
 # More hours than the calendar has, so that a station's number and an hour's make a unique id.
 _HOURS_PER_STATION = 100_000_000
 
+_LABELLED = f"{LABEL} IS NOT NULL"
 
-def _stored(matrix: FeatureMatrix, hours: DataFrame) -> FeatureMatrix:
-    """Give the rows ids that are the same on every run, and compute the matrix once for the passes to come."""
+
+def _numbered(matrix: FeatureMatrix, hours: DataFrame) -> FeatureMatrix:
+    """Give the rows ids that are the same on every run."""
     rows = attach(matrix.rows, dense_numbers(hours, STATION, "_station"), [STATION])
     rows = add_columns(rows, {ROW_ID: f"_station * {_HOURS_PER_STATION} + {hour_number(TIME)}"}).drop("_station")
-    return FeatureMatrix(rows, matrix.names).materialized()
+    return FeatureMatrix(rows, matrix.names)
 
 
-def custom_matrix(hours: DataFrame, labels: DataFrame, n_features: int = CUSTOM_FEATURES) -> FeatureMatrix:
+def _stored(matrix: FeatureMatrix, hours: DataFrame) -> FeatureMatrix:
+    """Number the rows, and compute the matrix once for the passes to come."""
+    return _numbered(matrix, hours).materialized()
+
+
+def custom_matrix(
+    hours: DataFrame, labels: DataFrame, n_features: int = CUSTOM_FEATURES, measures: Sequence[str] = CORE_MEASURES
+) -> FeatureMatrix:
     """The custom features that are most relevant and least redundant, in order of choice."""
-    matrix = _stored(sets.custom_features(hours, labels, sets.fit_lags(hours, labels)), hours)
+    matrix = _stored(sets.custom_features(hours, labels, sets.fit_lags(hours, labels, measures), measures), hours)
     return matrix.keep([row.feature for row in sorted(select_mrmr(matrix, n_features).collect())])
 
 
-def memory_matrix(hours: DataFrame, labels: DataFrame, n_features: int = MEMORY_FEATURES) -> FeatureMatrix:
+def memory_matrix(
+    hours: DataFrame, labels: DataFrame, n_features: int = MEMORY_FEATURES, measures: Sequence[str] = CORE_MEASURES
+) -> FeatureMatrix:
     """The weather-memory features with the most mutual information, standardised."""
-    matrix = _stored(sets.memory_features(hours, labels), hours)
+    matrix = _stored(sets.memory_features(hours, labels, measures), hours)
     best = mark_best(mutual_information(matrix), "mutual_info", n_features)
     return transforms.standardize(keep_selected(matrix, best).materialized())
 
 
-def _bank_matrix(hours: DataFrame, labels: DataFrame, families: Sequence[Family], size: int) -> FeatureMatrix:
-    require_time(hours)
-    require_columns(hours, CORE_MEASURES)
-    series = PREPARED.as_spaced_in(hours)
-    # A window belongs to the hour after it, so that hour's own rain is the window's next-hour label.
-    labelled = with_label(hours.select(*series.row_key, *CORE_MEASURES), labels, series, "left")
-    vectors, names = bank_vectors(labelled.withColumnRenamed(RAIN, LABEL), series, CORE_MEASURES, families, size)
-    return _stored(FeatureMatrix(vectors.where(f"{LABEL} IS NOT NULL"), names), hours)
-
+def full_bank_matrix(
+    hours: DataFrame, labels: DataFrame, window_size: int = WINDOW_SIZE, measures: Sequence[str] = CORE_MEASURES
+) -> FeatureMatrix:
+    """The full bank's features that are significantly related to next-hour rain, with gaps filled.
 
-def full_bank_matrix(hours: DataFrame, labels: DataFrame, window_size: int = WINDOW_SIZE) -> FeatureMatrix:
-    """The full bank's features that are significantly related to next-hour rain, with gaps filled."""
-    matrix = transforms.impute_extremes(_bank_matrix(hours, labels, FULL_BANK, window_size))
-    return keep_selected(matrix, significance_tests(matrix))
+    They are chosen measure by measure from the train windows. Only the chosen are then computed for all windows.
+    """
+    labelled, series = _labelled_hours(hours, labels, measures)
+    train = labelled.where(f"{SPLIT} = '{TRAIN}'")
+    fills = _significant_fills(*measure_vectors(train, series, measures, FULL_BANK, window_size))
+    vectors, names = bank_vectors(labelled, series, measures, FULL_BANK, window_size, wanted=fills)
+    return _numbered(transforms.impute_extremes(FeatureMatrix(vectors.where(_LABELLED), names), fills), hours)
 
 
-def compact_bank_matrix(hours: DataFrame, labels: DataFrame, window_size: int = WINDOW_SIZE) -> FeatureMatrix:
+def compact_bank_matrix(
+    hours: DataFrame, labels: DataFrame, window_size: int = WINDOW_SIZE, measures: Sequence[str] = CORE_MEASURES
+) -> FeatureMatrix:
     """All of the compact bank's features that have a train value, with gaps filled."""
-    return transforms.impute_median(_bank_matrix(hours, labels, COMPACT_BANK, window_size), "dropped")
+    vectors, names = bank_vectors(*_labelled_hours(hours, labels, measures), measures, COMPACT_BANK, window_size)
+    return transforms.impute_median(_stored(FeatureMatrix(vectors.where(_LABELLED), names), hours), "dropped")
+
+
+def _labelled_hours(hours: DataFrame, labels: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, Series]:
+    require_time(hours)
+    require_columns(hours, measures)
+    series = PREPARED.as_spaced_in(hours)
+    # A window belongs to the hour after it, so that hour's own rain is the window's next-hour label.
+    labelled = with_label(hours.select(*series.row_key, *measures), labels, series, "left")
+    return labelled.withColumnRenamed(RAIN, LABEL), series
+
+
+def _significant_fills(vectors: DataFrame, names: Mapping[str, Sequence[str]]) -> dict[str, transforms.Fill]:
+    """From `measure_vectors`, the fill values of the features that pass the tests of all measures together."""
+    spark, folder, fills = vectors.sparkSession, scratch_folder(vectors.sparkSession, "train-bank"), {}
+    rows = vectors.where(_LABELLED).select(SPLIT, LABEL, FEATURES, MEASURE)
+    rows.write.parquet(folder, partitionBy=MEASURE, compression="zstd")
+    stored = spark.read.schema(rows.schema).parquet(folder)
+
+    def test(measure: str) -> DataFrame:
+        matrix = FeatureMatrix(stored.where(f"{MEASURE} = {measure!r}"), names[measure])
+        own = transforms.fit_extremes(matrix, for_other_rows=True)
+        fills.update(own)
+        return materialize(relation_tests(transforms.impute_extremes(matrix, own)))
+
+    tests = reduce(DataFrame.unionByName, run_together(spark, names, test).values())
+    selected = control_false_discoveries(tests, FALSE_DISCOVERY_RATE).where("selected").collect()
+    Location(spark, folder).delete()
+    return {row.feature: fills[row.feature] for row in selected}

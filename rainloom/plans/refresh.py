@@ -1,43 +1,82 @@
-"""Keeping a stored matrix of weather-memory features up to date without rebuilding it."""
+"""Keeping a stored matrix of weather-memory features up to date without rebuilding it.
+
+Beside the matrix lies its frontier, a small table of finished feature rows: the newest of every series, and all that
+still wait for their label. A run first writes the next frontier under a new number, and then appends to the matrix
+under that number. A run that stops in between has changed nothing.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from rainloom.columns import TIME
+from rainloom.columns import RAIN_NEXT, TIME
 from rainloom.features.sets import DRY_STREAK, WET_STREAK, memory_groups, memory_table
 from rainloom.functions.sql import add_columns, aggregate
-from rainloom.functions.times import hours_between, plus_hours
+from rainloom.functions.times import hours_between, month_number, plus_hours
 from rainloom.operators.groups import attach
-from rainloom.operators.series import PREPARED, combine
+from rainloom.operators.labels import with_next_label
+from rainloom.operators.series import PREPARED, Series, combine
+from rainloom.sources.files import Location
 from rainloom.sources.store import StoredTable
 from rainloom.workspace import materialize
 
 _STREAKS = (WET_STREAK, DRY_STREAK)
+_LABELLED = f"{RAIN_NEXT} IS NOT NULL"
 
 
-def refresh_memory_features(hours: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """Append to the matrix in `folder` the labelled hours after each series' newest stored one.
+def refresh_memory_features(
+    hours: DataFrame, labels: DataFrame, folder: str, since: datetime | str | None = None, series: Series = PREPARED
+) -> DataFrame:
+    """Append to the matrix in `folder` every hour that has got its label since the last run, however late.
 
-    Returns the rows added. Progress is read from the matrix itself, so the job can be rerun at any point.
+    Returns the rows added. A series' hours arrive in time order. With `since`, the caller promises that no new hour or
+    label is older than that, and hourly series are then read only from two days before it.
     """
-    matrix = StoredTable(hours.sparkSession, folder)
-    if not matrix.exists():
-        return matrix.append(memory_table(hours, labels))
+    spark = hours.sparkSession
+    matrix, frontiers = StoredTable(spark, folder, month_number(TIME)), Location(spark, f"{folder}/frontier")
+    if matrix.exists():
+        frontier = spark.read.parquet((frontiers / str(matrix.last_batch())).uri)
+        labels = labels.where(_from(since))
+        waiting = with_next_label(frontier.where(f"NOT {_LABELLED}").drop(RAIN_NEXT), labels, how="left")
+        fresh = materialize(_rows_after(frontier, hours, labels, since, series).unionByName(waiting))
+        known = fresh.unionByName(frontier.where(_LABELLED))
+    else:
+        known = fresh = materialize(memory_table(hours, labels, series, unlabelled_too=True))
+
+    number = 1 + max(map(int, frontiers.names()), default=0)
+    ends = aggregate(known, series.keys, {"_end": f"max({TIME})"})
+    edge = attach(known, ends, series.keys).where(f"{TIME} = _end OR NOT {_LABELLED}")
+    edge.select(*known.columns).write.parquet((frontiers / str(number)).uri)
+    return matrix.append(fresh.where(_LABELLED), batch=number)
+
+
+def _from(since: datetime | str | None, hours_before: int = 0) -> str:
+    start = f"TIMESTAMP_NTZ'{since}'"
+    return "true" if since is None else f"{TIME} >= {plus_hours(start, -hours_before)}"
+
 
-    newest = {"_newest": f"max({TIME})"} | {f"_{name}": f"max_by({name}, {TIME})" for name in _STREAKS}
-    marks = materialize(aggregate(matrix.read(), PREPARED.keys, newest))
+def _rows_after(
+    frontier: DataFrame, hours: DataFrame, labels: DataFrame, since: datetime | str | None, series: Series
+) -> DataFrame:
+    """The feature rows, labelled or not, after each series' newest one in the `frontier`."""
+    streaks = [name for name in _STREAKS if name in frontier.columns]
+    newest = {"_newest": f"max({TIME})"} | {f"_{name}": f"max_by({name}, {TIME})" for name in streaks}
+    marks = aggregate(frontier, series.keys, newest)
 
     def after_mark(rows: DataFrame, hours_before: int) -> DataFrame:
-        marked = attach(rows, marks, PREPARED.keys, "left")
+        marked = attach(rows, marks, series.keys, "left")
         return marked.where(f"_newest IS NULL OR {TIME} > {plus_hours('_newest', -hours_before)}")
 
-    if PREPARED.as_spaced_in(hours).position is None:
+    series = series.as_spaced_in(hours)
+    if series.position is None:
         # With hours missing, time does not tell how far back the features reach.
-        rows = memory_table(hours, after_mark(labels, 0))
-        return matrix.append(after_mark(rows, 0).selectExpr(*rows.columns))
+        rows = memory_table(hours, labels, series, unlabelled_too=True)
+        return after_mark(rows, 0).selectExpr(*rows.columns)
 
     lookback = combine(memory_groups().values()).lookback
-    recent = memory_table(after_mark(hours, lookback).select(*hours.columns), after_mark(labels, 0))
-    # A streak that reaches back to the newest stored hour continues the one stored there, however long.
+    history = after_mark(hours.where(_from(since, lookback)), lookback).select(*hours.columns)
+    recent = memory_table(history, labels, series, unlabelled_too=True)
+    # A streak that reaches back to the newest known hour continues the one stored there, however long.
     elapsed = hours_between("_newest", TIME)
-    continued = {name: f"IF({name} > {elapsed}, _{name} + {elapsed}, {name})" for name in _STREAKS}
-    return matrix.append(add_columns(after_mark(recent, 0), continued).selectExpr(*recent.columns))
+    continued = {name: f"IF({name} > {elapsed}, _{name} + {elapsed}, {name})" for name in streaks}
+    return add_columns(after_mark(recent, 0), continued).selectExpr(*recent.columns)

@@ -12,7 +12,7 @@ from rainloom.session import tuned
 from rainloom.sources.deliveries import read_deliveries, rejected_lines, store_files
 from rainloom.sources.splits import read_prepared, read_splits, write_splits
 from rainloom.sources.tables import read_table, table_path
-from rainloom.workspace import scratch_folder
+from rainloom.workspace import materialize, scratch_folder
 
 
 def _readings(spark: SparkSession, folder: str, columns=MEASURES) -> DataFrame:
@@ -83,7 +83,7 @@ def missing_counts(spark: SparkSession, folder: str) -> DataFrame:
 @tuned
 def resample_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Every station's readings on its hourly grid, with absent hours left empty."""
-    return gaps.resample_hourly(_readings(spark, folder), READINGS)
+    return gaps.resample_hourly(materialize(_readings(spark, folder)), READINGS)
 
 
 @tuned
@@ -112,7 +112,7 @@ def chronological_split(spark: SparkSession, folder: str, test_size: float = 0.2
 @tuned
 def head_tail(spark: SparkSession, folder: str, head: int = 200, tail: int = 10) -> DataFrame:
     """The oldest and newest readings of every station."""
-    return ordering.head_and_tail(_readings(spark, folder, CORE_MEASURES), READINGS, head, tail)
+    return ordering.head_and_tail(materialize(_readings(spark, folder, CORE_MEASURES)), READINGS, head, tail)
 
 
 @tuned
@@ -124,10 +124,10 @@ def next_hour_label(spark: SparkSession, folder: str) -> DataFrame:
 @tuned
 def filled_label_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many wet hours each way of filling gaps invents at each station."""
-    return labels.audit_filled_labels(_readings(spark, folder, ["precipitation"]), READINGS)
+    return labels.audit_filled_labels(materialize(_readings(spark, folder, ["precipitation"])), READINGS)
 
 
 @tuned
 def rain_chance_by_spell(spark: SparkSession, folder: str) -> DataFrame:
     """How the chance of rain next hour depends on the length of the wet or dry spell, at each station."""
-    return labels.rain_chance_by_spell(_readings(spark, folder, ["precipitation"]), READINGS)
+    return labels.rain_chance_by_spell(materialize(_readings(spark, folder, ["precipitation"])), READINGS)

@@ -10,7 +10,7 @@ from rainloom.features import interactions, lags, rain, rolling, sets, smoothing
 from rainloom.functions.sql import array, select
 from rainloom.functions.times import plus_hours
 from rainloom.operators.readings import to_readings
-from rainloom.operators.series import PREPARED, READINGS, Features, derive
+from rainloom.operators.series import GAP_FREE, READINGS, Features, derive
 from rainloom.plans import refresh
 from rainloom.plans.explore import envelope_profile
 from rainloom.session import tuned
@@ -43,7 +43,7 @@ def _of_readings(spark: SparkSession, folder: str, features: Features, layout=_a
 
 def _of_hours(spark: SparkSession, folder: str, features: Features, layout=_as_columns) -> DataFrame:
     hours = read_table(spark, folder, "prepared_hours")
-    return select(derive(hours, PREPARED.as_spaced_in(hours), features), _HOUR_KEY, layout(features))
+    return select(derive(hours, GAP_FREE, features), _HOUR_KEY, layout(features))
 
 
 @tuned
@@ -129,7 +129,7 @@ def weather_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Dew-point spread, humidity products, pressure tendency and gustiness, for the measures present."""
     hours = read_table(spark, folder, "prepared_hours", declared=False)
     features = interactions.weather_interactions(hours.columns)
-    return derive(hours, PREPARED.as_spaced_in(hours), features).select(*_HOUR_KEY, *features.names)
+    return derive(hours, GAP_FREE, features).select(*_HOUR_KEY, *features.names)
 
 
 @tuned
@@ -141,13 +141,13 @@ def cross_correlation_lags(spark: SparkSession, folder: str) -> DataFrame:
 @tuned
 def features_custom(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled matrix of custom features, with lags chosen from the train hours."""
-    return sets.custom_table(*read_prepared(spark, folder))
+    return sets.custom_table(*read_prepared(spark, folder), GAP_FREE)
 
 
 @tuned
 def features_memory(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled matrix of weather-memory features."""
-    return sets.memory_table(*read_prepared(spark, folder))
+    return sets.memory_table(*read_prepared(spark, folder), GAP_FREE)
 
 
 @tuned
@@ -157,5 +157,5 @@ def refresh_memory_features(spark: SparkSession, folder: str, new_hours: int = 2
     cut = hours.selectExpr(f"string({plus_hours(f'max({TIME})', -new_hours)})").first()[0]
     known_then = f"{TIME} <= TIMESTAMP_NTZ'{cut}'" if cut else "false"
     matrix = scratch_folder(spark, "memory-matrix")
-    refresh.refresh_memory_features(hours.where(known_then), labels.where(known_then), matrix)
-    return refresh.refresh_memory_features(hours, labels, matrix)
+    refresh.refresh_memory_features(hours.where(known_then), labels.where(known_then), matrix, series=GAP_FREE)
+    return refresh.refresh_memory_features(hours, labels, matrix, since=cut, series=GAP_FREE)

@@ -12,7 +12,8 @@ from rainloom.learning.mutual_information import mutual_information
 from rainloom.learning.significance import significance_tests
 from rainloom.learning.smote import synthetic_rows
 from rainloom.matrix import FEATURES, LABEL, ROW_ID, FeatureMatrix
-from rainloom.neighbours.join import approximate_neighbours, nearest_neighbours
+from rainloom.neighbours.approximate import approximate_neighbours
+from rainloom.neighbours.join import nearest_neighbours
 from rainloom.operators import correlation
 from rainloom.operators.labels import with_next_label
 from rainloom.plans.feature_sets import CUSTOM_FEATURES, MEMORY_FEATURES
@@ -31,7 +32,7 @@ def _filled(spark: SparkSession, folder: str) -> FeatureMatrix:
 
 
 def _scaled(spark: SparkSession, folder: str) -> FeatureMatrix:
-    return transforms.standardize(_filled(spark, folder), keep_constant=False).materialized()
+    return transforms.standardize(_filled(spark, folder), keep_constant=False)
 
 
 @tuned
@@ -108,14 +109,14 @@ def smote(spark: SparkSession, folder: str) -> DataFrame:
 @tuned
 def knn_join(spark: SparkSession, folder: str) -> DataFrame:
     """The exact five nearest train rows of every test row."""
-    matrix = _scaled(spark, folder)
+    matrix = _scaled(spark, folder).materialized()
     return nearest_neighbours(matrix.test, matrix.train)
 
 
 @tuned
 def knn_join_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Five near train rows for every test row, about nine in ten of them among the true five."""
-    matrix = _scaled(spark, folder)
+    matrix = _scaled(spark, folder).materialized()
     return approximate_neighbours(matrix.test, matrix.train)
 
 
@@ -144,7 +145,7 @@ def model_mlp(spark: SparkSession, folder: str) -> DataFrame:
 @tuned
 def model_knn(spark: SparkSession, folder: str) -> DataFrame:
     """The test rows classified by the majority of their five nearest train rows."""
-    return with_prediction(neighbour_votes(_scaled(spark, folder)))
+    return with_prediction(neighbour_votes(_scaled(spark, folder).materialized()))
 
 
 @tuned

@@ -1,64 +1,66 @@
 """The prepared train and test series as CSV: four outputs with separate labels, or two labelled ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rainloom.columns import CORE_MEASURES, RAIN, SPLIT, STATION, TEST, TIME, TRAIN
 from rainloom.sources.csv import read_csv, write_csv
 from rainloom.sources.files import Location
-from rainloom.sources.tables import doubles, read_table, table_path
-
-# What follows the time and the station code in each kind of file.
-_LAYOUTS = {
-    "features": doubles(CORE_MEASURES),
-    "labels": f"{RAIN} int",
-    "labelled": f"{doubles(CORE_MEASURES)}, {RAIN} int",
-}
+from rainloom.sources.tables import read_table, table_path
 
 
-def _value_columns(kind: str) -> list[str]:
-    return [column.split()[0] for column in _LAYOUTS[kind].split(", ")]
+def _layout(kind: str, measures: Sequence[str]) -> dict[str, str]:
+    """The columns, with their types, that follow the time and the station code in a kind of file."""
+    values, label = dict.fromkeys(measures, "double"), {RAIN: "int"}
+    return {"features": values, "labels": label, "labelled": values | label}[kind]
 
 
-def _write(rows: DataFrame, folder: str, kind: str) -> None:
+def _write(rows: DataFrame, folder: str, kind: str, measures: Sequence[str]) -> None:
     for split in (TRAIN, TEST):
-        part = rows.where(f"{SPLIT} = '{split}'").select(TIME, STATION, *_value_columns(kind))
+        part = rows.where(f"{SPLIT} = '{split}'").select(TIME, STATION, *_layout(kind, measures))
         write_csv(part, f"{folder}/{split}_{kind}")
 
 
-def _read(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    schema = f"{TIME} timestamp_ntz, {STATION} string, {_LAYOUTS[kind]}"
+def _read(spark: SparkSession, folder: str, kind: str, measures: Sequence[str]) -> DataFrame:
+    layout = _layout(kind, measures)
+    schema = ", ".join(map(" ".join, ({TIME: "timestamp_ntz", STATION: "string"} | layout).items()))
     train, test = (
         read_csv(spark, f"{folder}/{split}_{kind}", schema, f"the {split} {kind} file").selectExpr(
-            STATION, TIME, f"'{split}' AS {SPLIT}", *_value_columns(kind)
+            STATION, TIME, f"'{split}' AS {SPLIT}", *layout
         )
         for split in (TRAIN, TEST)
     )
     return train.unionByName(test)
 
 
-def write_splits(hours: DataFrame, labels: DataFrame, folder: str) -> None:
+def write_splits(hours: DataFrame, labels: DataFrame, folder: str, measures: Sequence[str] = CORE_MEASURES) -> None:
     """Write `train_features`, `test_features`, `train_labels` and `test_labels` into `folder`."""
-    _write(hours, folder, "features")
-    _write(labels, folder, "labels")
+    _write(hours, folder, "features", measures)
+    _write(labels, folder, "labels", measures)
 
 
-def read_splits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_splits(
+    spark: SparkSession, folder: str, measures: Sequence[str] = CORE_MEASURES
+) -> tuple[DataFrame, DataFrame]:
     """The hours and labels that `write_splits` wrote."""
-    return _read(spark, folder, "features"), _read(spark, folder, "labels")
+    return _read(spark, folder, "features", measures), _read(spark, folder, "labels", measures)
 
 
-def write_labelled(hours: DataFrame, folder: str) -> None:
+def write_labelled(hours: DataFrame, folder: str, measures: Sequence[str] = CORE_MEASURES) -> None:
     """Write hours that carry their own `rain` as `train_labelled` and `test_labelled`."""
-    _write(hours, folder, "labelled")
+    _write(hours, folder, "labelled", measures)
 
 
-def read_labelled(spark: SparkSession, folder: str) -> DataFrame:
-    return _read(spark, folder, "labelled")
+def read_labelled(spark: SparkSession, folder: str, measures: Sequence[str] = CORE_MEASURES) -> DataFrame:
+    return _read(spark, folder, "labelled", measures)
 
 
-def read_prepared(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_prepared(
+    spark: SparkSession, folder: str, measures: Sequence[str] = CORE_MEASURES
+) -> tuple[DataFrame, DataFrame]:
     """Hours and labels from a folder of Parquet tables, or else from its four CSV outputs."""
     if not Location(spark, table_path(folder, "prepared_hours")).exists():
-        return read_splits(spark, folder)
+        return read_splits(spark, folder, measures)
     # The stored schema is used, since a declared one would turn an absent measure into nulls.
     return read_table(spark, folder, "prepared_hours", declared=False), read_table(spark, folder, "rain_labels")

@@ -56,6 +56,9 @@ class StoredTable:
     def exists(self) -> bool:
         return self._current().number > 0
 
+    def last_batch(self) -> int:
+        return self._current().batch
+
     def partitions(self) -> set[int]:
         return {folder.partition for folder in self._current().folders}
 

@@ -1,50 +1,52 @@
 """Streams around a fitted model: issuing its forecasts, and watching how logged predictions fare."""
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rainloom.columns import CORE_MEASURES, RAIN_NEXT, SPLIT, STATION, TIME, TRAIN
-from rainloom.functions.sql import select
+from rainloom.functions.sql import array, select
 from rainloom.functions.times import ONE_HOUR, month_number
-from rainloom.learning.examples import positive_score, with_prediction
-from rainloom.learning.learners import logistic_regression
+from rainloom.learning.examples import with_prediction
+from rainloom.learning.linear import LinearModel, fit_logistic
 from rainloom.matrix import FEATURES
 from rainloom.operators import metrics
 from rainloom.operators.labels import with_next_label
-from rainloom.sources.files import require_path
+from rainloom.sources.files import Location, require_path
 from rainloom.streaming.views import MaintainedView
 from rainloom.workspace import materialize
 
 _FORECASTS = f"{STATION} string, {TIME} timestamp_ntz, forecast_ts timestamp_ntz, predicted int, score double"
 
 
-def _with_features(hours: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(CORE_MEASURES), outputCol=FEATURES).transform(hours)
-
-
 class Forecaster:
     """One logistic regression on the core measures, saved once and then applied to every hour that arrives."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._model = Location(spark, f"{folder}/model.json")
 
     def train(self, hours: DataFrame, labels: DataFrame) -> None:
+        """Fit and save the model, unless an earlier run has: a restart must not change the forecasts.
+
+        The model's file appears whole or not at all, so a run that stopped while saving is simply done again.
+        """
+        if self._model.exists():
+            return
         train = with_next_label(hours.where(f"{SPLIT} = '{TRAIN}'"), labels)
-        train = materialize(_with_features(train).select(RAIN_NEXT, FEATURES))
-        n_rows, classes = train.selectExpr("count(*)", f"count(DISTINCT {RAIN_NEXT})").first()
-        if classes < 2:
+        train = materialize(select(train, [RAIN_NEXT], {FEATURES: array(CORE_MEASURES)}))
+        if train.select(RAIN_NEXT).distinct().count() < 2:
             raise ValueError("Training needs hours of both classes")
-        logistic_regression(n_rows).fit(train).save(f"{self._folder}/model")
+        self._model.publish_text(json.dumps(asdict(fit_logistic(train, len(CORE_MEASURES)))))
 
     def writer(self, hours: DataFrame) -> DataStreamWriter:
         """Scoring keeps no state, and Spark's file sink appends each batch exactly once."""
-        model = LogisticRegressionModel.load(require_path(self._spark, f"{self._folder}/model", "the trained model"))
-        scored = model.transform(_with_features(hours))
-        scored = scored.withColumn("score", positive_score(scored))
-        forecasts = select(scored, [STATION, TIME], {"forecast_ts": f"{TIME} + {ONE_HOUR}", "score": "score"})
+        require_path(self._spark, self._model.uri, "the trained model")
+        score = LinearModel(**json.loads(self._model.read_text())).probability(array(CORE_MEASURES))
+        forecasts = select(hours, [STATION, TIME], {"forecast_ts": f"{TIME} + {ONE_HOUR}", "score": score})
         return with_prediction(forecasts).writeStream.format("parquet").options(
             path=f"{self._folder}/forecasts", checkpointLocation=f"{self._folder}/checkpoint"
         )

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from rainloom.matrix import FeatureMatrix
 from rainloom.sources.tables import small_table
@@ -49,3 +50,19 @@ def logistic_scores(train_x, train_y, test_x) -> np.ndarray:
         weights -= np.linalg.solve(x.T * (chance * (1 - chance)) @ x + penalty, gradient) / 2
     assert np.abs(gradient).max() < 1e-8
     return (1 + np.tanh((weights[0] + np.asarray(test_x) @ weights[1:]) / 2)) / 2
+
+
+def class_sizes(duck, skipped: int) -> dict[tuple[str, int], int]:
+    """The labels of each split and class after the first `skipped` hours of every series."""
+    later = f"FROM rain_labels QUALIFY row_number() OVER (PARTITION BY station_code, split ORDER BY ts) > {skipped}"
+    return {row[:2]: row[2] for row in duck.sql(f"SELECT split, rain, count(*) FROM ({later}) GROUP BY ALL").fetchall()}
+
+
+def assert_consistent(rows, sizes, rebalanced: bool) -> None:
+    """The rows of a result table agree with the `class_sizes` and with each other."""
+    train = 2 * sizes["train", 0] if rebalanced else sizes["train", 0] + sizes["train", 1]
+    assert rows
+    for row in rows:
+        assert (row.train_rows, row.test_rain, row.fp + row.tn) == (train, sizes["test", 1], sizes["test", 0])
+        assert (row.tp + row.fn, row.tp + row.fp + row.fn + row.tn) == (row.test_rain, row.test_rows)
+        assert row.accuracy == pytest.approx((row.tp + row.tn) / row.test_rows, abs=5e-5)

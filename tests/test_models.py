@@ -1,17 +1,22 @@
 """The classifiers: exact where the optimum is unique, and by held-out quality elsewhere."""
 
+import time
+
 import numpy as np
 import pytest
 
 from rainloom.columns import CORE_MEASURES
 from rainloom.concurrency import run_together
-from rainloom.learning import per_series
-from rainloom.learning.examples import WIDE, Examples
-from rainloom.learning.learners import LEARNERS
+from rainloom.learning import linear, per_series
+from rainloom.learning.evaluation import evaluate_models
+from rainloom.learning.examples import Examples
+from rainloom.learning.learners import LEARNERS, Learner
 from rainloom.learning.trees import forest
 from rainloom.matrix import FeatureMatrix
+from rainloom.plans.feature_sets import compact_bank_matrix
 from rainloom.queries import matrices
 from rainloom.queries.common_sql import LABELLED
+from rainloom.sources.splits import read_prepared
 from rainloom.sources.tables import small_table
 from tests.helpers import assert_close, column_of
 from tests.learning_data import logistic_scores, matrix_of, roc_auc
@@ -19,6 +24,13 @@ from tests.learning_data import logistic_scores, matrix_of, roc_auc
 JUDGED_BY_QUALITY = ("random_forest", "balanced_forest", "mlp", "gbt_deep", "gbt_light", "svm")
 
 
+def _two_classes(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping classes in four features of unequal scales."""
+    rng = np.random.default_rng(9)
+    labels = rng.integers(0, 2, count)
+    return (rng.normal(size=(count, 4)) + labels[:, None]) * [1, 30, 0.1, 1], labels
+
+
 @pytest.fixture(scope="module")
 def predictions(spark, tables):
     def predict(model):
@@ -41,13 +53,60 @@ def test_logistic_regression_reaches_the_optimum(predictions, feature_table):
     assert_close(predictions["logistic"].score, logistic_scores(x[in_train], y[in_train], x[~in_train]), 2e-5)
 
 
-def test_trees_learn_from_the_bins_of_a_wide_matrix(spark):
-    rng = np.random.default_rng(9)
-    labels = rng.integers(0, 2, 500)
-    values = np.exp(5 * (rng.normal(size=(500, WIDE + 1)) + np.outer(labels, np.arange(WIDE + 1) < 10)))
-    rows = matrix_of(spark, values, labels, ["train"] * 400 + ["test"] * 100).rows
-    scored = forest(Examples(FeatureMatrix(rows, [f"f{i}" for i in range(WIDE + 1)])), trees=30).toArrow()
-    assert roc_auc(scored["rain_next"], scored["score"]) >= 0.9
+def test_logistic_regression_reaches_the_optimum_on_the_collinear_compact_bank(spark, tables):
+    matrix = compact_bank_matrix(*read_prepared(spark, tables)).materialized()
+    train, test = (rows.toPandas().sort_values("row_id") for rows in (matrix.train, matrix.test))
+    expected = logistic_scores(np.stack(train.features), train.rain_next, np.stack(test.features))
+    assert_close(column_of(LEARNERS["logistic"].predict(Examples(matrix)), "score", "row_id"), expected, 2e-5)
+
+
+def test_no_other_weights_have_a_clearly_smaller_hinge_objective(spark, monkeypatch):
+    values, labels = _two_classes(300)
+    # With so little room, the tasks' shares are summed in several levels.
+    monkeypatch.setattr(linear, "_COLLECTED_BYTES", 1)
+    model = linear.fit_support_vectors(matrix_of(spark, values[:, :2], labels).rows.coalesce(3), 2)
+
+    def objective(trials: np.ndarray) -> np.ndarray:
+        margins = (2 * labels - 1) * (trials[:, :1] + trials[:, 1:] @ values[:, :2].T)
+        return (trials[:, 1:] ** 2).sum(axis=1) / 2 + np.maximum(1 - margins, 0).sum(axis=1)
+
+    found, rng = np.array([[model.intercept, *model.weights]]), np.random.default_rng(0)
+    others = found + rng.normal(size=(20_000, 3)) * np.logspace(-5, 0, 20_000)[:, None]
+    assert objective(found)[0] <= objective(others).min() * (1 + 2 * linear.MARGIN_TOLERANCE)
+
+
+@pytest.mark.parametrize("fit", [linear.fit_logistic, linear.fit_support_vectors])
+def test_a_linear_fit_cannot_stop_short_silently(spark, fit):
+    with pytest.raises(linear.NotConverged):
+        fit(matrix_of(spark, *_two_classes(100)).rows.coalesce(1), 4, max_steps=2)
+
+
+def test_a_forest_is_the_same_at_any_parallelism_and_as_deep_as_asked(spark, monkeypatch):
+    def scores(parallelism: int, **options) -> list[float]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", parallelism)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", parallelism)
+        matrix = matrix_of(session, *_two_classes(500), ["train"] * 400 + ["test"] * 100)
+        examples = Examples(FeatureMatrix(matrix.rows.repartition(parallelism), matrix.names))
+        return column_of(forest(examples, **options), "score", "row_id")
+
+    assert scores(2, trees=60) == scores(7, trees=60)
+    assert len(set(scores(2, trees=1, depth=1))) <= 2 and set(scores(2, trees=1, depth=1)) != set(scores(2, trees=1))
+
+
+def test_a_slow_learner_does_not_add_to_the_seconds_of_a_quick_one(spark):
+    def keep_every_core_busy(data: Examples):
+        cores = spark.sparkContext.defaultParallelism
+        spark.range(cores, numPartitions=cores).selectExpr("reflect('java.lang.Thread', 'sleep', 6000L)").collect()
+        return guess(data)
+
+    def guess(data: Examples):
+        time.sleep(1)
+        return data.test.selectExpr("row_id", "rain_next", "0.5D AS score")
+
+    matrix = matrix_of(spark, *_two_classes(50), ["train"] * 40 + ["test"] * 10)
+    found = evaluate_models(matrix, {"slow": Learner("slow", keep_every_core_busy), "quick": Learner("quick", guess)})
+    assert 1 <= found["quick"]["model_seconds"] < 5 and found["slow"]["model_seconds"] >= 7
 
 
 def test_naive_bayes_scores_rows_far_from_both_classes(spark):

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
-from rainloom.learning import smote
+from rainloom.learning import smote, transforms
+from rainloom.matrix import FeatureMatrix
+from rainloom.neighbours.approximate import CellIndex, approximate_neighbours
 from rainloom.neighbours.cells import Cells
-from rainloom.neighbours.join import approximate_neighbours, nearest_neighbours
+from rainloom.neighbours.join import nearest_neighbours
 from rainloom.queries import matrices
 from tests.helpers import assert_close
 from tests.learning_data import matrix_of
@@ -67,10 +69,39 @@ def test_approximate_join_finds_most_true_neighbours(spark, tables, feature_tabl
 
 def test_approximate_join_gives_every_query_its_five_at_any_recall(spark):
     queries, candidates = CLOUDS["lattice"][:200], CLOUDS["lattice"][200:]
-    result = approximate_neighbours(_table(spark, queries), _table(spark, candidates), recall=0.01, task_values=500)
+    result = approximate_neighbours(_table(spark, queries), _table(spark, candidates), recall=0.01)
     assert _found(result, queries)[0].shape == (200, 5)
 
 
+def test_a_radius_found_at_home_spares_some_cells_even_among_noisy_features(feature_table):
+    train, test = (feature_table.scaled[rows].to_numpy() for rows in (feature_table.in_train, ~feature_table.in_train))
+    cells = Cells.fit(train[:640], 5)
+    distances = _distances(test[:100], train)
+    at_home = np.where(cells.homes(test[:100])[:, None] == cells.homes(train), distances, np.inf)
+    loose, tight = cells.visits(test[:100])[2], cells.visits(test[:100], np.sort(at_home)[:, 4])[2]
+    assert np.take_along_axis(tight, cells.homes(train)[np.argsort(distances)[:, :5]], axis=1).all()
+    assert tight.sum() < loose.sum()
+
+
+def test_ten_times_the_rows_take_few_more_candidates_per_query(spark, large_tables):
+    matrix = FeatureMatrix.from_columns(spark.read.parquet(f"{large_tables}/feature_rows.parquet"))
+    matrix = transforms.standardize(transforms.impute_median(matrix, "zero"), keep_constant=False).materialized()
+    queries, seen = matrix.test.where("row_id % 10 = 0"), []
+    for candidates in (matrix.train.where("row_id % 10 = 0"), matrix.train):
+        index = CellIndex.fit(candidates, 5)
+        visits = index.visits(queries, index.probes_for(queries, 5, recall=0.8))
+        seen.append(visits.join(index.members.select("cell"), "cell").count() / queries.count())
+    print(seen)
+    assert seen[1] < 3 * seen[0] and seen[1] < 0.07 * matrix.train.count()
+
+
+def test_cells_of_cells_keep_the_recall_and_leave_a_row_itself_out(spark):
+    vectors = CLOUDS["blobs"]
+    truth = _distances(vectors, vectors) + np.diag([np.inf] * len(vectors))
+    _, distances = _found(approximate_neighbours(_table(spark, vectors), exact_cells=30), vectors)
+    assert distances.min() > 0 and np.mean(distances <= np.sort(truth)[:, [4]] + 1e-9) >= 0.85
+
+
 def test_synthetic_rows_lie_between_near_minority_neighbours(spark, tables, feature_table):
     train, labels = feature_table.filled[feature_table.in_train], feature_table.labels[feature_table.in_train]
     rows = matrices.smote(spark, tables).toArrow().to_pandas().sort_values("sample_id")

@@ -1,12 +1,15 @@
 """The physical plans keep the properties that the operators rely on at scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from rainloom.banks.extract import FULL_BANK, bank_vectors
+from rainloom.columns import CORE_MEASURES
 from rainloom.features import sets
 from rainloom.operators.groups import attach
-from rainloom.operators.series import PREPARED, combine, derive
+from rainloom.operators.series import GAP_FREE, PREPARED, combine, derive
 from rainloom.queries import banks, cleaning, features
 from rainloom.sources.tables import read_table
 
@@ -34,8 +37,9 @@ def test_a_bank_family_stays_in_the_jvm(spark, small_tables):
     assert "Python" not in plan and "Arrow" not in plan
 
 
-def test_only_the_columns_in_use_are_read(spark, small_tables):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", _plan(cleaning.rain_chance_by_spell(spark, small_tables)))
+def test_only_the_columns_in_use_are_read(spark, small_tables, stored_plans):
+    cleaning.rain_chance_by_spell(spark, small_tables).checkpoint()
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(stored_plans))
     read = {column.split("#")[0] for scan in scans for column in scan.split(",")}
     assert read == {"obs_id", "obs_date", "obs_time", "precipitation", "station_code"}
 
@@ -51,3 +55,25 @@ def test_a_group_table_is_broadcast_only_if_it_is_small(spark, limit, join):
     joined = attach(rows, spark.range(1, 4).selectExpr("id AS key", "-id AS value"), ["key"], "left", limit)
     assert join in _plan(joined)
     assert [row.value for row in joined.sort("id").collect()] == [None, -1, -2] + [-3] * 297
+
+
+def test_the_memory_features_read_their_labels_once_and_start_no_job_early(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "count", Mock(side_effect=AssertionError("an eager pass")))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", _plan(features.features_memory(spark, small_tables)))
+    # Whole hours, labels, and the four columns that the streaks' block totals need.
+    assert sorted(len(scan.split(",")) for scan in scans) == [4, 4, 12]
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [("resample_hourly", 1), ("head_tail", 1), ("rain_chance_by_spell", 1), ("preprocess_stations", 2)],
+)
+def test_observations_are_parsed_as_seldom_as_possible(spark, small_tables, stored_plans, query, scans):
+    getattr(cleaning, query)(spark, small_tables).checkpoint()
+    assert sum(len(re.findall(r"FileScan parquet \[[^]]*obs_date", plan)) for plan in stored_plans) == scans
+
+
+def test_a_bank_is_gathered_without_a_shuffle_and_computes_only_what_is_wanted(spark, small_tables):
+    hours, wanted = read_table(spark, small_tables, "prepared_hours"), ["pressure__mean", "humidity__maximum"]
+    vectors, names = bank_vectors(hours, GAP_FREE, CORE_MEASURES, FULL_BANK, wanted=wanted)
+    assert names == wanted and _plan(vectors).count("Exchange") == 1 and "Python" not in _plan(vectors)

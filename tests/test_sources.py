@@ -189,7 +189,7 @@ def test_readings_keep_the_last_message_whole_and_report_the_rest(spark):
     observations = table_of(spark, "observations", messages)
     kept = readings.to_readings(observations, ["pressure", "humidity", "dew_point", "wind_gust"])
     assert kept.collect() == [("A", at(2), None, None, None, 1.0)]
-    assert readings.count_left_out(observations).first() == (12, 1, 8, 2)
+    assert readings.count_left_out(readings.message_counts(observations)).first() == (12, 1, 8, 2)
 
 
 def test_validation_names_every_wrong_column(spark):
@@ -197,3 +197,11 @@ def test_validation_names_every_wrong_column(spark):
     wrong = observations.drop("height").withColumn("pressure", observations.pressure.cast("string"))
     with pytest.raises(ValueError, match="pressure is string, not double; height is absent"):
         validation.station_defects(wrong)
+
+
+def test_files_of_the_same_name_keep_their_own_headers(spark, tmp_path):
+    for day, columns, values in ((1, "latitude,longitude", "-3,-60"), (2, "longitude,latitude", "-60,-3")):
+        (folder := tmp_path / "inbox" / f"day={day}").mkdir(parents=True)
+        (folder / "north.csv").write_text(f"Data,Hora,station_code,{columns}\n2024-01-0{day},00:00,A,{values}\n")
+    rows = ingest_files(spark, str(tmp_path / "inbox"), str(tmp_path / "out")).collect()
+    assert [(row.latitude, row.longitude) for row in rows] == [(-3, -60)] * 2

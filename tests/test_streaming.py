@@ -111,8 +111,11 @@ def test_a_repeated_prediction_counts_once(deliver):
 def test_a_restarted_forecaster_loads_its_model_and_scores_only_new_hours(spark, tmp_path, deliver):
     history = [_hour(h, h % 2, rain=1 - h % 2) for h in range(30)]
     hours, labels = (table_of(spark, table, history) for table in ("prepared_hours", "rain_labels"))
+    (tmp_path / "job").mkdir()
+    (tmp_path / "job" / ".draft").write_text('{"intercept": 0.')
     Forecaster(spark, str(tmp_path / "job")).train(hours, labels)
     deliver(Forecaster, prepared_hours=[_hour(100, 1.0)])
+    Forecaster(spark, str(tmp_path / "job")).train(hours, labels.withColumn("rain", 1 - labels.rain))
     forecasts = deliver(Forecaster, prepared_hours=[_hour(1, 0.0)]).read()
     assert sorted(forecasts.select("forecast_ts", "predicted").collect()) == [(at(2), 0), (at(101), 1)]
 

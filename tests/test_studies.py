@@ -2,30 +2,33 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rainloom import cli
 from rainloom.columns import CORE_MEASURES
 from rainloom.features import sets
-from rainloom.learning.evaluation import METRICS
 from rainloom.matrix import FeatureMatrix
+from rainloom.operators.series import GAP_FREE
 from rainloom.plans import experiments, studies
 from rainloom.plans.explore import explore
 from rainloom.plans.preprocess import Preprocessing, preprocess
 from rainloom.plans.refresh import refresh_memory_features
 from rainloom.queries import experiments as queries
 from rainloom.sources.deliveries import HEADERS
-from rainloom.sources.splits import read_prepared
+from rainloom.sources.splits import read_prepared, write_splits
 from rainloom.sources.store import StoredTable
 from rainloom.sources.tables import read_table
 from tests.helpers import assert_same_rows, at, column_of, message, table_of
+from tests.learning_data import assert_consistent, class_sizes
 
 
 @pytest.fixture
 def quick_models(monkeypatch):
-    """Studies with two quick learners. The slow ones are covered by the custom experiment and the model tests."""
+    """Studies with two quick learners. `test_experiments` runs every study with its own seven."""
     monkeypatch.setattr(experiments, "STANDARD_MODELS", ("knn", "gaussian_nb"))
     monkeypatch.setattr(studies, "BASELINE_MODELS", ("knn", "gaussian_nb"))
 
@@ -34,29 +37,6 @@ def _csv(folder: Path) -> pd.DataFrame:
     return pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))), ignore_index=True)
 
 
-def _class_sizes(duck, skipped: int) -> dict[tuple[str, int], int]:
-    """The labels of each split and class after the first `skipped` hours of every series."""
-    later = f"FROM rain_labels QUALIFY row_number() OVER (PARTITION BY station_code, split ORDER BY ts) > {skipped}"
-    return {row[:2]: row[2] for row in duck.sql(f"SELECT split, rain, count(*) FROM ({later}) GROUP BY ALL").fetchall()}
-
-
-def _assert_consistent(rows, sizes, rebalanced: bool):
-    train = 2 * sizes["train", 0] if rebalanced else sizes["train", 0] + sizes["train", 1]
-    assert rows
-    for row in rows:
-        assert (row.train_rows, row.test_rain, row.fp + row.tn) == (train, sizes["test", 1], sizes["test", 0])
-        assert (row.tp + row.fn, row.tp + row.fp + row.fn + row.tn) == (row.test_rain, row.test_rows)
-        assert row.accuracy == pytest.approx((row.tp + row.tn) / row.test_rows, abs=5e-5)
-
-
-def test_the_custom_experiment_with_all_seven_classifiers(spark, tables, duck):
-    rows = queries.experiment_custom(spark, tables).collect()
-    assert [(row.model_name, row.n_features) for row in rows] == [(name, 20) for name in experiments.STANDARD_MODELS]
-    _assert_consistent(rows, _class_sizes(duck, 26), rebalanced=False)
-    assert max(row.roc_auc for row in rows) >= 0.8
-    assert all(row[name] == round(row[name], 4) for row in rows for name in METRICS)
-
-
 def test_a_stopped_comparison_keeps_its_finished_sets(spark, tables, duck, tmp_path, monkeypatch, quick_models):
     run, started = experiments.Experiment.run, []
 
@@ -72,20 +52,26 @@ def test_a_stopped_comparison_keeps_its_finished_sets(spark, tables, duck, tmp_p
     assert sorted(started) == ["custom", "memory", "memory"]
 
     memory = [row for row in rows if row.feature_set == "memory"]
-    _assert_consistent(memory, _class_sizes(duck, 49), rebalanced=True)
+    assert_consistent(memory, class_sizes(duck, 49), rebalanced=True)
     assert max(row.roc_auc for row in memory) >= 0.8 and len(_csv(tmp_path / "memory" / "features")) == 60
     saved = _csv(tmp_path / "results")
     assert sorted(saved.itertuples(index=False)) == sorted(rows) and len(rows) == 4
     assert saved.columns[0] == "feature_set" and (saved.model_seconds > 0).all()
 
 
-def test_the_baseline_study_from_labelled_files(spark, tables, duck, quick_models):
-    rows = queries.experiment_labelled_files(spark, tables).collect()
-    _assert_consistent(rows, _class_sizes(duck, 12), rebalanced=True)
-    assert all(row.mean_recall == pytest.approx(row.accuracy) for row in rows)
-    assert {row.n_features for row in rows if row.feature_set == "compact_bank"} == {9 * 32}
-    for bank in studies.BANKS["both"]:
-        assert max(r.tp / (r.tp + r.fn) + r.tn / (r.tn + r.fp) for r in rows if r.feature_set == bank) / 2 >= 0.7
+@pytest.mark.parametrize("measures", [CORE_MEASURES[1:], (*CORE_MEASURES, "soil_moisture")])
+def test_a_study_takes_a_sensor_fewer_or_more(spark, small_tables, tmp_path, monkeypatch, measures):
+    monkeypatch.setattr(experiments, "STANDARD_MODELS", ("gaussian_nb",))
+    hours, labels = read_prepared(spark, small_tables)
+    hours = hours.selectExpr("*", "precipitation + humidity AS soil_moisture")
+    write_splits(hours, labels, str(tmp_path / "data"), measures)
+    cli.main(["compare", str(tmp_path / "data"), str(tmp_path), "--mode", "all", "--untimed", "--measures", *measures])
+    results = _csv(tmp_path / "results").set_index("feature_set")
+    assert len(results) == 4 and results.accuracy.notna().all() and results.model_seconds.isna().all()
+    assert results.n_features["compact_bank"] == 32 * len(measures)
+    for name in results.index:
+        chosen = _csv(tmp_path / name / "features").feature
+        assert chosen.str.contains("soil_moisture|precip").any() == (len(measures) == 10)
 
 
 def test_series_too_short_for_a_test_window_still_give_their_rows(spark, small_tables):
@@ -150,7 +136,8 @@ def test_the_exploration_writes_every_stations_own_charts(spark, small_tables, t
     assert len(written["collinear_pairs"]) == (written["correlations"].r.abs() > 0.9).sum()
 
 
-def test_a_refreshed_matrix_equals_one_built_at_once(spark, tmp_path):
+@pytest.fixture
+def four_stations(spark):
     def hour(station, h):
         wet = station == "wet" or h == 203
         values = {name: (h * (i + 3)) % 17 / 4 for i, name in enumerate(CORE_MEASURES)}
@@ -159,10 +146,26 @@ def test_a_refreshed_matrix_equals_one_built_at_once(spark, tmp_path):
 
     spans = {"wet": range(210), "dry": range(210), "ended": range(100), "new": range(158, 210)}
     rows = [hour(station, h) for station, span in spans.items() for h in span]
-    hours, labels = (table_of(spark, table, rows) for table in ("prepared_hours", "rain_labels"))
+    return [table_of(spark, table, rows) for table in ("prepared_hours", "rain_labels")]
+
+
+def test_a_refresh_adds_labels_that_come_late_even_after_a_stop(spark, tmp_path, monkeypatch, four_stations):
+    hours, labels = four_stations
+    refresh_memory_features(hours, labels.where("hour(ts) != 5"), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "append", Mock(side_effect=InterruptedError))
+        refresh_memory_features(hours, labels, str(tmp_path))
+    assert {row.ts.hour for row in refresh_memory_features(hours, labels, str(tmp_path)).collect()} == {4}
+    assert_same_rows(StoredTable(spark, str(tmp_path)).read().toArrow(), sets.memory_table(hours, labels).toArrow())
+
+
+def test_a_refresh_reads_only_recent_hours_and_equals_a_matrix_built_at_once(spark, tmp_path, four_stations):
+    hours, labels = four_stations
+    readable = F.when(F.col("ts") >= F.lit(str(at(152))).cast("timestamp_ntz"), F.col("humidity"))
+    guarded = hours.checkpoint().withColumn("humidity", readable.otherwise(F.raise_error("an old hour was read")))
     earlier = f"ts <= TIMESTAMP_NTZ'{at(200)}'"
     refresh_memory_features(hours.where(earlier), labels.where(earlier), str(tmp_path))
-    assert refresh_memory_features(hours, labels, str(tmp_path)).count() == 9 + 9 + 3
+    assert refresh_memory_features(guarded, labels, str(tmp_path), at(200), GAP_FREE).count() == 9 + 9 + 3
     assert refresh_memory_features(hours, labels, str(tmp_path)).isEmpty()
     assert_same_rows(StoredTable(spark, str(tmp_path)).read().toArrow(), sets.memory_table(hours, labels).toArrow())
 
