@@ -33,13 +33,13 @@ class Examples:
             raise ValueError("Training needs at least one feature")
         self.n_train, self.width = sum(self.class_sizes), len(matrix.names)
         values = self.n_train * self.width
-        partitions = max(
+        self.partitions = max(
             min(_FEW_PARTITIONS, math.ceil(values / _LEAST_PARTITION_VALUES)),
             math.ceil(values / _MOST_PARTITION_VALUES),
         )
         # The layout depends on the rows alone, not on the cluster, so seeded learners give the same model anywhere.
         rows = matrix.train.select(ROW_ID, LABEL, FEATURES)
-        self.arrays = materialize(rows.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID))
+        self.arrays = materialize(rows.repartition(self.partitions, ROW_ID).sortWithinPartitions(ROW_ID))
         vectors = ROW_ID, LABEL, array_to_vector(FEATURES).alias(FEATURES)
         self.train, self.test = self.arrays.select(*vectors), matrix.test.select(*vectors)
 

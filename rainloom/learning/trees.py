@@ -1,16 +1,28 @@
 """Forests and boosted trees, grown by MLlib on all train rows."""
 
+import math
+
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 
 from rainloom.functions.sql import add_columns, double
 from rainloom.learning.examples import Examples, scores_of
-from rainloom.matrix import LABEL, SEED
+from rainloom.matrix import LABEL, ROW_ID, SEED
 
 # The deepest that MLlib can grow. A forest's nodes then grow with the rows, and must fit in the memory of one JVM.
 FOREST_DEPTH = 30
 BOOSTED_TREES = 100
 
+# Every partition sends statistics for every node, feature and bin. With fewer rows, those outweigh the rows themselves.
+_LEAST_PARTITION_ROWS = 6000
+
+
+def _train_rows(data: Examples) -> DataFrame:
+    worthwhile = math.ceil(data.n_train / _LEAST_PARTITION_ROWS)
+    if data.partitions <= worthwhile:
+        return data.train
+    return data.train.repartition(worthwhile, ROW_ID).sortWithinPartitions(ROW_ID)
+
 
 def forest(data: Examples, trees: int, balanced: bool = False, depth: int = FOREST_DEPTH) -> DataFrame:
     """Score the test rows by bagged trees, or if `balanced` by unbagged trees that weigh both classes equally."""
@@ -26,7 +38,8 @@ def forest(data: Examples, trees: int, balanced: bool = False, depth: int = FORE
         checkpointInterval=-1,
         seed=SEED,
     )
-    return scores_of(learner.fit(add_columns(data.train, {"weight": f"IF({LABEL} = 1, {wet}, {dry})"})), data.test)
+    weighted = add_columns(_train_rows(data), {"weight": f"IF({LABEL} = 1, {wet}, {dry})"})
+    return scores_of(learner.fit(weighted), data.test)
 
 
 def boosted_trees(data: Examples, depth: int, rate: float, smallest_leaf: int = 1) -> DataFrame:
@@ -39,4 +52,4 @@ def boosted_trees(data: Examples, depth: int, rate: float, smallest_leaf: int =
         minInstancesPerNode=smallest_leaf,
         seed=SEED,
     )
-    return scores_of(learner.fit(data.train), data.test)
+    return scores_of(learner.fit(_train_rows(data)), data.test)
