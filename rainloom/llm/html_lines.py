@@ -46,6 +46,7 @@ FRAME_TAGS = frozenset({"html", "body", "main"})
 
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 MAX_LINK_SHARE = 0.8
 
 
@@ -73,8 +74,9 @@ def page_lines(html: str | None) -> list[Line]:
     Marked furniture is left out, as are headers (but for an article's headings) and lines that are only links.
     """
     reader = _LineReader()
-    # The parser rejects marked sections that it does not know; browsers read them as comments.
-    reader.feed((html or "").removeprefix("\ufeff").replace("<![", "<!-["))
+    # The parser rejects marked sections that it does not know, which browsers read as comments, and endless numbers.
+    html = (html or "").removeprefix("\ufeff").replace("<![", "<!-[")
+    reader.feed(ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_line()
     return reader.lines
@@ -139,11 +141,13 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) ->
             if parts and parts[0] not in LAYOUT_PREFIXES and tag not in FRAME_TAGS:
                 words.update(parts)
     marked = hidden or tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not words.isdisjoint(FURNITURE_WORDS)
+    # Some sites wrap the whole page in a form, or in a container named after its sidebar.
+    is_main = "main" in (tag, role)
     return _Element(
         tag,
-        furniture=parent.furniture or marked,
+        furniture=parent.furniture and not is_main or marked,
         header=parent.header or tag == "header" or "header" in words,
-        article=parent.article or tag in ("article", "main") or role in ("article", "main"),
+        article=parent.article or is_main or "article" in (tag, role),
         heading=parent.heading or tag in HEADING_TAGS,
         prose=parent.prose or tag in PROSE_TAGS,
         link=parent.link or tag == "a" and "href" in attributes,

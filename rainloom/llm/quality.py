@@ -134,6 +134,7 @@ def assess_quality(
     error: float = 0.05,
     id_column: str = "doc_id",
     text_column: str = "text",
+    label_column: str = "quality",
 ) -> DataFrame:
     """One row per input row: its id, `stratum`, the `text_counts`, `base_failed`, `failed_rules` and `kept`.
 
@@ -142,7 +143,7 @@ def assess_quality(
     columns are ignored, and an empty table gives no rows. With too few labels only the base rules apply.
     """
     measured = measure(docs, strata, id_column, text_column)
-    judged = apply_cutoffs(measured, calibrate(measured, labels, risk, error))
+    judged = apply_cutoffs(measured, calibrate(measured, labels.select(id_column, label_column), risk, error))
     return judged.select(F.col("doc.id").alias(id_column), *judged.drop("doc", "text_hash").columns)
 
 
@@ -154,10 +155,12 @@ def drop_low_quality(
     error: float = 0.05,
     id_column: str = "doc_id",
     text_column: str = "text",
+    label_column: str = "quality",
 ) -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns."""
     measured = measure(docs, strata, id_column, text_column)
-    rejected = apply_cutoffs(measured, calibrate(measured, labels, risk, error)).where("not kept").select("doc")
+    cutoffs = calibrate(measured, labels.select(id_column, label_column), risk, error)
+    rejected = apply_cutoffs(measured, cutoffs).where("not kept").select("doc")
     rows = keyed(docs, document_key(id_column, text_column, *strata))
     return unpack(rows.join(rejected.distinct(), "doc", "anti"))
 

@@ -37,21 +37,17 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and the cutoffs certified for its language."""
-    judged = quality.assess_quality(read_table(spark, folder, "documents"), quality_labels(spark, folder))
+    judged = quality.assess_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     reasons = F.array_join("failed_rules", ",").alias("failed_rules")
     return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
-def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "labels").select("doc_id", "quality")
-
-
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic. A fifth is held out of fitting, so the scores can be judged there."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_EVERY == 0
-    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic"))
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = toxicity.score_toxicity(docs, model).withColumnRenamed("toxicity", "score")
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

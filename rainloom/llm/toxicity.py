@@ -73,8 +73,9 @@ def fit_toxicity(
     chars_per_class: int = 8_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
+    label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from `labels`, whose two columns are an id and 1 for toxic or 0 for ordinary.
+    """Learn from `labels`, which mark ids with 1 for toxic or 0 for ordinary.
 
     Fitting reads a sample of whole texts, drawn by a hash of the id: of each class at most `rows_per_class`, and none
     after `chars_per_class` are reached. Near copies count once. The scores keep the class shares of all labels.
@@ -82,7 +83,7 @@ def fit_toxicity(
     gets the same score, which is below one half if nothing is labelled.
     """
     texts = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
-    known = labels.toDF("id", "label").withColumn("label", F.col("label").cast("int")).where("label in (0, 1)")
+    known = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "label").where("label in (0, 1)")
     verdicts = known.groupBy("id").agg(F.max("label").alias("label")).join(texts, "id", "semi")
     sizes = Counter(dict(verdicts.groupBy("label").count().collect()))
     prior = math.log((sizes[1] + 0.5) / (sizes[0] + 1))

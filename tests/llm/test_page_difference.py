@@ -48,8 +48,10 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<div class='has-sidebar'>kept<aside>x</aside><div id='userComments'>y</div><form>z</form></div>", ["kept"]),
         ("<p hidden>x<p role='alert'>y<p style='display: none'>z<p>kept", ["kept"]),
         ("<p><a href=/a>Home</a> | <a href=/b>Blog</a><p>See <a href=/c>this</a>", ["See this"]),
+        (f"<form>x<main>kept &#{'9' * 5000};</main></form>", ["kept \ufffd"]),
         ("<ul><li class='ad'>x<li>kept</ul></div></span><![odd[ x ]]><p>end", ["kept", "end"]),
     ],
+    ids=lambda value: str(value)[:20],
 )
 def test_markup_becomes_lines(html, expected):
     assert [line.text for line in page_lines(html)] == expected

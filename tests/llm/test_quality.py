@@ -42,7 +42,7 @@ def test_the_query_counts_right_and_keeps_good_documents(spark, tables, document
     expected = Counter((row.doc_id, *_counts(row.text)) for row in document_table.itertuples())
     assert Counter((row.doc_id, *(row[name] for name in COUNTS)) for row in found) == expected
     assert not any(row.kept and row.base_failed for row in found)
-    labels = dict(queries.quality_labels(spark, tables).collect())
+    labels = dict(spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality").collect())
     kept = [[row.kept for row in found if not row.base_failed and labels.get(row.doc_id) == label] for label in (0, 1)]
     assert sum(kept[1]) >= 0.98 * len(kept[1]) and sum(kept[0]) <= 0.6 * len(kept[0])
     assert stored_plans and not any("Python" in plan or "Arrow" in plan for plan in stored_plans)
@@ -90,7 +90,7 @@ def test_odd_rows(spark):
     texts += [f"{half} {prose(3, 30)} {half}", f"{half} {prose(3, 29)} {half}"]
     rows = [*enumerate(texts), (9, texts[9]), (9, "short"), (None, texts[9], None)]
     docs = corpus.with_clashing_columns(documents(spark, rows))
-    labels = _labels(spark, [(9, 1), (9, 0), (None, 1), (10, None)])
+    labels = corpus.with_clashing_columns(_labels(spark, [(9, 1), (9, 0), (None, 1), (10, None)]))
     found = quality.assess_quality(docs, labels).collect()
     expected = Counter((row[0], *_counts(row[1])) for row in rows)
     assert Counter((row.doc_id, *(row[name] for name in COUNTS)) for row in found) == expected
