@@ -30,7 +30,8 @@ SAMPLE_PER_CENTROID = 32
 LLOYD_PASSES = 12
 CALIBRATION_QUERIES = 200
 BLOCK_ROWS = 1024
-SHARDS_PER_TASK = 4
+SHARDS_PER_CORE = 4
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 256, 65_536
 
 # An entry with its own cell, or a query with the cells it visits, on its way to a shard. Arrays travel as raw bytes.
 VISIT_COLUMNS = ["shard", "id", "vector", "cells"]
@@ -135,7 +136,7 @@ class MultiIndex:
         candidates: int,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
-        shard_rows: int = 8192,
+        shard_rows: int | None = None,
     ) -> DataFrame:
         """The `k` nearest of at least `candidates` entries: `query_id`, `rank` from 1, `id` and Euclidean `distance`.
 
@@ -145,6 +146,10 @@ class MultiIndex:
         """
         codebooks, sizes, enough = self.codebooks, self.cell_sizes, max(candidates, k + 1)
         starts, width = np.cumsum(sizes) - sizes, codebooks.first.shape[1] + codebooks.second.shape[1]
+        even_share = int(sizes.sum()) // (SHARDS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism)
+        shard_rows = shard_rows or min(max(even_share, MIN_SHARD_ROWS), MAX_SHARD_ROWS)
+        # The work of a query or a shard far exceeds its bytes, so the number of tasks is not left to Spark.
+        tasks = 1 + int(sizes.sum()) // shard_rows
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -162,11 +167,8 @@ class MultiIndex:
 
         held = self.entries.withColumn("spread", F.xxhash64("id")).mapInArrow(place, VISIT)
         asking = _usable(queries, id_column, vector_column).where(F.size("vector") == width)
-        visitors = stream_rows(asking, route, VISIT)
+        visitors = stream_rows(asking.repartition(tasks, "id"), route, VISIT)
         both = held.withColumn("is_query", F.lit(False)).unionByName(visitors.withColumn("is_query", F.lit(True)))
-        # The work of a shard far exceeds its bytes, so the number of tasks is not left to adaptive coalescing.
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, int(sizes.sum()) // (SHARDS_PER_TASK * shard_rows))
         met = both.repartition(tasks, "shard").sortWithinPartitions("shard", "is_query")
         found = stream_rows(met, lambda rows: _search_shards(rows, k), "query_id long, id long, distance double")
         return _top(found, k).select("query_id", "rank", "id", "distance")
