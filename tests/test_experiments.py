@@ -1,6 +1,7 @@
 """Every ready-made experiment with its own seven learners, against its laws and quality floors.
 
-The experiments take minutes each, most of it in short stages, so they are run side by side once.
+A boosted model costs six Spark jobs a round however few the rows. So the custom experiment runs all 100 rounds, and
+the others run side by side on one small station with 10.
 """
 
 import duckdb
@@ -11,6 +12,7 @@ import pytest
 from rainloom.banks.extract import FULL_BANK, bank_vectors
 from rainloom.columns import CORE_MEASURES
 from rainloom.concurrency import run_together
+from rainloom.learning import trees
 from rainloom.learning.evaluation import METRICS
 from rainloom.learning.learners import LEARNERS
 from rainloom.learning.selection import keep_selected
@@ -53,10 +55,11 @@ def folder(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(spark, folder, tables) -> dict[str, list]:
-    names = [*(f"experiment_{name}" for name in (*FEATURE_SETS, "labelled_files")), "raw_to_results"]
-    folders = dict.fromkeys(names, folder) | {"experiment_custom": tables}
-    return run_together(spark, names, lambda name: getattr(queries, name)(spark, folders[name]).collect())
+def results(spark, folder) -> dict[str, list]:
+    names = [f"experiment_{name}" for name in ("memory", "compact_bank", "full_bank", "labelled_files")]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(trees, "BOOSTED_TREES", 10)
+        return run_together(spark, ["raw_to_results", *names], lambda n: getattr(queries, n)(spark, folder).collect())
 
 
 def _rows_of(rows: list, feature_set: str, models: tuple, folder: str) -> list:
@@ -69,9 +72,16 @@ def _rows_of(rows: list, feature_set: str, models: tuple, folder: str) -> list:
     return own
 
 
-@pytest.mark.parametrize(("name", "width"), list(zip(FEATURE_SETS, (20, 60, 9 * 32, None))))
-def test_an_experiment_reaches_its_floor(results, folder, tables, name, width):
-    rows = _rows_of(results[f"experiment_{name}"], name, STANDARD_MODELS, tables if name == "custom" else folder)
+def test_the_custom_experiment_with_all_seven_classifiers_in_full(spark, tables):
+    rows = _rows_of(queries.experiment_custom(spark, tables).collect(), "custom", STANDARD_MODELS, tables)
+    assert [(row.model_name, row.n_features) for row in rows] == [(name, 20) for name in STANDARD_MODELS]
+    assert max(row.roc_auc for row in rows) >= 0.8
+    assert all(row[metric] == round(row[metric], 4) for row in rows for metric in METRICS)
+
+
+@pytest.mark.parametrize(("name", "width"), [("memory", 60), ("compact_bank", 9 * 32), ("full_bank", None)])
+def test_an_experiment_reaches_its_floor(results, folder, name, width):
+    rows = _rows_of(results[f"experiment_{name}"], name, STANDARD_MODELS, folder)
     assert {row.n_features for row in rows} == {width or rows[0].n_features}
     assert max(row.roc_auc for row in rows) >= 0.8
     assert all(row[metric] == round(row[metric], 4) for row in rows for metric in METRICS)

@@ -86,12 +86,13 @@ def test_a_radius_found_at_home_spares_some_cells_even_among_noisy_features(feat
 def test_ten_times_the_rows_take_few_more_candidates_per_query(spark, large_tables):
     matrix = FeatureMatrix.from_columns(spark.read.parquet(f"{large_tables}/feature_rows.parquet"))
     matrix = transforms.standardize(transforms.impute_median(matrix, "zero"), keep_constant=False).materialized()
-    queries, seen = matrix.test.where("row_id % 10 = 0"), []
-    for candidates in (matrix.train.where("row_id % 10 = 0"), matrix.train):
+    a_tenth = "pmod(hash(row_id), 10) = 0"
+    assert 9 < matrix.train.count() / matrix.train.where(a_tenth).count() < 11
+    queries, seen = matrix.test.where(a_tenth), []
+    for candidates in (matrix.train.where(a_tenth), matrix.train):
         index = CellIndex.fit(candidates, 5)
         visits = index.visits(queries, index.probes_for(queries, 5, recall=0.8))
         seen.append(visits.join(index.members.select("cell"), "cell").count() / queries.count())
-    print(seen)
     assert seen[1] < 3 * seen[0] and seen[1] < 0.07 * matrix.train.count()
 
 
