@@ -26,16 +26,20 @@ def attach(
     keys: Sequence[str],
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
+    hot_groups: bool = True,
 ) -> DataFrame:
     """Join a table with one row per group onto the groups' rows.
 
     The table grows with the number of groups, so it is measured first. A small one is broadcast. A large
-    one is joined with a salt, which spreads the rows of a hot group over many tasks.
+    one is joined with a salt, which spreads the rows of a hot group over many tasks. That copies
+    the table, so a caller who knows of no `hot_groups` gets a plain join instead.
     """
     table = materialize(table)
     row_bytes = total(_bytes_of(field.name, field.dataType) for field in table.schema)
     if table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
+    if not hot_groups:
+        return rows.join(table.hint("merge"), list(keys), how)
     salted = add_columns(rows, {"_salt": f"int(pmod(xxhash64(*), {SALTS}))"})
     copies = add_columns(table, {"_salt": f"explode(sequence(0, {SALTS - 1}))"})
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

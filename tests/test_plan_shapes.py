@@ -50,9 +50,10 @@ def test_copies_collapse_before_they_are_shuffled(spark, small_tables):
 
 
 @pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_a_group_table_is_broadcast_only_if_it_is_small(spark, limit, join):
+@pytest.mark.parametrize("hot", [True, False])
+def test_a_group_table_is_broadcast_only_if_it_is_small(spark, limit, join, hot):
     rows = spark.range(300).selectExpr("id", "least(id, 3) AS key")
-    joined = attach(rows, spark.range(1, 4).selectExpr("id AS key", "-id AS value"), ["key"], "left", limit)
+    joined = attach(rows, spark.range(1, 4).selectExpr("id AS key", "-id AS value"), ["key"], "left", limit, hot)
     assert join in _plan(joined)
     assert [row.value for row in joined.sort("id").collect()] == [None, -1, -2] + [-3] * 297
 
