@@ -51,7 +51,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     templates = _templates(materialize(outlines.where("host != ''")).where("size(lines) > 0"))
     text = batched_udf(lambda: _main_text, "string")(html, F.col("template"))
     n_lines = F.coalesce(F.array_size("template"), F.lit(0))
-    return unpack(attach(rows, templates, ["doc"], "left"), text=text, n_template_lines=n_lines)
+    return unpack(attach(rows, templates, ["doc"], "left", hot_groups=False), text=text, n_template_lines=n_lines)
 
 
 def aligned_positions(ours: list, theirs: list) -> list[int]:
