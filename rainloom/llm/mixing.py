@@ -19,7 +19,7 @@ from rainloom.operators.ranks import running_totals
 from rainloom.workspace import materialize
 
 CLASSES_PER_DOUBLING = 4
-ROWS_PER_BAND = 50_000
+ROWS_PER_BAND = 200
 
 
 def plan_mix(
@@ -155,7 +155,7 @@ def _draw(rows: DataFrame, seed: int) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy(keys[:2]).orderBy("band")) - F.col("count")
     offsets = banded.groupBy(keys).count().select(*keys, earlier.alias("earlier"))
     place = F.col("earlier") + F.row_number().over(Window.partitionBy(keys).orderBy("order", "doc"))
-    return attach(banded, offsets, keys).withColumn("drawn", place <= F.col("sample_size"))
+    return attach(banded, offsets, keys, hot_groups=False).withColumn("drawn", place <= F.col("sample_size"))
 
 
 def _odds(probability: Column) -> Column:
