@@ -29,6 +29,9 @@ LANE_BITS = 16
 # A bucket with more lines than this is cut into tiles, so that no task holds all of it.
 TILE_LINES = 2000
 
+# Crowded buckets are recognised from one line in so many. That affects the balance of tasks, never the result.
+SIZED_FROM_ONE_IN = 16
+
 # Shuffling a row costs about as much as comparing so many fingerprints.
 COMPARISONS_PER_ROW = 100
 
@@ -65,7 +68,7 @@ def remove_fuzzy_lines(
     repeated = look_up(occurrences.drop("fingerprint"), lines.where("n_rows > 1"), ["line"])
     places = repeated.where("place != first").select("place").union(_variants(suspects, max_bits, min_similarity))
     removed = places.groupBy("place.doc").agg(F.collect_set("place.number").alias("removed"))
-    return _without_lines(rows.join(materialize(removed), "doc", "left"), text_column, count_column)
+    return _without_lines(attach(rows, removed, ["doc"], "left", hot_groups=False), text_column, count_column)
 
 
 def pigeonhole_masks(max_bits: int, n_lines: int) -> list[int]:
@@ -98,8 +101,9 @@ def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
     tokenised = split.select(*place, _tokens(F.col("raw")).alias("tokens"))
     hashed = tokenised.select(*place, F.xxhash64("tokens").alias("line"), F.array_distinct("tokens").alias("tokens"))
     fits = F.size("tokens") < 1 << LANE_BITS - 1
-    hashed = hashed.withColumn("bit_by_bit", F.when(~fits, _simhash_bit_by_bit(F.col("tokens"))))
-    exploded = hashed.withColumn("token", F.explode(F.when(fits, F.col("tokens")).otherwise(F.array(F.lit("")))))
+    hashed = hashed.withColumn("bit_by_bit", F.when(fits, 0).otherwise(_simhash_bit_by_bit(F.col("tokens"))))
+    exploded = hashed.withColumn("token", F.explode(F.when(fits, F.col("tokens")).otherwise(F.array(F.lit(None)))))
+    features = exploded.withColumn("hash", F.when(F.isnull("token"), 0).otherwise(F.xxhash64("token")))
 
     lanes = sum(1 << bit for bit in range(0, 64, LANE_BITS))
     # A lane that starts so far below its second highest bit reaches that bit only with a majority.
@@ -107,11 +111,11 @@ def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
     start = f"{lanes} * ({(1 << flag) - 1} - count(*) div 2)"
     sums = (f"{start} + sum(shiftright(hash, {offset}) & {lanes})" for offset in range(LANE_BITS))
     majority = " | ".join(f"shiftleft(shiftright({total}, {flag}) & {lanes}, {i})" for i, total in enumerate(sums))
-    grouped = exploded.withColumn("hash", F.xxhash64("token")).groupBy(*place, "line", "bit_by_bit")
-    return grouped.agg(F.expr(majority).alias("majority")).select(
+    counted = features.groupBy(*place, "line", "bit_by_bit").agg(F.expr(majority).alias("by_lanes"))
+    return counted.select(
         F.struct(F.struct(*place[:3]).alias("doc"), "number").alias("place"),
         "line",
-        F.coalesce("bit_by_bit", "majority").alias("fingerprint"),
+        F.expr("bit_by_bit | by_lanes").alias("fingerprint"),
     )
 
 
@@ -136,16 +140,18 @@ def _suspects(lines: DataFrame, masks: list[int], max_bits: int) -> DataFrame:
     """
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in masks]
     bucketed = lines.select("line", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    sizes = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_LINES).alias("tiles"))
+    tiles = F.ceil(F.count("*") * SIZED_FROM_ONE_IN / TILE_LINES).alias("tiles")
+    sizes = bucketed.where(F.col("line") % SIZED_FROM_ONE_IN == 0).groupBy("bucket").agg(tiles)
     crowded = sizes.where("tiles > 1").orderBy(F.desc("tiles"), "bucket").limit(HOT_KEYS)
+    marked = bucketed.join(F.broadcast(crowded.select("bucket", F.struct("*").alias("crowd"))), "bucket", "left")
     # A line of a crowded bucket gets a room to itself, where it meets only its own copy.
-    room = F.when(F.col("tiles").isNull(), F.col("bucket")).otherwise(F.col("line"))
-    placed = bucketed.join(F.broadcast(crowded), "bucket", "left").withColumn("room", room).repartition("room")
+    placed = marked.selectExpr("line", "fingerprint", "crowd", "IF(crowd IS NULL, bucket, line) AS room")
+    placed = placed.repartition("room")
     others = placed.toDF(*(f"other_{name}" for name in placed.columns))
-    partners = F.expr("room = other_room AND (line != other_line OR tiles = other_tiles)")
+    partners = F.expr("room = other_room AND (line != other_line OR crowd = other_crowd)")
     met = placed.join(others, _near("fingerprint", "other_fingerprint", max_bits) & partners, "semi")
-    buckets = F.collect_list(F.struct("bucket", F.coalesce("tiles", F.lit(1)).alias("tiles")))
-    found = attach(lines, met.groupBy("line").agg(buckets.alias("buckets")), ["line"])
+    buckets = F.expr("collect_list(coalesce(crowd, struct(room AS bucket, 1L AS tiles))) AS buckets")
+    found = attach(lines, met.groupBy("line").agg(buckets), ["line"], hot_groups=False)
     return found.select("first", "fingerprint", "buckets")
 
 
@@ -158,7 +164,8 @@ def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
         )
 
     wanted = lines.groupBy("first.doc").agg(F.collect_list(F.struct(*lines.columns)).alias("wanted"))
-    return attach(texts, wanted, ["doc"]).select(F.inline(let(F.split("text", "\n"), fetch))).distinct()
+    found = attach(texts, wanted, ["doc"], hot_groups=False)
+    return found.select(F.inline(let(F.split("text", "\n"), fetch))).distinct()
 
 
 def _variants(suspects: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -63,7 +64,7 @@ def test_the_shortcuts_never_change_the_edit_similarity(spark):
     assert [row[0] for row in found.collect()] == [_is_similar(*pair) for pair in pairs]
 
 
-def test_tiled_families_of_variants_lose_no_link(spark, monkeypatch):
+def test_tiled_families_of_variants_lose_no_link_without_broadcasts(spark, monkeypatch):
     draw, lines = random.Random(6), []
     for family, size in enumerate((90, 12, 5, 2)):
         base = prose(family, 41)
@@ -73,6 +74,7 @@ def test_tiled_families_of_variants_lose_no_link(spark, monkeypatch):
     draw.shuffle(lines)
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)]
     monkeypatch.setattr(fuzzy_lines, "TILE_LINES", 10)
+    monkeypatch.setattr(fuzzy_lines, "attach", partial(fuzzy_lines.attach, broadcast_bytes=0))
     found = sorted(fuzzy_lines.remove_fuzzy_lines(documents(spark, enumerate(texts))).collect())
     assert [row.text for row in found] == _expected(texts)
     assert sum(row.n_removed_lines for row in found) > 100
