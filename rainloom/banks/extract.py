@@ -63,6 +63,11 @@ def _feature_names(measure: str, entries: Collection[str]) -> list[str]:
     return safe_names(f"{measure}__{name}" for name in entries)
 
 
+def bank_names(measures: Sequence[str], families: Sequence[Family], size: int = WINDOW_SIZE) -> list[str]:
+    _, entries = _entries(families, size)
+    return [name for measure in measures for name in _feature_names(measure, entries)]
+
+
 def measure_vectors(
     df: DataFrame, series: Series, measures: Sequence[str], families: Sequence[Family], size: int = WINDOW_SIZE
 ) -> tuple[DataFrame, dict[str, list[str]]]:

@@ -81,7 +81,7 @@ def custom_features(
     series: Series = PREPARED,
 ) -> FeatureMatrix:
     """The custom features of every labelled hour that has all of them."""
-    return _labelled_matrix(hours, labels, custom_groups(chosen, measures), series).drop_incomplete()
+    return labelled_matrix(hours, labels, custom_groups(chosen, measures), series).drop_incomplete()
 
 
 def memory_features(
@@ -94,7 +94,7 @@ def memory_features(
     """The memory features of every labelled hour where all are finite, for those of the `measures` present."""
     require_time(hours)
     groups = memory_groups(_present_measures(hours, measures))
-    return _labelled_matrix(hours, labels, groups, series, unlabelled_too).drop_incomplete(infinite_too=True)
+    return labelled_matrix(hours, labels, groups, series, unlabelled_too).drop_incomplete(infinite_too=True)
 
 
 def custom_table(hours: DataFrame, labels: DataFrame, series: Series = PREPARED) -> DataFrame:
@@ -137,9 +137,10 @@ def _present_measures(hours: DataFrame, measures: Sequence[str]) -> list[str]:
     return [name for name in measures if name in hours.columns]
 
 
-def _labelled_matrix(
+def labelled_matrix(
     hours: DataFrame, labels: DataFrame, groups: Mapping[str, Features], series: Series, unlabelled_too: bool = False
 ) -> FeatureMatrix:
+    """The features of `groups` with the next hour's label, complete or not."""
     features = combine(groups.values())
     vector = replace(features, columns={FEATURES: array(f"double({sql})" for sql in features.columns.values())})
     # The label joins while the rows are narrow. Hours without one stay until they have served as history.

@@ -24,8 +24,16 @@ def standardize_per_series(df: DataFrame, keys: Sequence[str], columns: Sequence
 
     A column that is constant in them is only centred. A series without train rows is left out.
     """
+    return apply_scaling(df, fit_scaling(df.where(f"{SPLIT} = '{TRAIN}'"), keys, columns), keys, columns)
+
+
+def fit_scaling(train: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per series with the mean and scale of each column."""
     fitted = {f"_{name}_mean": exact_mean(name) for name in columns}
-    fitted |= {f"_{name}_scale": scale(name) for name in columns}
-    rows = attach(df, aggregate(df.where(f"{SPLIT} = '{TRAIN}'"), keys, fitted), keys)
+    return aggregate(train, keys, fitted | {f"_{name}_scale": scale(name) for name in columns})
+
+
+def apply_scaling(df: DataFrame, scaling: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    rows = attach(df, scaling, keys)
     scaled = {name: f"({name} - _{name}_mean) / _{name}_scale" for name in columns}
     return add_columns(rows, scaled).select(*df.columns)

@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from rainloom.banks.extract import COMPACT_BANK, FULL_BANK, bank_vectors, measure_vectors
+from rainloom.banks.extract import COMPACT_BANK, FULL_BANK, bank_names, bank_vectors, measure_vectors
 from rainloom.banks.windows import MEASURE, WINDOW_SIZE
 from rainloom.columns import CORE_MEASURES, RAIN, SPLIT, STATION, TIME, TRAIN
 from rainloom.concurrency import run_together
@@ -23,7 +23,7 @@ from rainloom.matrix import FEATURES, LABEL, ROW_ID, FeatureMatrix
 from rainloom.operators.groups import attach
 from rainloom.operators.labels import with_label
 from rainloom.operators.ranks import dense_numbers
-from rainloom.operators.series import PREPARED, Series
+from rainloom.operators.series import PREPARED, Series, combine
 from rainloom.operators.validation import require_columns, require_time
 from rainloom.sources.files import Location
 from rainloom.workspace import materialize, scratch_folder
@@ -50,10 +50,15 @@ def _stored(matrix: FeatureMatrix, hours: DataFrame) -> FeatureMatrix:
 
 
 def custom_matrix(
-    hours: DataFrame, labels: DataFrame, n_features: int = CUSTOM_FEATURES, measures: Sequence[str] = CORE_MEASURES
+    hours: DataFrame,
+    labels: DataFrame,
+    n_features: int = CUSTOM_FEATURES,
+    measures: Sequence[str] = CORE_MEASURES,
+    lags: Mapping[str, Sequence[int]] | None = None,
 ) -> FeatureMatrix:
     """The custom features that are most relevant and least redundant, in order of choice."""
-    matrix = _stored(sets.custom_features(hours, labels, sets.fit_lags(hours, labels, measures), measures), hours)
+    lags = sets.fit_lags(hours, labels, measures) if lags is None else lags
+    matrix = _stored(sets.custom_features(hours, labels, lags, measures), hours)
     return matrix.keep([row.feature for row in sorted(select_mrmr(matrix, n_features).collect())])
 
 
@@ -88,6 +93,15 @@ def compact_bank_matrix(
     return transforms.impute_median(_stored(FeatureMatrix(vectors.where(_LABELLED), names), hours), "dropped")
 
 
+def built_features(feature_set: str, hours: DataFrame, labels: DataFrame, measures: Sequence[str]) -> list[str]:
+    """The names of a set's features before any is dropped or chosen."""
+    if feature_set == "custom":
+        return combine(sets.custom_groups(sets.fit_lags(hours, labels, measures), measures).values()).names
+    if feature_set == "memory":
+        return combine(sets.memory_groups(measures).values()).names
+    return bank_names(measures, {"full_bank": FULL_BANK, "compact_bank": COMPACT_BANK}[feature_set])
+
+
 def _labelled_hours(hours: DataFrame, labels: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, Series]:
     require_time(hours)
     require_columns(hours, measures)

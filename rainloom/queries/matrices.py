@@ -16,6 +16,7 @@ from rainloom.neighbours.approximate import approximate_neighbours
 from rainloom.neighbours.join import nearest_neighbours
 from rainloom.operators import correlation
 from rainloom.operators.labels import with_next_label
+from rainloom.plans.experiments import compare_learners
 from rainloom.plans.feature_sets import CUSTOM_FEATURES, MEMORY_FEATURES
 from rainloom.session import tuned
 from rainloom.sources.splits import read_prepared
@@ -186,3 +187,9 @@ def model_per_station(spark: SparkSession, folder: str) -> DataFrame:
     models = per_series.fit_per_series(train, [STATION], CORE_MEASURES, LABEL)
     scored = per_series.score_per_series(test, models, [STATION], CORE_MEASURES)
     return scored.select(STATION, TIME, LABEL, "predicted", "score")
+
+
+@tuned
+def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven classifiers compared by quality, and by the time that each alone takes to fit and score."""
+    return compare_learners(_scaled(spark, folder).materialized(), scratch_folder(spark, "learners"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainloom.operators import metrics, reports
+from rainloom.operators import decisions, metrics, reports
 from rainloom.operators.metrics import MODEL_KEY
 from rainloom.session import tuned
 from rainloom.sources.csv import write_csv
@@ -39,6 +39,18 @@ def ranking_metrics_approx(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.ranking_metrics_approx(_outcomes(spark, folder, "score"), MODEL_KEY)
 
 
+@tuned
+def choose_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """The score from which each logged model should announce rain, for the best F1 and balanced accuracy."""
+    return decisions.choose_thresholds(_outcomes(spark, folder, "score"))
+
+
+@tuned
+def compare_models_paired(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether one logged model really beats another of its run, on the hours that both scored."""
+    return decisions.compare_paired(read_table(spark, folder, "predictions"))
+
+
 @tuned
 def best_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's best model per feature set by F1, and its best overall by balanced accuracy."""

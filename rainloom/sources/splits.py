@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainloom.columns import CORE_MEASURES, RAIN, SPLIT, STATION, TEST, TIME, TRAIN
 from rainloom.sources.csv import read_csv, write_csv
-from rainloom.sources.files import Location
+from rainloom.sources.files import Location, require_path
 from rainloom.sources.tables import read_table, table_path
 
 
@@ -47,6 +47,15 @@ def read_splits(
     return _read(spark, folder, "features", measures), _read(spark, folder, "labels", measures)
 
 
+def stored_measures(spark: SparkSession, folder: str) -> list[str]:
+    """The measures that the headers of the two feature outputs name, which must agree."""
+    paths = (require_path(spark, f"{folder}/{split}_features", f"the {split} features") for split in (TRAIN, TEST))
+    train, test = (spark.read.csv(path, header=True).drop(TIME, STATION).columns for path in paths)
+    if train != test:
+        raise ValueError(f"The train and test files hold different measures: {train} and {test}")
+    return train
+
+
 def write_labelled(hours: DataFrame, folder: str, measures: Sequence[str] = CORE_MEASURES) -> None:
     """Write hours that carry their own `rain` as `train_labelled` and `test_labelled`."""
     _write(hours, folder, "labelled", measures)

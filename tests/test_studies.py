@@ -80,6 +80,13 @@ def test_series_too_short_for_a_test_window_still_give_their_rows(spark, small_t
     assert all(row.test_rows == 0 and row.train_rows > 0 and row.tp is row.roc_auc is None for row in rows)
 
 
+def test_a_study_of_other_measures_counts_the_features_it_builds(spark, small_tables):
+    rows = queries.study_other_measures(spark, small_tables).collect()
+    built = {row.feature_set: row.n_built for row in rows}
+    assert len(rows) == 8 and rows[0].__fields__[2:5] == ["learner", "n_built", "n_features"]
+    assert 255 <= built.pop("custom") <= 265 and built == {"memory": 445, "full_bank": 3530, "compact_bank": 320}
+
+
 def test_a_study_starts_again_from_the_stage_whose_settings_changed(spark, small_tables, tmp_path, monkeypatch):
     stages = []
 
