@@ -16,7 +16,7 @@ from rainloom.features import sets
 from rainloom.functions.sql import add_columns
 from rainloom.functions.times import hour_number
 from rainloom.learning import transforms
-from rainloom.learning.mutual_information import mutual_information
+from rainloom.learning.mutual_information import NEIGHBOURS, mutual_information
 from rainloom.learning.selection import keep_selected, mark_best, select_mrmr
 from rainloom.learning.significance import FALSE_DISCOVERY_RATE, control_false_discoveries, relation_tests
 from rainloom.matrix import FEATURES, LABEL, ROW_ID, FeatureMatrix
@@ -65,8 +65,10 @@ def custom_matrix(
 def memory_matrix(
     hours: DataFrame, labels: DataFrame, n_features: int = MEMORY_FEATURES, measures: Sequence[str] = CORE_MEASURES
 ) -> FeatureMatrix:
-    """The weather-memory features with the most mutual information, standardised."""
+    """The weather-memory features with the most mutual information, standardised; none if a class is too small."""
     matrix = _stored(sets.memory_features(hours, labels, measures), hours)
+    if min(matrix.class_sizes()[TRAIN]) <= NEIGHBOURS:
+        return matrix.keep([])
     best = mark_best(mutual_information(matrix), "mutual_info", n_features)
     return transforms.standardize(keep_selected(matrix, best).materialized())
 
