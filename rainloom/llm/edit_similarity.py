@@ -12,7 +12,7 @@ def similar(one: Column, other: Column, min_similarity: float) -> Column:
     The distance costs the square of the length. So the common start and end are cut off, and it is computed only if
     two cheap upper bounds leave the answer open. Neither line may hold a line break.
     """
-    allowed = F.floor((1 - min_similarity) * F.greatest(F.length(one), F.length(other)) + 1e-9).cast("int")
+    allowed = allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
 
     def close_enough(cores: Column) -> Column:
         short = F.greatest(F.length(cores[0]), F.length(cores[1])) <= allowed
@@ -22,6 +22,11 @@ def similar(one: Column, other: Column, min_similarity: float) -> Column:
     return let(let(let(F.array(one, other), _reversed_rests), _reversed_rests), close_enough)
 
 
+def allowed_edits(length: Column, min_similarity: float) -> Column:
+    """The greatest distance of two similar lines, the longer of which has this `length`."""
+    return F.floor((1 - min_similarity) * length + 1e-9).cast("int")
+
+
 def _piece_by_piece(one: Column, other: Column) -> Column:
     """An upper bound: the distances of the short pieces that cutting after every shared run of three words leaves."""
 

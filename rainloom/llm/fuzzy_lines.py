@@ -1,14 +1,17 @@
 """Removing lines that a corpus repeats with small differences, with DataFrame operations only.
 
-Two distinct lines are linked if their SimHash fingerprints differ in at most `max_bits` bits and their edit similarity
-is high enough. Cut into more blocks than `max_bits`, two such fingerprints must agree in the remaining blocks, so a
-join on those blocks misses no link. Only the connected groups matter, so a family of variants is first chained
-together through its sorted neighbours, and after that only lines of different groups are compared.
+Two distinct lines are linked if their edit similarity is high enough. Two searches propose the pairs to check. One is
+that of `line_sketches`, by spelling. The other finds SimHash fingerprints of words that differ in at most `max_bits`
+bits: cut into more blocks than that, they must agree in the remaining blocks. Only the connected groups matter, so a
+family of variants is first chained together through its sorted neighbours, and after that only lines of different
+groups are compared.
 
 A distinct line goes by `first`, the place of its first occurrence.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rainloom.llm.components import connected_components, relabel
 from rainloom.llm.edit_similarity import similar
+from rainloom.llm.line_sketches import mark, near, sketch_buckets
 from rainloom.llm.rows import HOT_KEYS, document_key, keyed, look_up, unpack
 from rainloom.llm.text import let
 from rainloom.operators.groups import attach
@@ -35,6 +39,12 @@ SIZED_FROM_ONE_IN = 16
 # Shuffling a row costs about as much as comparing so many fingerprints.
 COMPARISONS_PER_ROW = 100
 
+# The buckets are searched in up to so many passes, so that only a part of them is on disk at a time.
+MAX_PASSES = 8
+MIN_LINES_PER_PASS = 150_000
+
+Near = Callable[[Column, Column], Column]
+
 
 def remove_fuzzy_lines(
     docs: DataFrame,
@@ -49,6 +59,9 @@ def remove_fuzzy_lines(
     The similarity of two normalised lines is 1 - Levenshtein distance / the greater length. First means by id, nulls
     last, then by line number, so repeats within a document go as well. Lines without a letter or digit always stay.
 
+    No link is missed between lines of up to 14 characters, or with fingerprints within `max_bits`. Any other is found
+    with a chance: nearly always for a changed word, less often the more separate edits there are for the line's length.
+
     Returns every row with its text cleaned, even if nothing is left of it. The number of removed lines goes into
     `count_column`, if one is named, replacing an input column of that name. Null and empty texts come back unchanged,
     and long lines are compared whole. Rows that share id and text are one document and get the same result, and
@@ -62,11 +75,15 @@ def remove_fuzzy_lines(
     lines = materialize(
         occurrences.groupBy("line", "fingerprint").agg(F.min("place").alias("first"), F.count("*").alias("n_rows"))
     )
-    masks = pigeonhole_masks(max_bits, lines.count())
-    suspects = materialize(_with_text(_suspects(lines, masks, max_bits), texts))
+    n_lines, is_near = lines.count(), partial(near, max_bits=max_bits, min_similarity=min_similarity)
+    by_words = _fingerprint_buckets(lines, pigeonhole_masks(max_bits, n_lines))
+    bucketed = by_words.union(sketch_buckets(_normalised_lines(texts), min_similarity))
+    suspects = materialize(_suspects(lines, n_lines, bucketed, is_near))
+    spelled = materialize(_with_text(suspects.select("first", "line"), texts).drop("first"))
+    variants = _variants(suspects, spelled, is_near, min_similarity)
 
     repeated = look_up(occurrences.drop("fingerprint"), lines.where("n_rows > 1"), ["line"])
-    places = repeated.where("place != first").select("place").union(_variants(suspects, max_bits, min_similarity))
+    places = repeated.where("place != first").select("place").union(variants)
     removed = places.groupBy("place.doc").agg(F.collect_set("place.number").alias("removed"))
     return _without_lines(attach(rows, removed, ["doc"], "left", hot_groups=False), text_column, count_column)
 
@@ -91,6 +108,12 @@ def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), SEPARATOR), "")
 
 
+def _normalised_lines(texts: DataFrame) -> DataFrame:
+    split = texts.select(F.explode(F.split("text", "\n")).alias("raw"))
+    tokenised = split.select(_tokens(F.col("raw")).alias("tokens"))
+    return tokenised.select(F.xxhash64("tokens").alias("line"), F.array_join("tokens", " ").alias("text"))
+
+
 def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
     """Each line's `place`, the hash of its tokens as `line`, and the SimHash of its distinct tokens.
 
@@ -129,30 +152,38 @@ def _simhash_bit_by_bit(tokens: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), add_bit)
 
 
-def _near(one: str, other: str, max_bits: int) -> Column:
-    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= max_bits
+def _fingerprint_buckets(lines: DataFrame, masks: list[int]) -> DataFrame:
+    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in masks]
+    return lines.select("line", mark(F.col("fingerprint")).alias("mark"), F.explode(F.array(*keys)).alias("bucket"))
 
 
-def _suspects(lines: DataFrame, masks: list[int], max_bits: int) -> DataFrame:
-    """The few lines that may have a link, each with the `buckets` where it may, and their numbers of tiles.
+def _suspects(lines: DataFrame, n_lines: int, bucketed: DataFrame, is_near: Near) -> DataFrame:
+    """The few lines that may have a link, each with the `buckets` where it may, their tiles and its marks."""
+    passes = min(max(n_lines // MIN_LINES_PER_PASS, 1), MAX_PASSES)
+    parts = (bucketed.where(F.pmod("bucket", F.lit(passes)) == part) for part in range(passes))
+    met = reduce(DataFrame.union, (materialize(_meetings(part, is_near)) for part in parts))
+    buckets = met.groupBy("line").agg(F.collect_list(F.struct("bucket", "tiles", "mark")).alias("buckets"))
+    return lines.select("first", "line").join(buckets, "line")
 
-    Those are the buckets where it meets a near fingerprint, and without looking all crowded ones.
-    """
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in masks]
-    bucketed = lines.select("line", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+
+def _meetings(bucketed: DataFrame, is_near: Near) -> DataFrame:
+    """The buckets where a line meets a near mark, and without looking all crowded ones."""
     tiles = F.ceil(F.count("*") * SIZED_FROM_ONE_IN / TILE_LINES).alias("tiles")
     sizes = bucketed.where(F.col("line") % SIZED_FROM_ONE_IN == 0).groupBy("bucket").agg(tiles)
     crowded = sizes.where("tiles > 1").orderBy(F.desc("tiles"), "bucket").limit(HOT_KEYS)
     marked = bucketed.join(F.broadcast(crowded.select("bucket", F.struct("*").alias("crowd"))), "bucket", "left")
     # A line of a crowded bucket gets a room to itself, where it meets only its own copy.
-    placed = marked.selectExpr("line", "fingerprint", "crowd", "IF(crowd IS NULL, bucket, line) AS room")
-    placed = placed.repartition("room")
+    placed = marked.selectExpr("line", "mark.*", "crowd", "IF(crowd IS NULL, bucket, line) AS room")
+    # Most lines are alone in their bucket, and are spared the join.
+    company = F.count("*").over(Window.partitionBy("room")) > 1
+    placed = materialize(placed.withColumn("company", company).where("company OR crowd IS NOT NULL").drop("company"))
     others = placed.toDF(*(f"other_{name}" for name in placed.columns))
     partners = F.expr("room = other_room AND (line != other_line OR crowd = other_crowd)")
-    met = placed.join(others, _near("fingerprint", "other_fingerprint", max_bits) & partners, "semi")
-    buckets = F.expr("collect_list(coalesce(crowd, struct(room AS bucket, 1L AS tiles))) AS buckets")
-    found = attach(lines, met.groupBy("line").agg(buckets), ["line"], hot_groups=False)
-    return found.select("first", "fingerprint", "buckets")
+    # Marks travel as plain columns, which take less room in a shuffle.
+    parts = bucketed.schema["mark"].dataType.names
+    own, other = (F.struct(*(F.col(side + name).alias(name) for name in parts)) for side in ("", "other_"))
+    met = placed.join(others, partners & is_near(own, other), "semi").withColumn("mark", own)
+    return met.selectExpr("line", "mark", "coalesce(crowd.bucket, room) AS bucket", "coalesce(crowd.tiles, 1) AS tiles")
 
 
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -168,15 +199,17 @@ def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return found.select(F.inline(let(F.split("text", "\n"), fetch))).distinct()
 
 
-def _variants(suspects: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
-    """The lines that are connected to an earlier one."""
-    link = F.struct(F.col("one.component").alias("a"), F.col("other.component").alias("b"))
-    # A generator, because Spark would push a filter down and verify a pair once for every bucket that it shares.
-    verified = F.inline(F.when(similar(F.col("one.text"), F.col("other.text"), min_similarity), F.array(link)))
+def _variants(suspects: DataFrame, spelled: DataFrame, is_near: Near, min_similarity: float) -> DataFrame:
+    """The lines that are connected to an earlier one. Texts are joined to distinct pairs, not to every bucket."""
+    link = F.struct("a", "b")
+    # A generator, because Spark would push a filter down into the joins.
+    verified = F.inline(F.when(similar(F.col("text"), F.col("other_text"), min_similarity), F.array(link)))
+    ends = ["one.component AS a", "other.component AS b", "one.line", "other.line AS other_line"]
 
     def connect(pairs: DataFrame) -> DataFrame:
-        near = pairs.where(_near("one.fingerprint", "other.fingerprint", max_bits)).select("one", "other")
-        return connected_components(near.distinct().select(verified))
+        close = materialize(pairs.where(is_near(F.col("one.mark"), F.col("other.mark"))).selectExpr(*ends).distinct())
+        with_texts = close.join(spelled, "line").join(spelled.toDF("other_line", "other_text"), "other_line")
+        return connected_components(with_texts.select(verified))
 
     alone = suspects.withColumn("component", F.col("first"))
     chains = connect(_sorted_neighbours(_in_tiles(alone)))
@@ -185,13 +218,14 @@ def _variants(suspects: DataFrame, max_bits: int, min_similarity: float) -> Data
 
 
 def _in_tiles(lines: DataFrame) -> DataFrame:
-    placed = lines.select("first", F.struct("fingerprint", "component", "text").alias("one"), F.inline("buckets"))
-    return placed.withColumn("tile", F.pmod(F.xxhash64("bucket", "first"), F.col("tiles"))).drop("first")
+    placed = lines.select("line", "component", F.inline("buckets"))
+    tile = F.pmod(F.xxhash64("bucket", "line"), F.col("tiles"))
+    return placed.select("bucket", "tiles", tile.alias("tile"), F.struct("mark", "component", "line").alias("one"))
 
 
 def _sorted_neighbours(tiled: DataFrame) -> DataFrame:
     """One pair per line and bucket, which is enough to connect most of a dense family."""
-    order = Window.partitionBy("bucket", "tile").orderBy("one.fingerprint", "one.text")
+    order = Window.partitionBy("bucket", "tile").orderBy("one.mark", "one.line")
     return tiled.withColumn("other", F.lag("one").over(order))
 
 

@@ -8,7 +8,6 @@ from itertools import combinations
 import numpy as np
 import pytest
 import regex
-import xxhash
 from pyspark.sql import functions as F
 
 from rainloom.llm import fuzzy_lines, queries
@@ -31,12 +30,43 @@ def _normalised(line: str) -> str:
     return " ".join(regex.findall(r"[\p{L}\p{Nd}\p{M}]+", line.lower()))
 
 
+def _common_letters(one: str, other: str) -> int:
+    """The length of the longest common subsequence. Every letter outside it takes an edit."""
+    places = Counter()
+    for at, letter in enumerate(other):
+        places[letter] |= 1 << at
+    row = ones = (1 << len(other)) - 1
+    for letter in one:
+        matches = row & places[letter]
+        row = ((row + matches) | (row - matches)) & ones
+    return len(other) - row.bit_count()
+
+
+def _groups(lines: set[str]) -> dict:
+    """By edit similarity alone. An edit spoils at most n runs of n letters, which rules out most pairs at once."""
+
+    def runs(line: str, n: int) -> set[tuple]:
+        counts = Counter(line[start : start + n] for start in range(len(line) - n + 1))
+        return {(run, copy) for run, count in counts.items() for copy in range(count)}
+
+    def possible(short: str, long: str) -> bool:
+        edits = len(long) // 5
+        if len(long) - len(short) > edits or any(len(own[long, n] - own[short, n]) > n * edits for n in (3, 4)):
+            return False
+        return len(long) - _common_letters(short, long) <= edits
+
+    own = {(line, n): runs(line, n) for line in lines for n in (3, 4)}
+    groups = {line: frozenset([line]) for line in lines}
+    for short, long in combinations(sorted(lines, key=len), 2):
+        if long not in groups[short] and possible(short, long) and _is_similar(short, long):
+            joined = groups[short] | groups[long]
+            groups.update(dict.fromkeys(joined, joined))
+    return groups
+
+
 def _expected(texts: list[str]) -> list[str]:
     lines = {_normalised(line) for text in texts for line in text.split("\n")} - {""}
-    hashes = {line: [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line.split())] for line in lines}
-    prints = {line: corpus.majority_bits(own) for line, own in hashes.items()}
-    near = [(a, b) for a, b in combinations(lines, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
-    groups, seen = corpus.components_of(lines, [pair for pair in near if _is_similar(*pair)]), Counter()
+    groups, seen = _groups(lines), Counter()
 
     def stays(line: str) -> bool:
         group = groups.get(_normalised(line))
@@ -80,6 +110,20 @@ def test_tiled_families_of_variants_lose_no_link_without_broadcasts(spark, monke
     assert sum(row.n_removed_lines for row in found) > 100
 
 
+def test_changed_words_and_letters_are_found_at_every_length(spark, monkeypatch):
+    # The lines and their misspellings are made up for the test.
+    lines = [prose((size, n), size) for size in (6, 10, 15, 30, 90) for n in range(20)]
+    changed = [with_word(line, n % 6, "other") for n, line in enumerate(lines)]
+    unspaced = prose("unspaced", 40).replace(" ", "")
+    lines += ["Colour", "Privacy policy", unspaced]
+    changed += ["Color", "Privasy polisy", f"{unspaced[:70]}é{unspaced[72:]}"]
+    texts = ["\n".join(lines), "\n".join(changed)]
+    monkeypatch.setattr(fuzzy_lines, "MIN_LINES_PER_PASS", 60)
+    found = sorted(fuzzy_lines.remove_fuzzy_lines(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in found] == _expected(texts)
+    assert found[1].n_removed_lines > 95
+
+
 def test_the_query_equals_brute_force_without_python(spark, small_tables, stored_plans):
     texts = [row.text for row in sorted(spark.read.parquet(f"{small_tables}/documents.parquet").collect())]
     found = queries.fuzzy_line_removal(spark, small_tables).checkpoint()
