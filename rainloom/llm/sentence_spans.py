@@ -1,20 +1,33 @@
-"""Removing passages that a corpus repeats, found as runs of consecutive sentences."""
+"""Removing passages that a corpus repeats, found as runs of consecutive sentences or words.
+
+A passage may start at any word, and hashing them all is costly. So each has an anchor, its run of a few words with the
+smallest hash, and consecutive passages with one anchor are hashed together as a stretch. Equal passages have equal
+anchors, so only where different stretches share an anchor need their passages be compared one by one.
+"""
 
 import re
+from bisect import bisect_left, bisect_right
 from functools import partial
 from itertools import pairwise
 
+import numpy as np
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainloom.llm.rows import batched_udf, document_key, keyed, look_up, unpack
+from rainloom.operators.groups import attach
 from rainloom.workspace import materialize
 
 # What ends a sentence: a line break, an East Asian stop, or a stop with its closing quotes before white space.
 SENTENCE_END = re.compile(r"""[\n。！？.!?…](?:(?<=[\n。！？])|["'”’»)\]]*\s)\s*""")
 
 HASH_BYTES = 12
+ANCHOR_WORDS = 8
+PASSAGES_AT_ONCE = 4096
+
+EXTENTS = "array<struct<start: int, end: int, span: binary, anchor: long>>"
 CLEANED = "struct<text: string, n_removed: long, spans: array<struct<start: long, end: long>>>"
 
 
@@ -24,35 +37,35 @@ def remove_repeated_spans(
     enough_words: int = 25,
     id_column: str = "doc_id",
     text_column: str = "text",
+    passage_words: int = 50,
 ) -> DataFrame:
-    """Delete every sentence that lies in a span which the corpus has shown before.
+    """Delete every sentence that lies in a span, and every word in a passage, which the corpus has shown before.
 
     A span starts at each sentence and runs over `span_sentences` of them. It ends sooner once it holds
     `enough_words` words, so that a passage of one or two long sentences is found too. Spans are equal if their words
-    are, whatever white space parts them. The first occurrence stays: by id, nulls last, then by position.
-
-    Returns every row with its text cleaned, `n_removed_sentences`, and `removed_spans`: the deleted ranges of the
-    original text, in code points from 0, end excluded. These replace input columns of the same names. Null and
-    empty texts, and texts too short for a span, come back unchanged; long texts are read whole. Rows that share id
-    and text are one document and get the same result, and different texts under one id are ordered by their hash.
-    An empty table gives no rows.
+    are, whatever white space parts them. The first occurrence stays: by id, nulls last, then by position. The same
+    holds for a passage, which is any `passage_words` words in a row, wherever sentences start and end.
+
+    Returns every row with its text cleaned, `n_removed_sentences`, which counts those that are wholly gone, and
+    `removed_spans`: the deleted ranges of the original text, in code points from 0, end excluded. These replace input
+    columns of the same names. Null and empty texts, and texts too short for a span, come back unchanged; long texts
+    are read whole. Rows that share id and text are one document and get the same result, and different texts under one
+    id are ordered by their hash. An empty table gives no rows.
     """
-    if span_sentences < 1 or enough_words < 1:
-        raise ValueError("A span needs at least one sentence and one word")
+    if span_sentences < 1 or enough_words < 1 or passage_words < 1:
+        raise ValueError("A span needs at least one sentence and one word, and a passage one word")
     rows = keyed(docs, document_key(id_column, text_column))
     text = F.col("row")[text_column]
     hash_spans = batched_udf(lambda: partial(_span_hashes, size=span_sentences, enough=enough_words), "array<binary>")
     hashed = materialize(rows.select("doc", hash_spans(text).alias("hashes")))
     spans = hashed.select("doc", F.posexplode("hashes").alias("start", "span"))
-
-    place = F.struct("doc", "start")
-    seen = spans.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n_rows"))
-    repeats = look_up(spans, materialize(seen.where("n_rows > 1")), ["span"]).where(place != F.col("first"))
-    starts = materialize(repeats.groupBy("doc").agg(F.collect_set("start").alias("starts")))
+    starts = materialize(_repeats(spans).groupBy("doc").agg(F.collect_set("start").alias("starts")))
+    passages = materialize(_repeated_passages(rows.select("doc", text.alias("text")), passage_words))
 
     cut = batched_udf(lambda: partial(_cut, size=span_sentences, enough=enough_words), CLEANED)
-    touched = F.when(F.col("starts").isNotNull(), text)
-    cleaned = rows.join(starts, "doc", "left").select("row", cut(touched, F.col("starts")).alias("cleaned"))
+    touched = F.when(F.col("starts").isNotNull() | F.col("passages").isNotNull(), text)
+    marked = rows.join(starts, "doc", "left").join(passages, "doc", "left")
+    cleaned = marked.select("row", cut(touched, F.col("starts"), F.col("passages")).alias("cleaned"))
     return unpack(
         cleaned,
         **{text_column: F.coalesce("cleaned.text", text)},
@@ -68,6 +81,58 @@ def sentence_bounds(text: str) -> list[int]:
     return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
 
 
+def _repeats(spans: DataFrame) -> DataFrame:
+    """The rows whose `span` also occurs at an earlier place."""
+    place = F.struct("doc", "start")
+    seen = spans.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n_rows"))
+    return look_up(spans, materialize(seen.where("n_rows > 1")), ["span"]).where(place != F.col("first"))
+
+
+def _repeated_passages(texts: DataFrame, size: int) -> DataFrame:
+    """For each `doc` that has any, the ranges of words that its repeated `passages` cover."""
+    hash_stretches = batched_udf(lambda: partial(_stretches, size=size), EXTENTS)
+    hashed = materialize(texts.select("doc", hash_stretches(F.col("text")).alias("extents")))
+    stretches, extent = hashed.select("doc", F.inline("extents")), F.struct("start", "end")
+    first = F.min(F.struct("doc", "start", "end")).alias("first")
+    seen = materialize(stretches.groupBy("span", "anchor").agg(first, F.count("*").alias("n_rows")))
+    whole = look_up(stretches.drop("anchor"), seen.where("n_rows > 1"), ["span"])
+    whole = materialize(whole.where("struct(doc, start, end) != first").select("doc", "start", "end"))
+
+    shared = materialize(seen.groupBy("anchor").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
+    doubtful = look_up(seen.select("anchor", "first"), shared, ["anchor"]).select("first.*")
+    wanted = doubtful.groupBy("doc").agg(F.collect_list(extent).alias("wanted"))
+    hash_passages = batched_udf(lambda: partial(_passages, size=size), EXTENTS)
+    opened = attach(texts, wanted, ["doc"], hot_groups=False)
+    opened = materialize(opened.select("doc", hash_passages(F.col("text"), F.col("wanted")).alias("extents")))
+    single = _repeats(opened.select("doc", F.inline("extents")).drop("anchor")).select(whole.columns)
+    return whole.union(single).groupBy("doc").agg(F.collect_set(extent).alias("passages"))
+
+
+def _digest(words: list[str]) -> bytes:
+    return xxhash.xxh3_128_digest(" ".join(words).encode())[:HASH_BYTES]
+
+
+def _stretches(text: str | None, size: int) -> list[tuple]:
+    words, width = (text or "").split(), min(ANCHOR_WORDS, size)
+    if len(words) < size:
+        return []
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64).view(np.int64)
+    runs = np.correlate(hashes, 31 ** np.arange(width))
+    choices = sliding_window_view(runs, size - width + 1)
+    batches = (choices[start : start + PASSAGES_AT_ONCE] for start in range(0, len(choices), PASSAGES_AT_ONCE))
+    anchors = np.concatenate([batch.argmin(axis=1) for batch in batches]) + np.arange(len(choices))
+    starts = np.flatnonzero(np.diff(anchors, prepend=-1)).tolist()
+    ends = [following + size - 1 for following in [*starts[1:], len(choices)]]
+    found = zip(starts, ends, runs[anchors[starts]].tolist())
+    return [(start, end, _digest(words[start:end]), anchor) for start, end, anchor in found]
+
+
+def _passages(text: str, stretches: list[dict], size: int) -> list[tuple]:
+    words = text.split()
+    starts = (start for stretch in stretches for start in range(stretch["start"], stretch["end"] - size + 1))
+    return [(start, start + size, _digest(words[start : start + size]), None) for start in starts]
+
+
 def _span_ends(word_counts: list[int], size: int, enough: int) -> list[int]:
     """For each sentence that starts a span, the number of the first sentence after that span."""
     ends = []
@@ -89,17 +154,31 @@ def _span_hashes(text: str | None, size: int, enough: int) -> list[bytes]:
     return [xxhash.xxh3_128_digest(b" ".join(sentences[start:end]))[:HASH_BYTES] for start, end in enumerate(ends)]
 
 
-def _cut(text: str | None, starts: list[int] | None, size: int, enough: int) -> tuple:
-    if not starts:
+def _cut(text: str | None, starts: list[int] | None, passages: list[dict] | None, size: int, enough: int) -> tuple:
+    if not starts and not passages:
         return None, 0, []
     bounds = sentence_bounds(text)
     ends = _span_ends([len(text[start:end].split()) for start, end in pairwise(bounds)], size, enough)
-    covered = {number for start in starts for number in range(start, ends[start])}
-    opening = [bounds[number] for number in sorted(covered) if number - 1 not in covered]
-    closing = [bounds[number + 1] for number in sorted(covered) if number + 1 not in covered]
+    ranges = [(bounds[start], bounds[ends[start]]) for start in starts or ()]
+    if passages:
+        words = [*(match.start() for match in re.finditer(r"\S+", text)), len(text)]
+        ranges += [(words[passage["start"]], words[passage["end"]]) for passage in passages]
+    cuts = _merged(ranges)
+    opening, closing = zip(*cuts)
+    n_sentences = sum(max(bisect_right(bounds, end) - bisect_left(bounds, start) - 1, 0) for start, end in cuts)
     kept = "".join(_before_cut(text, start, end, resume) for start, end, resume in zip([0, *closing], opening, closing))
     rest = text[closing[-1] :]
-    return kept + rest if rest else kept.rstrip(), len(covered), list(zip(opening, closing))
+    return kept + rest if rest else kept.rstrip(), n_sentences, cuts
+
+
+def _merged(ranges: list[tuple]) -> list[tuple]:
+    merged = []
+    for start, end in sorted(ranges):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
 
 
 def _before_cut(text: str, start: int, end: int, resume: int) -> str:

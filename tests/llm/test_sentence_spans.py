@@ -46,6 +46,28 @@ def test_one_long_sentence_is_a_span(spark):
     assert _cleaned(spark, [f"A. {long} B.", f"C. {long} D."])[1] == "C. D."
 
 
+def test_a_passage_that_starts_and_ends_inside_sentences_is_cut(spark):
+    passage = f"{prose(1, 20)}. {prose(2, 10)}. {prose(3, 20)}"
+    texts = [f"First {passage} one.", f"Second {passage} two.", f"Third {passage.partition(' ')[2]} three."]
+    assert _cleaned(spark, texts) == [texts[0], "Second two.", texts[2]]
+
+
+def test_passages_equal_one_pass_over_every_run_of_words(spark):
+    draw, pool = random.Random(2), prose("pool", 900).split()
+    starts = [draw.choices(range(800), k=3) for _ in range(40)]
+    texts = [[word for start in own for word in pool[start : start + draw.randint(20, 100)]] for own in starts]
+    texts += [texts[0], ["to", "fro"] * 30]
+    seen, expected = set(), []
+    for words in texts:
+        covered = set()
+        for start in range(len(words) - 49):
+            passage = tuple(words[start : start + 50])
+            covered.update(range(start, start + 50) if passage in seen else ())
+            seen.add(passage)
+        expected.append(" ".join(word for number, word in enumerate(words) if number not in covered))
+    assert _cleaned(spark, list(map(" ".join, texts))) == expected
+
+
 def test_odd_rows(spark):
     rows = [(None, PASSAGE), (2, PASSAGE), (2, PASSAGE), (3, None), (4, ""), (5, " \n")]
     rows.append((6, "Again and again. " * 20_000))
