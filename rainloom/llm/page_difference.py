@@ -10,7 +10,7 @@ from itertools import accumulate
 from os.path import commonprefix
 
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainloom.llm.html_lines import Line, page_lines
@@ -32,13 +32,13 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     """Every row with `text`, its article as lines in page order, and `n_template_lines`, how many were subtracted.
 
     A page is compared with the nearer of its two neighbours in its host's path order (the longer common prefix; on a
-    tie the earlier), or with the other if that is a near copy. Paragraphs and headings inside an <article> or <main>
-    are never subtracted, as two articles may well share a sentence. If such an element holds most of what is left,
-    the lines outside it go too.
+    tie the earlier). Near copies are passed over, however many, so its neighbours are the next pages that are none.
+    Paragraphs and headings inside an <article> or <main> are never subtracted, as two articles may well share a
+    sentence. If such an element holds most of what is left, the lines outside it go too.
 
-    Null or empty html gives an empty text, and long pages are read whole. A page without a host, or alone on it,
-    is cleaned by its markup only. Repeated rows, and a host's pages with equal lines, get the same text. The added
-    columns replace input columns of the same names, and an empty table gives no rows.
+    Null or empty html gives an empty text, and long pages are read whole. A page without a host, or with only near
+    copies on it, is cleaned by its markup only. Repeated rows, and a host's pages with equal lines, get the same text.
+    The added columns replace input columns of the same names, and an empty table gives no rows.
     """
     url, html = F.col("row")[url_column], F.col("row")[html_column]
     rows = keyed(pages, F.xxhash64(F.isnull(url_column), url_column, html_column))
@@ -101,17 +101,31 @@ def _templates(outlines: DataFrame) -> DataFrame:
     outlines = outlines.withColumn("version", F.xxhash64("host", "lines"))
     copies = outlines.groupBy("version", "host", "lines")
     versions = copies.agg(F.min("path").alias("path"), F.count("*").alias("n_rows"))
-    difference = batched_udf(lambda: _template_lines, "array<int>")(*map(F.col, ["path", "lines", *NEIGHBOUR_SIDES]))
-    compared = materialize(_with_neighbours(versions).select("version", "n_rows", difference.alias("template")))
+    compared = materialize(_with_neighbours(versions).select("host", "version", "n_rows", _template(*NEIGHBOUR_SIDES)))
+    among_copies = compared.where("template IS NULL")
+    if not among_copies.isEmpty():
+        pages = _in_runs(materialize(versions.join(among_copies.select("host").distinct(), "host", "semi")))
+        distant = _with_distant_neighbours(pages.join(among_copies, "version", "semi"), pages)
+        retried = distant.select("host", "version", "n_rows", _template(*NEIGHBOUR_SIDES))
+        compared = materialize(compared.where("template IS NOT NULL").union(retried))
     found = look_up(outlines.select("doc", "version"), compared.where("size(template) > 0"), ["version"])
     return found.select("doc", "template").distinct()
 
 
-def _with_neighbours(outlines: DataFrame) -> DataFrame:
-    """Add the page `before` and `after` each one in its host's path order. A large host spans many ranges."""
+def _template(*neighbours: str) -> Column:
+    difference = batched_udf(lambda: _template_lines, "array<int>")
+    return difference(*map(F.col, ["path", "lines", *neighbours])).alias("template")
+
+
+def _in_ranges(outlines: DataFrame) -> DataFrame:
     ranged = outlines.repartitionByRange("host", "path", "version").withColumn("range", F.spark_partition_id())
     # The ranges come from a sample, so they are fixed on storage before anything relies on them.
-    ranged = materialize(ranged)
+    return materialize(ranged)
+
+
+def _with_neighbours(outlines: DataFrame) -> DataFrame:
+    """Add the page `before` and `after` each one in its host's path order. A large host spans many ranges."""
+    ranged = _in_ranges(outlines)
     page = F.struct("path", "version", "lines")
     ends = ranged.groupBy("host", "range").agg(F.max(page).alias("before"), F.min(page).alias("after"))
     across = Window.partitionBy("host").orderBy("range")
@@ -123,13 +137,54 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     return together.withColumns(neighbours).where("own")
 
 
-def _template_lines(path: str, lines: list[dict], *neighbours: dict | None) -> list[int]:
+def _in_runs(pages: DataFrame) -> DataFrame:
+    """Number each host's runs of adjacent pages that differ only in lines which no other page has.
+
+    Any other page shares the same lines with all pages of a `run`, so one comparison stands for them all.
+    """
+    lines = pages.select("host", "version", F.explode("lines.hash").alias("hash"))
+    owners = lines.groupBy("host", "hash").agg(F.min("version").alias("version"), F.max("version").alias("last"))
+    unique = owners.where("version = last").groupBy("version").agg(F.collect_list("hash").alias("unshared"))
+    core = F.xxhash64(F.filter("lines.hash", lambda line: ~F.array_contains("unshared", line).eqNullSafe(True)))
+    ranged = _in_ranges(pages.join(unique, "version", "left").withColumn("core", core).drop("unshared"))
+    within = Window.partitionBy("host", "range").orderBy("path", "version")
+    opened = ranged.withColumn("opens", ~F.col("core").eqNullSafe(F.lag("core").over(within)))
+    counted = materialize(opened.withColumn("run", F.count_if("opens").over(within)))
+    sizes = counted.groupBy("host", "range").agg(F.max("run").alias("runs"))
+    earlier = F.sum("runs").over(Window.partitionBy("host").orderBy("range")) - F.col("runs")
+    placed = counted.join(sizes.withColumn("earlier", earlier), ["host", "range"])
+    return materialize(placed.selectExpr(*pages.columns, "earlier + run AS run"))
+
+
+def _with_distant_neighbours(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the next page `before` and `after` each wanted one that is no near copy. Each pass looks twice as far."""
+    page = F.struct("path", "version", "lines")
+    runs = materialize(pages.groupBy("host", "run").agg(F.max(page).alias("before"), F.min(page).alias("after")))
+    seekers = materialize(wanted.withColumn("side", F.explode(F.array(F.lit(-1), F.lit(1)))))
+    nearest = F.expr("min_by(other, IF(template IS NULL, NULL, step)) AS other")
+    found, reach = None, 1
+    while not seekers.isEmpty():
+        steps = seekers.withColumn("step", F.explode(F.sequence(F.lit(reach), F.lit(2 * reach))))
+        pairs = steps.withColumn("run", F.expr("run + side * step")).join(runs, ["host", "run"])
+        pairs = pairs.withColumn("other", F.expr("IF(side < 0, before, after)")).select("*", _template("other"))
+        tried = materialize(pairs.groupBy("version", "side").agg(nearest))
+        found = tried if found is None else found.union(tried)
+        seekers = materialize(seekers.join(tried.where("other IS NULL"), ["version", "side"], "semi"))
+        reach = 2 * reach + 1
+    sides = F.expr("max(IF(side < 0, other, NULL)) AS before"), F.expr("max(IF(side > 0, other, NULL)) AS after")
+    return wanted.join(found.groupBy("version").agg(*sides), "version")
+
+
+def _template_lines(path: str, lines: list[dict], *neighbours: dict | None) -> list[int] | None:
+    """None if the page has lines that it may lose, but the nearest of the `neighbours` is a near copy."""
+    if not any(neighbours) or all(line["protected"] for line in lines):
+        return []
     hashes, length = [line["hash"] for line in lines], sum(line["length"] for line in lines)
-    for other in sorted(filter(None, neighbours), key=lambda other: -len(commonprefix([path, other["path"]]))):
-        shared = aligned_positions(hashes, [line["hash"] for line in other["lines"]])
-        if sum(lines[place]["length"] for place in shared) <= COPY_SHARE * length:
-            return [place for place in shared if not lines[place]["protected"]]
-    return []
+    other = max(filter(None, neighbours), key=lambda other: len(commonprefix([path, other["path"]])))
+    shared = aligned_positions(hashes, [line["hash"] for line in other["lines"]])
+    if sum(lines[place]["length"] for place in shared) > COPY_SHARE * length:
+        return None
+    return [place for place in shared if not lines[place]["protected"]]
 
 
 def _main_text(html: str | None, template: list[int] | None) -> str:

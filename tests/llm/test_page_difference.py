@@ -83,6 +83,22 @@ def test_copies_and_shared_paragraphs_keep_their_articles(spark):
     assert texts == [prose(0, 20), prose(0, 20), prose(3, 20), *(f"{prose(i, 30)}\nBoth say this." for i in (4, 5))]
 
 
+def test_a_page_among_near_copies_is_compared_with_the_nearest_other_page(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    story = prose("story", 100)
+    pages = [("a.org/blog/1", "blog", prose(1, 20)), ("a.org/blog/2", "blog", prose(2, 20))]
+    pages += [(f"a.org/news/{n:02}", "news", f"{story}\nDay {n // 2}\nView {n}") for n in range(12)]
+    pages.append(("a.org/news/other", "news", prose(3, 20)))
+    # Each of these is a near copy of the adjacent ones only.
+    pages += [(f"b.org/{n}", "b", "\n".join(f"{n + i:02} {story}" for i in range(15))) for n in range(3)]
+    pages += [(f"c.org/{n}", "c", f"{story}\nView {n}") for n in range(3)]
+    rows = [(i, url, _unmarked(site, text.replace("\n", "<p>"))) for i, (url, site, text) in enumerate(pages)]
+    found = sorted(extract_main_text(_pages(session, rows)).collect())
+    assert [row.text for row in found[:15]] == [text for _, _, text in pages[:15]]
+    assert [row.n_template_lines for row in found] == [3] * 15 + [16, 0, 16] + [0] * 3
+
+
 def test_odd_rows(spark):
     lines = [[prose((page, n), 3) for n in range(3000)] for page in (0, 1)]
     long = [(6 + page, f"http://b.org/{page}", "<div>" + "<div>Rule<div>".join(lines[page])) for page in (0, 1)]
