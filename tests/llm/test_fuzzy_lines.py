@@ -10,7 +10,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from rainloom.llm import fuzzy_lines, queries
+from rainloom.llm import edit_similarity, fuzzy_lines, line_sketches, queries
 from rainloom.llm.edit_similarity import similar
 from rainloom.sources.tables import small_table
 from tests.llm import corpus
@@ -94,6 +94,31 @@ def test_the_shortcuts_never_change_the_edit_similarity(spark):
     assert [row[0] for row in found.collect()] == [_is_similar(*pair) for pair in pairs]
 
 
+def test_unrelated_lines_are_ruled_out_without_a_distance_and_shifted_ones_are_not(spark):
+    # The lines are made up for the test. The shifted ones take exactly the 100 edits that are allowed.
+    draw = random.Random(7)
+    one, other = ("".join(draw.choices("abcdefghijklmnoé😀 ", k=500)) for _ in range(2))
+    shifted = ["#" * 50 + one[:450], one[50:] + "#" * 50, one[100:], one[:400]]
+    pairs = [(one, other), *((one, line) for line in shifted), *((line, one) for line in shifted)]
+    lost = edit_similarity._lost_snippets(F.col("a"), F.col("b"), F.lit(100))
+    found = small_table(spark, pairs, "a string, b string").select(lost > 100, similar(F.col("a"), F.col("b"), 0.8))
+    assert found.collect() == [(True, False)] + [(False, True)] * 8
+
+
+def test_the_passes_share_out_whole_buckets_and_each_mask_is_applied_in_one(spark, monkeypatch):
+    texts = small_table(spark, enumerate(["a", "Colour", *(prose(n, n) for n in range(3, 40))]), "line long, text string")
+    lines, masks = texts.select("line", F.xxhash64("text").alias("fingerprint")), fuzzy_lines.pigeonhole_masks(3, 39)
+    sketches = line_sketches.sketch_lines(texts, 0.8)
+    (whole,) = fuzzy_lines._buckets_by_pass(lines, 39, masks, sketches)
+    monkeypatch.setattr(fuzzy_lines, "MIN_LINES_PER_PASS", 7)
+    passes = list(fuzzy_lines._buckets_by_pass(lines, 39, masks, sketches))
+    parts = [part.collect() for part in passes]
+    assert len(parts) == 5 and Counter(row for part in parts for row in part) == Counter(whole.collect())
+    assert sum(len({row.bucket for row in part}) for part in parts) == whole.select("bucket").distinct().count()
+    plans = [part._jdf.queryExecution().analyzed().toString() for part in passes]
+    assert all(sum(f"& {mask})" in plan or f"& cast({mask} " in plan for plan in plans) == 1 for mask in masks)
+
+
 def test_tiled_families_of_variants_lose_no_link_without_broadcasts(spark, monkeypatch):
     draw, lines = random.Random(6), []
     for family, size in enumerate((90, 12, 5, 2)):
