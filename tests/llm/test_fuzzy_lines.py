@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rainloom.llm import edit_similarity, fuzzy_lines, line_sketches, queries
 from rainloom.llm.edit_similarity import similar
+from rainloom.sources.files import Location
 from rainloom.sources.tables import small_table
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, with_word
@@ -106,7 +107,8 @@ def test_unrelated_lines_are_ruled_out_without_a_distance_and_shifted_ones_are_n
 
 
 def test_the_passes_share_out_whole_buckets_and_each_mask_is_applied_in_one(spark, monkeypatch):
-    texts = small_table(spark, enumerate(["a", "Colour", *(prose(n, n) for n in range(3, 40))]), "line long, text string")
+    rows = enumerate(["a", "Colour", *(prose(n, n) for n in range(3, 40))])
+    texts = small_table(spark, rows, "line long, text string")
     lines, masks = texts.select("line", F.xxhash64("text").alias("fingerprint")), fuzzy_lines.pigeonhole_masks(3, 39)
     sketches = line_sketches.sketch_lines(texts, 0.8)
     (whole,) = fuzzy_lines._buckets_by_pass(lines, 39, masks, sketches)
@@ -149,6 +151,21 @@ def test_changed_words_and_letters_are_found_at_every_length(spark, monkeypatch)
     assert found[1].n_removed_lines > 95
 
 
+def test_pairs_are_compared_in_passes_and_spent_files_go_at_once(spark, monkeypatch):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
+    monkeypatch.setattr(fuzzy_lines, "MIN_LINES_PER_PASS", 12)
+    monkeypatch.setattr(fuzzy_lines, "MAX_PASSES", 2)
+    lines = [prose(("spent", n), 30) for n in range(20)]
+    texts = ["\n".join(lines), "\n".join(with_word(line, 4, "other") for line in lines)]
+    found = sorted(fuzzy_lines.remove_fuzzy_lines(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in found] == [texts[0], ""]
+    spent = [df for df in stored if {"hashes", "room", "bucket", "text", "other_line"} & set(df.columns)]
+    files = [df._jdf.queryExecution().logical().rdd().getCheckpointFile().get() for df in spent]
+    assert files and not any(Location(spark, path).exists() for path in files)
+
+
 def test_the_query_equals_brute_force_without_python(spark, small_tables, stored_plans):
     texts = [row.text for row in sorted(spark.read.parquet(f"{small_tables}/documents.parquet").collect())]
     found = queries.fuzzy_line_removal(spark, small_tables).checkpoint()
