@@ -5,6 +5,7 @@ still wait for their label. A run first writes the next frontier under a new num
 under that number. A run that stops in between has changed nothing.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,9 @@ from rainloom.sources.files import Location
 from rainloom.sources.store import StoredTable
 from rainloom.workspace import materialize
 
+# A task sorts its feature rows by month before it writes them. So many fit in memory.
+HOURS_PER_TASK = 40_000
+
 _STREAKS = (WET_STREAK, DRY_STREAK)
 _LABELLED = f"{RAIN_NEXT} IS NOT NULL"
 
@@ -34,19 +38,24 @@ def refresh_memory_features(
     """
     spark = hours.sparkSession
     matrix, frontiers = StoredTable(spark, folder, month_number(TIME)), Location(spark, f"{folder}/frontier")
-    if matrix.exists():
-        frontier = spark.read.parquet((frontiers / str(matrix.last_batch())).uri)
-        labels = labels.where(_from(since))
-        waiting = with_next_label(frontier.where(f"NOT {_LABELLED}").drop(RAIN_NEXT), labels, how="left")
-        fresh = materialize(_rows_after(frontier, hours, labels, since, series).unionByName(waiting))
-        known = fresh.unionByName(frontier.where(_LABELLED))
-    else:
-        known = fresh = materialize(memory_table(hours, labels, series, unlabelled_too=True))
-
     number = 1 + max(map(int, frontiers.names()), default=0)
-    ends = aggregate(known, series.keys, {"_end": f"max({TIME})"})
-    edge = attach(known, ends, series.keys).where(f"{TIME} = _end OR NOT {_LABELLED}")
-    edge.select(*known.columns).write.parquet((frontiers / str(number)).uri)
+
+    def write_frontier(known: DataFrame) -> None:
+        ends = aggregate(known, series.keys, {"_end": f"max({TIME})"})
+        edge = attach(known, ends, series.keys).where(f"{TIME} = _end OR NOT {_LABELLED}")
+        edge.select(*known.columns).write.parquet((frontiers / str(number)).uri)
+
+    if not matrix.exists():
+        # The features are some forty times as large as the hours, so the hours are dealt out by time instead.
+        tasks = max(hours.count() // HOURS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+        rows = memory_table(hours, labels, replace(series, tasks=tasks), unlabelled_too=True)
+        return matrix.create(rows, _LABELLED, write_frontier, number)
+
+    frontier = spark.read.parquet((frontiers / str(matrix.last_batch())).uri)
+    labels = labels.where(_from(since))
+    waiting = with_next_label(frontier.where(f"NOT {_LABELLED}").drop(RAIN_NEXT), labels, how="left")
+    fresh = materialize(_rows_after(frontier, hours, labels, since, series).unionByName(waiting))
+    write_frontier(fresh.unionByName(frontier.where(_LABELLED)))
     return matrix.append(fresh.where(_LABELLED), batch=number)
 
 

@@ -22,6 +22,8 @@ UNPARTITIONED = "0"
 # So many folders of one partition and generation are rewritten as one of the next generation.
 FOLDERS_PER_COMPACTION = 8
 
+_SET_ASIDE = "aside"
+
 
 class _Folder(NamedTuple):
     name: str
@@ -74,6 +76,19 @@ class StoredTable:
         """Add rows without touching the stored ones, and return them as they were stored."""
         return self._scan(self._commit(rows, [], batch))
 
+    def create(self, rows: DataFrame, kept: str, prepare: Callable[[DataFrame], None], batch: int) -> DataFrame:
+        """Start the table with the rows for which `kept` holds, and return them as they were stored.
+
+        The rows are computed and written once, without a shuffle, so each task should hold few partitions. `prepare`
+        is called with all of them, kept or not, before the table comes into being.
+        """
+        data = f"data/{uuid.uuid4().hex}"
+        self._write(add_columns(rows, {"partition": f"IF({kept}, string({self._partition}), '{_SET_ASIDE}')"}), data)
+        written = self._spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        prepare(written.parquet((self._root / data).uri))
+        (self._root / f"{data}/partition={_SET_ASIDE}").delete()
+        return self._scan(self._publish(rows, data, [], batch))
+
     def replace(self, rows: DataFrame, partitions: Collection[int], batch: int | None = None) -> None:
         """Put `rows` in the place of everything stored in `partitions`."""
         self._commit(rows, self._folders(partitions), batch)
@@ -99,16 +114,22 @@ class StoredTable:
     def _commit(
         self, rows: DataFrame, replaced: list[_Folder], batch: int | None, generation: int = 0
     ) -> list[_Folder]:
-        old = self._current()
-        if batch is not None and batch <= old.batch:
+        if batch is not None and batch <= self.last_batch():
             return []
         data = f"data/{uuid.uuid4().hex}"
         placed = add_columns(rows, {"partition": self._partition})
         if self._partition != UNPARTITIONED:
             placed = placed.hint("rebalance", "partition")
+        self._write(placed, data)
+        return self._publish(rows, data, replaced, batch, generation)
+
+    def _write(self, placed: DataFrame, data: str) -> None:
         placed.write.parquet((self._root / data).uri, partitionBy="partition", compression="zstd")
 
-        names = (self._root / data).names()
+    def _publish(
+        self, rows: DataFrame, data: str, replaced: list[_Folder], batch: int | None, generation: int = 0
+    ) -> list[_Folder]:
+        old, names = self._current(), (self._root / data).names()
         added = [_Folder(f"{data}/{name}", int(name.partition("=")[2]), generation) for name in names]
         folders = sorted({*old.folders, *added} - set(replaced))
         schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)

@@ -166,6 +166,16 @@ def test_a_refresh_adds_labels_that_come_late_even_after_a_stop(spark, tmp_path,
     assert_same_rows(StoredTable(spark, str(tmp_path)).read().toArrow(), sets.memory_table(hours, labels).toArrow())
 
 
+def test_a_first_refresh_writes_its_features_once_and_can_be_rerun(spark, tmp_path, four_stations, stored_plans):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_publish", Mock(side_effect=InterruptedError))
+        refresh_memory_features(*four_stations, str(tmp_path))
+    assert not StoredTable(spark, str(tmp_path)).exists()
+    added = refresh_memory_features(*four_stations, str(tmp_path))
+    assert not any("MapInArrow" in plan for plan in stored_plans)
+    assert_same_rows(added.toArrow(), sets.memory_table(*four_stations).toArrow())
+
+
 def test_a_refresh_reads_only_recent_hours_and_equals_a_matrix_built_at_once(spark, tmp_path, four_stations):
     hours, labels = four_stations
     readable = F.when(F.col("ts") >= F.lit(str(at(152))).cast("timestamp_ntz"), F.col("humidity"))
