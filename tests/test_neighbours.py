@@ -5,6 +5,7 @@ import pytest
 
 from rainloom.learning import smote, transforms
 from rainloom.matrix import FeatureMatrix
+from rainloom.neighbours import approximate
 from rainloom.neighbours.approximate import CellIndex, approximate_neighbours
 from rainloom.neighbours.cells import Cells
 from rainloom.neighbours.join import nearest_neighbours
@@ -73,6 +74,22 @@ def test_approximate_join_gives_every_query_its_five_at_any_recall(spark):
     assert _found(result, queries)[0].shape == (200, 5)
 
 
+@pytest.mark.parametrize("cloud", ["lattice", "wild_scales"])
+def test_a_query_is_answered_once_per_zone_with_the_best_of_its_cells(spark, monkeypatch, cloud):
+    queries, candidates, ranked, pairs = CLOUDS[cloud][:50], CLOUDS[cloud][50:], approximate.ranked, []
+    index, asking = CellIndex.fit(_table(spark, candidates), 5), _table(spark, queries)
+    monkeypatch.setattr(approximate, "ZONE_VALUES", 2000)
+    monkeypatch.setattr(approximate, "ranked", lambda found, k: pairs.append(found) or ranked(found, k))
+    ids, distances = _found(index.search(asking, 5, probes=30), queries)
+    visited = index.visits(asking, 30).join(index.members.selectExpr("row_id AS member", "cell"), "cell")
+    seen = np.array(visited.select("row_id", "member").collect()).T - 1
+    truth = np.full((len(queries), len(candidates)), np.inf)
+    truth[*seen] = _distances(queries, candidates)[*seen]
+    np.testing.assert_array_equal(ids, np.argsort(truth.round(10), kind="stable")[:, :5])
+    assert_close(distances, np.sort(truth)[:, :5])
+    assert 5 * len(queries) < pairs[-1].count() <= 3 * 5 * len(queries)
+
+
 def test_a_radius_found_at_home_spares_some_cells_even_among_noisy_features(feature_table):
     train, test = (feature_table.scaled[rows].to_numpy() for rows in (feature_table.in_train, ~feature_table.in_train))
     cells = Cells.fit(train[:640], 5)
