@@ -13,7 +13,9 @@ from rainloom.plans.experiments import compare_learners
 from rainloom.plans.feature_sets import custom_matrix
 from rainloom.queries import scores
 from rainloom.sources.csv import write_csv
+from rainloom.sources.files import Location
 from rainloom.sources.splits import read_prepared, stored_measures
+from rainloom.workspace import shared_folder
 from tests.helpers import assert_close, at, message, table_of
 from tests.learning_data import logistic_scores, matrix_of, roc_auc
 
@@ -84,6 +86,16 @@ def test_a_fold_equals_the_custom_set_on_its_own_periods(spark, small_tables, tm
     assert [row for row in found if row.chosen] == [max(found, key=lambda row: row.roc_auc)]
 
 
+def test_only_the_chosen_custom_features_stay_on_disk(spark, small_tables, monkeypatch):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
+    measures = ["precipitation", "humidity"]
+    matrix = custom_matrix(*read_prepared(spark, small_tables), 3, measures, dict.fromkeys(measures, [1]))
+    assert [len(df.first().features) for df in stored if "features" in df.columns] == [len(matrix.names)] == [3]
+    assert not [name for name in Location(spark, shared_folder(spark)).names() if name.startswith("custom-features")]
+
+
 def test_forecasts_use_the_saved_state_and_never_look_ahead(spark, tmp_path):
     rng, state = np.random.default_rng(2), str(tmp_path / "state")
     weather = pd.DataFrame(rng.normal(size=(200, 9)), columns=CORE_MEASURES).clip(lower=0).to_dict("records")
