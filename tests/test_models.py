@@ -7,7 +7,7 @@ import pytest
 
 from rainloom.columns import CORE_MEASURES
 from rainloom.concurrency import run_together
-from rainloom.learning import linear, per_series
+from rainloom.learning import forests, linear, per_series
 from rainloom.learning.evaluation import evaluate_models
 from rainloom.learning.examples import Examples
 from rainloom.learning.learners import LEARNERS, Learner
@@ -94,6 +94,23 @@ def test_a_forest_is_the_same_at_any_parallelism_and_as_deep_as_asked(spark, mon
     assert len(set(scores(2, trees=1, depth=1))) <= 2 and set(scores(2, trees=1, depth=1)) != set(scores(2, trees=1))
 
 
+@pytest.mark.parametrize("balanced", [False, True])
+def test_trees_cut_into_branches_equal_whole_ones_and_only_trunks_reach_the_driver(spark, monkeypatch, balanced):
+    # With one feature there is none to draw, so it cannot matter where a node is split.
+    values, labels = _two_classes(700)
+    examples = Examples(matrix_of(spark, values[:, :1].round(), labels, ["train"] * 600 + ["test"] * 100))
+    whole, grow, grown = column_of(forest(examples, 3, balanced), "score", "row_id"), forests._grow_trunks, []
+    monkeypatch.setattr(forests, "BRANCH_BYTES", 3000)
+    monkeypatch.setattr(forests, "_TREES_PER_PASS", 2)
+    monkeypatch.setattr(forests, "_grow_trunks", lambda *args: grown.append(grow(*args)) or grown[0])
+    assert column_of(forest(examples, 3, balanced), "score", "row_id") == whole
+    assert all(3 <= len(trunk.share) <= 7 for trunk in grown[0][0])
+    if balanced:
+        same = values[600:, :1].round() == values[:600, 0].round()
+        dry, wet = (same[:, labels[:600] == label].mean(axis=1) for label in (0, 1))
+        assert_close(whole, wet / (dry + wet))
+
+
 def test_a_slow_learner_does_not_add_to_the_seconds_of_a_quick_one(spark):
     def keep_every_core_busy(data: Examples):
         cores = spark.sparkContext.defaultParallelism
