@@ -1,6 +1,7 @@
 """Thresholds, paired tests, walk-forward tuning and forecasts from raw readings, against plain pandas."""
 
 import math
+import time
 from itertools import combinations
 
 import numpy as np
@@ -86,6 +87,20 @@ def test_a_fold_equals_the_custom_set_on_its_own_periods(spark, small_tables, tm
     assert [row for row in found if row.chosen] == [max(found, key=lambda row: row.roc_auc)]
 
 
+def test_a_fold_ends_before_the_next_one_builds_its_features(spark, small_tables, tmp_path, monkeypatch):
+    events = []
+
+    def validate(blocks, number, counts):
+        events.append(number)
+        time.sleep(0.3)
+        events.append(number)
+        return tuning._Fold([], (0, 0, 0), {})
+
+    monkeypatch.setattr(tuning, "_validate", validate)
+    tuning.tune_walk_forward(spark, small_tables, str(tmp_path), n_folds=3)
+    assert events == [1, 1, 2, 2, 3, 3]
+
+
 def test_only_the_chosen_custom_features_stay_on_disk(spark, small_tables, monkeypatch):
     frame, stored = type(spark.range(0)), []
     checkpoint = frame.checkpoint
