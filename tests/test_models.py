@@ -7,7 +7,7 @@ import pytest
 
 from rainloom.columns import CORE_MEASURES
 from rainloom.concurrency import run_together
-from rainloom.learning import forests, linear, per_series
+from rainloom.learning import forests, linear, per_series, splits
 from rainloom.learning.evaluation import evaluate_models
 from rainloom.learning.examples import Examples
 from rainloom.learning.learners import LEARNERS, Learner
@@ -111,6 +111,22 @@ def test_trees_cut_into_branches_equal_whole_ones_and_only_trunks_reach_the_driv
         assert_close(whole, wet / (dry + wet))
 
 
+@pytest.mark.parametrize("bagged", [False, True])
+def test_a_branch_is_split_a_few_nodes_at_a_time_into_the_same_tree(monkeypatch, bagged):
+    def grow(at_once: int) -> splits.Tree:
+        monkeypatch.setattr(splits, "_COUNTS_AT_ONCE", at_once, raising=False)
+        monkeypatch.setattr(splits, "_VALUES_AT_ONCE", at_once, raising=False)
+        return splits.grow_branch(bins, labels, copies, np.array([1, 3.0]), 200, np.random.default_rng(1))
+
+    rng = np.random.default_rng(2)
+    bins, labels = rng.integers(0, splits.BINS, (9, 3000), np.uint8), rng.integers(0, 2, 3000)
+    copies = rng.poisson(1, 3000).astype(float) if bagged else np.ones(3000)
+    whole, choose, held = grow(10**9), splits.best_splits, []
+    monkeypatch.setattr(splits, "best_splits", lambda *args: held.append(args[1].shape[1]) or choose(*args))
+    np.testing.assert_equal(vars(grow(1000)), vars(whole))
+    assert max(held) == 5 and (whole.share[whole.leaves(bins)] == labels)[copies > 0].all()
+
+
 def test_a_slow_learner_does_not_add_to_the_seconds_of_a_quick_one(spark):
     def keep_every_core_busy(data: Examples):
         cores = spark.sparkContext.defaultParallelism
