@@ -10,7 +10,9 @@ from rainloom.columns import CORE_MEASURES
 from rainloom.features import sets
 from rainloom.operators.groups import attach
 from rainloom.operators.series import GAP_FREE, PREPARED, combine, derive
+from rainloom.plans.feature_sets import full_bank_matrix
 from rainloom.queries import banks, cleaning, features
+from rainloom.sources.splits import read_prepared
 from rainloom.sources.tables import read_table
 
 
@@ -78,3 +80,9 @@ def test_a_bank_is_gathered_without_a_shuffle_and_computes_only_what_is_wanted(s
     hours, wanted = read_table(spark, small_tables, "prepared_hours"), ["pressure__mean", "humidity__maximum"]
     vectors, names = bank_vectors(hours, GAP_FREE, CORE_MEASURES, FULL_BANK, wanted=wanted)
     assert names == wanted and _plan(vectors).count("Exchange") == 1 and "Python" not in _plan(vectors)
+
+
+def test_the_full_bank_is_not_written_to_choose_from_it(spark, small_tables, stored_plans, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0).write), "parquet", Mock(side_effect=AssertionError("a stored bank")))
+    assert full_bank_matrix(*read_prepared(spark, small_tables), measures=["precipitation", "humidity"]).names
+    assert not any("features" in plan for plan in stored_plans)

@@ -14,8 +14,8 @@ from rainloom.functions.statistics import digamma, fisher_exact
 from rainloom.learning import transforms
 from rainloom.learning.mutual_information import mutual_information
 from rainloom.learning.selection import select_mrmr
-from rainloom.learning.significance import significance_tests
-from rainloom.learning.slices import slice_columns, values_at_ranks
+from rainloom.learning.significance import fill_and_test, relation_tests, significance_tests
+from rainloom.learning.slices import slice_columns, slice_with_gaps, values_at_ranks
 from rainloom.queries import matrices
 from tests.helpers import INF, NAN, assert_close, column_of
 from tests.learning_data import matrix_of
@@ -117,6 +117,26 @@ def test_rank_tests_are_exact_across_many_slices(spark, mixed):
         assert (test.test_name, test.u_statistic, test.p_value) == (name, u, pytest.approx(p_value, rel=1e-8))
 
 
+@pytest.mark.parametrize("rows_per_slice", [1000, 50, 13])
+def test_filling_and_testing_in_one_pass_equals_doing_so_in_turn(spark, rows_per_slice):
+    rng = np.random.default_rng(4)
+    y = rng.integers(0, 2, 200)
+    x = (rng.normal(size=(200, 8)) + y[:, None]).round(2)
+    x[:, 1], x[:, 2], x[:, 3], x[:, 4] = x[:, 1].round(), x[:, 2] > 0, 7, NAN
+    x = np.where(rng.random(x.shape) < 0.3, rng.choice([NAN, INF, -INF], x.shape), x)
+    # Medians that lie between two slices: a value of its own, and one that rounds to its neighbour.
+    x[:, 5], x[:, 6] = np.tile([0, 1, NAN, INF], 50), np.tile([0.3, 0.1 + 0.2, NAN, -INF], 50)
+    matrix = matrix_of(spark, x, y)
+    fills = transforms.fit_extremes(matrix, for_other_rows=True)
+    tests = sorted(relation_tests(transforms.impute_extremes(matrix, fills)).collect())
+
+    halves = "posexplode(array(slice(features, 1, 4), slice(features, 5, 4))) AS (half, features)"
+    rows = matrix.rows.selectExpr("row_id", "rain_next", halves)
+    found = fill_and_test(slice_with_gaps(rows, "half", (2, 200, 4), "row_id", rows_per_slice), 200)
+    assert [test.feature for test in tests] == list("abcfgh")
+    assert sorted(found.collect()) == [(matrix.names.index(name), *fills[name], *test) for name, *test in tests]
+
+
 def test_nothing_is_significant_with_one_class(spark, mixed):
     tests = significance_tests(matrix_of(spark, mixed[0], [1] * 400)).collect()
     assert {(test.p_value, test.selected) for test in tests} == {(1.0, False)}
