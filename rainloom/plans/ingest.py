@@ -27,7 +27,7 @@ class ReadingArchive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.readings = UpsertTable(spark, f"{folder}/readings", month_number(TIME), _latest_delivery)
+        self.readings = UpsertTable(spark, f"{folder}/readings", month_number(TIME), _latest_delivery, [TIME, STATION])
         self.quarantine = UpsertTable(spark, f"{folder}/quarantine", UNPARTITIONED, lambda rows: rows.distinct())
 
     def initialize(self, readings: DataFrame) -> None:

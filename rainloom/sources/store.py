@@ -6,9 +6,10 @@ has changed nothing. One job writes to a table at a time.
 """
 
 import json
+import math
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ UNPARTITIONED = "0"
 # So many folders of one partition and generation are rewritten as one of the next generation.
 FOLDERS_PER_COMPACTION = 8
 
+# Resolving sorts its rows, so a task gets about so many stored ones, however well their files are compressed.
+ROWS_PER_TASK = 500_000
+
 _SET_ASIDE = "aside"
 
 
@@ -153,28 +157,46 @@ class UpsertTable(StoredTable):
     Late rows touch many months at once, and rewriting all of those for every batch would cost far more than
     the batch. So an upsert stores only its own rows. Competing rows are resolved when they are read, and for
     good once a partition has gathered enough folders to be worth compacting.
+
+    `keys` are the columns in which competing rows agree. With them, stored rows are resolved in tasks of bounded size.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition: str, resolve: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition: str,
+        resolve: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str] = (),
+    ):
         super().__init__(spark, folder, partition)
         self._resolve = resolve
+        self._keys = keys
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         self._commit(self._resolve(rows), [], batch)
         while due := self._due_for_compaction():
-            self._commit(self._resolve(self._scan(due)), due, None, due[0].generation + 1)
+            self._commit(self._resolved(due), due, None, due[0].generation + 1)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         folders = self._folders(partitions)
         per_partition = Counter(folder.partition for folder in folders)
         settled = self._scan([folder for folder in folders if per_partition[folder.partition] == 1])
-        competing = self._scan([folder for folder in folders if per_partition[folder.partition] > 1])
-        return settled.unionByName(self._resolve(competing))
+        competing = [folder for folder in folders if per_partition[folder.partition] > 1]
+        return settled.unionByName(self._resolved(competing))
 
     def lookup(self, groups: DataFrame) -> DataFrame:
         """The current rows of some groups. A group's columns fix its partition, and rows compete within it."""
-        stored = self._scan(self._folders(self.partitions_of(groups)))
-        return self._resolve(stored.join(groups, groups.columns, "left_semi"))
+        return self._resolved(self._folders(self.partitions_of(groups)), groups)
+
+    def _resolved(self, folders: list[_Folder], groups: DataFrame | None = None) -> DataFrame:
+        """An upsert's folder is resolved in itself, so sorting its rows before the shuffle would save nothing."""
+        stored = self._scan(folders)
+        rows = stored if groups is None else stored.join(groups, groups.columns, "left_semi")
+        if folders and self._keys:
+            tasks = max(math.ceil(stored.count() / ROWS_PER_TASK), self._spark.sparkContext.defaultParallelism)
+            rows = rows.repartition(tasks, *self._keys)
+        return self._resolve(rows)
 
     def _due_for_compaction(self) -> list[_Folder]:
         folders = self._current().folders

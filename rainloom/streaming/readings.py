@@ -21,9 +21,11 @@ from rainloom.streaming.views import MaintainedView
 ROLLING_ROWS = 12
 STATION_BUCKETS = 8
 
+_READING_KEY = (TIME, STATION)
+
 
 def _newest(messages: DataFrame) -> DataFrame:
-    return latest_per_key(messages, [TIME, STATION], "obs_id")
+    return latest_per_key(messages, _READING_KEY, "obs_id")
 
 
 class ReadingIngest:
@@ -31,7 +33,7 @@ class ReadingIngest:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._readings = UpsertTable(spark, f"{folder}/readings", month_number(TIME), _newest)
+        self._readings = UpsertTable(spark, f"{folder}/readings", month_number(TIME), _newest, _READING_KEY)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
@@ -51,7 +53,7 @@ class StationDays(MaintainedView):
     """Daily counts of each station's readings, incomplete readings and wet readings."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, [STATION, "obs_day"], month_number("obs_day"))
+        super().__init__(spark, folder, [STATION, "obs_day"], month_number("obs_day"), _READING_KEY)
 
     def project(self, rows: DataFrame) -> DataFrame:
         flags = {"obs_day": f"date({TIME})", "incomplete": any_null(CORE_MEASURES), "wet": is_wet()}

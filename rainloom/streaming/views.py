@@ -16,15 +16,18 @@ from rainloom.streaming.runner import for_each_batch
 class MaintainedView(ABC):
     """Remembers a narrow copy of each row in `state`, and summarises afresh the groups that a batch touches.
 
-    A group is one value of `keys`, and `partition` is an expression over those.
+    A group is one value of `keys`, and `partition` is an expression over those. Remembered rows compete only if they
+    agree in `row_keys`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], partition: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], partition: str, row_keys: Sequence[str] = ()
+    ):
         self._folder = folder
         self.keys = list(keys)
-        self.state = UpsertTable(spark, f"{folder}/state", partition, self.resolve)
+        self.state = UpsertTable(spark, f"{folder}/state", partition, self.resolve, row_keys)
         newest = partial(latest_per_key, keys=keys, version="batch")
-        self._summaries = UpsertTable(spark, f"{folder}/summaries", partition, newest)
+        self._summaries = UpsertTable(spark, f"{folder}/summaries", partition, newest, keys)
 
     @abstractmethod
     def project(self, rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from rainloom.columns import CORE_MEASURES
 from rainloom.queries import streams
 from rainloom.queries.common_sql import LABELLED
+from rainloom.sources import store
 from rainloom.sources.files import Location
 from rainloom.sources.tables import SCHEMAS
 from rainloom.streaming.forecasts import Forecaster, ModelMonitor
@@ -126,3 +127,13 @@ def test_forecasts_come_from_the_optimal_weights(spark, tables, duck):
     forecasts = sorted(streams.stream_score_hours(spark, tables).collect())
     expected = logistic_scores(train[list(CORE_MEASURES)], train.rain_next, test[list(CORE_MEASURES)])
     assert_close([row.score for row in forecasts], expected, 2e-5)
+
+
+def test_stored_readings_are_sorted_only_in_tasks_of_bounded_size(deliver, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 20, raising=False)
+    deliver(ReadingIngest, observations=[message(hour, "A", hour) for hour in range(300)])
+    readings = deliver(ReadingIngest, observations=[message(300 + hour, "A", hour) for hour in range(300)]).read()
+    found = readings.selectExpr("obs_id", "spark_partition_id() AS task").toPandas()
+    assert sorted(found.obs_id) == list(range(300, 600)) and found.task.value_counts().max() <= 30
+    plan = readings._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.partition("Exchange")[2]
