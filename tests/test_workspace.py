@@ -1,11 +1,16 @@
 """Where intermediate results go, and which settings the library leaves alone."""
 
+import random
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
+from rainloom.columns import CORE_MEASURES
+from rainloom.queries import features
 from rainloom.session import RUNTIME_DEFAULTS, tune
 from rainloom.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from tests.helpers import message, table_of
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
@@ -29,3 +34,16 @@ def test_a_setting_that_the_user_chose_is_kept(spark):
     session.conf.set("spark.sql.codegen.maxFields", "77")
     applied = {key: tune(session).conf.get(key) for key in RUNTIME_DEFAULTS}
     assert applied == RUNTIME_DEFAULTS | {"spark.sql.codegen.maxFields": "77"}
+
+
+def test_a_feature_table_is_written_smaller_than_by_default_with_the_same_values(spark, tmp_path):
+    # The readings are made up for the test.
+    draw = random.Random(3)
+    rows = [message(h, "A", h, **{name: draw.randrange(200, 230) / 10 for name in CORE_MEASURES}) for h in range(2000)]
+    table_of(spark, "observations", rows).write.parquet(f"{tmp_path}/observations.parquet")
+    table = materialize(features.rolling_moments(spark, str(tmp_path)).coalesce(1))
+    table.write.parquet(f"{tmp_path}/tuned")
+    table.write.parquet(f"{tmp_path}/plain", compression="snappy")
+    tuned, plain = (next((tmp_path / name).glob("part-*")) for name in ("tuned", "plain"))
+    assert pq.read_table(tuned).equals(pq.read_table(plain))
+    assert tuned.stat().st_size < 0.95 * plain.stat().st_size
