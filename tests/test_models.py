@@ -124,7 +124,12 @@ def test_a_branch_is_split_a_few_nodes_at_a_time_into_the_same_tree(monkeypatch,
     whole, choose, held = grow(10**9), splits.best_splits, []
     monkeypatch.setattr(splits, "best_splits", lambda *args: held.append(args[1].shape[1]) or choose(*args))
     np.testing.assert_equal(vars(grow(1000)), vars(whole))
-    assert max(held) == 5 and (whole.share[whole.leaves(bins)] == labels)[copies > 0].all()
+    assert max(held) == 5
+    leaves, mass = whole.leaves(bins), copies * np.where(labels, 3, 1)
+    assert_close(whole.share[leaves], np.bincount(leaves, mass * labels)[leaves] / np.bincount(leaves, mass)[leaves])
+    # A leaf keeps both classes only if its rows agree in all three features that were tried.
+    for leaf in np.unique(leaves[(whole.share[leaves] != labels) & (copies > 0)]):
+        assert (np.ptp(bins[:, (leaves == leaf) & (copies > 0)], axis=1) == 0).sum() >= 3
 
 
 def test_a_slow_learner_does_not_add_to_the_seconds_of_a_quick_one(spark):
