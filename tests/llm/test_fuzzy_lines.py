@@ -106,6 +106,16 @@ def test_unrelated_lines_are_ruled_out_without_a_distance_and_shifted_ones_are_n
     assert found.collect() == [(True, False)] + [(False, True)] * 8
 
 
+def test_lines_that_only_share_a_passage_are_not_cut_into_pieces(spark, monkeypatch):
+    # The lines are made up for the test.
+    draw = random.Random(8)
+    passage, *own = ("".join(draw.choices("abcdefghijklmnop  ", k=size)) for size in (240, 180, 180, 180, 180))
+    pair = own[0] + passage + own[1], own[2] + passage + own[3]
+    monkeypatch.setattr(edit_similarity, "_piece_by_piece", lambda one, *_: F.raise_error(one).cast("int"))
+    found = small_table(spark, [pair], "a string, b string").select(similar(F.col("a"), F.col("b"), 0.8))
+    assert found.first()[0] is False and not _is_similar(*pair)
+
+
 def test_the_passes_share_out_whole_buckets_and_each_mask_is_applied_in_one(spark, monkeypatch):
     rows = enumerate(["a", "Colour", *(prose(n, n) for n in range(3, 40))])
     texts = small_table(spark, rows, "line long, text string")
