@@ -1,6 +1,7 @@
 """Fuzzy line removal, against the comparison of all pairs of lines."""
 
 import random
+import time
 from collections import Counter
 from functools import partial
 from itertools import combinations
@@ -192,3 +193,10 @@ def test_odd_rows(spark):
     expected = [(None, "", 1), once, once, (2, None, 0), (3, "", 0), (4, long, 0), (5, "end", 1), (6, "x\n", 4999)]
     assert Counter((row.doc_id, row.text, row.n_removed_lines) for row in found) == Counter(expected)
     assert corpus.keeps_clashing_columns(found) and fuzzy_lines.remove_fuzzy_lines(documents(spark, [])).isEmpty()
+
+
+def test_a_very_long_line_is_sketched_without_copying_it_for_every_n_gram(spark):
+    lines = spark.range(1, 2).selectExpr("id AS line", "repeat('made up text ', int(id) * 120000) AS text")
+    started = time.monotonic()
+    (sketch,) = line_sketches.sketch_lines(lines, 0.8).collect()
+    assert len(sketch.hashes) == 13 + 6 and time.monotonic() - started < 45
