@@ -132,6 +132,21 @@ def test_a_branch_is_split_a_few_nodes_at_a_time_into_the_same_tree(monkeypatch,
         assert (np.ptp(bins[:, (leaves == leaf) & (copies > 0)], axis=1) == 0).sum() >= 3
 
 
+@pytest.mark.parametrize("bagged", [False, True])
+def test_large_nodes_are_counted_on_their_own_into_the_same_tree(monkeypatch, bagged):
+    def grow() -> dict:
+        return vars(splits.grow_branch(bins, labels, copies, np.array([1, 3.0]), 6, np.random.default_rng(1)))
+
+    rng, count, counted = np.random.default_rng(3), splits._counts_together, []
+    bins, labels = rng.integers(0, splits.BINS, (9, 20_000), np.uint8), rng.integers(0, 2, 20_000)
+    copies = rng.poisson(1, 20_000).astype(float) if bagged else np.ones(20_000)
+    monkeypatch.setattr(splits, "_counts_together", lambda *args: counted.append(args[3].max()) or count(*args))
+    tree = grow()
+    assert 0 < max(counted) < splits._LARGE_NODE
+    monkeypatch.setattr(splits, "_LARGE_NODE", 10**9)
+    np.testing.assert_equal(tree, grow())
+
+
 def test_a_slow_learner_does_not_add_to_the_seconds_of_a_quick_one(spark):
     def keep_every_core_busy(data: Examples):
         cores = spark.sparkContext.defaultParallelism
