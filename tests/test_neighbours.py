@@ -1,11 +1,13 @@
 """Neighbour joins and SMOTE, against the distances of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rainloom.functions.arrow import split_bytes
 from rainloom.learning import smote, transforms
 from rainloom.matrix import FeatureMatrix
-from rainloom.neighbours import approximate
+from rainloom.neighbours import approximate, join, scan
 from rainloom.neighbours.approximate import CellIndex, approximate_neighbours
 from rainloom.neighbours.cells import Cells
 from rainloom.neighbours.join import nearest_neighbours
@@ -59,6 +61,38 @@ def test_queries_are_spared_most_cells_where_the_data_has_structure():
     assert cells.visits(CLOUDS["blobs"][:200])[2].mean() < 0.1
 
 
+def _scanned(queries, candidates, n_sampled):
+    """Each query's five neighbours, as a single task finds them."""
+    cells, batches = Cells.fit(candidates[:n_sampled], 5), []
+    for is_query, vectors in ((False, candidates), (True, queries)):
+        homes, reach, _ = cells.visits(vectors)
+        ids = homes.argsort(kind="stable")
+        packed = split_bytes(vectors[ids], np.arange(len(ids) + 1) * vectors.shape[1])
+        columns = {"id": ids, "vector": packed, "cell": homes[ids], "reach": reach[ids]}
+        batches.append(pa.record_batch(columns | {"is_query": [is_query] * len(ids)}))
+    found = pa.Table.from_batches(scan.scan(iter(batches), cells)).sort_by("row_id")
+    return found["neighbour_id"].to_numpy().reshape(len(queries), -1)
+
+
+@pytest.mark.parametrize("cloud", CLOUDS)
+def test_sweeping_loses_no_neighbour(monkeypatch, cloud):
+    monkeypatch.setattr(scan, "_WORTH_SWEEPING", 1)
+    monkeypatch.setattr(scan, "_BAND_ROWS", 2)
+    queries, candidates = CLOUDS[cloud][:200], CLOUDS[cloud][200:]
+    truth = np.argsort(_distances(queries, candidates).round(10), kind="stable")[:, :5]
+    np.testing.assert_array_equal(_scanned(queries, candidates, 320), truth)
+
+
+def test_sweeping_spares_pairs_in_the_cells_that_a_query_must_visit(monkeypatch):
+    rng, scores, pairs = np.random.default_rng(8), scan._scores, []
+    vectors = rng.normal(size=(24_000, 5)) @ rng.normal(size=(5, 40)) + rng.normal(size=(24_000, 40))
+    monkeypatch.setattr(scan, "_scores", lambda a, b: pairs.append(len(a) * len(b)) or scores(a, b))
+    found, swept = _scanned(vectors[:6000], vectors[6000:], 320), sum(pairs)
+    monkeypatch.setattr(scan, "_WORTH_SWEEPING", np.inf)
+    np.testing.assert_array_equal(found, _scanned(vectors[:6000], vectors[6000:], 320))
+    assert swept < 0.7 * (sum(pairs) - swept)
+
+
 def test_approximate_join_finds_most_true_neighbours(spark, tables, feature_table):
     train, test = feature_table.scaled[feature_table.in_train], feature_table.scaled[~feature_table.in_train]
     ids, distances = _found(matrices.knn_join_approx(spark, tables), test)
