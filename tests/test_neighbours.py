@@ -186,3 +186,10 @@ def test_rebalancing_ignores_test_rows_and_partitioning(spark):
 def test_a_matrix_left_without_features_is_still_balanced(spark):
     featureless = matrix_of(spark, [[1.0]] * 30, [0] * 22 + [1] * 8).keep([])
     assert smote.balance(featureless).class_sizes()["train"] == (22, 22)
+
+
+def test_only_the_queries_of_a_popular_cell_are_split_into_groups():
+    cells = Cells.fit(CLOUDS["blobs"], 5)
+    sample = cells.origin + cells.pivots[[0] * 90 + list(range(1, 11))]
+    groups = join._query_groups(join._Side(None, 1_000_000, sample), cells)
+    assert 900_000 / groups[0] < 1.1 * scan.QUERIES_AT_ONCE and (groups[1:] == 1).all()
