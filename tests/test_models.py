@@ -200,3 +200,10 @@ def test_long_series_are_fitted_across_tasks_to_the_same_optimum(spark, rows_per
     expected = [logistic_scores(x[part], y[part], [[1.5]])[0] for part in series.values()]
     scores = column_of(per_series.score_per_series(probes, models, ["key"], ["x"]), "score", "key")
     assert_close(scores, [*expected, None, 1], 1e-7)
+
+
+def test_a_large_matrix_keeps_more_than_eight_cores_evenly_busy(spark, monkeypatch):
+    matrix = matrix_of(spark, *_two_classes(100))
+    for n_rows, partitions in ((100, 1), (2_000_000, 8), (25_000_000, 24), (150_000_000, 48)):
+        monkeypatch.setattr(FeatureMatrix, "class_sizes", lambda _, n=n_rows: {"train": (n - 1, 1)})
+        assert Examples(matrix).arrays.rdd.getNumPartitions() == partitions
