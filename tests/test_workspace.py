@@ -47,3 +47,17 @@ def test_a_feature_table_is_written_smaller_than_by_default_with_the_same_values
     tuned, plain = (next((tmp_path / name).glob("part-*")) for name in ("tuned", "plain"))
     assert pq.read_table(tuned).equals(pq.read_table(plain))
     assert tuned.stat().st_size < 0.95 * plain.stat().st_size
+
+
+def test_overlapping_windows_are_written_smaller_than_by_the_codec_alone(spark, tmp_path):
+    # The readings are made up for the test.
+    draw = random.Random(4)
+    rows = [message(h, "A", h, **{name: draw.randrange(200, 230) / 10 for name in CORE_MEASURES}) for h in range(9000)]
+    table_of(spark, "observations", rows).write.parquet(f"{tmp_path}/observations.parquet")
+    table = materialize(features.rolling_moments(spark, str(tmp_path)).coalesce(1))
+    table.write.parquet(f"{tmp_path}/tuned")
+    usual = {"parquet.compression.codec.zstd.level": 3, "parquet.dictionary.page.size": 1 << 20}
+    table.write.options(**usual).parquet(f"{tmp_path}/plain")
+    tuned, plain = (next((tmp_path / name).glob("part-*")) for name in ("tuned", "plain"))
+    assert pq.read_table(tuned).equals(pq.read_table(plain))
+    assert tuned.stat().st_size < plain.stat().st_size - 1000
