@@ -86,3 +86,8 @@ def test_the_full_bank_is_not_written_to_choose_from_it(spark, small_tables, sto
     monkeypatch.setattr(type(spark.range(0).write), "parquet", Mock(side_effect=AssertionError("a stored bank")))
     assert full_bank_matrix(*read_prepared(spark, small_tables), measures=["precipitation", "humidity"]).names
     assert not any("features" in plan for plan in stored_plans)
+
+
+def test_the_labels_meet_their_hours_in_the_one_shuffle_of_the_rows(spark, small_tables):
+    plan = _plan(features.features_memory(spark, small_tables))
+    assert _row_shuffles(plan) == 1 and not re.search(r"Exchange hashpartitioning\([^)]*\bts#", plan)

@@ -1,5 +1,6 @@
 """Series operators. Blocks are made tiny here, so that every figure has to cross many of their borders."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -151,3 +152,15 @@ def test_lag_settings_that_make_no_sense_are_reported(spark, caplog):
     problems = sorted(record.args[-1] for record in caplog.records if record.name == lags.__name__)
     assert problems == ["malformed_lag"] * 2 + ["unknown_measure"] * 2 + ["zero_lag"]
     assert lags.lag_table(series_of(spark, [1.0]), READINGS, {}).isEmpty()
+
+
+def test_columns_from_beside_are_those_of_a_left_join_with_repeats_and_nulls(spark):
+    rows = series_of(spark, list(map(float, range(20))))
+    rows = rows.union(rows.where("x = 19")).union(rows.where("x = 3").selectExpr("string(NULL)", "ts", "x"))
+    labels = [("A", 2, 1), ("A", 6, 0), ("A", 6, 0), ("A", 7, None), ("A", 19, 1), ("A", 30, 1), (None, 3, 1)]
+    labels = [{"station_code": code, "ts": at(hour), "rain": wet} for code, hour, wet in labels]
+    beside = table_of(spark, "station_code string, ts timestamp_ntz, rain int", labels)
+    series, features = TINY_BLOCKS.hourly(), lags.differences(["x"])
+    expected = derive(rows.join(beside, series.row_key, "left"), series, features)
+    found = derive(rows, series, features, beside)
+    assert found.dtypes == expected.dtypes and Counter(found.collect()) == Counter(expected.collect())
