@@ -61,3 +61,12 @@ def test_overlapping_windows_are_written_smaller_than_by_the_codec_alone(spark,
     tuned, plain = (next((tmp_path / name).glob("part-*")) for name in ("tuned", "plain"))
     assert pq.read_table(tuned).equals(pq.read_table(plain))
     assert tuned.stat().st_size < plain.stat().st_size - 1000
+
+
+def test_wide_arrays_are_written_smaller_than_in_the_usual_pages(spark, tables, tmp_path):
+    table = materialize(features.features_memory(spark, tables).coalesce(1))
+    table.write.parquet(f"{tmp_path}/tuned")
+    table.write.option("parquet.page.size", 1 << 20).parquet(f"{tmp_path}/plain")
+    tuned, plain = (next((tmp_path / name).glob("part-*")) for name in ("tuned", "plain"))
+    assert pq.read_table(tuned).equals(pq.read_table(plain))
+    assert tuned.stat().st_size < 0.99 * plain.stat().st_size
