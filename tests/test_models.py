@@ -1,13 +1,14 @@
 """The classifiers: exact where the optimum is unique, and by held-out quality elsewhere."""
 
 import time
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from rainloom.columns import CORE_MEASURES
 from rainloom.concurrency import run_together
-from rainloom.learning import forests, linear, per_series, splits
+from rainloom.learning import boosting, forests, linear, per_series, splits, trees
 from rainloom.learning.evaluation import evaluate_models
 from rainloom.learning.examples import Examples
 from rainloom.learning.learners import LEARNERS, Learner
@@ -16,6 +17,7 @@ from rainloom.matrix import FeatureMatrix
 from rainloom.plans.feature_sets import compact_bank_matrix
 from rainloom.queries import matrices
 from rainloom.queries.common_sql import LABELLED
+from rainloom.sources.files import Location
 from rainloom.sources.splits import read_prepared
 from rainloom.sources.tables import small_table
 from tests.helpers import assert_close, column_of
@@ -207,3 +209,27 @@ def test_a_large_matrix_keeps_more_than_eight_cores_evenly_busy(spark, monkeypat
     for n_rows, partitions in ((100, 1), (2_000_000, 8), (25_000_000, 24), (150_000_000, 48)):
         monkeypatch.setattr(FeatureMatrix, "class_sizes", lambda _, n=n_rows: {"train": (n - 1, 1)})
         assert Examples(matrix).arrays.rdd.getNumPartitions() == partitions
+
+
+def test_a_large_matrix_is_boosted_from_sums_to_the_scores_of_mllib(spark, monkeypatch):
+    # With fewer values than bins, both ways have the same cuts to choose from. The train rows are scored.
+    values, labels = _two_classes(600)
+    values = (values / [1, 30, 0.1, 1] * 2).round()
+    examples = Examples(matrix_of(spark, [*values] * 2, [*labels] * 2, ["train"] * 600 + ["test"] * 600))
+    monkeypatch.setattr(trees, "BOOSTED_TREES", 4)
+    expected = column_of(trees.boosted_trees(examples, 3, 0.3, 20), "score", "row_id")
+    monkeypatch.setattr(trees, "_MANY_VALUES", 2400)
+    monkeypatch.setattr(trees, "GBTClassifier", Mock(side_effect=AssertionError("boosted row by row")))
+    assert_close(column_of(trees.boosted_trees(examples, 3, 0.3, 20), "score", "row_id"), expected, 1e-5)
+
+
+def test_boosting_is_the_same_in_any_layout_and_leaves_nothing_stored(spark, monkeypatch):
+    examples, grow, rounds = Examples(matrix_of(spark, *_two_classes(500), ["train", "test"] * 250)), boosting._grow, []
+    whole = column_of(boosting.boosted_scores(examples, 3, 2, 0.3, 1), "score", "row_id")
+    examples.arrays = examples.arrays.repartition(6)
+    for name, value in (("_BLOCK_ROWS", 16), ("_COLLECTED_BYTES", 1), ("_ROUNDS_PER_CHECKPOINT", 1)):
+        monkeypatch.setattr(boosting, name, value)
+    monkeypatch.setattr(boosting, "_grow", lambda *args: rounds.append(args[0]) or grow(*args))
+    assert column_of(boosting.boosted_scores(examples, 3, 2, 0.3, 1), "score", "row_id") == whole
+    assert not any(blocks.is_cached for blocks in rounds)
+    assert [Location(spark, blocks.getCheckpointFile()).exists() for blocks in rounds[1:]] == [False, False]
