@@ -200,3 +200,15 @@ def test_a_very_long_line_is_sketched_without_copying_it_for_every_n_gram(spark)
     started = time.monotonic()
     (sketch,) = line_sketches.sketch_lines(lines, 0.8).collect()
     assert len(sketch.hashes) == 13 + 6 and time.monotonic() - started < 45
+
+
+def test_the_pairs_of_lines_that_share_a_passage_are_not_listed_and_lose_no_link(spark, monkeypatch):
+    # The lines are made up for the test. Their own starts are so long that only a few pairs are similar, by chance.
+    draw, compare, listed = random.Random(9), fuzzy_lines._links, []
+    passage = "".join(draw.choices("abcdefghijklmnop", k=100))
+    texts = ["".join(draw.choices("abcdefghijklmnop", k=36)) + passage for _ in range(150)]
+    monkeypatch.setattr(fuzzy_lines, "_links", lambda *args: listed.append(args[0].count()) or compare(*args))
+    monkeypatch.setattr(fuzzy_lines, "MIN_LINES_PER_PASS", 5000)
+    found = sorted(fuzzy_lines.remove_fuzzy_lines(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in found] == _expected(texts)
+    assert 0 < sum(row.n_removed_lines for row in found) < 100 and sum(listed) < 15 * len(texts)
